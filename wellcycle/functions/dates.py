@@ -21,14 +21,14 @@ def midnight(day: str) -> str:
     return f"CAST({day} AS timestamp_ntz)"
 
 
-def days_since_1900(time: str) -> str:
-    """Fractional days from 1900-01-01 00:00 to ``time``, counted in whole seconds."""
-    return f"(timestampdiff(SECOND, TIMESTAMP_NTZ'{DAY_ZERO} 00:00:00', {time}) / {SECONDS_PER_DAY}D)"
+def seconds_between(earlier: str, later: str) -> str:
+    """Fractional seconds from one time to another. ``timestampdiff`` would read both as local times."""
+    return f"double(CAST({later} - {earlier} AS decimal(18, 6)))"
 
 
-def minutes_between(earlier: str, later: str) -> str:
-    """Fractional minutes from one time to another."""
-    return f"(timestampdiff(MICROSECOND, {earlier}, {later}) / 6e7D)"
+def days_since_1900(time: str) -> str:
+    """Fractional days from 1900-01-01 00:00 to ``time``."""
+    return f"({seconds_between(midnight(repr(DAY_ZERO)), time)} / {SECONDS_PER_DAY})"
 
 
 def parse_short_date(text: str) -> str:
