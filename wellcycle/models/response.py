@@ -1,6 +1,7 @@
 """Response models: polynomials in the inputs, evaluated and differentiated as Spark expressions."""
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -72,6 +73,26 @@ class ResponseModel:
             return total(parts)
         return f"IF({self._factor(by, at)} = {at.get(by, by)}, {total(parts)}, 0D)"
 
+    def condense(self, free: Sequence[str], **at: str) -> tuple["ResponseModel", dict[str, str]]:
+        """The same model as a short polynomial in the inputs ``free``, and the SQL of its coefficient columns.
+
+        Everything that depends on the other inputs is summed into those columns, so a search that varies only the free
+        inputs evaluates it once.
+        """
+        groups = defaultdict(list)
+        for term in self.terms:
+            groups[term.outcome, tuple(sorted(name for name in term.factors if name in free))].append(term)
+        terms, columns = [], {}
+        for (outcome, varying), members in groups.items():
+            if all(len(term.factors) == len(varying) for term in members):
+                terms += members
+                continue
+            column = "_by_".join((f"{outcome}_part", *varying))
+            fixed = [(term.coefficient, [name for name in term.factors if name not in free]) for term in members]
+            columns[column] = total([self._product(coefficient, factors, at) for coefficient, factors in fixed])
+            terms.append(Term(outcome, (column, *varying), 1.0))
+        return ResponseModel(tuple(terms), self.limits), columns
+
     def score(self, examples: DataFrame) -> DataFrame:
         """Add ``pred_rate`` and ``pred_speed``."""
         return examples.selectExpr("*", *(f"{self.value(outcome)} AS pred_{outcome}" for outcome in OUTCOMES))

@@ -13,7 +13,7 @@ from wellcycle.functions.dates import SECONDS_PER_DAY
 from wellcycle.functions.numeric import all_finite, array_of, clamp_number, number
 from wellcycle.operators.cleaning import IS_USABLE, MISSING, cleaned, count_faults, filled, usable_cycles
 from wellcycle.operators.ordering import BLOCK, Ordering, first_rows
-from wellcycle.schema import CLOSE_TRIGGER, CYCLE_ORDER, FEATURES, INPUTS, LABELS, OPEN_TRIGGER
+from wellcycle.schema import CLOSE_TRIGGER, CYCLE_ORDER, FEATURES, LABELS, OPEN_TRIGGER, SETTINGS
 from wellcycle.scratch import materialize
 
 # The ranges of a model's inputs and labels, and the number of examples that a well needs to be published.
@@ -25,6 +25,9 @@ FOLLOWERS = ("second", "third")
 LOOK_AHEAD = len(FOLLOWERS)
 READ_AHEAD = (CLOSE_TRIGGER, OPEN_TRIGGER, "gas_per_cycle", "flow_length", "shutin_length", "plunger_speed")
 
+INPUT_VECTOR = f"concat(features, {array_of(SETTINGS)})"
+IS_SOUND = f"({all_finite('features')} AND {all_finite(array_of(SETTINGS + LABELS))})"
+
 
 def _without_nan(value: str) -> str:
     return f"nanvl({value}, {number(MISSING)})"
@@ -40,14 +43,11 @@ def as_label(outcome: str) -> str:
     return clamp_number(_without_nan(outcome), *LABEL_RANGE)
 
 
-def _example_columns(inputs: Sequence[str]) -> list[str]:
-    """The values of an example, from a cycle and the structs ``FOLLOWERS``."""
+def _look_ahead_columns() -> list[str]:
+    """The settings and labels of an example, from the structs ``FOLLOWERS``."""
     days = f"(({cleaned('second.flow_length')} + {cleaned('third.shutin_length')}) / {SECONDS_PER_DAY}D)"
     rate = f"{cleaned('second.gas_per_cycle')} / {days}"
     return [
-        "cycle_index",
-        "start_time",
-        *(f"{as_input(name)} AS {name}" for name in FEATURES if name in inputs),
         f"{as_input(f'second.{CLOSE_TRIGGER}')} AS ctl_close",
         f"{as_input(f'third.{OPEN_TRIGGER}')} AS ctl_open",
         f"{as_label(rate)} AS y_rate",
@@ -55,46 +55,53 @@ def _example_columns(inputs: Sequence[str]) -> list[str]:
     ]
 
 
-def _usable_with(cycles: DataFrame, columns: Sequence[str]) -> DataFrame:
-    needed = {"uwi", *CYCLE_ORDER, *READ_AHEAD, *columns}
-    return usable_cycles(cycles).selectExpr(*(name for name in cycles.columns if name in needed))
+def _prepare(cycles: DataFrame, inputs: Sequence[str] | None, others: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The usable cycles cut down to what must be shuffled, and the columns that make examples of them afterwards."""
+    needed = {"uwi", *CYCLE_ORDER, *READ_AHEAD, *(inputs or ()), *others}
+    shuffled = [name for name in cycles.columns if name in needed]
+    if inputs is None:
+        shuffled.append(f"{array_of(map(as_input, FEATURES))} AS features")
+    own = ["features"] if inputs is None else [f"{as_input(name)} AS {name}" for name in FEATURES if name in inputs]
+    return usable_cycles(cycles).selectExpr(*shuffled), ["cycle_index", "start_time", *own, *_look_ahead_columns()]
 
 
 def build_examples(
     cycles: DataFrame,
-    inputs: Sequence[str] = INPUTS,
+    inputs: Sequence[str] | None = None,
     *,
     keep: Sequence[str] = (),
     tally: Sequence[str] = (),
     min_steps: int | None = None,
 ) -> DataFrame:
-    """One row per ``uwi`` and ``step``, with the cycle's index and time, the inputs and both labels.
+    """One row per ``uwi`` and ``step``, with the cycle's index and time, its features, both settings and both labels.
 
     Args:
         cycles: raw cycles with a ``row_id`` that orders the copies of a cycle.
-        inputs: the features to produce; the two settings always come along.
+        inputs: the features to produce, a column each. By default all 77 come as the one array ``features``.
         keep: columns to copy from the example's own cycle. May name ``block``, by which the result is partitioned.
         tally: columns to add up over the example's three cycles.
         min_steps: if given, keep only wells with that many examples, and add their number as ``num_steps``.
     """
-    rows = _usable_with(cycles.drop(BLOCK), [*inputs, *keep, *tally])
+    rows, columns = _prepare(cycles.drop(BLOCK), inputs, [*keep, *tally])
     ordering = Ordering.plan(cycles, "uwi", CYCLE_ORDER)
     rows = ordering.number(ordering.look_ahead(rows, [*READ_AHEAD, *tally], FOLLOWERS), "step")
-    extras = [*keep, *(f"{name} + second.{name} + third.{name} AS {name}" for name in tally)]
+    columns += [*keep, *(f"{name} + second.{name} + third.{name} AS {name}" for name in tally)]
     if min_steps is not None:
         rows = ordering.count(rows, "n_usable").filter(f"n_usable - {LOOK_AHEAD} >= {min_steps}")
-        extras.append(f"n_usable - {LOOK_AHEAD} AS num_steps")
-    return rows.filter("third IS NOT NULL").selectExpr("uwi", "step", *_example_columns(inputs), *extras)
+        columns.append(f"n_usable - {LOOK_AHEAD} AS num_steps")
+    return rows.filter("third IS NOT NULL").selectExpr("uwi", "step", *columns)
 
 
-def newest_examples(cycles: DataFrame, n: int, inputs: Sequence[str] = INPUTS) -> DataFrame:
+def newest_examples(
+    cycles: DataFrame, n: int, inputs: Sequence[str] | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """Each well's newest ``n`` examples, with their ``age`` from 1. Older cycles are dropped before the shuffle."""
+    rows, columns = _prepare(cycles, inputs, keep)
     backwards = [F.desc(name) for name in CYCLE_ORDER]
-    rows = first_rows(_usable_with(cycles, inputs), ["uwi"], backwards, n + LOOK_AHEAD)
     window = Window.partitionBy("uwi").orderBy(*backwards)
     followers = {name: F.lag(F.struct(*READ_AHEAD), i + 1).over(window) for i, name in enumerate(FOLLOWERS)}
-    rows = rows.withColumns(followers).filter(f"rank > {LOOK_AHEAD}")
-    return rows.selectExpr("uwi", f"rank - {LOOK_AHEAD} AS age", *_example_columns(inputs))
+    rows = first_rows(rows, ["uwi"], backwards, n + LOOK_AHEAD).withColumns(followers).filter(f"rank > {LOOK_AHEAD}")
+    return rows.selectExpr("uwi", f"rank - {LOOK_AHEAD} AS age", *columns, *keep)
 
 
 def count_examples(cycles: DataFrame) -> DataFrame:
@@ -108,22 +115,14 @@ def explain_rejects(cycles: DataFrame, min_steps: int = MIN_STEPS) -> DataFrame:
     return counts.selectExpr("*", f"n_examples >= {min_steps} AS has_min_history")
 
 
-def _is_sound(examples: DataFrame) -> str:
-    return all_finite(array_of(name for name in examples.columns if name in INPUTS + LABELS))
-
-
-def require_finite(examples: DataFrame, values: str | None = None) -> DataFrame:
-    """Pass the examples on, but fail, naming the well, at a value that is null, NaN or infinite.
-
-    ``values`` is the array to check; by default it is made of all input and label columns.
-    """
-    sound = all_finite(values) if values else _is_sound(examples)
-    return examples.filter(f"assert_true({sound}, concat('non-finite value in an example of well ', uwi)) IS NULL")
+def require_finite(examples: DataFrame) -> DataFrame:
+    """Pass the examples on, but fail, naming the well, at a value that is null, NaN or infinite."""
+    return examples.filter(f"assert_true({IS_SOUND}, concat('non-finite value in an example of well ', uwi)) IS NULL")
 
 
 def audit_finite(examples: DataFrame) -> DataFrame:
     """Per well, ``n_examples`` and how many of them, ``n_non_finite``, hold a value that is null, NaN or infinite."""
-    unsound = F.expr(f"count_if(NOT {_is_sound(examples)}) AS n_non_finite")
+    unsound = F.expr(f"count_if(NOT {IS_SOUND}) AS n_non_finite")
     return examples.groupBy("uwi").agg(F.count("*").alias("n_examples"), unsound)
 
 
@@ -150,7 +149,7 @@ def rebuild_points(cycles: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def rebuild_examples(
-    cycles: DataFrame, points: DataFrame, inputs: Sequence[str] = INPUTS, *, tally: Sequence[str] = ()
+    cycles: DataFrame, points: DataFrame, inputs: Sequence[str] | None = None, *, tally: Sequence[str] = ()
 ) -> DataFrame:
     """The examples of ``cycles`` from each well's rebuild point on. Only those cycles are ordered again."""
     affected = cycles.join(points, "uwi").filter(F.struct(*CYCLE_ORDER) >= F.col("rebuild_from"))

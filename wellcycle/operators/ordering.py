@@ -5,7 +5,7 @@ groups into blocks of consecutive rows, runs the window per block, and mends the
 The rows themselves are still shuffled only once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -156,15 +156,13 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return rows.withColumn("rank", rank).filter(F.col("rank") <= n)
 
 
-def trailing(steps: DataFrame, aggregates: dict[str, tuple[Column, int, int]]) -> DataFrame:
-    """Add sliding aggregates to rows that ``step`` numbers without gaps within each ``uwi``.
+def looking_back(steps: DataFrame, reach: int, compute: Callable[[DataFrame, WindowSpec], DataFrame]) -> DataFrame:
+    """Apply window functions that see up to ``reach`` earlier rows of a well, whose rows ``step`` numbers without gaps.
 
-    ``aggregates`` maps a name to ``(aggregate, farthest, nearest)``: the frame covers the steps ``t - farthest`` to
-    ``t - nearest``. Wells are cut into stretches of equal length, and each stretch borrows the end of the one before.
+    Wells are cut into stretches of equal length, and each stretch borrows the end of the one before. ``compute`` gets
+    those rows and their window.
     """
-    reach = max(farthest for _, farthest, _ in aggregates.values())
     length = max(block_rows(steps) // 8, reach, 1)
     stretches = steps.selectExpr("*", f"explode(sequence(step DIV {length}, (step + {reach}) DIV {length})) AS stretch")
-    window = Window.partitionBy("uwi", "stretch").orderBy("step")
-    columns = {name: value.over(window.rowsBetween(-far, -near)) for name, (value, far, near) in aggregates.items()}
-    return stretches.withColumns(columns).filter(f"stretch = step DIV {length}").drop("stretch")
+    computed = compute(stretches, Window.partitionBy("uwi", "stretch").orderBy("step"))
+    return computed.filter(f"stretch = step DIV {length}").drop("stretch")

@@ -2,19 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from wellcycle.functions.numeric import total
 from wellcycle.functions.policy import speed_floor
 from wellcycle.operators.examples import build_examples, newest_examples
-from wellcycle.operators.ordering import trailing
-from wellcycle.schema import LABELS, TIME_FEATURE
+from wellcycle.operators.ordering import looking_back
+from wellcycle.schema import INPUTS, LABELS, TIME_FEATURE
 
 # Windows in ages, where 1 is the newest example. Both skip the newest two.
 YOUNGEST = 3
 OLDEST_OUTCOME = 22
 OLDEST_DIAGNOSTIC = 200
 
+# The 198 steps of the diagnostic window are eleven parts of this length.
+PART_STEPS = 18
+
 # name: (aggregate, column, oldest age)
 STATISTICS = {
     "recent_rate": ("avg", "y_rate", OLDEST_OUTCOME),
@@ -47,14 +51,50 @@ def summarize_recent(examples: DataFrame, keys: Sequence[str] = ("uwi",), newest
 
 
 def recent_behaviour(cycles: DataFrame, newest: Sequence[str] = (), depth: int = OLDEST_DIAGNOSTIC) -> DataFrame:
-    """``summarize_recent`` of every well with an example, looking ``depth`` examples back."""
-    return summarize_recent(newest_examples(cycles, depth, [*OBSERVED_INPUTS, *newest]), newest=newest)
+    """``summarize_recent`` of every well with an example, looking ``depth`` examples back.
+
+    ``newest`` may name inputs as well as further columns of the cycles.
+    """
+    keep = [name for name in newest if name not in INPUTS]
+    return summarize_recent(newest_examples(cycles, depth, [*OBSERVED_INPUTS, *newest], keep), newest=newest)
+
 
+def rolling_behaviour(cycles: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Every example with ``STATISTICS`` and ``speed_floor`` as they stood at its step, and with its own ``columns``."""
+    keep = [name for name in columns if name not in INPUTS]
+    examples = build_examples(cycles, [*OBSERVED_INPUTS, *columns], keep=keep)
+    rolled = looking_back(examples, OLDEST_DIAGNOSTIC - 1, _slide)
+    return rolled.selectExpr(*examples.columns, *STATISTICS, SPEED_FLOOR)
 
-def rolling_behaviour(cycles: DataFrame, inputs: Sequence[str] = ()) -> DataFrame:
-    """Every example, with ``inputs``, and with ``STATISTICS`` and ``speed_floor`` as they stood at its step."""
-    frames = {
-        name: (F.expr(f"{aggregate}({column})"), oldest - 1, YOUNGEST - 1)
-        for name, (aggregate, column, oldest) in STATISTICS.items()
+
+def _slide(examples: DataFrame, window: WindowSpec) -> DataFrame:
+    """Spark aggregates a sliding frame afresh for every row, so the long one is put together from short parts."""
+    outcomes = window.rowsBetween(1 - OLDEST_OUTCOME, 1 - YOUNGEST)
+    part = window.rowsBetween(2 - YOUNGEST - PART_STEPS, 1 - YOUNGEST)
+    moments = {
+        "n": F.count("*"),
+        "off_time": F.avg("fall_est_diff_mins"),
+        "venting": F.avg("well_vent_sec"),
+        "shutin": F.avg("shutin_length"),
+        "variance": F.var_pop("shutin_length"),
     }
-    return trailing(build_examples(cycles, [*OBSERVED_INPUTS, *inputs]), frames).selectExpr("*", SPEED_FLOOR)
+    short = examples.withColumns(
+        {
+            "recent_rate": F.avg("y_rate").over(outcomes),
+            "recent_speed": F.avg("y_speed").over(outcomes),
+            "part": F.struct(*(moment.over(part).alias(name) for name, moment in moments.items())),
+        }
+    )
+    lags = range(0, OLDEST_DIAGNOSTIC - YOUNGEST + 1, PART_STEPS)
+    parts = short.withColumns({f"part_{lag}": F.lag("part", lag).over(window) for lag in lags})
+
+    def mean(value: str) -> str:
+        weighted = total([f"coalesce(part_{lag}.n * {value.format(part=f'part_{lag}')}, 0D)" for lag in lags])
+        return f"IF(part.n > 0, {weighted} / least(step + 2 - {YOUNGEST}, {len(lags) * PART_STEPS}), NULL)"
+
+    return parts.selectExpr("*", f"{mean('{part}.shutin')} AS mean_shutin").selectExpr(
+        "*",
+        f"{mean('{part}.off_time')} AS avg_excess_off_time",
+        f"sqrt({mean('({part}.variance + power({part}.shutin - mean_shutin, 2))')}) AS shutin_std",
+        f"{mean('{part}.venting')} AS avg_vent_seconds",
+    )

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from wellcycle.functions.numeric import array_of, name_at, number
 from wellcycle.models.layers import NORM_EPSILON
 from wellcycle.operators.splits import TRAIN, VALIDATION
-from wellcycle.schema import INPUTS, LABELS
+from wellcycle.schema import INPUTS, LABELS, SETTINGS
 
 
-def as_vectors(examples: DataFrame, inputs: Sequence[str] = INPUTS) -> DataFrame:
-    """``uwi``, ``step``, the labels, and the ``inputs`` as the array ``x``."""
-    return examples.selectExpr("uwi", "step", *LABELS, f"{array_of(inputs)} AS x")
+def as_vectors(examples: DataFrame, more_inputs: Sequence[str] = ()) -> DataFrame:
+    """``uwi``, ``step``, the labels, and the 79 inputs followed by the columns ``more_inputs`` as the array ``x``."""
+    return examples.selectExpr("uwi", "step", *LABELS, f"concat(features, {array_of((*SETTINGS, *more_inputs))}) AS x")
 
 
 def input_moments(vectors: DataFrame, *keys: str) -> DataFrame:

@@ -9,16 +9,25 @@ from pyspark.sql import functions as F
 
 from wellcycle.functions.policy import SearchRule, bounded_step, loss_slope, policy_loss
 from wellcycle.models.response import ResponseModel
-from wellcycle.operators.examples import count_examples, newest_examples
-from wellcycle.operators.recent import OLDEST_DIAGNOSTIC, recent_behaviour, rolling_behaviour
+from wellcycle.operators.examples import as_input, count_examples, newest_examples
+from wellcycle.operators.recent import OLDEST_DIAGNOSTIC, OLDEST_OUTCOME, recent_behaviour, rolling_behaviour
 from wellcycle.operators.report import build_report
-from wellcycle.schema import OUTCOMES, SETTINGS, TIME_FEATURE
+from wellcycle.schema import FEATURES, OUTCOMES, SETTINGS, TIME_FEATURE
 
 
-def decision_points(cycles: DataFrame, model: ResponseModel, depth: int = OLDEST_DIAGNOSTIC) -> DataFrame:
-    """The newest example of each well that has a speed floor, with its behaviour over the last ``depth`` examples."""
-    newest = tuple(dict.fromkeys((*model.inputs, *SETTINGS)))
-    return recent_behaviour(cycles, newest, depth).filter("n_recent > 0")
+def _condensed(cycles: DataFrame, model: ResponseModel) -> tuple[DataFrame, ResponseModel]:
+    """Reduce the model to the inputs that a search differentiates by, and put the rest of it on the cycles."""
+    short, columns = model.condense((*SETTINGS, TIME_FEATURE), **{name: as_input(name) for name in FEATURES})
+    return cycles.selectExpr("*", *(f"{value} AS {name}" for name, value in columns.items())), short
+
+
+def _search_newest(
+    cycles: DataFrame, model: ResponseModel, rule: SearchRule, depth: int
+) -> tuple[DataFrame, ResponseModel]:
+    """``descend`` from each well's newest example, knowing its last ``depth``; and the model that fits those rows."""
+    cycles, model = _condensed(cycles, model)
+    points = recent_behaviour(cycles, tuple(dict.fromkeys((*model.inputs, *SETTINGS))), depth).filter("n_recent > 0")
+    return descend(points, model, rule), model
 
 
 def baseline(cycles: DataFrame, model: ResponseModel) -> DataFrame:
@@ -58,31 +67,29 @@ def _loss_slope(model: ResponseModel, by: str, speed: str, at: dict[str, str]) -
     return loss_slope(model.slope("rate", by, **at), model.slope("speed", by, **at), speed, "speed_floor")
 
 
-def iterations(searched: DataFrame) -> DataFrame:
-    """One row per well and ``iteration`` of its path, with the ``rate_gain`` so far."""
+def iterations(cycles: DataFrame, model: ResponseModel, rule: SearchRule = SearchRule()) -> DataFrame:
+    """One row per well with a speed floor and ``iteration`` of its search, with the ``rate_gain`` so far."""
+    searched, _ = _search_newest(cycles, model, rule, OLDEST_OUTCOME)
     steps = searched.selectExpr(
         "uwi", "speed_floor", "path[0].pred_rate AS base_rate", "posexplode(path) AS (iteration, state)"
     )
     return steps.selectExpr("uwi", "iteration", "speed_floor", "state.*", "state.pred_rate - base_rate AS rate_gain")
 
 
-def fleet_trace(searched: DataFrame) -> DataFrame:
-    """The whole fleet's loss, gain and number of slow wells at each iteration."""
-    return (
-        iterations(searched)
-        .groupBy("iteration")
-        .agg(
-            F.count("*").alias("n_wells"),
-            F.sum("policy_loss").alias("loss_sum"),
-            F.sum("rate_gain").alias("gain_sum"),
-            F.expr("count_if(pred_speed < speed_floor) AS n_below_floor"),
-        )
+def fleet_trace(steps: DataFrame) -> DataFrame:
+    """From ``iterations``, the whole fleet's loss, gain and number of slow wells at each."""
+    return steps.groupBy("iteration").agg(
+        F.count("*").alias("n_wells"),
+        F.sum("policy_loss").alias("loss_sum"),
+        F.sum("rate_gain").alias("gain_sum"),
+        F.expr("count_if(pred_speed < speed_floor) AS n_below_floor"),
     )
 
 
 def recommend(cycles: DataFrame, model: ResponseModel, rule: SearchRule = SearchRule()) -> DataFrame:
     """The settings report for every well with at least three examples, in one shuffle."""
-    searched = descend(decision_points(cycles, model), model, rule).selectExpr(
+    paths, model = _search_newest(cycles, model, rule, OLDEST_DIAGNOSTIC)
+    searched = paths.selectExpr(
         "*",
         "path[0].pred_rate AS base_rate",
         "path[0].pred_speed AS base_speed",
@@ -98,6 +105,7 @@ def recommend(cycles: DataFrame, model: ResponseModel, rule: SearchRule = Search
 
 def backtest(cycles: DataFrame, model: ResponseModel, rule: SearchRule = SearchRule()) -> DataFrame:
     """What the search would have advised at every past example, per well and month."""
+    cycles, model = _condensed(cycles, model)
     points = rolling_behaviour(cycles, model.inputs).filter("recent_speed IS NOT NULL")
     ends = descend(points, model, rule).selectExpr(
         "uwi",
@@ -116,16 +124,16 @@ def backtest(cycles: DataFrame, model: ResponseModel, rule: SearchRule = SearchR
     )
 
 
-def grid_search(points: DataFrame, model: ResponseModel, rule: SearchRule = SearchRule()) -> DataFrame:
+def grid_search(cycles: DataFrame, model: ResponseModel, rule: SearchRule = SearchRule()) -> DataFrame:
     """Each well's best whole-unit changes within the reach of the descent, beside the descent's own loss.
 
     Equal losses go to the smallest total change, then to the lower close change, then to the lower open change.
     """
     changes = f"explode(sequence(-{int(rule.reach)}, {int(rule.reach)}))"
     at = {"ctl_close": "(ctl_close + diff_close)", "ctl_open": "(ctl_open + diff_open)"}
+    paths, model = _search_newest(cycles, model, rule, OLDEST_OUTCOME)
     candidates = (
-        descend(points, model, rule)
-        .selectExpr("*", "path[0].policy_loss AS base_loss", f"path[{rule.updates}].policy_loss AS search_loss")
+        paths.selectExpr("*", "path[0].policy_loss AS base_loss", f"path[{rule.updates}].policy_loss AS search_loss")
         .selectExpr("*", f"{changes} AS diff_close")
         .selectExpr("*", f"{changes} AS diff_open")
         .selectExpr("*", *(f"{model.value(outcome, **at)} AS pred_{outcome}" for outcome in OUTCOMES))

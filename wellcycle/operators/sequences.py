@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellcycle.functions.numeric import all_finite, array_of, is_finite
-from wellcycle.operators.examples import build_examples, require_finite
+from wellcycle.operators.examples import INPUT_VECTOR, build_examples, require_finite
 from wellcycle.operators.ordering import BLOCK
 from wellcycle.operators.splits import SHUFFLE_SEED, hold_out, train_size
 from wellcycle.schema import FEATURES, INPUTS, LABELS, SETTINGS
@@ -72,21 +72,20 @@ def pack_sequences(
     Segments never cross the blocks in which the examples were built, so packing needs no second shuffle. ``record_id``
     is a seeded hash of the well, which shuffles the records. Each column in ``per_step`` becomes one more array.
     """
-    examples = build_examples(cycles, keep=[BLOCK], min_steps=min_steps)
-    arrays = (f"CAST({array_of(names)} AS array<{element}>) AS {to}" for to, names in (("x", INPUTS), ("y", LABELS)))
+    examples = require_finite(build_examples(cycles, keep=[BLOCK], min_steps=min_steps))
+    arrays = (f"CAST({INPUT_VECTOR} AS array<{element}>) AS x", f"CAST({array_of(LABELS)} AS array<{element}>) AS y")
     steps = examples.selectExpr("uwi", BLOCK, "num_steps", "step", *arrays, *per_step)
     packed = ["x", "y", *per_step]
     runs = steps.groupBy("uwi", BLOCK, "num_steps", F.expr(f"step DIV {_segment_steps(cycles)}")).agg(
         F.sort_array(F.collect_list(F.struct("step", *packed))).alias("steps")
     )
-    segments = runs.selectExpr(
+    return runs.selectExpr(
         f"xxhash64({seed}, uwi) AS record_id",
         "uwi",
         "num_steps",
         "steps[0].step AS first_step",
         *(f"steps.{name} AS {name}" for name in packed),
     )
-    return require_finite(segments, "flatten(concat(x, y))")
 
 
 def sound_records(records: DataFrame) -> DataFrame:

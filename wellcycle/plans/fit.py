@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from wellcycle.functions.policy import SearchRule
@@ -12,7 +12,7 @@ from wellcycle.models.regression import Design, fit_ridge, usual_ranges
 from wellcycle.models.response import ResponseModel
 from wellcycle.operators.examples import build_examples
 from wellcycle.operators.metrics import masked_errors
-from wellcycle.operators.ordering import trailing
+from wellcycle.operators.ordering import looking_back
 from wellcycle.operators.scaling import Scaling, as_vectors, fit_scaling
 from wellcycle.operators.search import recommend
 from wellcycle.operators.splits import TRAIN, split_column
@@ -27,6 +27,7 @@ STAND_IN_L2 = 0.001
 
 # The readings whose recent means tell a tabular model where a well has been running.
 REMEMBERED = ("gas_per_day", "plunger_speed", "shutin_length", "flow_length", OPEN_TRIGGER, CLOSE_TRIGGER)
+MEMORY = {f"recent_{reading}": INPUTS.index(reading) for reading in REMEMBERED}
 MEMORY_STEPS = 8
 
 # Curvature in the settings, and their interplay with the well's level, give every well its own direction to move in.
@@ -38,12 +39,17 @@ SETTING_PRODUCTS = (
 )
 
 
-def _split_vectors(cycles: DataFrame, examples: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """The examples with their split, staged because fitting and scoring read them several times."""
-    vectors, split = side_by_side(
-        cycles.sparkSession, lambda: materialize(as_vectors(examples, inputs), "vectors"), lambda: split_column(cycles)
+def _split_vectors(cycles: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The examples of ``cycles`` with their split, staged because fitting and scoring read them several times."""
+    staged, split = side_by_side(
+        cycles.sparkSession, lambda: materialize(vectors, "vectors"), lambda: split_column(cycles)
     )
-    return vectors.withColumn("split", split)
+    return staged.withColumn("split", split)
+
+
+def _with_memory(examples: DataFrame, window: WindowSpec) -> DataFrame:
+    frame = window.rowsBetween(1 - MEMORY_STEPS, 0)
+    return examples.withColumns({name: F.avg(F.col("features")[i]).over(frame) for name, i in MEMORY.items()})
 
 
 def _fit_robustly(vectors: DataFrame, inputs: Sequence[str], products: Sequence[tuple[str, str]] = ()) -> ResponseModel:
@@ -65,7 +71,7 @@ def _score(vectors: DataFrame, model: ResponseModel, inputs: Sequence[str]) -> D
 
 def fit_baseline(cycles: DataFrame, models: ModelStore, name: str = "linear_baseline") -> DataFrame:
     """Fit ridge regressions on the standardised inputs, and score all examples."""
-    vectors = _split_vectors(cycles, build_examples(cycles), INPUTS)
+    vectors = _split_vectors(cycles, as_vectors(build_examples(cycles)))
     if scaling := Scaling.from_table(fit_scaling(vectors)):
         design = Design(INPUTS, scaling.means, scales=scaling.scales)
         fitted = fit_ridge(vectors.filter(F.col("split") == TRAIN), design, BASELINE_L2)
@@ -80,9 +86,9 @@ def fit_with_memory(cycles: DataFrame, models: ModelStore, name: str = "history_
 
     The masked errors of both splits are saved beside it.
     """
-    means = {f"recent_{reading}": (F.avg(reading), MEMORY_STEPS - 1, 0) for reading in REMEMBERED}
-    inputs = (*INPUTS, *means)
-    vectors = _split_vectors(cycles, trailing(build_examples(cycles), means), inputs)
+    inputs = (*INPUTS, *MEMORY)
+    examples = looking_back(build_examples(cycles), MEMORY_STEPS - 1, _with_memory)
+    vectors = _split_vectors(cycles, as_vectors(examples, list(MEMORY)))
     models.save_response(_fit_robustly(vectors, inputs), name, inputs)
     scored = _score(vectors, models.load_response(name), inputs)
     models.save_errors(masked_errors(scored, "split"), name)
@@ -96,7 +102,7 @@ def fit_and_recommend(
 
     Its masked errors per split are published with the report as ``errors``.
     """
-    vectors = _split_vectors(cycles, build_examples(cycles), INPUTS)
+    vectors = _split_vectors(cycles, as_vectors(build_examples(cycles)))
     fitted = _fit_robustly(vectors, INPUTS, SETTING_PRODUCTS)
     # The settings are limited only while fitting: the search needs a slope wherever they stand.
     smooth = replace(fitted, limits={key: ends for key, ends in fitted.limits.items() if key not in SETTINGS})

@@ -45,26 +45,20 @@ def baseline_prediction(spark: SparkSession, folder: str) -> DataFrame:
     return search.baseline(history(spark, folder), response_model(spark, folder))
 
 
-def _searched(spark: SparkSession, folder: str) -> DataFrame:
-    model = response_model(spark, folder)
-    return search.descend(search.decision_points(history(spark, folder), model, recent.OLDEST_OUTCOME), model)
-
-
 def policy_search(spark: SparkSession, folder: str) -> DataFrame:
     """Every iteration of every well's settings search."""
-    steps = search.iterations(_searched(spark, folder))
+    steps = search.iterations(history(spark, folder), response_model(spark, folder))
     return steps.select("uwi", "iteration", *SETTINGS, "speed_floor", "pred_rate", "pred_speed", "policy_loss")
 
 
 def search_trace(spark: SparkSession, folder: str) -> DataFrame:
     """The fleet's loss and gain over the iterations of the search."""
-    return search.fleet_trace(_searched(spark, folder))
+    return search.fleet_trace(search.iterations(history(spark, folder), response_model(spark, folder)))
 
 
 def settings_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     """Each well's best whole-unit settings within the search's reach."""
-    model = response_model(spark, folder)
-    return search.grid_search(search.decision_points(history(spark, folder), model, recent.OLDEST_OUTCOME), model)
+    return search.grid_search(history(spark, folder), response_model(spark, folder))
 
 
 def policy_backtest(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,6 +61,10 @@ def doubles(names: Iterable[str]) -> str:
 
 
 CYCLE_SCHEMA = f"uwi string, well_name string, cycle_index bigint, start_time timestamp_ntz, {doubles(FEATURES)}"
+EXAMPLE_SCHEMA = (
+    "uwi string, step bigint, cycle_index bigint, start_time timestamp_ntz, features array<double>, "
+    f"{doubles(SETTINGS + LABELS)}"
+)
 REPORT_SCHEMA = f"uwi string, {doubles(REPORT_VALUES)}"
 
 TABLE_SCHEMAS = {

@@ -8,11 +8,15 @@ from pyspark.sql import SparkSession
 
 TUNING = {
     # Fused code for 81 columns outgrows the 8000 bytes that the JVM compiles; operator-wise code is four times faster.
+    "spark.sql.codegen.maxFields": "64",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Split the join partition of a dominant well even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Cycle data compresses twenty-fold, so a quarter of a megabyte is already worth a task.
-    "spark.sql.files.openCostInBytes": str(256 * 1024),
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Per-well output has a folder per well. List many folders in each task, not one.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from wellcycle.functions.dates import ISO_DATE_PATTERN
 from wellcycle.functions.names import well_id_from_path
 from wellcycle.functions.numeric import name_at
-from wellcycle.schema import CSV_HEADER, FEATURES, IDENTITY
+from wellcycle.schema import CSV_HEADER, FEATURES, IDENTITY, doubles
+
+REJECT_SCHEMA = "file_id bigint, file_path string, line_no bigint, reason string, line string"
 
 # What the fields of a line look like. Any of them may stand in double quotes.
 TEXT = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
@@ -19,8 +21,9 @@ TIME = rf"{ISO_DATE_PATTERN} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}"
 READING = r"(?:[+-]?+(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?+|-?+inf)?+"
 
 BODY = "trim(LEADING chr(0) FROM csv_text)"
-LINE_END = r"r'\r?\n'"
-HEADER = f"split({BODY}, {LINE_END}, 2)[0]"
+HEADER = rf"split({BODY}, r'\r?\n', 2)[0]"
+LINES = rf"split(replace({BODY}, '\r\n', '\n'), '\n')"
+READINGS = f"from_csv(rest[2], '{doubles(FEATURES)}', map('positiveInf', 'inf', 'negativeInf', '-inf'))"
 FILE_STATUS = f"""CASE
     WHEN NOT endswith(file_path, '.csv') THEN 'not_csv'
     WHEN coalesce({BODY}, '') = '' THEN 'empty'
@@ -68,7 +71,7 @@ def judge_lines(files: DataFrame) -> DataFrame:
 
     ``status`` is the file's verdict, and ``fault`` the line's, null for a good one.
     """
-    lines = f"IF(status = 'accepted', split({BODY}, {LINE_END}), array(''))"
+    lines = f"IF(status = 'accepted', {LINES}, array(''))"
     names = f"line, r'^({TEXT}),({TEXT}),'"
     rest = "replace(substring(line, length(uwi) + length(well_name) + 3), '\"')"
     return (
@@ -94,7 +97,7 @@ def _unquoted(field: str) -> str:
 
 def good_lines(files: DataFrame) -> DataFrame:
     """The good lines of the accepted files: ``file_id``, ``line_no``, ``landed_at`` and the 81 cycle columns."""
-    good = judge_lines(files).filter("offset > 0 AND fault IS NULL").selectExpr("*", "split(rest[2], ',') AS readings")
+    good = judge_lines(files).filter("offset > 0 AND fault IS NULL").selectExpr("*", f"{READINGS} AS readings")
     return good.selectExpr(
         "file_id",
         "line_no",
@@ -103,7 +106,7 @@ def good_lines(files: DataFrame) -> DataFrame:
         f"{_unquoted('well_name')} AS well_name",
         "cycle_index",
         "start_time",
-        *(f"double(nullif(readings[{i}], '')) AS {name}" for i, name in enumerate(FEATURES)),
+        "readings.*",
     )
 
 
@@ -119,9 +122,6 @@ def rejects(files: DataFrame) -> DataFrame:
     )
 
 
-REJECT_SCHEMA = "file_id bigint, file_path string, line_no bigint, reason string, line string"
-
-
 def audit_files(files: DataFrame) -> DataFrame:
     """One row per file: the well its name claims, its ``status``, and counts of its good and bad lines."""
     path_uwi = F.expr(well_id_from_path("file_path")).alias("path_uwi")

@@ -12,7 +12,7 @@ from wellcycle.operators.metrics import masked_errors
 from wellcycle.operators.profiling import CYCLE_DAY, daily_production
 from wellcycle.operators.search import recommend
 from wellcycle.plans.ingest import example_table
-from wellcycle.schema import INPUTS, LABELS, REPORT_VALUES, doubles
+from wellcycle.schema import EXAMPLE_SCHEMA, LABELS, REPORT_VALUES, doubles
 from wellcycle.scratch import materialize
 from wellcycle.sources.commits import KeyedTable
 
@@ -42,7 +42,7 @@ class Examples(View):
     """All training examples, each with ``n_streamed``: how many of its three cycles came from a stream."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = example_table(spark, root, INPUTS + LABELS, "n_streamed int")
+        self.table = example_table(spark, root, f"{EXAMPLE_SCHEMA}, n_streamed int")
 
     def update(self, cycles: DataFrame, changed: DataFrame, label: str) -> None:
         cycles = cycles.selectExpr("*", STREAMED)
@@ -57,7 +57,8 @@ class Predictions(View):
     """A response model's predictions for the examples that have a streamed cycle."""
 
     def __init__(self, spark: SparkSession, root: str, model: ResponseModel):
-        self.model, self.table = model, example_table(spark, root, (*LABELS, "pred_rate", "pred_speed"))
+        schema = f"uwi string, step bigint, start_time timestamp_ntz, {doubles((*LABELS, 'pred_rate', 'pred_speed'))}"
+        self.model, self.table = model, example_table(spark, root, schema)
 
     def update(self, cycles: DataFrame, changed: DataFrame, label: str) -> None:
         points = rebuild_points(cycles, changed)
