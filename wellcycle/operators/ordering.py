@@ -126,7 +126,8 @@ class Ordering:
         return summaries.select(self.key, BLOCK, carried.alias("carried"))
 
     def _mend(self, rows: DataFrame, seams: DataFrame, columns: dict[str, Column]) -> DataFrame:
-        return rows.join(F.broadcast(seams), [self.key, BLOCK], "left").withColumns(columns).drop("carried")
+        joined = rows.join(F.broadcast(seams), [self.key, BLOCK], "left")
+        return joined.withColumns(columns).selectExpr(*rows.columns)
 
 
 def _bisect(cuts: Column, n_cuts: int, place: Column) -> Column:

@@ -8,20 +8,16 @@ from pyspark.sql import functions as F
 from wellcycle.functions.numeric import INFINITY, array_of, exceeds, finite_or_null, is_finite, name_at, number
 from wellcycle.operators.cleaning import usable_cycles
 from wellcycle.operators.examples import INPUT_RANGE
-from wellcycle.operators.impute import empty_columns, is_empty
+from wellcycle.operators.impute import empty_columns
 from wellcycle.schema import FEATURES
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
-QUANTILE_ACCURACY = 4000
+# A KLL sketch of this size misplaces a quantile by about 0.0003 of the values at most.
+QUANTILE_SKETCH_SIZE = 10_000
 SKETCH_BITS = 14
 CYCLE_DAY = "CAST(start_time AS date) AS cycle_day"
 
 
-def _readings(cycles: DataFrame) -> DataFrame:
-    """One narrow row per reading. The rows are aggregated in the task that makes them."""
-    return cycles.selectExpr(f"posexplode({array_of(FEATURES)}) AS (position, value)")
-
-
 def _every_feature(per_position: DataFrame) -> DataFrame:
     """Name the positions, and add a row of nulls for any that is absent."""
     positions = per_position.sparkSession.range(len(FEATURES), numPartitions=1).selectExpr("int(id) AS position")
@@ -40,24 +36,30 @@ def feature_profile(cycles: DataFrame) -> DataFrame:
         "n_below": f"finite < {low}",
         "n_above": f"finite > {high}",
     }
-    values = _readings(cycles).selectExpr("*", f"{finite_or_null('value')} AS finite")
+    readings = cycles.selectExpr(f"posexplode({array_of(FEATURES)}) AS (position, value)")
+    values = readings.selectExpr("*", f"{finite_or_null('value')} AS finite")
     counts = values.groupBy("position").agg(
         *(F.expr(f"count_if({test}) AS {name}") for name, test in tests.items()),
         F.min("finite").alias("min_value"),
         F.max("finite").alias("max_value"),
     )
-    flags = empty_columns(cycles).selectExpr(f"posexplode({array_of(map(is_empty, FEATURES))}) AS (position, empty)")
-    wells = flags.groupBy("position").agg(F.count_if("empty").alias("n_empty_wells"))
+    defaults = empty_columns(cycles).selectExpr("posexplode(defaults) AS (position, value)")
+    wells = defaults.groupBy("position").agg(F.count("value").alias("n_empty_wells"))
     return _every_feature(counts.join(wells, "position", "left")).fillna(0, [*tests, "n_empty_wells"])
 
 
 def feature_quantiles(cycles: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Quantiles of each feature's finite raw readings in usable cycles, from mergeable sketches of bounded size."""
-    values = _readings(usable_cycles(cycles)).filter(is_finite("value"))
-    quantiles = F.percentile_approx("value", [pct / 100 for pct in percents], QUANTILE_ACCURACY)
-    sketched = _every_feature(values.groupBy("position").agg(F.count("*").alias("n"), quantiles.alias("quantiles")))
-    points = sketched.selectExpr("*", f"posexplode({array_of(map(str, percents))}) AS (i, pct)")
-    return points.selectExpr("feature", "pct", "coalesce(n, 0) AS n", "quantiles[i] AS quantile_value")
+    sketches = array_of(f"kll_sketch_agg_double({finite_or_null(name)}, {QUANTILE_SKETCH_SIZE})" for name in FEATURES)
+    sketched = usable_cycles(cycles).selectExpr(f"{sketches} AS sketches")
+    size, ranks = "kll_sketch_get_n_double(sketch)", array_of(number(pct / 100) for pct in percents)
+    features = sketched.selectExpr("posexplode(sketches) AS (position, sketch)").selectExpr(
+        f"{name_at(FEATURES, 'position')} AS feature",
+        f"{size} AS n",
+        f"IF({size} > 0, kll_sketch_get_quantile_double(sketch, {ranks}), NULL) AS quantiles",
+    )
+    points = features.selectExpr("*", f"posexplode({array_of(map(str, percents))}) AS (i, pct)")
+    return points.selectExpr("feature", "pct", "n", "quantiles[i] AS quantile_value")
 
 
 def reporting_wells(cycles: DataFrame, days: int = 7) -> DataFrame:

@@ -1,6 +1,6 @@
 """The settings search on a response model.
 
-A decision point is an example with a ``speed_floor``. Each update is a projection of that one row, so the search adds
+A decision point is an example with a ``speed_floor``. The updates are a fold within that one row, so the search adds
 no shuffle and no Python, whether it runs once per well or once per cycle.
 """
 
@@ -45,22 +45,21 @@ def baseline(cycles: DataFrame, model: ResponseModel) -> DataFrame:
 
 
 def descend(points: DataFrame, model: ResponseModel, rule: SearchRule = SearchRule()) -> DataFrame:
-    """Add ``path``: per iteration a struct of both settings, both predictions and the loss, starting as things are."""
-    rows, visited = points, []
-    at = {name: name for name in SETTINGS}
-    for i in range(rule.updates + 1):
-        rate, speed = f"rate_{i}", f"speed_{i}"
-        rows = rows.selectExpr("*", *(f"{model.value(outcome, **at)} AS {outcome}_{i}" for outcome in OUTCOMES))
-        visited.append(
-            f"struct({at['ctl_close']} AS ctl_close, {at['ctl_open']} AS ctl_open, {rate} AS pred_rate, "
-            f"{speed} AS pred_speed, {policy_loss(rate, speed, 'speed_floor')} AS policy_loss)"
-        )
-        if i < rule.updates:
-            moved = {name: bounded_step(at[name], _loss_slope(model, name, speed, at), rule) for name in SETTINGS}
-            at = {name: f"{name}_{i + 1}" for name in SETTINGS}
-            rows = rows.selectExpr("*", *(f"{moved[name]} AS {at[name]}" for name in SETTINGS))
-    # The generator keeps a later filter from being pushed down, which would inline every update into the next.
-    return rows.selectExpr(*points.columns, f"explode(array(array({', '.join(visited)}))) AS path")
+    """Add ``path``: a struct of both settings and both predictions for each iteration, from things as they are."""
+    at = {name: f"element_at(visited, -1).{name}" for name in SETTINGS}
+    slopes = {name: _loss_slope(model, name, model.value("speed", **at), at) for name in SETTINGS}
+    moved = ", ".join(f"{bounded_step(at[name], slopes[name], rule)} AS {name}" for name in SETTINGS)
+    settings = f"""aggregate(
+        array_repeat(0, {rule.updates}), array(struct(ctl_close, ctl_open)),
+        (visited, update) -> array_append(visited, struct({moved})))"""
+    at = {name: f"s.{name}" for name in SETTINGS}
+    fields = at | {f"pred_{outcome}": model.value(outcome, **at) for outcome in OUTCOMES}
+    state = ", ".join(f"{value} AS {name}" for name, value in fields.items())
+    return points.selectExpr("*", f"transform({settings}, s -> struct({state})) AS path")
+
+
+def _loss_at(state: str) -> str:
+    return policy_loss(f"{state}.pred_rate", f"{state}.pred_speed", "speed_floor")
 
 
 def _loss_slope(model: ResponseModel, by: str, speed: str, at: dict[str, str]) -> str:
@@ -73,7 +72,8 @@ def iterations(cycles: DataFrame, model: ResponseModel, rule: SearchRule = Searc
     steps = searched.selectExpr(
         "uwi", "speed_floor", "path[0].pred_rate AS base_rate", "posexplode(path) AS (iteration, state)"
     )
-    return steps.selectExpr("uwi", "iteration", "speed_floor", "state.*", "state.pred_rate - base_rate AS rate_gain")
+    outcomes = (f"{_loss_at('state')} AS policy_loss", "state.pred_rate - base_rate AS rate_gain")
+    return steps.selectExpr("uwi", "iteration", "speed_floor", "state.*", *outcomes)
 
 
 def fleet_trace(steps: DataFrame) -> DataFrame:
@@ -132,8 +132,9 @@ def grid_search(cycles: DataFrame, model: ResponseModel, rule: SearchRule = Sear
     changes = f"explode(sequence(-{int(rule.reach)}, {int(rule.reach)}))"
     at = {"ctl_close": "(ctl_close + diff_close)", "ctl_open": "(ctl_open + diff_open)"}
     paths, model = _search_newest(cycles, model, rule, OLDEST_OUTCOME)
+    losses = (f"{_loss_at('path[0]')} AS base_loss", f"{_loss_at(f'path[{rule.updates}]')} AS search_loss")
     candidates = (
-        paths.selectExpr("*", "path[0].policy_loss AS base_loss", f"path[{rule.updates}].policy_loss AS search_loss")
+        paths.selectExpr("*", *losses)
         .selectExpr("*", f"{changes} AS diff_close")
         .selectExpr("*", f"{changes} AS diff_open")
         .selectExpr("*", *(f"{model.value(outcome, **at)} AS pred_{outcome}" for outcome in OUTCOMES))

@@ -23,6 +23,13 @@ SEGMENT_KEY = (*RECORD_KEY, "first_step")
 SEGMENT_STEPS_SETTING = "spark.wellcycle.segmentSteps"
 DEFAULT_SEGMENT_STEPS = 4096
 
+# A segment can be megabytes long, so row groups are kept small and their size is checked after every few rows.
+SEGMENT_FILE_OPTIONS = {
+    "parquet.block.size": 16 * 1024 * 1024,
+    "parquet.page.size.row.check.min": 4,
+    "parquet.page.size.row.check.max": 64,
+}
+
 # Wells per batch in exported training data and in a batched search.
 TRAIN_BATCH_WELLS = 4
 SEARCH_BATCH_WELLS = 3
@@ -39,15 +46,23 @@ RECORD_STATUS = f"""CASE
 
 @dataclass(frozen=True)
 class Sequences:
-    """Segments, with an upper bound on their steps and whether some sequence may be ``chained`` from several."""
+    """A table of segments and what is known of it.
+
+    Attributes:
+        segments: the table.
+        n_steps: an upper bound on its steps.
+        chained: whether some sequence may consist of several segments.
+        balanced: whether its partitions are already sized for running the network.
+    """
 
     segments: DataFrame
     n_steps: int
     chained: bool
+    balanced: bool = False
 
     @classmethod
     def measured(cls, segments: DataFrame) -> "Sequences":
-        """Size up stored segments, without reading their arrays."""
+        """Size up stored segments."""
         steps, last_start = segments.selectExpr("sum(IF(first_step = 0, num_steps, 0))", "max(first_step)").first()
         return cls(segments, steps or 0, bool(last_start))
 

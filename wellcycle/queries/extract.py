@@ -15,7 +15,7 @@ from wellcycle.sources.tables import read_table
 def incremental_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Pull every well's new cycles, with a week of overlap, land them as per-well CSV and return what landed."""
     source, stored = SourceTables.from_parquet(spark, folder), read_table(spark, folder, "stored_objects")
-    landed = jobs.extract_increment(source, stored, RUN_DATE, new_folder(spark, "landing"))
+    landed = jobs.extract_increment(source, listing.last_loads(stored), RUN_DATE, new_folder(spark, "landing"))
     return landed.selectExpr(*IDENTITY, FEATURE_LIST)
 
 

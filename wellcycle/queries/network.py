@@ -12,6 +12,7 @@ from wellcycle.queries.common import RUN_DATE, history, network, new_store, reco
 from wellcycle.schema import REPORT_VALUES
 from wellcycle.scratch import new_folder
 from wellcycle.sources.database import SourceTables
+from wellcycle.sources.listing import last_loads
 from wellcycle.sources.model_store import describe_tensors, model_name
 from wellcycle.sources.tables import read_table
 
@@ -61,7 +62,8 @@ def prepare_and_recommend(spark: SparkSession, folder: str) -> DataFrame:
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The whole day on a copy of the history: extract, merge, prepare and search."""
     source, stored = SourceTables.from_parquet(spark, folder), read_table(spark, folder, "stored_objects")
-    return recommend.daily_refresh(source, stored, network(spark, folder), RUN_DATE, store_with_history(spark, folder))
+    store = store_with_history(spark, folder)
+    return recommend.daily_refresh(source, last_loads(stored), network(spark, folder), RUN_DATE, store)
 
 
 def _retrained(spark: SparkSession, folder: str) -> Training:

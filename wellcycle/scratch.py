@@ -2,20 +2,25 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wellcycle.files import Files
+
+_staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wellcycle-"))
-    return context.getCheckpointDir()
+    context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    if not context.getCheckpointDir():
+        if not named and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="wellcycle-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -23,7 +28,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, *partition_by: str, **options: object) -> DataFrame:
     """Compute ``rows`` once into a Parquet table of the shared folder, and read them from there.
 
     Besides cutting lineage, this is how a per-well table is readied for a join with cycles. Spark then knows its true
@@ -31,5 +36,26 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     oversized partitions adaptive execution can split, which it cannot do while one side ends in an aggregation.
     """
     folder = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    rows.write.partitionBy(*partition_by).options(**options).parquet(folder)
+    _staged_in_scope.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a checkpoint of the shared folder. For rows of long arrays this beats Parquet."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving, the tables that ``materialize`` has made inside. Their DataFrames must not be used later."""
+    staged: list[str] = []
+    token = _staged_in_scope.set(staged)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(token)
+        for folder in staged:
+            files = Files(spark, folder)
+            files.system.delete(files.path(folder), True)

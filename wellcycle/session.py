@@ -1,7 +1,8 @@
 """Session settings that suit wide cycle tables, and running several jobs on one session."""
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -10,6 +11,8 @@ TUNING = {
     # Fused code for 81 columns outgrows the 8000 bytes that the JVM compiles; operator-wise code is four times faster.
     "spark.sql.codegen.maxFields": "64",
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A batch of this many cycles stays in the processor's cache while its columns are turned into rows.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Split the join partition of a dominant well even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Cycle data compresses twenty-fold, so a quarter of a megabyte is already worth a task.
@@ -30,12 +33,21 @@ def tune(spark: SparkSession) -> SparkSession:
 
 def start_session(name: str = "wellcycle") -> SparkSession:
     """A tuned session; the master and the resources come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
-    return tune(builder.config("spark.sql.session.timeZone", "UTC").getOrCreate())
+    settings = {
+        "spark.ui.enabled": "false",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    }
+    return tune(SparkSession.builder.appName(name).config(map=settings).getOrCreate())
+
+
+def submit(spark: SparkSession, pool: ThreadPoolExecutor, action: Callable, *arguments: object) -> Future:
+    """Start an action on another thread, under the caller's job group and scratch scope."""
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(action), *arguments)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions at once, so that one fills the cores another leaves idle, and return their results."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [submit(spark, pool, action) for action in actions]
         return [action.result() for action in running]

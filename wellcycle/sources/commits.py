@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wellcycle.files import Files
 from wellcycle.operators.ordering import first_rows
 
 NUMBER_DIGITS = 10
@@ -37,8 +38,7 @@ class CommitLog:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = Files(spark, self.root)
 
     def draft(self, label: str) -> str:
         """A new folder to write into. It stays invisible until it is published."""
@@ -48,25 +48,14 @@ class CommitLog:
         """Make a completely written draft the newest commit."""
         number = max((int(name[:NUMBER_DIGITS]) + 1 for name in self._names("*")), default=0)
         record = {"label": label, "folder": folder.rpartition("/")[2], "facts": facts}
-        pending = self._path(f"{self.root}/_commits/{uuid.uuid4().hex}.pending")
-        stream = self._files.create(pending, False)
-        try:
-            stream.write(json.dumps(record).encode())
-        finally:
-            stream.close()
-        final = f"{self.root}/_commits/{number:0{NUMBER_DIGITS}d}-{_file_name(label)}.json"
-        if not self._files.rename(pending, self._path(final)):
-            raise OSError(f"could not publish {final}")
+        name = f"{number:0{NUMBER_DIGITS}d}-{_file_name(label)}.json"
+        self._files.create(f"{self.root}/_commits/{name}", json.dumps(record))
         return Commit(number, label, folder, facts)
 
     def commits(self, label: str | None = None) -> Iterator[Commit]:
         """The commits, or those with one label, newest first."""
         for name in sorted(self._names("*" if label is None else _file_name(label)), reverse=True):
-            stream = self._files.open(self._path(f"{self.root}/_commits/{name}"))
-            try:
-                record = json.loads(bytes(stream.readAllBytes()))
-            finally:
-                stream.close()
+            record = json.loads(self._files.read(f"{self.root}/_commits/{name}"))
             yield Commit(int(name[:NUMBER_DIGITS]), record["label"], f"{self.root}/{record['folder']}", record["facts"])
 
     def latest(self, label: str | None = None) -> Commit | None:
@@ -80,8 +69,7 @@ class CommitLog:
         raise FileNotFoundError(f"{self.root} has no complete {label or 'output'}")
 
     def _names(self, pattern: str) -> list[str]:
-        found = self._files.globStatus(self._path(f"{self.root}/_commits/{'?' * NUMBER_DIGITS}-{pattern}.json"))
-        return [status.getPath().getName() for status in found or ()]
+        return self._files.names(f"{self.root}/_commits/{'?' * NUMBER_DIGITS}-{pattern}.json")
 
 
 def _file_name(label: str) -> str:

@@ -16,8 +16,10 @@ INITIAL_LOAD = "initial-load"
 
 
 def _as_history(cycles: DataFrame, origin: str) -> DataFrame:
-    """Cycles with the history's columns. ``row_id`` orders the copies of a cycle; a lone row may take any."""
-    present, absent = set(cycles.columns), {"row_id": f"xxhash64({', '.join(CYCLE_KEY)})"}
+    """Cycles with the history's columns. A missing ``row_id`` is made up, and keeps the lines of a file in order."""
+    present = set(cycles.columns)
+    row_id = "(xxhash64(file_id) >> 1) + line_no" if "line_no" in present else f"xxhash64({', '.join(CYCLE_KEY)})"
+    absent = {"row_id": row_id}
     provenance = (
         name if name in present else f"CAST({absent.get(name, 'NULL')} AS {kind}) AS {name}"
         for name, kind in PROVENANCE.items()
@@ -48,6 +50,10 @@ class History:
         """Every row."""
         return self._settled().union(self.streamed.read()) if self.streamed.log.latest() else self._settled()
 
+    def last_loads(self) -> DataFrame:
+        """Per well, the start of its newest cycle as ``last_loaded``: where the next extract has to pick up."""
+        return self.read().groupBy("uwi").agg(F.max("start_time").alias("last_loaded"))
+
     def merge(self, pulled: DataFrame, label: str, preference: Sequence[Column | str] = ARRIVAL_ORDER) -> DataFrame:
         """Add one row for each pulled cycle that is not held yet, and return those rows. Repeating it adds nothing."""
         return self.stored.append(new_cycles(_as_history(pulled, "delta"), self.read(), preference), label)

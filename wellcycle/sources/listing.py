@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellcycle.files import Files
 from wellcycle.functions.dates import leading_date
 from wellcycle.functions.names import base_name, is_well_id, parameter_count, record_count, well_id_from_path
 
@@ -11,8 +12,7 @@ ARTIFACT_KINDS = ("snapshots", "models", "loss_curves", "recommendations")
 
 def list_store(spark: SparkSession, root: str) -> DataFrame:
     """List the non-empty files under ``root``, with keys relative to it and times in UTC. No file is opened."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(root)
-    prefix = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString().rstrip("/")
+    prefix = Files(spark, root).qualified(root)
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
     return found.selectExpr(
         f"substring(path, {len(prefix) + 2}) AS object_key",

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellcycle.operators.sequences import Sequences
+from wellcycle.operators.sequences import SEGMENT_FILE_OPTIONS, Sequences
 from wellcycle.schema import INPUTS
 from wellcycle.session import side_by_side
 from wellcycle.sources.commits import Commit, CommitLog
@@ -15,13 +15,6 @@ SEGMENT_SCHEMA = (
 )
 WELL_SCHEMA = "uwi string, num_steps bigint"
 
-# A segment can be megabytes long, so row groups are kept small and their size is checked after every few rows.
-SEGMENT_FILE_OPTIONS = {
-    "parquet.block.size": 16 * 1024 * 1024,
-    "parquet.page.size.row.check.min": 4,
-    "parquet.page.size.row.check.max": 64,
-}
-
 
 @dataclass(frozen=True)
 class Snapshot:

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from wellcycle.scratch import scratch_scope
 from wellcycle.sources.history import History
 from wellcycle.sources.landed import good_lines, rejects
 from wellcycle.sources.store import Store
@@ -32,7 +33,8 @@ def _absorb(cycles: DataFrame, history: History, views: Sequence[View], label: s
     changed = history.absorb(cycles, label)
     for view in views:
         if not view.table.log.latest(label):
-            view.update(history.read(), changed, label)
+            with scratch_scope(history.spark):
+                view.update(history.read(), changed, label)
 
 
 def follow_cycles(
