@@ -1,5 +1,6 @@
 """Arithmetic that is explicit about null, NaN and infinity. Spark orders NaN above every number."""
 
+import math
 from collections.abc import Iterable, Sequence
 
 INFINITY = "double('inf')"
@@ -7,8 +8,8 @@ NAN = "double('nan')"
 
 
 def number(value: float) -> str:
-    """A finite double literal with all its digits."""
-    return f"({float(value)!r}D)"
+    """A double literal with all its digits."""
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
 def clamp(value: str, low: float, high: float) -> str:

@@ -1,6 +1,5 @@
 """Response models: polynomials in the inputs, evaluated and differentiated as Spark expressions."""
 
-import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -42,8 +41,6 @@ class ResponseModel:
             factors = tuple(name for name in (row.input_a, row.input_b) if name is not None)
             if not set(factors) <= set(known_inputs):
                 raise ValueError(f"term {row.term_id} names an unknown input: {factors}")
-            if not math.isfinite(row.coefficient):
-                raise ValueError(f"term {row.term_id} has the coefficient {row.coefficient}")
             terms.append(Term(row.outcome, factors, row.coefficient))
         return cls(tuple(terms))
 

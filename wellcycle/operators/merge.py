@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wellcycle.functions.numeric import array_of, name_at
 from wellcycle.operators.ordering import first_rows
 from wellcycle.schema import CYCLE_KEY, FEATURES
+from wellcycle.scratch import materialize
 
 
 def first_per_cycle(pulled: DataFrame, preference: Sequence[Column | str]) -> DataFrame:
@@ -34,9 +35,10 @@ def overlap_conflicts(deltas: DataFrame, history: DataFrame) -> DataFrame:
     """
     key, values = list(CYCLE_KEY), f"{array_of(FEATURES)} AS readings"
     pulled = deltas.selectExpr(*key, "row_id AS delta_row_id", values)
-    stored = history.join(deltas.select(*key).distinct(), key, "left_semi").selectExpr(*key, "row_id", values)
-    variants = stored.groupBy(*key, "readings").agg(F.min("row_id").alias("row_id"))
-    oldest = first_per_cycle(variants, ["row_id"]).selectExpr(*key, "readings AS stored")
+    overlap = materialize(deltas.select(*key).distinct(), "pulled-cycles")
+    stored = history.join(overlap, key, "left_semi").selectExpr(*key, "row_id", values)
+    variants = materialize(stored.groupBy(*key, "readings").agg(F.min("row_id").alias("row_id")), "stored-variants")
+    oldest = materialize(first_per_cycle(variants, ["row_id"]).selectExpr(*key, "readings AS stored"), "oldest-copies")
     compared = pulled.join(variants, [*key, "readings"], "left_anti").join(oldest, key)
     pairs = compared.selectExpr("delta_row_id", *key, "posexplode(arrays_zip(stored, readings)) AS (position, pair)")
     return pairs.filter("NOT pair.stored <=> pair.readings").selectExpr(

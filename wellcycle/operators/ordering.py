@@ -49,7 +49,7 @@ class Ordering:
         sizes = rows.groupBy(key).count().filter(F.col("count") > shortest)
         longest = dict(sizes.orderBy(F.desc("count"), key).limit(MAX_BLOCKS).collect())
         target = max(shortest // 2, sum(longest.values()) // MAX_BLOCKS, 1)
-        long_keys = tuple(name for name, size in longest.items() if size > target)
+        long_keys = tuple(name for name, size in longest.items() if size > 2 * target)
         if not long_keys:
             return cls(key, tuple(order))
 

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from wellcycle.functions.numeric import array_of, name_at, number
 from wellcycle.models.layers import NORM_EPSILON
-from wellcycle.operators.splits import TRAIN, VALIDATION
+from wellcycle.operators.splits import TRAIN, VALIDATION, split_column
 from wellcycle.schema import INPUTS, LABELS, SETTINGS
+from wellcycle.scratch import checkpoint
+from wellcycle.session import side_by_side
 
 
 def as_vectors(examples: DataFrame, more_inputs: Sequence[str] = ()) -> DataFrame:
@@ -17,6 +19,12 @@ def as_vectors(examples: DataFrame, more_inputs: Sequence[str] = ()) -> DataFram
     return examples.selectExpr("uwi", "step", *LABELS, f"concat(features, {array_of((*SETTINGS, *more_inputs))}) AS x")
 
 
+def split_vectors(cycles: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The examples of ``cycles`` with their split, staged because fitting and scoring read them several times."""
+    staged, split = side_by_side(cycles.sparkSession, lambda: checkpoint(vectors), lambda: split_column(cycles))
+    return staged.withColumn("split", split)
+
+
 def input_moments(vectors: DataFrame, *keys: str) -> DataFrame:
     """The ``mean`` and population ``variance`` of each ``position`` of ``x``, per group."""
     values = vectors.selectExpr(*keys, "posexplode(x) AS (position, value)")

@@ -8,7 +8,7 @@ over many rows and tasks.
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from wellcycle.functions.numeric import all_finite, array_of, is_finite
@@ -50,12 +50,14 @@ class Sequences:
 
     Attributes:
         segments: the table.
+        n_records: an upper bound on its sequences.
         n_steps: an upper bound on its steps.
         chained: whether some sequence may consist of several segments.
         balanced: whether its partitions are already sized for running the network.
     """
 
     segments: DataFrame
+    n_records: int
     n_steps: int
     chained: bool
     balanced: bool = False
@@ -63,8 +65,12 @@ class Sequences:
     @classmethod
     def measured(cls, segments: DataFrame) -> "Sequences":
         """Size up stored segments."""
-        steps, last_start = segments.selectExpr("sum(IF(first_step = 0, num_steps, 0))", "max(first_step)").first()
-        return cls(segments, steps or 0, bool(last_start))
+        sizes = segments.selectExpr(
+            "count_if(first_step = 0) AS n_records",
+            "coalesce(sum(IF(first_step = 0, num_steps, 0)), 0) AS n_steps",
+            "count_if(first_step > 0) > 0 AS chained",
+        )
+        return cls(segments, **sizes.first().asDict())
 
     def where(self, condition: str) -> "Sequences":
         """The sequences that meet a condition on their whole-sequence columns."""
@@ -108,27 +114,28 @@ def sound_records(records: DataFrame) -> DataFrame:
     return records.filter(f"{RECORD_STATUS} = 'sound'")
 
 
-def _newest_snapshot(records: DataFrame) -> tuple:
-    """The newest snapshot's date, total steps and longest record, from the scalar columns alone."""
-    steps = F.greatest(F.col("num_steps").try_cast("int"), F.lit(0))
-    sizes = records.groupBy("snapshot_date").agg(F.sum(steps), F.max(steps))
-    return tuple(sizes.orderBy(F.desc("snapshot_date")).first() or (None, 0, 0))
+def _newest_snapshot(records: DataFrame) -> Row:
+    """The newest snapshot's ``day``, ``n_records``, ``n_steps`` and ``longest`` record, from the scalar columns."""
+    steps = "greatest(try_cast(num_steps AS int), 0)"
+    sizes = records.groupBy(F.col("snapshot_date").alias("day")).agg(
+        F.count("*").alias("n_records"), F.expr(f"sum({steps}) AS n_steps"), F.expr(f"max({steps}) AS longest")
+    )
+    return sizes.orderBy(F.desc("day")).first() or Row(day=None, n_records=0, n_steps=0, longest=0)
 
 
 def latest_snapshot(records: DataFrame) -> DataFrame:
     """The archived records with the greatest date. The date becomes a constant, so older data is skipped unread."""
-    return records.filter(F.col("snapshot_date") == _newest_snapshot(records)[0])
+    return records.filter(F.col("snapshot_date") == _newest_snapshot(records).day)
 
 
 def current_sequences(records: DataFrame) -> Sequences:
     """The sound records of the newest archived snapshot, cut into segments."""
-    day, n_steps, longest = _newest_snapshot(records)
-    current, length = sound_records(records.filter(F.col("snapshot_date") == day)), _segment_steps(records)
-    if longest <= length:
-        return Sequences(current.selectExpr(*RECORD_KEY, "num_steps", "0L AS first_step", "x", "y"), n_steps, False)
+    newest, length = _newest_snapshot(records), _segment_steps(records)
+    current, chained = sound_records(records.filter(F.col("snapshot_date") == newest.day)), newest.longest > length
     piece = f"struct(s AS first_step, slice(x, s + 1, {length}) AS x, slice(y, s + 1, {length}) AS y)"
-    pieces = f"inline(transform(sequence(0L, num_steps - 1, {length}L), s -> {piece}))"
-    return Sequences(current.selectExpr(*RECORD_KEY, "num_steps", pieces), n_steps, True)
+    cut = [f"inline(transform(sequence(0L, num_steps - 1, {length}L), s -> {piece}))"]
+    segments = current.selectExpr(*RECORD_KEY, "num_steps", *(cut if chained else ["0L AS first_step", "x", "y"]))
+    return Sequences(segments, newest.n_records, newest.n_steps, chained)
 
 
 def audit_records(records: DataFrame) -> DataFrame:
@@ -136,7 +143,7 @@ def audit_records(records: DataFrame) -> DataFrame:
     bad_per_step = f"zip_with(x, y, (a, b) -> size(filter(concat(a, b), v -> {is_finite('v')} IS NOT TRUE)))"
     faults = f"CASE status WHEN 'sound' THEN array() WHEN 'non_finite' THEN {bad_per_step} END AS faults"
     judged = records.selectExpr("*", f"{RECORD_STATUS} AS status").selectExpr("*", faults)
-    is_current = (F.col("status") == "sound") & (F.col("snapshot_date") == _newest_snapshot(records)[0])
+    is_current = (F.col("status") == "sound") & (F.col("snapshot_date") == _newest_snapshot(records).day)
     return judged.select(
         "record_id",
         "snapshot_date",
@@ -177,7 +184,7 @@ def newest_steps(segments: DataFrame, n: int, inputs: Sequence[str]) -> DataFram
 
 def split_records(records: DataFrame) -> DataFrame:
     """``hold_out`` for the records of one snapshot, without their arrays. Their ids are already shuffled."""
-    return hold_out(records.drop("x", "y"), RECORD_KEY)
+    return hold_out(materialize(records.drop("x", "y"), "records"), RECORD_KEY)
 
 
 def count_snapshots(records: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Holding out a tenth of the wells, whole, for validation."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +25,12 @@ def shuffle_key(seed: int = SHUFFLE_SEED) -> Column:
 
 
 def hold_out(wells: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Number one row per well by ``order``, and give the first tenth the ``split`` 'validation', the rest 'train'.
+    """Number a stored table of wells by ``order``; the first tenth gets the ``split`` 'validation', the rest 'train'.
 
     ``position`` counts from 0 over all wells, and ``split_position`` within the split.
     """
-    numbered = number_all(materialize(wells, "wells-to-split"), order)
     held = f"(n_rows - {train_size('n_rows')})"
-    return numbered.selectExpr(
+    return number_all(wells, order).selectExpr(
         *wells.columns,
         "position",
         f"IF(position < {held}, '{VALIDATION}', '{TRAIN}') AS split",
@@ -38,17 +38,36 @@ def hold_out(wells: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class Split:
+    """The outcome of ``hold_out`` as a rule: a well validates if it sorts no later than the last validation well.
+
+    Rows get their split from ``column`` without a join.
+    """
+
+    column: Column
+    n_wells: Mapping[str, int]
+
+    @classmethod
+    def of(cls, wells: DataFrame, key: Column) -> "Split":
+        """Split a stored table of wells in the order of ``key`` and then ``uwi``."""
+        splits = hold_out(wells.select(key.alias("key"), "uwi"), ["key", "uwi"]).groupBy("split")
+        found = {name: facts for name, *facts in splits.agg(F.count("*"), F.max(F.struct("key", "uwi"))).collect()}
+        _, (last_key, last_uwi) = found.get(VALIDATION, (0, (None, None)))
+        validates = (key < last_key) | ((key == last_key) & (F.col("uwi") <= last_uwi))
+        n_wells = {name: found[name][0] if name in found else 0 for name in (TRAIN, VALIDATION)}
+        return cls(F.when(validates, VALIDATION).otherwise(TRAIN), n_wells)
+
+
+def _wells_with_examples(cycles: DataFrame) -> DataFrame:
+    return materialize(count_examples(cycles).filter("num_steps > 0"), "wells-with-examples")
+
+
 def split_wells(cycles: DataFrame, seed: int = SHUFFLE_SEED) -> DataFrame:
     """``hold_out`` for the wells that have an example, in shuffled order, with their ``num_steps``."""
-    wells = count_examples(cycles).filter("num_steps > 0").withColumn("shuffle_key", shuffle_key(seed))
-    return hold_out(wells, ["shuffle_key", "uwi"])
+    return hold_out(_wells_with_examples(cycles).withColumn("key", shuffle_key(seed)), ["key", "uwi"]).drop("key")
 
 
 def split_column(cycles: DataFrame, seed: int = SHUFFLE_SEED) -> Column:
-    """The split of ``split_wells`` as an expression in ``uwi``.
-
-    A well validates if it sorts no later than the last validation well, so examples get their split without a join.
-    """
-    place = F.concat("shuffle_key", "uwi")
-    (last,) = split_wells(cycles, seed).filter(F.col("split") == VALIDATION).agg(F.max(place)).first()
-    return F.when(F.concat(shuffle_key(seed), "uwi") <= F.lit(last), VALIDATION).otherwise(TRAIN)
+    """The split of ``split_wells`` as an expression in ``uwi``."""
+    return Split.of(_wells_with_examples(cycles), shuffle_key(seed)).column

@@ -13,12 +13,10 @@ from wellcycle.models.response import ResponseModel
 from wellcycle.operators.examples import build_examples
 from wellcycle.operators.metrics import masked_errors
 from wellcycle.operators.ordering import looking_back
-from wellcycle.operators.scaling import Scaling, as_vectors, fit_scaling
+from wellcycle.operators.scaling import Scaling, as_vectors, fit_scaling, split_vectors
 from wellcycle.operators.search import recommend
-from wellcycle.operators.splits import TRAIN, split_column
+from wellcycle.operators.splits import TRAIN
 from wellcycle.schema import CLOSE_TRIGGER, INPUTS, LABELS, OPEN_TRIGGER, OUTCOMES, SETTINGS
-from wellcycle.scratch import materialize
-from wellcycle.session import side_by_side
 from wellcycle.sources.model_store import ModelStore
 from wellcycle.sources.store import Store
 
@@ -39,14 +37,6 @@ SETTING_PRODUCTS = (
 )
 
 
-def _split_vectors(cycles: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The examples of ``cycles`` with their split, staged because fitting and scoring read them several times."""
-    staged, split = side_by_side(
-        cycles.sparkSession, lambda: materialize(vectors, "vectors"), lambda: split_column(cycles)
-    )
-    return staged.withColumn("split", split)
-
-
 def _with_memory(examples: DataFrame, window: WindowSpec) -> DataFrame:
     frame = window.rowsBetween(1 - MEMORY_STEPS, 0)
     return examples.withColumns({name: F.avg(F.col("features")[i]).over(frame) for name, i in MEMORY.items()})
@@ -71,7 +61,7 @@ def _score(vectors: DataFrame, model: ResponseModel, inputs: Sequence[str]) -> D
 
 def fit_baseline(cycles: DataFrame, models: ModelStore, name: str = "linear_baseline") -> DataFrame:
     """Fit ridge regressions on the standardised inputs, and score all examples."""
-    vectors = _split_vectors(cycles, as_vectors(build_examples(cycles)))
+    vectors = split_vectors(cycles, as_vectors(build_examples(cycles)))
     if scaling := Scaling.from_table(fit_scaling(vectors)):
         design = Design(INPUTS, scaling.means, scales=scaling.scales)
         fitted = fit_ridge(vectors.filter(F.col("split") == TRAIN), design, BASELINE_L2)
@@ -88,7 +78,7 @@ def fit_with_memory(cycles: DataFrame, models: ModelStore, name: str = "history_
     """
     inputs = (*INPUTS, *MEMORY)
     examples = looking_back(build_examples(cycles), MEMORY_STEPS - 1, _with_memory)
-    vectors = _split_vectors(cycles, as_vectors(examples, list(MEMORY)))
+    vectors = split_vectors(cycles, as_vectors(examples, list(MEMORY)))
     models.save_response(_fit_robustly(vectors, inputs), name, inputs)
     scored = _score(vectors, models.load_response(name), inputs)
     models.save_errors(masked_errors(scored, "split"), name)
@@ -102,7 +92,7 @@ def fit_and_recommend(
 
     Its masked errors per split are published with the report as ``errors``.
     """
-    vectors = _split_vectors(cycles, as_vectors(build_examples(cycles)))
+    vectors = split_vectors(cycles, as_vectors(build_examples(cycles)))
     fitted = _fit_robustly(vectors, INPUTS, SETTING_PRODUCTS)
     # The settings are limited only while fitting: the search needs a slope wherever they stand.
     smooth = replace(fitted, limits={key: ends for key, ends in fitted.limits.items() if key not in SETTINGS})

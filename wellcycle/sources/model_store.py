@@ -42,7 +42,7 @@ class ModelStore:
     def save_table(self, table: DataFrame, name: str, inputs: Sequence[str] = INPUTS, **facts: object) -> Commit:
         """Save a model in its table form, together with the names of its inputs."""
         folder = self.log.draft(name)
-        table.write.parquet(folder)
+        table.write.option("parquet.enable.dictionary", False).parquet(folder)
         return self.log.publish(name, folder, input_names=list(inputs), **facts)
 
     def load_weights(self, name: str | None = None) -> DataFrame:

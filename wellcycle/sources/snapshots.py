@@ -41,13 +41,9 @@ class SnapshotStore:
             lambda: segments.write.options(**SEGMENT_FILE_OPTIONS).parquet(f"{folder}/segments"),
             lambda: wells.write.parquet(f"{folder}/wells"),
         )
-        sizes = self._segments(folder).selectExpr(
-            "count_if(first_step = 0) AS n_records",
-            "coalesce(sum(IF(first_step = 0, num_steps, 0)), 0) AS n_steps",
-            "count_if(first_step > 0) > 0 AS chained",
-        )
-        facts = {"min_steps": min_steps, "input_names": INPUTS, **sizes.first().asDict()}
-        return self._open(self.log.publish(str(snapshot_date), folder, **facts))
+        written = Sequences.measured(self._segments(folder))
+        sizes = {"n_records": written.n_records, "n_steps": written.n_steps, "chained": written.chained}
+        return self._open(self.log.publish(str(snapshot_date), folder, min_steps=min_steps, input_names=INPUTS, **sizes))
 
     def on(self, snapshot_date: date) -> Snapshot | None:
         """The snapshot of a date, if it is complete."""
@@ -70,6 +66,6 @@ class SnapshotStore:
             date.fromisoformat(commit.label),
             facts["n_records"],
             facts["min_steps"],
-            Sequences(self._segments(commit.folder), facts["n_steps"], facts["chained"]),
+            Sequences(self._segments(commit.folder), facts["n_records"], facts["n_steps"], facts["chained"]),
             self.spark.read.schema(WELL_SCHEMA).parquet(f"{commit.folder}/wells"),
         )

@@ -24,6 +24,9 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# On a mounted folder Hadoop would put a hidden checksum file beside each of the many small files.
+WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
 
 def well_folder(folder: str, uwi: str) -> str:
     """Where a well's files lie. An id that would make a poor file name is replaced by its digest."""
@@ -42,7 +45,7 @@ def write_well_csv(cycles: DataFrame, folder: str, order: Sequence[str]) -> None
     as_text = {name: f"replace(string({nan_to_null(name)}), 'Infinity', 'inf')" for name in FEATURES}
     fields = (f"{as_text.get(name, name)} AS {title}" for name, title in zip(CYCLE_COLUMNS, CSV_HEADER))
     writer = ordered.selectExpr(*fields, "well").write.partitionBy("well")
-    writer.options(**DIALECT, emptyValue="", maxRecordsPerFile=LINES_PER_FILE).csv(folder)
+    writer.options(**DIALECT, **WITHOUT_CHECKSUMS, emptyValue="", maxRecordsPerFile=LINES_PER_FILE).csv(folder)
 
 
 def _scan(spark: SparkSession, folder: str, *extras: str) -> DataFrame:
