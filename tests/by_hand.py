@@ -114,7 +114,8 @@ def errors(tensors, records):
     n_rate, n_speed = map(int, (y != 0).sum(0))
     counts = {"n_wells": len(records), "n_rate": n_rate, "n_speed": n_speed}
     rate, speed = squares.sum(0)
-    return counts | {"rate_mse": rate / n_rate, "speed_mse": speed / n_speed, "pooled_mse": squares.sum() / (y != 0).sum()}
+    pooled = (rate + speed) / (n_rate + n_speed)
+    return counts | {"rate_mse": rate / n_rate, "speed_mse": speed / n_speed, "pooled_mse": pooled}
 
 
 def current_records(folder):
@@ -131,7 +132,7 @@ def sequences(folder):
 
 
 def ranked_donors(folder):
-    """Per gap: its row id, feature and well, the well's mean, and all donors' ids, distances and values, nearest first."""
+    """Per gap: where it is, the well's mean, and all donors' ids, distances and values, nearest first."""
     wells = defaultdict(list)
     for row in duck(folder, FILL_EMPTY_COLUMNS).to_pylist():
         wells[row["uwi"]].append(row)
@@ -145,4 +146,5 @@ def ranked_donors(folder):
             distances = np.sqrt(77 / shared[able] * np.nansum(squares[able], 1))
             order = np.lexsort((ids[able], distances))
             gap = {"row_id": int(ids[row]), "feature": FEATURES[position], "uwi": uwi}
-            yield gap, np.nanmean(values[:, position]), ids[able][order], distances[order], values[able, position][order]
+            column = values[:, position]
+            yield gap, np.nanmean(column), ids[able][order], distances[order], column[able][order]

@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        # Tests run thousands of tiny plans, which finish before the optimising compiler would pay off.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "8")
         # A zone with daylight saving time shows up any step that treats the zoneless times as local ones.
         .config("spark.sql.session.timeZone", "America/Denver")

@@ -19,7 +19,8 @@ SMALL_HEADS = (Head(3, 6, 2), Head(2, 4, 1, block_l2=0.02))
 # The hours after this moment include one that clocks in Denver skip.
 START = datetime(2023, 3, 11, 20, 30)
 
-IDS = ("0000000001", "0000000002", "0000000002 ", "1", "abcdefghij", "ABCDEFGHIJ", 'a/b,"c"=%d', "ñandú 00007", "", "#9")
+IDS = ("0000000001", "0000000002", "0000000002 ", "1", "abcdefghij", "ABCDEFGHIJ")
+IDS += ('a/b,"c"=%d', "ñandú 00007", "", "#9")
 NAMES = ("Plain 1", 'Say "B", East', " padded ", "Cañón №2", "", None, "back\\slash\\", '"', "x" * 600)
 ODD_VALUES = (None, None, None, NAN, INF, -INF, 3e6, -9999.0, 0.0, -0.0, 1.0, 0.5, 1e-300)
 
@@ -173,7 +174,8 @@ def _files(rng, deltas):
     lines = [",".join(text if i == place else old for i, old in enumerate(good)) for place, text in replacements]
     texts = [csv_text(rng.sample(deltas, 40), rng.choice(("\n", "\r\n"))) for _ in range(8)]
     texts += ["\n".join([header, *lines, "", " ", header, ",".join(good[:40])]), "\0\0" + texts[0], texts[1][:-1]]
-    texts += [texts[2].replace(header, header.lower()), header, header + "\r", header[:-20] + "\n", "a,b\n", "\n" + header]
+    texts += [texts[2].replace(header, header.lower()), header, header + "\r"]
+    texts += [header[:-20] + "\n", "a,b\n", "\n" + header]
     texts += [header.replace("GAS_PER_DAY,PLUNGER_SPEED", "PLUNGER_SPEED, GAS_PER_DAY") + ",,MORE", "", "\0", None]
     rows = [landed_file(i, text, rng.randrange(3)) for i, text in enumerate(texts)]
     paths = ("landing/a.txt", "landing/a.CSV", "b.csv", "landing/.csv", "landing/x/c.csv.csv")

@@ -9,7 +9,7 @@ from wellcycle.queries import policy as queries
 from wellcycle.queries.common import RUN_DATE, history
 from wellcycle.queries.examples_sql import SPLIT_WELLS
 from wellcycle.queries.policy_sql import RECOMMENDATION_REPORT
-from wellcycle.schema import OUTCOMES, REPORT_VALUES
+from wellcycle.schema import INPUTS, OUTCOMES, REPORT_VALUES
 from wellcycle.sources.store import Store
 
 
@@ -24,7 +24,8 @@ def test_the_baseline_is_the_exact_ridge_solution(spark, data_dir, odd_folder, o
     sequences, splits = by_hand.sequences(folder), splits_of(folder)
     assert scored.split.tolist() == [splits[uwi] for uwi in scored.uwi]
     assert len(scored) == sum(len(x) for x, _ in sequences.values())
-    x, trains = np.array([sequences[uwi][0][step] for uwi, step in zip(scored.uwi, scored.step)]), scored.split == "train"
+    x = np.array([sequences[uwi][0][step] for uwi, step in zip(scored.uwi, scored.step)])
+    trains = scored.split == "train"
     z = np.column_stack([np.ones(len(x)), (x - x[trains].mean(0)) / np.sqrt(x[trains].var(0) + 0.001)])
     for outcome in OUTCOMES:
         y = scored[f"y_{outcome}"]
@@ -58,12 +59,12 @@ def test_validation_wells_and_later_cycles_do_not_affect_predictions(spark, odd_
 def test_recommendations_follow_from_the_saved_model(spark, data_dir, tmp_path):
     folder, store = f"{data_dir}/sf0.01", Store(spark, str(tmp_path))
     report = fit.fit_and_recommend(history(spark, folder), RUN_DATE, store)
-    observed = ["uwi", "recent_speed", "last_close", "last_open", "avg_excess_off_time", "shutin_std", "last_cycle_time"]
+    observed = "uwi recent_speed last_close last_open avg_excess_off_time shutin_std last_cycle_time".split()
     assert_same_rows(report.select(*observed), duck(folder, RECOMMENDATION_REPORT).select(observed))
 
     model, sequences = store.models.load_response(), by_hand.sequences(folder)
     for row in report.collect():
-        at = dict(zip(fleet.INPUTS, [*sequences[row.uwi][0][-1, :77], row.suggested_close, row.suggested_open]))
+        at = dict(zip(INPUTS, [*sequences[row.uwi][0][-1, :77], row.suggested_close, row.suggested_open]))
         at |= {name: np.clip(at[name], *ends) for name, ends in model.limits.items()}
         for outcome in OUTCOMES:
             parts = (t.coefficient * np.prod([at[n] for n in t.factors]) for t in model.terms if t.outcome == outcome)

@@ -63,7 +63,7 @@ def test_snapshots_are_replaced_by_date_and_shown_only_when_complete(spark, odd_
         store.snapshots.publish(failing, rerun.wells, date(2024, 3, 3), 30)
 
     newest = store.snapshots.newest()
-    assert (newest.snapshot_date, newest.n_records, newest.min_steps) == (date(2024, 3, 2), 2, 30)
+    assert (newest.snapshot_date, newest.sequences.n_records, newest.min_steps) == (date(2024, 3, 2), 2, 30)
     steps = unpack(newest.sequences.segments.drop("record_id"))
     assert_same_rows(steps, build_examples(cycles, min_steps=30).select(*steps.columns), 1e-7)
 
@@ -75,7 +75,8 @@ def test_a_daily_refresh_that_keeps_being_stopped_does_each_stage_once(
     store.history.load(common.history(spark, odd_folder))
 
     def run():
-        return recommend.daily_refresh(SourceTables.from_parquet(spark, odd_folder), loads, weights, RUN_DATE, store, 20)
+        source = SourceTables.from_parquet(spark, odd_folder)
+        return recommend.daily_refresh(source, loads, weights, RUN_DATE, store, 20)
 
     for owner, stage in ((store.history, "merge"), (recommend, "prepare_snapshot"), (recommend, "recommend")):
         with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
@@ -139,7 +140,7 @@ def test_standardized_training_inputs_have_mean_zero_and_unit_spread(spark, odd_
 def test_a_full_extract_over_jdbc_equals_one_from_parquet(spark, odd_tables, tmp_path):
     # Derby runs inside this process and holds only finite numbers.
     def finite(row):
-        return {key: 1.0 if isinstance(value, float) and not np.isfinite(value) else value for key, value in row.items()}
+        return row | {key: 1.0 for key, value in row.items() if isinstance(value, float) and not np.isfinite(value)}
 
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     url, names = f"jdbc:derby:memory:{tmp_path.name};create=true", {name: f"src_{name}" for name in SOURCE_TABLES}

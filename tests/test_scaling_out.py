@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from wellcycle.operators.examples import build_examples
-from wellcycle.operators.ordering import BLOCK, BLOCK_ROWS_SETTING, Ordering
+from wellcycle.operators.ordering import BLOCK, BLOCK_ROWS_SETTING, Ordering, first_rows
 from wellcycle.operators.sequences import pack_sequences
 from wellcycle.queries import common, examples, policy
 
@@ -31,7 +31,8 @@ def test_blocks_give_the_results_of_whole_groups(spark, configure, rows, block_r
     table = spark.createDataFrame(pa.Table.from_pylist(rows), "k string, t bigint, i bigint, v bigint")
     ordering = Ordering.plan(table, "k", ["t", "i"])
     result = ordering.look_ahead(ordering.count(ordering.number(table, "position"), "n"), ["i"], ["a", "b", "c"])
-    result = ordering.least_before(result, F.col("v"), "least").select("i", "position", "n", "a.i", "b.i", "c.i", "least")
+    result = ordering.least_before(result, F.col("v"), "least")
+    result = result.select("i", "position", "n", "a.i", "b.i", "c.i", "least")
 
     expected = set()
     for _, members in groupby(sorted(rows, key=lambda row: (row["k"], row["t"], row["i"])), lambda row: row["k"]):
@@ -47,7 +48,15 @@ def test_neither_a_dominant_well_nor_a_heap_of_copies_stays_in_one_group(spark,
     cycles = common.history(spark, odd_folder)
     blocks = build_examples(cycles, keep=[BLOCK]).groupBy("uwi", BLOCK).count()
     assert blocks.agg(F.max("count")).first()[0] <= 40
-    assert pack_sequences(cycles).agg(F.max(F.size("x")), F.max("num_steps") > 400).first() <= (40, True)
+    longest_segment, longest_well = pack_sequences(cycles).agg(F.max(F.size("x")), F.max("num_steps")).first()
+    assert longest_segment <= 40 and longest_well > 400
+
+
+def test_first_rows_are_thinned_out_in_two_steps_when_tasks_are_many(spark, monkeypatch):
+    monkeypatch.setattr("wellcycle.operators.ordering.MAX_CANDIDATES", 8)
+    first = first_rows(spark.range(1000, numPartitions=9).selectExpr("id DIV 998 AS k", "-id AS v"), ["k"], ["v"], 3)
+    assert len(re.findall(r"WindowGroupLimit .* Partial", executed_plan(first))) == 2
+    assert sorted(first.collect()) == [(0, -997, 1), (0, -996, 2), (0, -995, 3), (1, -999, 1), (1, -998, 2)]
 
 
 def test_a_join_on_the_dominant_well_is_split(spark, odd_folder, as_if_huge, configure):

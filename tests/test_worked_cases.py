@@ -10,6 +10,7 @@ from wellcycle.functions.numeric import clamp
 from wellcycle.functions.policy import SearchRule, speed_floor
 from wellcycle.models.response import ResponseModel
 from wellcycle.operators import epochs, examples, extract, metrics, recent, report, search, splits
+from wellcycle.schema import CLOSE_TRIGGER, OPEN_TRIGGER
 
 
 def model_of(spark, *terms):
@@ -17,7 +18,7 @@ def model_of(spark, *terms):
 
 
 def test_cycles_are_filtered_before_they_are_paired_up(spark):
-    names = "shutin_length flow_length plunger_speed leaking_valve csg_line_diff_max_si percent_cl_end_flow gas_per_cycle"
+    names = f"shutin_length flow_length plunger_speed leaking_valve {OPEN_TRIGGER} {CLOSE_TRIGGER} gas_per_cycle"
     table = [
         (3600, 1800, 700, 0, 50, 80, 5),
         (3600, 1800, 710, None, 51, 81, 6),
@@ -65,8 +66,8 @@ def test_limits_leave_null_and_nan_alone(spark):
 
 
 def test_missing_labels_do_not_count(spark):
-    rows = [(10.0, 700.0, 12.0, 690.0), (0.0, 800.0, 5.0, 820.0), (20.0, fleet.NAN, 17.0, 1.0), (0.0, 600.0, 9.0, 600.0)]
-    scored = spark.createDataFrame(rows, ["y_rate", "y_speed", "pred_rate", "pred_speed"])
+    rows = "(10D, 700, 12, 690), (0, 800, 5, 820), (20, double('nan'), 17, 1), (0, 600, 9, 600)"
+    scored = spark.sql(f"VALUES {rows}").toDF("y_rate", "y_speed", "pred_rate", "pred_speed")
     assert metrics.masked_errors(scored).first() == pytest.approx((4, 2, 3, 13 / 2, 500 / 3, 513 / 5))
     assert metrics.masked_errors(scored.limit(0)).first() == (0,) * 6
 

@@ -1,6 +1,7 @@
 """Small files on whichever file system a path names, reached through the session's Hadoop configuration."""
 
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -17,9 +18,9 @@ class Files:
         """A path as Spark reports it: absolute, and with its scheme."""
         return self.system.makeQualified(self.path(path)).toString().rstrip("/")
 
-    def names(self, pattern: str) -> list[str]:
-        """The names of the files that match a glob pattern."""
-        return [status.getPath().getName() for status in self.system.globStatus(self.path(pattern)) or ()]
+    def names(self, pattern: str) -> Iterator[str]:
+        """The names of the files that match a glob pattern, from the last in sort order to the first."""
+        return (status.getPath().getName() for status in reversed(self.system.globStatus(self.path(pattern)) or ()))
 
     def read(self, path: str) -> str:
         """The text of a file."""

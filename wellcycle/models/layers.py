@@ -19,7 +19,7 @@ SLAB_ROWS = 256
 
 
 def _lockstep(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[slice]]:
-    """The segments from the longest down, the rows ordered by step, and the range of that order that each step takes."""
+    """The segments from the longest down, the rows ordered by step, and each step's range in that order."""
     by_length = np.argsort(-lengths, kind="stable")
     step = np.arange(lengths.sum()) - np.repeat(lengths.cumsum() - lengths, lengths)
     order = np.lexsort((np.repeat(by_length.argsort(), lengths), step))

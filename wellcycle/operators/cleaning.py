@@ -30,14 +30,9 @@ def filled(reading: str) -> str:
     return f"coalesce({reading}, {number(MISSING)})"
 
 
-def limited(reading: str) -> str:
-    """A reading held to its range; null and NaN stay."""
-    return clamp(reading, *READING_RANGE)
-
-
 def cleaned(reading: str) -> str:
-    """A reading filled and limited; NaN stays."""
-    return filled(limited(reading))
+    """A reading filled and held to its range; NaN stays."""
+    return filled(clamp(reading, *READING_RANGE))
 
 
 def map_features(rows: DataFrame, formula: Callable[[str], str]) -> DataFrame:

@@ -18,6 +18,8 @@ DEFAULT_BLOCK_ROWS = 32_768
 MAX_BLOCKS = 16_384
 SAMPLES_PER_BLOCK = 16
 MAX_SAMPLES = 2 * SAMPLES_PER_BLOCK * MAX_BLOCKS
+MAX_CANDIDATES = 200_000
+EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def block_rows(rows: DataFrame) -> int:
@@ -57,8 +59,8 @@ class Ordering:
         gap = max(target // SAMPLES_PER_BLOCK, 1)
         place = F.struct(key, *order)
         sample = places.sample(1 / gap, seed=0).orderBy(key, *order).limit(MAX_SAMPLES)
-        cuts = [text for (text,) in sample.select(F.to_json(place)).collect()][:: target // gap][1:]
-        cut_array = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(places.schema))
+        cuts = [text for (text,) in sample.select(F.to_json(place, EXACT_TIMES)).collect()][:: target // gap][1:]
+        cut_array = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(places.schema), EXACT_TIMES)
         block = F.when(F.col(key).isin(*long_keys), _bisect(cut_array, len(cuts), place)).otherwise(0)
         return cls(key, tuple(order), long_keys, block)
 
@@ -151,10 +153,18 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     """The first ``n`` rows of each group, with their ``rank`` from 1.
 
     For ``n`` up to 1000 Spark applies the limit in every map task, before the shuffle, so a huge group reaches its
-    window as at most ``n`` rows per task.
+    window as at most ``n`` rows per task. In a job sized for so many tasks that even those add up, they are first
+    thinned out in several groups.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("rank", rank).filter(F.col("rank") <= n)
+
+    def limit(candidates: DataFrame, *groups: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return candidates.withColumn("rank", rank).filter(F.col("rank") <= n)
+
+    n_salts = n * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // MAX_CANDIDATES
+    if n_salts > 1:
+        rows = limit(rows.withColumn("salt", F.spark_partition_id() % n_salts), *keys, "salt").drop("salt", "rank")
+    return limit(rows, *keys)
 
 
 def looking_back(steps: DataFrame, reach: int, compute: Callable[[DataFrame, WindowSpec], DataFrame]) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellcycle.functions.numeric import INFINITY, array_of, exceeds, finite_or_null, is_finite, name_at, number
+from wellcycle.functions.numeric import INFINITY, array_of, exceeds, finite_or_null, name_at, number
 from wellcycle.operators.cleaning import usable_cycles
 from wellcycle.operators.examples import INPUT_RANGE
 from wellcycle.operators.impute import empty_columns

@@ -192,8 +192,8 @@ def count_snapshots(records: DataFrame) -> DataFrame:
     judged = records.selectExpr("snapshot_date", "uwi", f"IF({RECORD_STATUS} = 'sound', num_steps, NULL) AS steps")
     members = judged.groupBy("uwi", "snapshot_date").agg(F.count("steps").alias("n"), F.sum("steps").alias("steps"))
     # Both windows hold one row per snapshot date.
-    last_sound = F.lag(F.expr("IF(n > 0, snapshot_date, NULL)")).over(Window.partitionBy("uwi").orderBy("snapshot_date"))
-    by_date = Window.orderBy("snapshot_date")
+    by_date, of_well = Window.orderBy("snapshot_date"), Window.partitionBy("uwi").orderBy("snapshot_date")
+    last_sound = F.lag(F.expr("IF(n > 0, snapshot_date, NULL)")).over(of_well)
     cohorts = (
         members.withColumn("last_sound", last_sound)
         .groupBy("snapshot_date", "last_sound")

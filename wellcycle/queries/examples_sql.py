@@ -9,7 +9,8 @@ WITH {EXAMPLES} SELECT row_id, uwi, step AS position, cycle_index, start_time, {
 
 BUILD_EXAMPLES = f"""
 WITH {EXAMPLES}
-SELECT uwi, step, cycle_index, start_time, {FEATURE_LIST} AS features, ctl_close, ctl_open, y_rate, y_speed FROM examples
+SELECT uwi, step, cycle_index, start_time, {FEATURE_LIST} AS features, ctl_close, ctl_open, y_rate, y_speed
+FROM examples
 """
 
 CYCLE_REJECT_COUNTS = """
@@ -18,7 +19,8 @@ WITH judged AS (
                      WHEN coalesce(flow_length, -1) <= 1 OR isnan(flow_length) THEN 2
                      WHEN coalesce(plunger_speed, -1) <= 1 OR isnan(plunger_speed) THEN 3
                      WHEN leaking_valve >= 0.5 THEN 4
-                     WHEN coalesce(csg_line_diff_max_si, -1) <= 1 OR isnan(csg_line_diff_max_si) THEN 5 ELSE 0 END AS test
+                     WHEN coalesce(csg_line_diff_max_si, -1) <= 1 OR isnan(csg_line_diff_max_si) THEN 5
+                     ELSE 0 END AS test
     FROM cycle_history
 )
 SELECT uwi, count(*) AS n_cycles, count(*) FILTER (test = 1) AS bad_shutin, count(*) FILTER (test = 2) AS bad_flow,

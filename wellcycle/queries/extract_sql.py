@@ -36,7 +36,8 @@ WHERE is_partial_cycle = 0 AND percent_cl_end_flow IS NOT NULL AND date_calc BET
 
 RESUME_EXTRACT = f"""
 WITH ids AS (
-    SELECT DISTINCT uwi, length(uwi) = 10 AND 'landing/' || uwi || '.csv' IN (SELECT object_key FROM stored_objects) AS done
+    SELECT DISTINCT uwi,
+           length(uwi) = 10 AND 'landing/' || uwi || '.csv' IN (SELECT object_key FROM stored_objects) AS done
     FROM wells WHERE uwi IS NOT NULL
 )
 SELECT ids.uwi, CASE WHEN done THEN 'skipped' WHEN count(start_time) > 0 THEN 'pulled' ELSE 'no_data' END AS status,

@@ -70,10 +70,11 @@ WITH {MERGED} SELECT origin, row_id, uwi, well_name, cycle_index, start_time, {F
 """
 
 OVERLAP_CONFLICTS = f"""
-WITH compared AS (
+WITH variants AS (
+    SELECT uwi, start_time, cycle_index, {FEATURE_LIST} AS v, min(row_id) AS row_id FROM cycle_history GROUP BY ALL
+), compared AS (
     SELECT d.row_id AS delta_row_id, uwi, start_time, cycle_index, d.v AS pulled, arg_min(h.v, h.row_id) AS stored
-    FROM (SELECT *, {FEATURE_LIST} AS v FROM cycle_deltas) d
-    JOIN (SELECT *, {FEATURE_LIST} AS v FROM cycle_history) h USING (uwi, start_time, cycle_index)
+    FROM (SELECT *, {FEATURE_LIST} AS v FROM cycle_deltas) d JOIN variants h USING (uwi, start_time, cycle_index)
     GROUP BY ALL HAVING bool_and(d.v IS DISTINCT FROM h.v)
 )
 SELECT * FROM (

@@ -11,7 +11,8 @@ TRAINING_PROGRESS_REPORT = f"""
 WITH {EPOCHS}
 SELECT model_name, epoch_no, run_id, loss, mcf_metric, plunger_speed_metric,
        val_loss, val_mcf_metric, val_plunger_speed_metric,
-       date_diff('microsecond', max(logged_at) OVER model, TIMESTAMP '2024-03-01 06:00:00') / 6e7 AS minutes_since_update
+       date_diff('microsecond', max(logged_at) OVER model, TIMESTAMP '2024-03-01 06:00:00') / 6e7
+           AS minutes_since_update
 FROM epochs WINDOW model AS (PARTITION BY model_name) QUALIFY epoch_no > max(epoch_no) OVER model - 5
 """
 
@@ -19,7 +20,8 @@ LOSS_CURVES = f"""
 WITH {EPOCHS}
 SELECT model_name, epoch_no, unnest(repeat(['loss', 'mcf_metric', 'plunger_speed_metric'], 2)) AS metric,
        unnest(repeat(['train'], 3) || repeat(['validation'], 3)) AS split,
-       unnest([loss, mcf_metric, plunger_speed_metric, val_loss, val_mcf_metric, val_plunger_speed_metric]) AS metric_value
+       unnest([loss, mcf_metric, plunger_speed_metric, val_loss, val_mcf_metric, val_plunger_speed_metric])
+           AS metric_value
 FROM epochs
 """
 

@@ -20,7 +20,8 @@ def recent_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 def controller_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
     """Each well's recent excess off time, shut-in variation and venting."""
-    return recent.recent_behaviour(history(spark, folder)).select("uwi", "n_window", *DIAGNOSTIC_COLUMNS, "last_cycle_time")
+    behaviour = recent.recent_behaviour(history(spark, folder))
+    return behaviour.select("uwi", "n_window", *DIAGNOSTIC_COLUMNS, "last_cycle_time")
 
 
 def rolling_well_stats(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,7 +59,8 @@ def searched(which: str) -> str:
 
 # Follows ``searched``.
 REPORT = """
-SELECT uwi, at4.pred_rate, at4.pred_rate - at0.pred_rate AS rate_gain, at4.pred_rate - recent_rate AS rate_gain_vs_recent,
+SELECT uwi, at4.pred_rate, at4.pred_rate - at0.pred_rate AS rate_gain,
+       at4.pred_rate - recent_rate AS rate_gain_vs_recent,
        at4.pred_speed, at0.pred_speed AS base_speed, recent_speed,
        at4.ctl_close AS suggested_close, at0.ctl_close AS last_close, at4.ctl_close - at0.ctl_close AS diff_close,
        at4.ctl_open AS suggested_open, at0.ctl_open AS last_open, at4.ctl_open - at0.ctl_open AS diff_open,

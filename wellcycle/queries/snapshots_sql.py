@@ -16,7 +16,8 @@ shaped AS (
     SELECT record_id, sum(bad)::BIGINT AS n_bad_values, min(step) FILTER (bad > 0) AS first_bad_step
     FROM (SELECT *, 81 - len([v FOR v IN inputs || labels IF isfinite(v)]) AS bad FROM steps) GROUP BY record_id
 ), audited AS (
-    SELECT *, CASE WHEN NOT well_formed THEN 'malformed' WHEN n_bad_values > 0 THEN 'non_finite' ELSE 'sound' END AS status,
+    SELECT *, CASE WHEN NOT well_formed THEN 'malformed' WHEN n_bad_values > 0 THEN 'non_finite'
+                   ELSE 'sound' END AS status,
            status = 'sound' AND snapshot_date = (SELECT max(snapshot_date) FROM sequence_records) AS is_current
     FROM shaped LEFT JOIN faults USING (record_id)
 ), current_split AS (

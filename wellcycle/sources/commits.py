@@ -46,7 +46,7 @@ class CommitLog:
 
     def publish(self, label: str, folder: str, **facts: object) -> Commit:
         """Make a completely written draft the newest commit."""
-        number = max((int(name[:NUMBER_DIGITS]) + 1 for name in self._names("*")), default=0)
+        number = next((int(name[:NUMBER_DIGITS]) + 1 for name in self._names("*")), 0)
         record = {"label": label, "folder": folder.rpartition("/")[2], "facts": facts}
         name = f"{number:0{NUMBER_DIGITS}d}-{_file_name(label)}.json"
         self._files.create(f"{self.root}/_commits/{name}", json.dumps(record))
@@ -54,7 +54,7 @@ class CommitLog:
 
     def commits(self, label: str | None = None) -> Iterator[Commit]:
         """The commits, or those with one label, newest first."""
-        for name in sorted(self._names("*" if label is None else _file_name(label)), reverse=True):
+        for name in self._names("*" if label is None else _file_name(label)):
             record = json.loads(self._files.read(f"{self.root}/_commits/{name}"))
             yield Commit(int(name[:NUMBER_DIGITS]), record["label"], f"{self.root}/{record['folder']}", record["facts"])
 
@@ -68,7 +68,7 @@ class CommitLog:
             return commit
         raise FileNotFoundError(f"{self.root} has no complete {label or 'output'}")
 
-    def _names(self, pattern: str) -> list[str]:
+    def _names(self, pattern: str) -> Iterator[str]:
         return self._files.names(f"{self.root}/_commits/{'?' * NUMBER_DIGITS}-{pattern}.json")
 
 

@@ -42,7 +42,8 @@ class ReportStore:
 
     def note(self, run_date: date, name: str) -> DataFrame:
         """A table that was published with a report, as text."""
-        return self.spark.read.options(**DIALECT, multiLine=True).csv(f"{self.log.require(str(run_date)).folder}/{name}")
+        folder = self.log.require(str(run_date)).folder
+        return self.spark.read.options(**DIALECT, multiLine=True).csv(f"{folder}/{name}")
 
     def _settings(self, folder: str) -> DataFrame:
         reader = self.spark.read.schema(REPORT_SCHEMA).options(**DIALECT, mode="FAILFAST", multiLine=True, lineSep="\n")

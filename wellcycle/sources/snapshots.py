@@ -21,7 +21,6 @@ class Snapshot:
     """One complete snapshot: the ``sequences`` of the published wells, and the ``num_steps`` of all ``wells`` seen."""
 
     snapshot_date: date
-    n_records: int
     min_steps: int
     sequences: Sequences
     wells: DataFrame
@@ -43,7 +42,8 @@ class SnapshotStore:
         )
         written = Sequences.measured(self._segments(folder))
         sizes = {"n_records": written.n_records, "n_steps": written.n_steps, "chained": written.chained}
-        return self._open(self.log.publish(str(snapshot_date), folder, min_steps=min_steps, input_names=INPUTS, **sizes))
+        commit = self.log.publish(str(snapshot_date), folder, min_steps=min_steps, input_names=INPUTS, **sizes)
+        return self._open(commit)
 
     def on(self, snapshot_date: date) -> Snapshot | None:
         """The snapshot of a date, if it is complete."""
@@ -64,7 +64,6 @@ class SnapshotStore:
             raise ValueError(f"snapshot {commit.label} holds other inputs")
         return Snapshot(
             date.fromisoformat(commit.label),
-            facts["n_records"],
             facts["min_steps"],
             Sequences(self._segments(commit.folder), facts["n_records"], facts["n_steps"], facts["chained"]),
             self.spark.read.schema(WELL_SCHEMA).parquet(f"{commit.folder}/wells"),

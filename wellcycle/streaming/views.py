@@ -34,7 +34,7 @@ class View(ABC):
 
 
 def _outdated(table: KeyedTable, points: DataFrame) -> DataFrame | None:
-    """The stored examples from each rebuild point on. A well has fewer if a usable cycle gave way to an unusable one."""
+    """The stored examples from each rebuild point on. Some vanish if a usable cycle gave way to an unusable one."""
     return table.read().join(points, "uwi").filter("step >= first_step") if table.log.latest() else None
 
 
