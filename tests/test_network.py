@@ -90,6 +90,16 @@ def test_recommendations(spark, case):
     assert_same_rows(recurrent.recommend(current_sequences(common.records(spark, folder)), network), expected)
 
 
+def test_the_trace_ends_at_the_totals_of_the_report(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    tensors, records = common.network(spark, folder).tensors, by_hand.current_records(folder)
+    report = [by_hand.report_row(tensors, r["uwi"], r["x"], r["y"]) for r in records if r["num_steps"] >= 3]
+    first, *_, last = queries.network_search_trace(spark, folder).orderBy("iteration").collect()
+    assert (first.gain_sum, last.iteration, last.n_wells) == (0, 4, len(report))
+    totals = [sum(row[name] for row in report) for name in ("policy_loss", "rate_gain")]
+    assert [last.loss_sum, last.gain_sum] == pytest.approx(totals)
+
+
 def test_the_search_rule_bounds_the_moves(spark, odd_folder):
     sequences, rule = current_sequences(common.records(spark, odd_folder)), SearchRule(1, 1e12, 0.25)
     rows = recurrent.recommend(sequences, fleet.random_network(), rule).collect()

@@ -61,7 +61,7 @@ class Ordering:
         sample = places.sample(1 / gap, seed=0).orderBy(key, *order).limit(MAX_SAMPLES)
         cuts = [text for (text,) in sample.select(F.to_json(place, EXACT_TIMES)).collect()][:: target // gap][1:]
         cut_array = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(places.schema), EXACT_TIMES)
-        block = F.when(F.col(key).isin(*long_keys), _bisect(cut_array, len(cuts), place)).otherwise(0)
+        block = F.when(F.col(key).isin(*long_keys), _bisect(cut_array, len(cuts), places.columns)).otherwise(0)
         return cls(key, tuple(order), long_keys, block)
 
     def number(self, rows: DataFrame, name: str) -> DataFrame:
@@ -132,12 +132,17 @@ class Ordering:
         return joined.withColumns(columns).selectExpr(*rows.columns)
 
 
-def _bisect(cuts: Column, n_cuts: int, place: Column) -> Column:
-    """How many of the sorted ``cuts`` lie at or before ``place``, by binary search."""
-    strides = F.lit([1 << bit for bit in range(n_cuts.bit_length(), -1, -1)])
+def _bisect(cuts: Column, n_cuts: int, columns: Sequence[str]) -> Column:
+    """How many of the sorted structs ``cuts`` lie at or before a row's ``columns``, by binary search."""
+    strides = F.lit([1 << bit for bit in reversed(range(max(n_cuts.bit_length(), 1)))])
 
     def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
+        # Field by field, because comparing whole structs is slow inside a lambda.
+        reached = F.lit(True)
+        for name in reversed(columns):
+            cut = F.get(cuts[name], passed + stride - 1)
+            reached = F.when(cut == F.col(name), reached).otherwise(cut < F.col(name))
+        return F.when(reached, passed + stride).otherwise(passed)
 
     return F.aggregate(strides, F.lit(0), advance)
 

@@ -36,7 +36,8 @@ def feature_profile(cycles: DataFrame) -> DataFrame:
         "n_below": f"finite < {low}",
         "n_above": f"finite > {high}",
     }
-    readings = cycles.selectExpr(f"posexplode({array_of(FEATURES)}) AS (position, value)")
+    packed = cycles.selectExpr(f"{array_of(FEATURES)} AS features")
+    readings = packed.selectExpr("posexplode(features) AS (position, value)")
     values = readings.selectExpr("*", f"{finite_or_null('value')} AS finite")
     counts = values.groupBy("position").agg(
         *(F.expr(f"count_if({test}) AS {name}") for name, test in tests.items()),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wellcycle.models.training import Schedule
 from wellcycle.operators import recurrent
+from wellcycle.operators.search import fleet_trace
 from wellcycle.operators.sequences import current_sequences
 from wellcycle.plans import recommend
 from wellcycle.plans.train import Training
@@ -54,6 +55,11 @@ def recommend_settings(spark: SparkSession, folder: str) -> DataFrame:
     return recommend.recommend_from_archive(records(spark, folder), network(spark, folder), RUN_DATE, reports)
 
 
+def network_search_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """The fleet's loss and gain over the iterations of the search with the network."""
+    return fleet_trace(recurrent.iterations(current_sequences(records(spark, folder)), network(spark, folder)))
+
+
 def prepare_and_recommend(spark: SparkSession, folder: str) -> DataFrame:
     """Publish a snapshot of the history, then recommend settings from it."""
     return recommend.prepare_and_recommend(history(spark, folder), network(spark, folder), RUN_DATE, new_store(spark))

@@ -12,6 +12,7 @@ from wellcycle.functions.names import well_id_from_path
 from wellcycle.functions.numeric import name_at
 from wellcycle.schema import CSV_HEADER, FEATURES, IDENTITY, doubles
 
+LINES_PER_SHARE = 256
 REJECT_SCHEMA = "file_id bigint, file_path string, line_no bigint, reason string, line string"
 
 # What the fields of a line look like. Any of them may stand in double quotes.
@@ -41,7 +42,7 @@ def _as_files(found: DataFrame) -> DataFrame:
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under a folder as a table of files."""
+    """The files under a folder as a table of files. Each must be smaller than 2 GB."""
     return _as_files(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder))
 
 
@@ -78,6 +79,8 @@ def judge_lines(files: DataFrame) -> DataFrame:
         files.selectExpr("*", f"{FILE_STATUS} AS status")
         .selectExpr("file_id", "file_path", "landed_at", "status", f"posexplode({lines}) AS (offset, line)")
         .filter("offset = 0 OR line != ''")
+        # Parsing costs far more than cutting into lines, so a large file is shared out before it.
+        .repartition("file_id", F.expr(f"offset DIV {LINES_PER_SHARE}"))
         .selectExpr("*", f"regexp_extract({names}, 1) AS uwi", f"regexp_extract({names}, 2) AS well_name")
         .selectExpr("*", "offset + 1L AS line_no", f"split({rest}, ',', 3) AS rest")
         .selectExpr(
