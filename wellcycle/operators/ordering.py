@@ -59,6 +59,7 @@ class Ordering:
         gap = max(target // SAMPLES_PER_BLOCK, 1)
         place = F.struct(key, *order)
         sample = places.sample(1 / gap, seed=0).orderBy(key, *order).limit(MAX_SAMPLES)
+        # The cuts become one literal, so every branch of a plan and every retried task sees the same blocks.
         cuts = [text for (text,) in sample.select(F.to_json(place, EXACT_TIMES)).collect()][:: target // gap][1:]
         cut_array = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(places.schema), EXACT_TIMES)
         block = F.when(F.col(key).isin(*long_keys), _bisect(cut_array, len(cuts), places.columns)).otherwise(0)
@@ -104,6 +105,7 @@ class Ordering:
         heads = rows.withColumn("rank", F.row_number().over(self._within)).filter(F.col("rank") <= depth)
         head = F.sort_array(F.collect_list(F.struct("rank", value.alias("value"))))["value"]
         seams = self._seams(heads, head, F.flatten(F.collect_list("summary").over(self._across.rowsBetween(1, depth))))
+        # A row that finds only some followers in its own block takes the rest from the start of the next blocks.
         found = sum(F.col(name).isNotNull().cast("int") for name in names)
         mended = {name: F.coalesce(name, F.get("carried", i - found)) for i, name in enumerate(names)}
         return self._mend(led, seams, mended)

@@ -205,6 +205,7 @@ def count_snapshots(records: DataFrame) -> DataFrame:
         F.sum("wells").alias("wells"),
         F.max(F.struct("last_sound", "wells")).alias("youngest"),
     )
+    # Wells stayed if they were last sound in the previous snapshot, which can only be true of the youngest cohort.
     follows_previous = F.col("youngest.last_sound") == F.lag("snapshot_date").over(by_date)
     compared = snapshots.withColumns(
         {

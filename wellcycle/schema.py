@@ -61,6 +61,7 @@ def doubles(names: Iterable[str]) -> str:
 
 
 CYCLE_SCHEMA = f"uwi string, well_name string, cycle_index bigint, start_time timestamp_ntz, {doubles(FEATURES)}"
+CSV_SCHEMA = f"UWI string, WELLNAME string, CYCLE_INDEX bigint, STARTTIME timestamp_ntz, {doubles(CSV_HEADER[4:])}"
 EXAMPLE_SCHEMA = (
     "uwi string, step bigint, cycle_index bigint, start_time timestamp_ntz, features array<double>, "
     f"{doubles(SETTINGS + LABELS)}"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wellcycle.functions.dates import TIME_FORMAT
 from wellcycle.functions.numeric import nan_to_null
-from wellcycle.schema import CSV_HEADER, CYCLE_COLUMNS, CYCLE_SCHEMA, FEATURES
+from wellcycle.schema import CSV_HEADER, CSV_SCHEMA, CYCLE_COLUMNS, CYCLE_SCHEMA, FEATURES
 from wellcycle.scratch import materialize
 from wellcycle.sources.commits import Commit, CommitLog, no_rows
 
@@ -49,9 +49,10 @@ def write_well_csv(cycles: DataFrame, folder: str, order: Sequence[str]) -> None
 
 
 def _scan(spark: SparkSession, folder: str, *extras: str) -> DataFrame:
-    reader = spark.read.schema(CYCLE_SCHEMA).options(**DIALECT, positiveInf="inf", negativeInf="-inf")
+    reader = spark.read.schema(CSV_SCHEMA).options(**DIALECT, positiveInf="inf", negativeInf="-inf")
     rows = reader.options(mode="FAILFAST", multiLine=True, lineSep="\n", recursiveFileLookup=True).csv(folder)
-    return rows.selectExpr("coalesce(uwi, '') AS uwi", *CYCLE_COLUMNS[1:], *extras)
+    renamed = (f"{title} AS {name}" for title, name in zip(CSV_HEADER[1:], CYCLE_COLUMNS[1:]))
+    return rows.selectExpr("coalesce(UWI, '') AS uwi", *renamed, *extras)
 
 
 def read_well_csv(spark: SparkSession, folder: str) -> DataFrame:
