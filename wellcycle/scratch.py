@@ -1,5 +1,8 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import atexit
+import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -10,34 +13,50 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wellcycle.files import Files
 
-_staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
+_open_scopes: ContextVar[tuple[list[str], ...]] = ContextVar("open_scopes", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a session that runs in a single process may leave it unset. It then gets a new temporary folder, which is
+    removed when the process ends.
+    """
     context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     if not context.getCheckpointDir():
-        if not named and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="wellcycle-"))
+        context.setCheckpointDir(named or _folder_of_this_process(context.master))
     return (named or context.getCheckpointDir()).rstrip("/")
 
 
+def _folder_of_this_process(master: str) -> str:
+    if not re.fullmatch(r"local(\[.*\])?", master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    folder = tempfile.mkdtemp(prefix="wellcycle-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str, *partition_by: str, **options: object) -> DataFrame:
+def materialize(
+    rows: DataFrame, purpose: str, *partition_by: str, outlive_scope: bool = False, **options: object
+) -> DataFrame:
     """Compute ``rows`` once into a Parquet table of the shared folder, and read them from there.
 
-    Besides cutting lineage, this is how a per-well table is readied for a join with cycles. Spark then knows its true
-    size: it broadcasts the table only below the broadcast threshold, and above it plans a plain shuffle join whose
+    Besides cutting lineage, this is how a per-key table is readied for a join with a skewed one. Spark then knows its
+    true size: it broadcasts the table only below the broadcast threshold, and above it plans a plain shuffle join whose
     oversized partitions adaptive execution can split, which it cannot do while one side ends in an aggregation.
+
+    The table belongs to the innermost ``scratch_scope`` or, with ``outlive_scope``, to the one around that.
     """
     folder = new_folder(rows.sparkSession, purpose)
+    scopes = _open_scopes.get()[:-1] if outlive_scope else _open_scopes.get()
+    if scopes:
+        scopes[-1].append(folder)
     rows.write.partitionBy(*partition_by).options(**options).parquet(folder)
-    _staged_in_scope.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -51,11 +70,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, on leaving, the tables that ``materialize`` has made inside. Their DataFrames must not be used later."""
     staged: list[str] = []
-    token = _staged_in_scope.set(staged)
+    token = _open_scopes.set((*_open_scopes.get(), staged))
     try:
         yield
     finally:
-        _staged_in_scope.reset(token)
+        _open_scopes.reset(token)
         for folder in staged:
             files = Files(spark, folder)
             files.system.delete(files.path(folder), True)
