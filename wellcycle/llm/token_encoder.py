@@ -1,6 +1,6 @@
 """Turn batches of texts into token ids with a tokenizer of the ``tokenizers`` library."""
 
-from itertools import chain
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -9,10 +9,13 @@ from tokenizers import Tokenizer
 from wellcycle.llm.batches import bounds_of, bytes_of, split_words, strings_of, texts_of
 
 REMEMBERED_WORDS = 600_000
-WORDS_PER_CALL = 128
+LONGEST_REMEMBERED = 32
+# The Latin letters end here. Unlike some later ones, they are normalised the same wherever they stand.
+LATIN_END = 0x250
 # Made-up texts with every kind of place at which encoding word by word could differ from encoding whole texts.
 PROBES = (
     " The quick,brown fox's  den. It'll do.\tA\nb\vc\fd\r\ne ",
+    "McDonald ÉCOLE Straße İstanbul naïveTé",
     "x... y.,!z ,a .b e.g., www.site.org 3.14, 1,000 (a.) a.'s",
     "Café. é, ́a a.́ ΟΔΟΣ. İ,ß 漢字. 🙂, a b\u0085c\x1fd",
 )
@@ -23,7 +26,7 @@ class TokenEncoder:
 
     Most words of a corpus repeat. If the tokenizer drops white space and ends a word at a full stop or comma, which is
     tried on ``PROBES`` and on its added tokens, each distinct word is encoded once and up to ``REMEMBERED_WORDS`` are
-    remembered. Any other tokenizer is given whole texts.
+    remembered; words of Latin letters go straight to its model. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str):
@@ -31,6 +34,8 @@ class TokenEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
+        self.model, self.spellings = self.tokenizer.model, _model_spellings(self.tokenizer)
+        self.letters = frozenset(map(chr, self.spellings))
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         probes = pa.array([*PROBES, *(f"a{token}. {token} b" for token in added)])
         self.by_word = all(map(np.array_equal, self._encode_whole(probes), self._encode_by_word(probes)))
@@ -48,26 +53,31 @@ class TokenEncoder:
         words = split_words(_detach_stops(texts))
         vocabulary = strings_of(words.vocabulary)
         encoded = list(map(self.known.get, vocabulary))
-        unknown = [at for at, ids in enumerate(encoded) if ids is None]
-        spellings = [vocabulary[at] for at in unknown]
-        fresh = self._encode_each(spellings)
-        for at, ids in zip(unknown, fresh):
-            encoded[at] = ids
-        self.known.update(zip(spellings[: REMEMBERED_WORDS - len(self.known)], fresh))
+        encoded = [self._encode_word(word) if ids is None else ids for word, ids in zip(vocabulary, encoded)]
         data, bounds = bytes_of(pa.array(encoded, pa.large_binary()).take(words.codes))
         return data.view(np.uint32), bounds[words.bounds] // 4
 
-    def _encode_each(self, words: list[str]) -> list[bytes]:
-        """The ids of each word as packed 32-bit integers."""
-        ids, counts = [], [np.empty(0, np.int64)]
-        for first in range(0, len(words), WORDS_PER_CALL):
-            some = words[first : first + WORDS_PER_CALL]
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(encoding.ids)
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        packed = np.fromiter(chain.from_iterable(ids), np.uint32).tobytes()
-        bounds = (4 * bounds_of(np.concatenate(counts))).tolist()
-        return [packed[start:stop] for start, stop in zip(bounds, bounds[1:])]
+    def _encode_word(self, word: str) -> bytes:
+        """The ids of a word as packed 32-bit integers."""
+        if self.letters.issuperset(word):
+            ids = [token.id for token in self.model.tokenize(word.translate(self.spellings))] if word else []
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        packed = array("I", ids).tobytes()
+        if len(self.known) < REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED:
+            self.known[word] = packed
+        return packed
+
+
+def _model_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How each Latin letter that does not end a word reaches the model, once normalised and pre-tokenised."""
+    spellings = {}
+    for letter in filter(str.isalpha, map(chr, range(LATIN_END))) if tokenizer.pre_tokenizer else ():
+        word = tokenizer.normalizer.normalize_str(f"a{letter}a") if tokenizer.normalizer else f"a{letter}a"
+        match tokenizer.pre_tokenizer.pre_tokenize_str(word):
+            case [(piece, _)] if piece[0] == piece[-1] == "a":
+                spellings[ord(letter)] = piece[1:-1]
+    return spellings
 
 
 def _detach_stops(texts: pa.Array) -> pa.Array:
