@@ -70,12 +70,28 @@ class Layers:
         for head in OUTCOMES:
             prediction, tape = self._tower(head, after, z)
             d_hidden, d_z = self._tower_back(head, tape, np.ones_like(prediction), None)
-            d_z = d_z + self._recur_back(gates, start, after, lengths, d_hidden) @ self.kernel.T
+            d_z = d_z + self._recur_back(gates, start, after, lengths, d_hidden, 0 * start)[0] @ self.kernel.T
             responses[head] = prediction, d_z * self.tensors["input/gamma"] / self.spread["input"]
         return responses
 
-    def gradients(self, x: np.ndarray, y: np.ndarray, lengths: np.ndarray, start: np.ndarray) -> tuple[float, dict]:
-        """The summed squared error over the non-zero labels, and its derivative by every trainable tensor."""
+    def entering(self, x: np.ndarray, lengths: np.ndarray, start: np.ndarray, norms: list[str]) -> np.ndarray:
+        """At every step, the values that enter the named normalisations, side by side."""
+        if norms == ["input"]:
+            return x.astype(self.dtype)
+        t, z = self.tensors, self._normalise(x)
+        after, slabs = self._recur(z, lengths, start)[1], []
+        for rows in (slice(i, i + SLAB_ROWS) for i in range(0, len(z), SLAB_ROWS)):
+            given = {norm: self._tower(norm.partition("/")[0], after[rows], z[rows], norm)[1][norm][0] for norm in norms}
+            slabs.append(np.hstack([given[norm] @ t[f"{norm}/kernel"] + t[f"{norm}/bias"] for norm in norms]))
+        return np.vstack(slabs)
+
+    def gradients(
+        self, x: np.ndarray, y: np.ndarray, lengths: np.ndarray, start: np.ndarray, d_end: np.ndarray
+    ) -> tuple[float, dict, np.ndarray]:
+        """The summed squared error over the non-zero labels, and its derivatives by the tensors and by ``start``.
+
+        ``d_end`` is the derivative of all later errors of a segment's well by the state that the segment ends in.
+        """
         t, z = self.tensors, self._normalise(x)
         gates, after = self._recur(z, lengths, start)
         d_hidden, d_z = np.zeros((len(z), self.width), self.dtype), np.zeros_like(z)
@@ -95,14 +111,14 @@ class Layers:
 
         before = np.roll(after, 1, axis=0)
         before[lengths.cumsum() - lengths] = start
-        d_gates = self._recur_back(gates, before, after, lengths, d_hidden)
+        d_gates, d_start = self._recur_back(gates, before, after, lengths, d_hidden, d_end)
         d_joint = np.vstack([before[:, : self.width].T @ d_gates, z.T @ d_gates, d_gates.sum(0)])
         for name, part in self._recurrent_parts(d_joint.reshape(-1, 4, self.width)).items():
             grads[name] = part.reshape(t[name].shape)
         d_z += d_gates @ self.kernel.T
         grads["input/gamma"] = (d_z * (x - t["input/mean"])).sum(0) / self.spread["input"]
         grads["input/beta"] = d_z.sum(0)
-        return squares, grads
+        return squares, grads, d_start
 
     def _recurrent_parts(self, joint: np.ndarray) -> dict[str, np.ndarray]:
         """Where each head's tensors lie in the joint layer, whose rows are hidden values, inputs and the bias."""
@@ -140,16 +156,22 @@ class Layers:
         return gates, states[order.argsort()]
 
     def _recur_back(
-        self, gates: np.ndarray, before: np.ndarray, after: np.ndarray, lengths: np.ndarray, d_hidden: np.ndarray
-    ) -> np.ndarray:
-        """The derivatives by the gates' sums, from those by the hidden values, back through each segment."""
-        _, order, moments = _lockstep(lengths)
+        self,
+        gates: np.ndarray,
+        before: np.ndarray,
+        after: np.ndarray,
+        lengths: np.ndarray,
+        d_hidden: np.ndarray,
+        d_end: np.ndarray,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The derivatives by the gates' sums and the start states, from those by the hidden values and end states."""
+        by_length, order, moments = _lockstep(lengths)
         admit, forget, update, emit = np.hsplit(gates, 4)
         old_cell, squashed = before[order, self.width :], np.tanh(after[order, self.width :])
         into_cell = [update * admit * (1 - admit), old_cell * forget * (1 - forget), admit * (1 - update**2)]
         d_gates = np.stack([*into_cell, squashed * emit * (1 - emit)], axis=1)
         cell_to_hidden, d_hidden, flat = emit * (1 - squashed**2), d_hidden[order], d_gates.reshape(len(gates), -1)
-        later_hidden, later_cell = np.zeros((2, len(lengths), self.width), self.dtype)
+        later_hidden, later_cell = np.hsplit(d_end[by_length].astype(self.dtype), 2)
         for now in reversed(moments):
             n = now.stop - now.start
             hidden = d_hidden[now] + later_hidden[:n]
@@ -157,10 +179,10 @@ class Layers:
             d_gates[now, :3] *= cell[:, None]
             d_gates[now, 3] *= hidden
             later_hidden[:n], later_cell[:n] = flat[now] @ self.recurrent.T, cell * forget[now]
-        return flat[order.argsort()]
+        return flat[order.argsort()], np.hstack([later_hidden, later_cell])[by_length.argsort()]
 
-    def _tower(self, head: str, state: np.ndarray, z: np.ndarray) -> tuple[np.ndarray, dict]:
-        """One head's dense layers: its prediction, and each layer's input and output."""
+    def _tower(self, head: str, state: np.ndarray, z: np.ndarray, until: str = "") -> tuple[np.ndarray, dict]:
+        """One head's prediction, and each dense layer's input and output. Blocks after layer ``until`` are skipped."""
         tape = {}
 
         def apply(layer: str, given: np.ndarray) -> np.ndarray:
@@ -175,6 +197,8 @@ class Layers:
         v = apply(f"{head}/dense", np.hstack([state[:, self.units[head]], z]))
         for block in self.blocks[head]:
             v = v + apply(f"{block}/b", apply(f"{block}/a", v))
+            if until in tape:
+                break
         return apply(f"{head}/out", v)[:, 0], tape
 
     def _tower_back(self, head: str, tape: dict, d_out: np.ndarray, grads: dict | None) -> tuple[np.ndarray, ...]:

@@ -4,6 +4,7 @@ Inputs are normalised and fed to two heads, one for the gas rate and one for the
 dense layer over its hidden values and the inputs, a stack of residual blocks, and a linear output.
 """
 
+import hashlib
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
@@ -100,6 +101,10 @@ class Network:
         }
         return spark.createDataFrame(pa.table(columns), TABLE_SCHEMAS["network_weights"])
 
+    def digest(self) -> str:
+        """A fingerprint of all values."""
+        return hashlib.sha256(b"".join(values.tobytes() for values in self.tensors.values())).hexdigest()
+
     @property
     def trainable(self) -> list[str]:
         """The tensors that training changes; the statistics of the normalisations stay fixed."""

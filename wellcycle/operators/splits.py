@@ -1,7 +1,8 @@
-"""Holding out a tenth of the wells, whole, for validation."""
+"""Holding out a share of the wells, by default a tenth, whole, for validation."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +12,16 @@ from wellcycle.operators.ordering import number_all
 from wellcycle.scratch import materialize
 
 SHUFFLE_SEED = 42
+VALIDATION_SHARE = 0.1
 TRAIN, VALIDATION = "train", "validation"
 
 
-def train_size(n: str) -> str:
-    """How many of ``n`` wells train, as SQL."""
-    return f"(9 * {n} DIV 10)"
+def train_size(n: str, validation_share: float = VALIDATION_SHARE) -> str:
+    """How many of ``n`` wells train, as SQL. The share is rounded down, in whole numbers."""
+    if not 0 <= validation_share <= 1:
+        raise ValueError("the validation share lies between 0 and 1")
+    share = 1 - Fraction(validation_share).limit_denominator(1_000_000)
+    return f"({share.numerator} * {n} DIV {share.denominator})"
 
 
 def shuffle_key(seed: int = SHUFFLE_SEED) -> Column:
@@ -24,12 +29,12 @@ def shuffle_key(seed: int = SHUFFLE_SEED) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), "uwi"))
 
 
-def hold_out(wells: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Number a stored table of wells by ``order``; the first tenth gets the ``split`` 'validation', the rest 'train'.
+def hold_out(wells: DataFrame, order: Sequence[str], validation_share: float = VALIDATION_SHARE) -> DataFrame:
+    """Number a stored table of wells by ``order``; the first share gets the ``split`` 'validation', the rest 'train'.
 
     ``position`` counts from 0 over all wells, and ``split_position`` within the split.
     """
-    held = f"(n_rows - {train_size('n_rows')})"
+    held = f"(n_rows - {train_size('n_rows', validation_share)})"
     return number_all(wells, order).selectExpr(
         *wells.columns,
         "position",

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from wellcycle.models.training import Schedule
 from wellcycle.operators import recurrent
 from wellcycle.operators.search import fleet_trace
-from wellcycle.operators.sequences import current_sequences
-from wellcycle.plans import recommend
+from wellcycle.operators.sequences import RECORD_KEY, current_sequences
+from wellcycle.plans import recommend, train
 from wellcycle.plans.train import Training
 from wellcycle.queries.common import RUN_DATE, history, network, new_store, records, store_with_history
 from wellcycle.schema import REPORT_VALUES
@@ -18,6 +18,8 @@ from wellcycle.sources.model_store import describe_tensors, model_name
 from wellcycle.sources.tables import read_table
 
 SHORT_RUN = Schedule(epochs=3)
+# Random weights need many updates and larger steps than trained ones.
+FRESH_RUN = Schedule(epochs=8, learning_rate=0.003, batch_wells=4)
 
 
 def model_save_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,8 +32,8 @@ def model_save_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The network's rate and speed at every step of the newest snapshot."""
-    scored = recurrent.score_sequences(current_sequences(records(spark, folder)), network(spark, folder))
-    return scored.select("uwi", "step", "pred_rate", "pred_speed")
+    scored = recurrent.score_sequences(current_sequences(records(spark, folder)), network(spark, folder), RECORD_KEY)
+    return scored.select(*RECORD_KEY, "step", "pred_rate", "pred_speed")
 
 
 def score_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,8 +99,8 @@ def train_value_network(spark: SparkSession, folder: str) -> DataFrame:
     return _epoch_errors(_retrained(spark, folder))
 
 
-def train_fresh_network(spark: SparkSession, folder: str, schedule: Schedule = SHORT_RUN) -> DataFrame:
-    """Build the network with random weights and train it on the newest snapshot, by default for three epochs."""
+def train_fresh_network(spark: SparkSession, folder: str, schedule: Schedule = FRESH_RUN) -> DataFrame:
+    """Train random weights on the newest snapshot, by default for eight epochs in batches of four wells."""
     training = Training(spark, new_folder(spark, "training"))
     training.run(current_sequences(records(spark, folder)), schedule=schedule, log_start=True)
     return _epoch_errors(training)
@@ -128,3 +130,15 @@ def retrain_and_recommend(spark: SparkSession, folder: str) -> DataFrame:
     report = recommend.recommend_from_archive(records(spark, folder), training.best.load_network(), RUN_DATE, reports)
     chosen = (F.lit(best["epoch"]).alias("chosen_epoch"), F.lit(best["val_loss"]).alias("val_mse"))
     return report.select("uwi", *chosen, *REPORT_VALUES)
+
+
+def prepare_and_train(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish a snapshot of the history, hold out a fifth of its wells, and train the stored network three epochs."""
+    schedule = Schedule(epochs=3, validation_share=0.2)
+    return train.prepare_and_train(history(spark, folder), network(spark, folder), RUN_DATE, new_store(spark), schedule)
+
+
+def fit_network_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """The means and variances that the training wells' histories give each normalisation, saved as a new model."""
+    name = model_name(read_table(spark, folder, "network_weights"), RUN_DATE, "refitted_statistics")
+    return train.refit_statistics(history(spark, folder), network(spark, folder), new_store(spark).models, name)

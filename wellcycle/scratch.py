@@ -24,7 +24,8 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     if not context.getCheckpointDir():
-        context.setCheckpointDir(named or _folder_of_this_process(context.master))
+        folder = named or _folder_of_this_process(context.master)
+        context.setCheckpointDir(folder)
     return (named or context.getCheckpointDir()).rstrip("/")
 
 
