@@ -14,6 +14,11 @@ def well_id_from_path(path: str) -> str:
     return f"IF(endswith({path}, '.csv'), left({name}, length({name}) - 4), NULL)"
 
 
+def well_id_from_folder(path: str) -> str:
+    """The id in ``.../well=<uwi>/<part>.csv``, the layout that this library writes. Null for any other path."""
+    return f"nullif(regexp_extract({path}, '(?:^|/)well=([^/~]+)/[^/]+[.]csv$', 1), '')"
+
+
 def is_well_id(uwi: str) -> str:
     """Whether an id has the length of a real well's."""
     return f"(length({uwi}) = {WELL_ID_LENGTH})"

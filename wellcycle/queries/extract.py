@@ -1,16 +1,21 @@
 """Getting cycles out of the source tables, and checking what that leaves behind."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wellcycle.operators import extract
 from wellcycle.plans import extract as jobs
-from wellcycle.queries.common import FEATURE_LIST, RUN_DATE, history
-from wellcycle.schema import IDENTITY
-from wellcycle.scratch import new_folder
+from wellcycle.plans import sync
+from wellcycle.queries.common import FEATURE_LIST, RUN_DATE, history, new_store, store_with_history
+from wellcycle.schema import CYCLE_KEY, IDENTITY
+from wellcycle.scratch import materialize, new_folder
 from wellcycle.sources import listing
 from wellcycle.sources.database import SourceTables
 from wellcycle.sources.tables import read_table
 
+EARLIER_LOADS = (date(2024, 2, 20), date(2024, 2, 27))
+
 
 def incremental_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Pull every well's new cycles, with a week of overlap, land them as per-well CSV and return what landed."""
@@ -56,3 +61,21 @@ def missed_cycles(spark: SparkSession, folder: str) -> DataFrame:
     """Cycles to backfill: the history lacks them, and they are too old for the overlap to fetch."""
     facts, wells = read_table(spark, folder, "cycle_facts"), read_table(spark, folder, "wells")
     return extract.missed_cycles(facts, wells, pull_bounds(spark, folder), history(spark, folder))
+
+
+def sync_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Build a history in three loads, the last of which is stopped after its first portion of wells and restarted."""
+    source, store = SourceTables.from_parquet(spark, folder), new_store(spark)
+    for run_date in EARLIER_LOADS:
+        sync.load_day(source, run_date, store)
+    next(sync.land_in_portions(source, RUN_DATE, store), None)
+    sync.load_day(source, RUN_DATE, store)
+    return store.loads.read()
+
+
+def backfill_wells(spark: SparkSession, folder: str) -> DataFrame:
+    """Pull the wells of ``missed_cycles`` again in full, and return the cycles that a copy of the history gains."""
+    missed = materialize(missed_cycles(spark, folder).selectExpr(*CYCLE_KEY, "true AS was_missed"), "missed-cycles")
+    source, store = SourceTables.from_parquet(spark, folder), store_with_history(spark, folder)
+    added = sync.backfill_wells(source, missed, RUN_DATE, store).join(missed, list(CYCLE_KEY), "left").fillna(False)
+    return added.selectExpr("uwi", "start_time", "cycle_index", "n_pulled", "was_missed", FEATURE_LIST)

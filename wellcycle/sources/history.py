@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellcycle.operators.merge import new_cycles
+from wellcycle.operators.merge import new_cycles, not_stored
 from wellcycle.schema import CYCLE_COLUMNS, CYCLE_KEY, CYCLE_SCHEMA
 from wellcycle.sources.commits import AppendTable, KeyedTable
 
@@ -30,7 +30,7 @@ def _as_history(cycles: DataFrame, origin: str) -> DataFrame:
 class History:
     """All cycles held, each with its ``origin``: 'history' (the initial load), 'delta' (a merge) or 'stream'.
 
-    Loaded and merged rows never change, so a merge costs what it adds, however large the history is. A streamed row
+    Loaded and merged rows never change, so a merge reads the stored keys and writes only what it adds. A streamed row
     yields to an earlier arrival of the same cycle that a later batch brings.
 
     ``base`` is an existing table of cycles to start from where it lies, in place of copying it in with ``load``.
@@ -42,9 +42,9 @@ class History:
         self.streamed = KeyedTable(spark, f"{root}/streamed", self.stored.schema, CYCLE_KEY)
 
     def load(self, cycles: DataFrame) -> None:
-        """Copy in the cycles to start from, unless that has been done."""
-        if not self.stored.log.latest(INITIAL_LOAD):
-            self.stored.append(_as_history(cycles, "history"), INITIAL_LOAD)
+        """Copy in stored cycles as they are, repeats included. A later load adds only the cycles not held yet."""
+        rows, started = _as_history(cycles, "history"), self.stored.log.latest() or self.streamed.log.latest()
+        self.stored.append(not_stored(rows, self.read()) if started or self.base is not None else rows, INITIAL_LOAD)
 
     def read(self) -> DataFrame:
         """Every row."""

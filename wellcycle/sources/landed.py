@@ -1,16 +1,18 @@
 """Per-well CSV files from other systems, which cannot be trusted.
 
 A table of files has ``file_id``, ``file_path``, ``landed_at`` and ``csv_text``. Lines are judged one by one, so that a
-bad line is set aside with its number and a reason while the rest of its file is used.
+bad line is set aside with its number and a reason while the rest of its file is used. Files in a folder may be of any
+size, so they are read in splits, with a row per ``line`` in place of ``csv_text``. Every function here takes both forms.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellcycle.functions.dates import ISO_DATE_PATTERN
 from wellcycle.functions.names import well_id_from_path
 from wellcycle.functions.numeric import name_at
 from wellcycle.schema import CSV_HEADER, FEATURES, IDENTITY, doubles
+from wellcycle.scratch import materialize
 
 LINES_PER_SHARE = 256
 REJECT_SCHEMA = "file_id bigint, file_path string, line_no bigint, reason string, line string"
@@ -32,25 +34,48 @@ FILE_STATUS = f"""CASE
     ELSE 'accepted' END"""
 
 
-def _as_files(found: DataFrame) -> DataFrame:
-    return found.selectExpr(
-        "xxhash64(path, modificationTime) AS file_id",
-        "path AS file_path",
-        "convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz)) AS landed_at",
-        "string(content) AS csv_text",
+def _as_files(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr(
+        "xxhash64(_metadata.file_path, _metadata.file_modification_time) AS file_id",
+        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path",
+        "convert_timezone('UTC', CAST(_metadata.file_modification_time AS timestamp_ntz)) AS landed_at",
+        "_metadata.file_block_start AS split_start",
+        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
     )
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under a folder as a table of files. Each must be smaller than 2 GB."""
-    return _as_files(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder))
+    """The files under a folder, line by line. The rows must stay in the order in which they are read."""
+    return _as_files(spark.read.options(recursiveFileLookup=True, lineSep="\n").text(folder))
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """``read_files`` as a stream. A path is read once, so a file that is sent again needs a new one."""
-    reader = spark.readStream.format("binaryFile").options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return _as_files(reader.schema(schema).load(folder))
+    reader = spark.readStream.options(recursiveFileLookup=True, lineSep="\n", maxFilesPerTrigger=files_per_batch)
+    return _as_files(reader.text(folder))
+
+
+def _placed_lines(files: DataFrame) -> DataFrame:
+    """The lines of files that were read in splits, each with its ``offset`` from 0 and its file's ``status``."""
+    lines = materialize(files.withColumn("read_order", F.monotonically_increasing_id()), "landed-lines")
+    opening = F.expr(r"concat(min_by(line, read_order), IF(count(*) > 1, '\n', '')) AS csv_text")
+    splits = lines.groupBy("file_id", "file_path", "split_start")
+    splits = splits.agg(F.count("*").alias("n"), F.min("read_order").alias("first_read"), opening)
+    of_file = Window.partitionBy("file_id").orderBy("split_start")
+    shift = F.sum("n").over(of_file) - F.col("n") - F.col("first_read")
+    status = F.first(F.expr(FILE_STATUS)).over(of_file)
+    splits = splits.select("file_id", "split_start", shift.alias("shift"), status.alias("status"))
+    return lines.join(splits, ["file_id", "split_start"]).selectExpr("*", "read_order + shift AS offset")
+
+
+def _lines(files: DataFrame) -> DataFrame:
+    """Each ``line`` of the accepted files with its ``offset``, and one empty line for every other file."""
+    described = ("file_id", "file_path", "landed_at", "status")
+    if "csv_text" in files.columns:
+        lines = f"posexplode(IF(status = 'accepted', {LINES}, array(''))) AS (offset, line)"
+        return files.selectExpr("*", f"{FILE_STATUS} AS status").selectExpr(*described, lines)
+    placed = _placed_lines(files).filter("status = 'accepted' OR offset = 0")
+    return placed.selectExpr(*described, "offset", "IF(status = 'accepted', line, '') AS line")
 
 
 def _line_fault() -> str:
@@ -72,12 +97,10 @@ def judge_lines(files: DataFrame) -> DataFrame:
 
     ``status`` is the file's verdict, and ``fault`` the line's, null for a good one.
     """
-    lines = f"IF(status = 'accepted', {LINES}, array(''))"
     names = f"line, r'^({TEXT}),({TEXT}),'"
     rest = "replace(substring(line, length(uwi) + length(well_name) + 3), '\"')"
     return (
-        files.selectExpr("*", f"{FILE_STATUS} AS status")
-        .selectExpr("file_id", "file_path", "landed_at", "status", f"posexplode({lines}) AS (offset, line)")
+        _lines(files)
         .filter("offset = 0 OR line != ''")
         # Parsing costs far more than cutting into lines, so a large file is shared out before it.
         .repartition("file_id", F.expr(f"offset DIV {LINES_PER_SHARE}"))
@@ -141,6 +164,8 @@ def audit_files(files: DataFrame) -> DataFrame:
 
 def header_layouts(files: DataFrame) -> DataFrame:
     """How many CSV files name each feature at each position, and whether the models expect it there."""
+    if "csv_text" not in files.columns:
+        files = _placed_lines(files).filter("offset = 0").withColumnRenamed("line", "csv_text")
     headers = files.filter("endswith(file_path, '.csv')").groupBy(F.expr(f"lower({HEADER})").alias("header")).count()
     names = headers.selectExpr("count", "posexplode(split(header, ',')) AS (field, feature)")
     features = names.selectExpr(f"field - {len(IDENTITY)} AS position", "feature", "count").filter("position >= 0")

@@ -21,8 +21,13 @@ class ReportStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.log = spark, CommitLog(spark, root)
 
-    def publish(self, report: DataFrame, run_date: date, with_top: bool = False, **notes: DataFrame) -> DataFrame:
-        """Write a report, each of ``notes`` and, if asked, ``top_gains``. Returns the report as written."""
+    def publish(
+        self, report: DataFrame, run_date: date, with_top: bool = False, basis: str | None = None, **notes: DataFrame
+    ) -> DataFrame:
+        """Write a report, each of ``notes`` and, if asked, ``top_gains``. Returns the report as written.
+
+        ``basis`` identifies what the report was made from, so that a restarted job can tell its own from another's.
+        """
         folder = self.log.draft(str(run_date))
 
         def write(name: str, table: DataFrame) -> None:
@@ -32,13 +37,13 @@ class ReportStore:
         written = self._settings(folder)
         if with_top:
             write("top_gains", top_gains(written))
-        self.log.publish(str(run_date), folder)
+        self.log.publish(str(run_date), folder, basis=basis)
         return written
 
-    def on(self, run_date: date) -> DataFrame | None:
-        """The report of a date, if it is complete."""
+    def on(self, run_date: date, basis: str | None = None) -> DataFrame | None:
+        """The report of a date, if it is complete and, where a ``basis`` is given, was made from that."""
         commit = self.log.latest(str(run_date))
-        return self._settings(commit.folder) if commit else None
+        return self._settings(commit.folder) if commit and basis in (None, commit.facts.get("basis")) else None
 
     def note(self, run_date: date, name: str) -> DataFrame:
         """A table that was published with a report, as text."""

@@ -24,6 +24,7 @@ class Snapshot:
     min_steps: int
     sequences: Sequences
     wells: DataFrame
+    version: int
 
 
 class SnapshotStore:
@@ -67,4 +68,5 @@ class SnapshotStore:
             facts["min_steps"],
             Sequences(self._segments(commit.folder), facts["n_records"], facts["n_steps"], facts["chained"]),
             self.spark.read.schema(WELL_SCHEMA).parquet(f"{commit.folder}/wells"),
+            commit.number,
         )

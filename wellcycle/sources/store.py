@@ -10,6 +10,11 @@ from wellcycle.sources.reports import ReportStore
 from wellcycle.sources.snapshots import SnapshotStore
 from wellcycle.sources.well_csv import Landing
 
+LOAD_SCHEMA = (
+    "run_date date, uwi string, start_date date, skipped boolean, "
+    "rows_pulled bigint, rows_added bigint, history_rows bigint, last_start timestamp_ntz"
+)
+
 
 class Store:
     """Everything that the jobs write under ``root``. Nothing is created until it is written."""
@@ -17,6 +22,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
         self.landing = Landing(spark, f"{root}/landing")
+        self.loads = AppendTable(spark, f"{root}/loads", LOAD_SCHEMA)
         self.rejects = AppendTable(spark, f"{root}/rejects", REJECT_SCHEMA)
         self.history = History(spark, f"{root}/history")
         self.snapshots = SnapshotStore(spark, f"{root}/snapshots")

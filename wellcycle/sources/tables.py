@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wellcycle.schema import TABLE_SCHEMAS
-from wellcycle.session import tune
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table against its declared schema."""
-    return tune(spark).read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read the files of a table as they appear."""
-    reader = tune(spark).readStream.schema(TABLE_SCHEMAS[name])
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream wants a folder or a pattern, and this pattern matches the table whether it is a file or a folder.

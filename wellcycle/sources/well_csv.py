@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellcycle.functions.dates import TIME_FORMAT
+from wellcycle.functions.names import well_id_from_folder
 from wellcycle.functions.numeric import nan_to_null
 from wellcycle.schema import CSV_HEADER, CSV_SCHEMA, CYCLE_COLUMNS, CYCLE_SCHEMA, FEATURES
 from wellcycle.scratch import materialize
 from wellcycle.sources.commits import Commit, CommitLog, no_rows
+from wellcycle.sources.listing import list_store
 
 LINES_PER_FILE = 100_000
 PLAIN_ID = "[0-9A-Za-z_-]{1,64}"
@@ -84,6 +86,25 @@ class Landing:
         write_well_csv(cycles, folder, order)
         return self.log.publish(label, folder)
 
+    def landed_as(self, label: str) -> DataFrame:
+        """The rows of all complete pulls with this label."""
+        pulls = [_scan(self.spark, commit.folder) for commit in self.log.commits(label)]
+        return reduce(DataFrame.union, pulls, no_rows(self.spark, CYCLE_SCHEMA))
+
+    def inventory(self) -> DataFrame:
+        """Per complete pull and well, the number, size and last change of its files. No file is opened.
+
+        Wells whose folders are named by a digest are listed together, with a null ``uwi``.
+        """
+        described = (f"{well_id_from_folder('object_key')} AS uwi", "modified_at", "size_bytes")
+        listings = [
+            list_store(self.spark, commit.folder).selectExpr(*described).withColumn("pull", F.lit(commit.label))
+            for commit in self.log.commits()
+        ]
+        none = no_rows(self.spark, "uwi string, modified_at timestamp_ntz, size_bytes bigint, pull string")
+        totals = ("count(*) AS n_files", "sum(size_bytes) AS size_bytes", "max(modified_at) AS modified_at")
+        return reduce(DataFrame.union, listings, none).groupBy("pull", "uwi").agg(*map(F.expr, totals))
+
     def read(self) -> DataFrame:
         """The current output of every well."""
         pulls = [_scan(self.spark, commit.folder, f"{commit.number} AS pull") for commit in self.log.commits()]
