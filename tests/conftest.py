@@ -26,7 +26,7 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("FATAL")
-    return tune(session)
+    return tune(session, small_data=True)
 
 
 @pytest.fixture(scope="session")

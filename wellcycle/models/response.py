@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from wellcycle.functions.numeric import clamp_number, number, total
 from wellcycle.schema import INPUTS, OUTCOMES
 
-MAX_TERMS = 20_000
-
 
 @dataclass(frozen=True)
 class Term:
@@ -31,13 +29,15 @@ class ResponseModel:
 
     @classmethod
     def from_table(cls, table: DataFrame, known_inputs: Sequence[str] = INPUTS) -> "ResponseModel":
-        """Read a table of ``term_id``, ``outcome``, ``input_a``, ``input_b`` and ``coefficient``; null stands for 1."""
-        wanted = table.filter(F.col("outcome").isin(*OUTCOMES))
-        rows = wanted.orderBy("term_id").limit(MAX_TERMS + 1).collect()
-        if len(rows) > MAX_TERMS:
-            raise ValueError(f"a response model has at most {MAX_TERMS} terms")
-        terms = []
-        for row in rows:
+        """Read a table of ``term_id``, ``outcome``, ``input_a``, ``input_b`` and ``coefficient``; null stands for 1.
+
+        Like terms are added up first, so the pairs of known inputs bound what is collected, however many terms there are.
+        """
+        like = table.filter(F.col("outcome").isin(*OUTCOMES)).groupBy("outcome", "input_a", "input_b")
+        summed = like.agg(F.min("term_id").alias("term_id"), F.sum("coefficient").alias("coefficient"))
+        terms, n_possible = [], len(OUTCOMES) * (len(known_inputs) + 1) ** 2
+        # One row more than is possible is sure to name an unknown input.
+        for row in summed.orderBy("term_id").limit(n_possible + 1).collect():
             factors = tuple(name for name in (row.input_a, row.input_b) if name is not None)
             if not set(factors) <= set(known_inputs):
                 raise ValueError(f"term {row.term_id} names an unknown input: {factors}")

@@ -14,6 +14,8 @@ from wellcycle.schema import FEATURES
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 # A KLL sketch of this size misplaces a quantile by about 0.0003 of the values at most.
 QUANTILE_SKETCH_SIZE = 10_000
+# Tasks merge their sketches in this many groups, whose results are then merged feature by feature.
+SKETCH_GROUPS = 256
 SKETCH_BITS = 14
 CYCLE_DAY = "CAST(start_time AS date) AS cycle_day"
 
@@ -52,9 +54,15 @@ def feature_profile(cycles: DataFrame) -> DataFrame:
 def feature_quantiles(cycles: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Quantiles of each feature's finite raw readings in usable cycles, from mergeable sketches of bounded size."""
     sketches = array_of(f"kll_sketch_agg_double({finite_or_null(name)}, {QUANTILE_SKETCH_SIZE})" for name in FEATURES)
-    sketched = usable_cycles(cycles).selectExpr(f"{sketches} AS sketches")
+    usable, sketches = usable_cycles(cycles), F.expr(f"{sketches} AS sketches")
+    grouped = usable.withColumn("task_group", F.spark_partition_id() % SKETCH_GROUPS).groupBy("task_group")
+    # The sketches of no rows give every feature a result when there is no usable cycle.
+    sketched = grouped.agg(sketches).select("sketches").union(usable.limit(0).agg(sketches))
+    parts = sketched.selectExpr("posexplode(sketches) AS (position, part)").groupBy("position")
+    merge = "reduce(slice(parts, 2, size(parts)), parts[0], (a, b) -> kll_sketch_merge_double(a, b)) AS sketch"
+    merged = parts.agg(F.collect_list("part").alias("parts")).selectExpr("position", merge)
     size, ranks = "kll_sketch_get_n_double(sketch)", array_of(number(pct / 100) for pct in percents)
-    features = sketched.selectExpr("posexplode(sketches) AS (position, sketch)").selectExpr(
+    features = merged.selectExpr(
         f"{name_at(FEATURES, 'position')} AS feature",
         f"{size} AS n",
         f"IF({size} > 0, kll_sketch_get_quantile_double(sketch, {ranks}), NULL) AS quantiles",

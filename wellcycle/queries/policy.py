@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wellcycle.operators import metrics, recent, report, search
 from wellcycle.operators.examples import build_examples
+from wellcycle.operators.follow_up import follow_up
 from wellcycle.plans import fit
 from wellcycle.queries.common import RUN_DATE, history, new_store, response_model
 from wellcycle.schema import LABELS, SETTINGS
+from wellcycle.sources.tables import read_table
 
 OUTCOME_COLUMNS = ("recent_rate", "recent_speed", "speed_floor")
 DIAGNOSTIC_COLUMNS = ("avg_excess_off_time", "shutin_std", "avg_vent_seconds")
@@ -76,6 +78,11 @@ def recommendation_report(spark: SparkSession, folder: str) -> DataFrame:
     return new_store(spark).recommendations.publish(_report(spark, folder), RUN_DATE)
 
 
+def recommendation_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each well's advice beside the settings, gas rate and plunger speed of the cycles pulled after it."""
+    return follow_up(_report(spark, folder), history(spark, folder), read_table(spark, folder, "cycle_deltas"))
+
+
 def top_gain_wells(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 wells that gain the most gas from new settings, with the settings to apply."""
     return report.top_gains(_report(spark, folder))

@@ -15,6 +15,9 @@ TUNING = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Split the join partition of a dominant well even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+# Further settings for small tables on one machine.
+SMALL_DATA_TUNING = {
     # Cycle data compresses twenty-fold, so a quarter of a megabyte is already worth a task.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
@@ -23,9 +26,9 @@ TUNING = {
 }
 
 
-def tune(spark: SparkSession) -> SparkSession:
+def tune(spark: SparkSession, small_data: bool = False) -> SparkSession:
     """Apply ``TUNING`` to a running session. Settings that its owner has made are left alone."""
-    for key, value in TUNING.items():
+    for key, value in (TUNING | SMALL_DATA_TUNING if small_data else TUNING).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
