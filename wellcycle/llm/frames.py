@@ -51,7 +51,8 @@ def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 def having_key(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is in ``wanted``. Few of the others are shuffled."""
-    return sieve(rows, wanted, key).join(wanted.select(key), key, "left_semi")
+    # The optimiser would move a semi-join in front of the sieve, and shuffle every row after all.
+    return sieve(rows, wanted, key).join(wanted.select(key).distinct(), key)
 
 
 def with_totals_before(
