@@ -76,9 +76,10 @@ def _combine_salted(local: DataFrame, salts: int) -> DataFrame:
     salted = salted.withColumn("salt", F.pmod(F.xxhash64("winner"), F.lit(salts))).repartition("digest", "salt")
     equal = Window.partitionBy("digest", "salt", "content").orderBy(F.desc("winner"))
     whole = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return salted.select(
+    return salted.withColumn("row", F.monotonically_increasing_id()).select(
         "digest",
         "members",
+        F.min("row").over(whole).alias("salt_group"),
         F.max("winner").over(whole).alias("salt_winner"),
         F.sum(F.size("members")).over(whole).alias("salt_size"),
         F.when(F.row_number().over(equal) == 1, F.col("content")).alias("content"),
@@ -90,7 +91,7 @@ def _combine_globally(salted: DataFrame) -> DataFrame:
     equal = Window.partitionBy("digest", "content")
     winners = salted.where(F.col("content").isNotNull()).repartition("digest")
     outcome = [F.max("salt_winner").over(equal).alias("keep_id"), F.sum("salt_size").over(equal).alias("group_size")]
-    decided = salted.drop("content").join(winners.select("digest", "salt_winner", *outcome), ["digest", "salt_winner"])
+    decided = salted.drop("content").join(winners.select("salt_group", *outcome), "salt_group")
     members = decided.select(F.explode("members").alias("doc_id"), "keep_id", "group_size", "digest")
     repeats = members.groupBy(*members.columns).count().selectExpr("*", "explode(sequence(1, count)) AS repeat")
     return repeats.selectExpr("doc_id", "keep_id", "group_size", "doc_id = keep_id AND repeat = 1 AS kept", "digest")
