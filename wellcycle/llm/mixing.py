@@ -58,7 +58,9 @@ def pfair_schedule(
     entries = [(lane, len(slots), turn, slot) for lane, slots in turns.items() for turn, slot in enumerate(slots)]
     columns = {name: [entry[at] for entry in entries] for at, name in enumerate(("lane", "parts", "turn", "offset"))}
     timetable = spark.createDataFrame(pa.table({name: pa.array(cells, pa.int64()) for name, cells in columns.items()}))
-    ranked = with_totals_before(rows, {"rank": F.lit(1)}, F.shiftright("lot", 50), ["lot", "doc_id", "source"], ["lane"])
+    # The largest source gets about as many buckets as each has rows, which keeps both steps of the ranking small.
+    bucket = F.shiftright("lot", 63 - max(stock.values(), default=0).bit_length() // 2)
+    ranked = with_totals_before(rows, {"rank": F.lit(1)}, bucket, ["lot", "doc_id", "source"], ["lane"])
     blocks = ranked.join(F.broadcast(timetable.where("turn = 0").select("lane", "parts")), "lane", "left")
     blocks = blocks.withColumn("block", F.expr(f"rank DIV {block_documents}")).withColumn("turn", F.expr("block % parts"))
     slotted = blocks.join(F.broadcast(timetable.drop("parts")), ["lane", "turn"], "left")
