@@ -80,7 +80,8 @@ def host_reputation(
     which the rate exceeds with probability ``confidence`` or more. Outcomes with a null label are ignored, and an
     address counts once, as bad if any of its rows is. Without labels every rate is one half.
     """
-    labelled = outcomes.where(F.col("bad").isNotNull()).groupBy("url").agg(F.max(F.col("bad").cast("int")).alias("bad"))
+    # Nulls are dropped after the aggregation, because an earlier filter would compute a derived label over again.
+    labelled = outcomes.groupBy("url").agg(F.max(F.col("bad").cast("int")).alias("bad")).where("bad IS NOT NULL")
     counted = labelled.select(url_host("url").alias("host"), F.lit(1.0).alias("n"), "bad")
     counted = counted.unionByName(hosts.selectExpr("host", "0D AS n", "0 AS bad"))
     nodes = counted.groupBy("host").agg(F.sum("n").alias("n"), F.sum("bad").cast("double").alias("bad"))
