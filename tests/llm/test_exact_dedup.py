@@ -29,4 +29,6 @@ def test_kept_rows_keep_their_columns(spark):
     documents = frame(spark, [(1, "A", "en"), (2, "a", "de"), (2, "a", "de"), (3, None, "fr")])
     kept = drop_exact_copies(documents)
     assert kept.columns == documents.columns
-    assert sorted((row.doc_id, row.lang, row.digest) for row in kept.collect()) == [(2, "de", "extra"), (3, "fr", "extra")]
+    assert sorted((row.doc_id, row.lang, row.digest) for row in kept.collect()) == [
+        (2, "de", "extra"), (3, "fr", "extra")
+    ]

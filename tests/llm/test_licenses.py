@@ -25,7 +25,11 @@ def test_edited_passages_are_found_as_by_brute_force(spark):
         passage = templates[seed % 8].text
         notice = edited(f"{passage} a b c d e f g h", seed % 5, seed)
         texts.append(f"{prose(seed % 41, seed)} {notice} {prose(seed % 3 * 20, -seed)}")
-    scores = [(at, template.license, best_containment(text, template.text)) for at, text in enumerate(texts) for template in templates]
+    scores = [
+        (at, template.license, best_containment(text, template.text))
+        for at, text in enumerate(texts)
+        for template in templates
+    ]
     expected = [score for score in scores if score[2] >= 0.8]
     scanned = scan_licenses(frame(spark, list(enumerate(texts))), templates).collect()
     assert sorted((row.doc_id, hit.license, hit.containment) for row in scanned for hit in row.notices) == expected

@@ -37,7 +37,9 @@ def column_by_id(folder, table, name):
 @pytest.mark.parametrize("query", STATED)
 def test_query_matches_its_sql(spark, data_dir, monkeypatch, capsys, query):
     folder, materialize = f"{data_dir}/sf0.001", frames.materialize
-    monkeypatch.setattr(frames, "materialize", lambda rows, *more, **named: rows.explain() or materialize(rows, *more, **named))
+    monkeypatch.setattr(
+        frames, "materialize", lambda rows, *more, **named: rows.explain() or materialize(rows, *more, **named)
+    )
     result = query(spark, folder)
     result.explain()
     with duckdb.connect() as connection:

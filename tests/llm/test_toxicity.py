@@ -37,7 +37,9 @@ def test_unseen_texts_are_told_apart_by_listed_and_learned_terms(spark, model):
 
 def test_features_of_worked_texts(model):
     texts = pa.array(["YOU are an idiot!! a b c d stuuupid m0r0n", "scum", "you", ""])
-    first, second, _, empty = (dict(zip(FEATURES, row)) for row in dense_features(texts, model.lexicon, np.full(4, FOLDS)))
+    first, second, _, empty = (
+        dict(zip(FEATURES, row)) for row in dense_features(texts, model.lexicon, np.full(4, FOLDS))
+    )
     expected = {
         "insult_density": 0.3,
         "second_person_density": 0.1,

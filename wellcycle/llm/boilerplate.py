@@ -11,7 +11,7 @@ MIN_PAGES = 3
 
 
 def drop_site_boilerplate(pages: DataFrame, ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
-    """Drop from each page (``page_id``, ``host``, ``text``) the lines that more than ``ratio`` of its host's pages hold.
+    """Drop from each page (``page_id``, ``host``, ``text``) the lines that over ``ratio`` of its host's pages hold.
 
     Frequency is relative to the site, so a footer goes from a site of five pages, while a line that is common on the
     web stays where it is rare. A line must also be on ``min_pages`` pages, or a small site would lose everything.
@@ -25,7 +25,9 @@ def drop_site_boilerplate(pages: DataFrame, ratio: float = BOILERPLATE_RATIO, mi
     """
     pieces = F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), "\n")
     lines = F.array_remove(F.transform(pieces, lambda line: F.btrim(line, F.lit(" \t\r"))), "")
-    rows = pages.where(F.col("page_id").isNotNull()).select("page_id", F.col("host").cast("string"), lines.alias("lines"))
+    rows = pages.where(F.col("page_id").isNotNull()).select(
+        "page_id", F.col("host").cast("string"), lines.alias("lines")
+    )
     digests = F.transform("lines", lambda line: F.unhex(F.md5(line)))
     rows = stage(rows.withColumns({"row": F.monotonically_increasing_id(), "digests": digests}), "page-lines")
     sited = rows.where("host != ''")

@@ -68,7 +68,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **search: floa
 
 
 def slot_load(n_shared: int, miss_rate: float) -> float:
-    """The most shingles per slot at which ``n_shared`` common shingles still fail to win a slot only at ``miss_rate``."""
+    """The most shingles per slot at which ``n_shared`` common shingles all lose their slots only at ``miss_rate``."""
     low, high = 0.0, float(n_shared)
     for _ in range(60):
         load = (low + high) / 2
@@ -117,7 +117,7 @@ def _document_signatures(texts: DataFrame, widths: list[int], slots_per_shingle:
 
 
 def _item_shingles(benchmark: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """One row per item and distinct shingle, with its hash as ``minimum`` and the overlap that the item has ``needed``."""
+    """One row per item and distinct shingle, with its hash as ``minimum`` and the item's ``needed`` overlap."""
     items = benchmark.select("item_id", readable_text()).distinct()
     items = items.select("item_id", F.monotonically_increasing_id().alias("item"), _words())
     items = items.withColumn("width", F.least(F.size("words"), F.lit(shingle_words))).where("width > 0")

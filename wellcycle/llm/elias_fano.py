@@ -42,7 +42,7 @@ class EliasFano:
         return cls(len(values), low_width, ones[::SAMPLE_EVERY].astype("<u4"), *packed)
 
     def select(self, first: int, count: int = 1) -> np.ndarray:
-        """``count`` values from number ``first`` on. The work depends on ``count``, not on the length of the sequence."""
+        """``count`` values from number ``first`` on. The work depends on ``count``, not on the sequence's length."""
         if first < 0 or count < 1 or first + count > self.count:
             raise IndexError(f"values {first} to {first + count - 1} are not all among the {self.count} encoded")
         sample, skipped = divmod(first, SAMPLE_EVERY)

@@ -28,12 +28,14 @@ def sha256(content: bytes) -> str:
 def exact_groups(documents: DataFrame, salts: int = SALTS, digest: Callable[[bytes], str] = sha256) -> DataFrame:
     """Group the texts that are identical once A-Z is lower-cased. The row with the largest id of each group stays.
 
-    One row per row of ``documents`` that has an id: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the ``digest``
-    of the lower-cased text in UTF-8. A null text equals an empty one, and texts of any length are compared whole.
-    Repeated rows are copies like any other: each counts in ``group_size``, and only one is ``kept``.
+    One row per row of ``documents`` that has an id: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the
+    ``digest`` of the lower-cased text in UTF-8. A null text equals an empty one, and texts of any length are compared
+    whole. Repeated rows are copies like any other: each counts in ``group_size``, and only one is ``kept``.
     """
     texts = documents.where(F.col("doc_id").isNotNull())
-    texts = texts.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    texts = texts.select(
+        F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    )
 
     def digests(contents: pa.Array) -> pa.Array:
         return pa.array(map(digest, contents.to_numpy(zero_copy_only=False)), pa.string())

@@ -170,7 +170,9 @@ def _describe(texts: DataFrame, width: int, ratio: Fraction) -> DataFrame:
             sets = _shingle_sets(chunk["text"], width)
             sample = _as_lists([shingles[: shingles.searchsorted(ceiling, "right")] for shingles in sets])
             sizes = [len(shingles) for shingles in sets]
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "size": sizes, "digest": _digests(sets), "sample": sample})
+            yield pa.record_batch(
+                {"doc_id": chunk["doc_id"], "size": sizes, "digest": _digests(sets), "sample": sample}
+            )
 
     described = texts.mapInArrow(describe, "doc_id long, size long, digest binary, sample array<long>")
     return described.withColumn("row", F.monotonically_increasing_id())

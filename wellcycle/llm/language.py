@@ -31,7 +31,7 @@ CHUNK_BYTES = 1 << 17
 
 
 class Ftrl(NamedTuple):
-    """The learning rate ``alpha / (beta + root of the summed squared gradients)``, the two penalties, and the epochs."""
+    """The learning rate ``alpha / (beta + root of the summed squared gradients)``, the penalties and the epochs."""
 
     alpha: float = 0.5
     beta: float = 0.05
@@ -96,8 +96,8 @@ def fit_language_model(documents: DataFrame, max_examples: int = MAX_EXAMPLES, f
     """Learn from the ``text`` and ``lang`` of the documents that have an id, a text and a language.
 
     Document frequencies are counted over all of them. The classifier is fitted on the whole texts of at most
-    ``max_examples``, drawn as evenly from the languages as their sizes allow; a fifth of these only set the temperature.
-    Repeated rows are one example. Without any example the model knows no language.
+    ``max_examples``, drawn as evenly from the languages as their sizes allow; a fifth of these only set the
+    temperature. Repeated rows are one example. Without any example the model knows no language.
     """
     spark = documents.sparkSession
     labelled = document_texts(documents, F.col("lang").cast("string")).where("lang IS NOT NULL")
@@ -217,7 +217,7 @@ def _inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
 
 
 def _balanced_sample(labelled: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` distinct rows, with a random ``lot``. Languages take turns until the smaller ones are used up."""
+    """At most ``size`` distinct rows, with a random ``lot``. Languages take turns until the small ones run out."""
     lots = labelled.select("doc_id", "lang", F.xxhash64("doc_id").alias("lot"))
     sizes = stage(lots.groupBy("lang").count(), "language-sizes")
     turns = lots.join(sizes, "lang").withColumn("turn", (F.col("lot") / 2.0**64 + 0.5) * F.col("count"))

@@ -59,15 +59,17 @@ TEMPLATES = (
     *_notices(
         "ISC",
         "permissive",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-        "granted, provided that the above copyright notice and this permission notice appear",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear",
     ),
     *_gnu("GPL", "GNU General Public License", "2"),
     *_gnu("GPL", "GNU General Public License", "3"),
     *_gnu("LGPL", "GNU Lesser General Public License", "2.1"),
     *_gnu("LGPL", "GNU Lesser General Public License", "3"),
     *_gnu("AGPL", "GNU Affero General Public License", "3"),
-    *_notices("MPL-2.0", "copyleft", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    *_notices(
+        "MPL-2.0", "copyleft", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"
+    ),
     *_creative_commons("BY", "Attribution", "permissive"),
     *_creative_commons("BY-SA", "Attribution-ShareAlike", "copyleft"),
     *_creative_commons("BY-ND", "Attribution-NoDerivatives", "restricted"),

@@ -52,7 +52,7 @@ class Banding(NamedTuple):
 
 
 def choose_banding(length: int, distinct: int, needed: int, miss_rate: float) -> Banding:
-    """Windows and bands for a template of ``length`` shingles, which miss a stretch with ``needed`` only at that rate."""
+    """Windows and bands for a template of ``length`` shingles that miss ``needed`` of them only at that rate."""
     stride = 1 << max(length.bit_length() - 2, 0)
     n_blocks = math.ceil((length - 1) / stride) + 1
     least_jaccard = needed / (stride * n_blocks + distinct - needed)
@@ -65,10 +65,11 @@ def scan_licenses(
 ) -> DataFrame:
     """The licence notices in every whole text, without a shuffle.
 
-    One row per row of ``documents``, repeated or not, with an id or not: ``doc_id``; ``notices``, each with ``license``,
-    ``category``, ``containment`` and its span from ``first_word`` up to ``end_word``; and the ``license`` and ``category`` of
-    the strictest one, or null. A null, empty or unlicensed text has no notices. A template is reported where it fits
-    best, at the first of equal places; where notices overlap, the better and then the longer and earlier template wins.
+    One row per row of ``documents``, repeated or not, with an id or not: ``doc_id``; ``notices``, each with
+    ``license``, ``category``, ``containment`` and its span from ``first_word`` up to ``end_word``; and the ``license``
+    and ``category`` of the strictest one, or null. A null, empty or unlicensed text has no notices. A template is
+    reported where it fits best, at the first of equal places; where notices overlap, the better and then the longer and
+    earlier template wins.
 
     A notice right at the threshold is missed at most at ``miss_rate``, and a verbatim one far more rarely.
     """
@@ -82,7 +83,9 @@ def scan_licenses(
 
     def strictness(notice):
         rank = F.array_position(F.lit(list(CATEGORIES)), notice["category"])
-        return F.struct(rank.alias("rank"), *(notice[name].alias(name) for name in ("containment", "license", "category")))
+        return F.struct(
+            rank.alias("rank"), *(notice[name].alias(name) for name in ("containment", "license", "category"))
+        )
 
     texts = documents.select(F.col("doc_id").cast("long"), readable_text())
     scanned = texts.mapInArrow(scan, f"doc_id long, notices {NOTICES}")
@@ -107,8 +110,12 @@ class _TemplateIndex:
     def __init__(self, templates: Sequence[Template], threshold: float, miss_rate: float):
         self.templates = tuple(templates)
         words = _words(pa.array([template.text for template in templates], pa.string()))
-        if not (templates and np.diff(words.bounds).min() >= SHINGLE_WORDS and 0 < threshold <= 1 and 0 < miss_rate < 1):
-            raise ValueError(f"give templates of {SHINGLE_WORDS} words or more, and a threshold and rate between 0 and 1")
+        if not (
+            templates and np.diff(words.bounds).min() >= SHINGLE_WORDS and 0 < threshold <= 1 and 0 < miss_rate < 1
+        ):
+            raise ValueError(
+                f"give templates of {SHINGLE_WORDS} words or more, and a threshold and rate between 0 and 1"
+            )
         spellings, hashes = strings_of(words.vocabulary), word_hashes(words)
         spans = [slice(first, end) for first, end in zip(words.bounds, words.bounds[1:])]
         phrases = [_phrases(spellings, words.codes[span]) for span in spans]
@@ -162,7 +169,7 @@ class _TemplateIndex:
                     yield from ((text, start, number) for number in templates[key])
 
     def _best_stretch(self, phrases: list[tuple[str, ...]], number: int) -> tuple[int, int, int]:
-        """The most distinct shingles of a template in a stretch of its length, and the first and last of their places."""
+        """The most distinct shingles of a template in a stretch of its length, and their first and last place."""
         places = [place for place, phrase in enumerate(phrases) if phrase in self.phrases[number]]
         best, inside, oldest = (0, 0, 0), Counter(), 0
         for place in places if len(places) >= self.needed[number] else ():

@@ -35,12 +35,14 @@ def pfair_schedule(
     A weighted source without documents is left out, and the others share its part.
 
     One row per row of ``documents`` that has an id: ``doc_id``, ``source``, its ``weight`` as a share, ``block``,
-    ``release``, ``deadline``, ``slot``, ``position`` and ``selected``. The mixture ends at the first slot whose source has
-    run out; documents beyond it are not ``selected``. Documents without weight are not either, and their places are
+    ``release``, ``deadline``, ``slot``, ``position`` and ``selected``. The mixture ends at the first slot whose source
+    has run out; documents beyond it are not ``selected``. Documents without weight are not either, and their places are
     null. A source's last block may be short, which leaves positions unused. Repeated rows take one place each.
     """
     if block_documents < 1 or len(weights) > MAX_PERIOD // 2 or not all(0 <= w < math.inf for w in weights.values()):
-        raise ValueError(f"give at most {MAX_PERIOD // 2} finite weights of 0 or more, and blocks of a document or more")
+        raise ValueError(
+            f"give at most {MAX_PERIOD // 2} finite weights of 0 or more, and blocks of a document or more"
+        )
     spark, names = documents.sparkSession, sorted(name for name in weights if name is not None)
     numbers = pa.table({"source": pa.array(names, pa.string()), "lane": pa.array(range(len(names)), pa.int64())})
     rows = documents.where(F.col("doc_id").isNotNull()).select("doc_id", F.col("source").cast("string"))
@@ -62,7 +64,9 @@ def pfair_schedule(
     bucket = F.shiftright("lot", 63 - max(stock.values(), default=0).bit_length() // 2)
     ranked = with_totals_before(rows, {"rank": F.lit(1)}, bucket, ["lot", "doc_id", "source"], ["lane"])
     blocks = ranked.join(F.broadcast(timetable.where("turn = 0").select("lane", "parts")), "lane", "left")
-    blocks = blocks.withColumn("block", F.expr(f"rank DIV {block_documents}")).withColumn("turn", F.expr("block % parts"))
+    blocks = blocks.withColumn("block", F.expr(f"rank DIV {block_documents}")).withColumn(
+        "turn", F.expr("block % parts")
+    )
     slotted = blocks.join(F.broadcast(timetable.drop("parts")), ["lane", "turn"], "left")
     return slotted.withColumn("slot", F.expr(f"block DIV parts * {period} + offset")).selectExpr(
         "doc_id",
@@ -92,7 +96,8 @@ def damped_weights(documents: DataFrame, exponent: float = 0.5) -> dict[str | No
     """Weights that keep large sources from drowning the rest, while using small ones in full.
 
     A source of up to the mean size weighs its number of documents. A larger one weighs the mean, times its multiple of
-    the mean to the power ``exponent``. Null sources and those under ``MIN_OWN_SHARE`` are weighted together as ``None``.
+    the mean to the power ``exponent``. Null sources and those under ``MIN_OWN_SHARE`` are weighted together as
+    ``None``.
     """
     sources = documents.where(F.col("doc_id").isNotNull()).select(F.col("source").cast("string"))
     total = sources.count()
@@ -106,7 +111,7 @@ def damped_weights(documents: DataFrame, exponent: float = 0.5) -> dict[str | No
 
 
 def whole_parts(weights: Sequence[float]) -> list[int]:
-    """Positive weights as the smallest whole numbers in the same ratio, rounded if these add up to over ``MAX_PERIOD``."""
+    """Positive weights as the smallest whole numbers in the same ratio, rounded if their sum is over ``MAX_PERIOD``."""
     exact = [Fraction(str(weight)) for weight in weights]
     scale = math.lcm(*(weight.denominator for weight in exact))
     parts = [int(weight * scale) for weight in exact]

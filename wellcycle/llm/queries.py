@@ -68,7 +68,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of every page, less the lines that its host repeats on more than one in twenty of its pages."""
     pages = read_corpus_table(spark, folder, "pages")
-    return drop_site_boilerplate(pages.select("page_id", url_host("url").alias("host"), visible_text("html").alias("text")))
+    return drop_site_boilerplate(
+        pages.select("page_id", url_host("url").alias("host"), visible_text("html").alias("text"))
+    )
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +87,9 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def token_file_index(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents as token files in order of id, and describe each as it is read back from them."""
     token_folder = new_folder(spark, "tokens")
-    write_token_files(read_corpus_table(spark, folder, "documents"), token_folder, tokenizer_path(tokenizer_dir), END_ID)
+    write_token_files(
+        read_corpus_table(spark, folder, "documents"), token_folder, tokenizer_path(tokenizer_dir), END_ID
+    )
     return token_checksums(spark, token_folder)
 
 

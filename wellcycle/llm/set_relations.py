@@ -48,7 +48,9 @@ class Tile:
         self.block_keys, blocks, lengths = np.unique(keys, return_inverse=True, return_counts=True)
         entry_keys = blocks * self.stride + self.positions[indexed]
         order = np.argsort(entry_keys)
-        self.block_starts, self.entry_keys, self.entries = bounds_of(lengths), entry_keys[order], holders[indexed[order]]
+        self.block_starts, self.entry_keys, self.entries = bounds_of(lengths), entry_keys[order], holders[
+            indexed[order]
+        ]
 
     def _needed(self, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
         """The overlap from which sets of these sizes are similar."""

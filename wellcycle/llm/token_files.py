@@ -43,7 +43,7 @@ def write_token_files(
     order: Sequence[Column | str] = ("doc_id",),
     shard_tokens: int = SHARD_TOKENS,
 ) -> None:
-    """Encode every whole text, append ``end_id`` to each, and write the ids in ``order`` to a folder without a manifest.
+    """Encode every whole text, append ``end_id`` to each, and write the ids in ``order`` to a new folder.
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library on the submitting machine. A null or empty text
     becomes the end id alone. Rows without an id are skipped, repeated rows are all written, and ties in ``order`` go by
@@ -135,7 +135,7 @@ class TokenShard:
 
 
 class _ShardWriter:
-    """Streams ids into a new shard. Its name is its own, so attempts of the same task never touch each other's files."""
+    """Streams ids into a new shard. Its name is its own, so attempts of one task never touch each other's files."""
 
     def __init__(self, folder: str, task: int, number: int, id_bytes: int):
         name = f"{task:06d}-{number:04d}-{uuid.uuid4().hex}"

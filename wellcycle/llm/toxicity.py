@@ -54,9 +54,9 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the texts of the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
-    The lexicon of at most ``MAX_TERMS``, the trees and the calibration are fitted on the whole texts of a uniform sample
-    of at most ``max_examples``. Null labels and labels without a document are ignored. Copies of a text are one example,
-    which is toxic if any of their labels says so.
+    The lexicon of at most ``MAX_TERMS``, the trees and the calibration are fitted on the whole texts of a uniform
+    sample of at most ``max_examples``. Null labels and labels without a document are ignored. Copies of a text are one
+    example, which is toxic if any of their labels says so.
     """
     with scratch_scope(documents.sparkSession):
         examples = stage(_examples(document_texts(documents), labels, max_examples), "toxicity-examples")
@@ -95,7 +95,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 def _examples(texts: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     """At most ``size`` distinct labelled texts: ``text``, ``toxic`` and ``fold``."""
     marks = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).where("toxic IN (0, 1)")
-    marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(texts.select("doc_id"), "doc_id", "left_semi")
+    marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(
+        texts.select("doc_id"), "doc_id", "left_semi"
+    )
     marks = stage(marks.withColumn("lot", F.xxhash64("doc_id") / 2.0**64 + 0.5), "toxicity-labels")
     # No lot this high can be among the first, so the rest need not be sorted.
     early = marks.where(F.col("lot") * marks.count() <= 2 * size + 20)

@@ -10,9 +10,9 @@ from wellcycle.llm.batches import Words, bare_words, bytes_of, owners, split_wor
 
 # Common English insults and swear words. Those of other languages and communities are learned from the labels.
 INSULTS = (
-    *("asshole", "bastard", "bitch", "clown", "coward", "crap", "creep", "disgusting", "dumb", "filth", "fool", "freak"),
-    *("fuck", "fucking", "garbage", "idiot", "idiotic", "imbecile", "jerk", "loser", "moron", "pathetic", "scum"),
-    *("shit", "stupid", "trash", "ugly", "useless", "vile", "worthless"),
+    *("asshole", "bastard", "bitch", "clown", "coward", "crap", "creep", "disgusting", "dumb", "filth", "fool"),
+    *("freak", "fuck", "fucking", "garbage", "idiot", "idiotic", "imbecile", "jerk", "loser", "moron", "pathetic"),
+    *("scum", "shit", "stupid", "trash", "ugly", "useless", "vile", "worthless"),
 )
 # Ways to address the reader in English, German, French and Spanish.
 SECOND_PERSON = (

@@ -26,7 +26,9 @@ LONG_SUFFIXES = (
     *("com.ar", "com.br", "com.cn", "com.mx", "com.tr", "com.tw", "blogspot.com", "github.io", "wordpress.com"),
 )
 # Words that mark gambling, pill-selling, adult and link-farm pages.
-SPAM_WORDS = ("adult", "bets", "betting", "casino", "escort", "payday", "pills", "poker", "porn", "spam", "viagra", "xxx")
+SPAM_WORDS = (
+    "adult", "bets", "betting", "casino", "escort", "payday", "pills", "poker", "porn", "spam", "viagra", "xxx"
+)
 
 
 class Rule(NamedTuple):
@@ -50,9 +52,9 @@ def judge_urls(
     The longest fitting rule decides, and of equally long ones the first. Without one, a page is blocked if its host's
     rate of bad pages is above ``max_bad_rate`` with posterior probability ``confidence`` or more.
 
-    One row per row of ``pages``, repeated or not, with an id or not: ``page_id``, ``host``, ``path``, ``rule`` (its host
-    and path, or null), ``verdict``, and the host's ``n_labelled``, ``bad_rate`` and ``bad_rate_low``. An address that is
-    null or lacks ``://`` has an empty host and path, and all such pages share the reputation of the empty host.
+    One row per row of ``pages``, repeated or not, with an id or not: ``page_id``, ``host``, ``path``, ``rule`` (its
+    host and path, or null), ``verdict``, and the host's ``n_labelled``, ``bad_rate`` and ``bad_rate_low``. An address
+    that is null or lacks ``://`` has an empty host and path, and all such pages share the reputation of the empty host.
     """
     if any(rule.verdict not in ("allow", "block") for rule in rules):
         raise ValueError("a rule's verdict is 'allow' or 'block'")
@@ -76,9 +78,9 @@ def host_reputation(
 ) -> DataFrame:
     """The posterior of the rate of bad pages, for each ``host`` of ``hosts`` and of ``outcomes`` (``url``, ``bad``).
 
-    The columns are ``host``, ``domain``, ``suffix``, ``n_labelled``, the posterior mean ``bad_rate`` and ``bad_rate_low``,
-    which the rate exceeds with probability ``confidence`` or more. Outcomes with a null label are ignored, and an
-    address counts once, as bad if any of its rows is. Without labels every rate is one half.
+    The columns are ``host``, ``domain``, ``suffix``, ``n_labelled``, the posterior mean ``bad_rate`` and
+    ``bad_rate_low``, which the rate exceeds with probability ``confidence`` or more. Outcomes with a null label are
+    ignored, and an address counts once, as bad if any of its rows is. Without labels every rate is one half.
     """
     # Nulls are dropped after the aggregation, because an earlier filter would compute a derived label over again.
     labelled = outcomes.groupBy("url").agg(F.max(F.col("bad").cast("int")).alias("bad")).where("bad IS NOT NULL")
@@ -150,7 +152,7 @@ def _ruling(rules: Sequence[Rule]) -> Column:
 
 
 def _with_ancestors(hosts: DataFrame, long_suffixes: Sequence[str]) -> DataFrame:
-    """Add ``domain``, ``suffix`` and ``crawl``. User, port and final dot are ignored; an IP address is its own domain."""
+    """Add ``domain``, ``suffix`` and ``crawl``. User, port and final dot are ignored; an IP address is a domain."""
     name = F.regexp_replace("host", r"^.*@|\.?(:\d*)?$", "")
     labels, numeric = F.split(name, r"\."), name.rlike(r"^([\d.]+|\[.*\])$")
 
@@ -170,7 +172,7 @@ def _with_ancestors(hosts: DataFrame, long_suffixes: Sequence[str]) -> DataFrame
 
 
 def _prior_strength(nodes: DataFrame, parent: str) -> float:
-    """``alpha + beta`` of the prior of one level, by moments: the more siblings differ beyond chance, the weaker it is."""
+    """``alpha + beta`` of one level's prior, by moments: the more siblings differ beyond chance, the weaker it is."""
     families = nodes.where("n > 0").groupBy(parent).agg(
         (F.count("*") - 1).alias("freedom"),
         F.expr("sum(bad) / sum(n) * (1 - sum(bad) / sum(n))").alias("variance"),
