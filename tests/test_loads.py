@@ -19,11 +19,15 @@ WELLS = [{"wellbore_id": i, "uwi": uwi} for i, uwi in enumerate("abc")]
 
 def fact(wellbore, index, day, **readings):
     calculated = datetime(2024, 1, 31) + timedelta(days=day)
-    return fleet.cycle("", index, **readings) | {"wellbore_id": wellbore, "date_calc": calculated, "is_partial_cycle": 0}
+    return fleet.cycle("", index, **readings) | {
+        "wellbore_id": wellbore, "date_calc": calculated, "is_partial_cycle": 0
+    }
 
 
 def test_three_loads_with_a_restart(spark, tmp_path):
-    facts = [fact(0, 1, 1), fact(0, 2, 15), fact(0, 2, 15), fact(0, 3, 22), fact(0, 4, 29), fact(1, 1, 14), fact(1, 2, 28)]
+    facts = [
+        fact(0, 1, 1), fact(0, 2, 15), fact(0, 2, 15), fact(0, 3, 22), fact(0, 4, 29), fact(1, 1, 14), fact(1, 2, 28)
+    ]
     folder = fleet.write_tables(tmp_path, {"wells": WELLS, "cycle_facts": facts})
     rows = sorted(queries.sync_history(spark, folder).collect())
     assert [row[1:7] for row in rows] == [
@@ -55,7 +59,9 @@ def test_a_new_well_does_not_make_the_pull_read_everything(spark, configure, tmp
     source = SourceTables.from_parquet(spark, fleet.write_tables(tmp_path, {"wells": WELLS}))
     loads = spark.sql("SELECT explode(array('a', 'b')) AS uwi, TIMESTAMP_NTZ'2024-02-28 00:00:00' AS last_loaded")
     extract_cycles(source.facts, source.wells, source.sections, pull_bounds(source.wells, loads, RUN_DATE)).explain()
-    recent, older = (line.split("PushedFilters")[1] for line in capsys.readouterr().out.splitlines() if "_facts" in line)
+    recent, older = (
+        line.split("PushedFilters")[1] for line in capsys.readouterr().out.splitlines() if "_facts" in line
+    )
     assert "GreaterThanOrEqual(date_calc,2023-12-31" in recent and "EqualTo(wellbore_id,2)" in older
 
 

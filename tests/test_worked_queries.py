@@ -17,9 +17,13 @@ def run(spark, tmp_path):
 
 
 def test_rolling_statistics_across_seams(run, as_if_huge):
-    cycles = [fleet.cycle("w", i, plunger_speed=600.0 + i, well_vent_sec=1.0 * i, shutin_length=9.0 + i) for i in range(450)]
+    cycles = [
+        fleet.cycle("w", i, plunger_speed=600.0 + i, well_vent_sec=1.0 * i, shutin_length=9.0 + i) for i in range(450)
+    ]
     rows = run(policy.rolling_well_stats, cycle_history=cycles)
-    assert rows[1][2:] == (None,) * 6 and (rows[2].recent_speed, rows[2].speed_floor, rows[2].shutin_std) == (602, 650, 0)
+    assert rows[1][2:] == (None,) * 6 and (rows[2].recent_speed, rows[2].speed_floor, rows[2].shutin_std) == (
+        602, 650, 0
+    )
     for step in (199, 200, 398, 447):
         found = (rows[step].recent_speed, rows[step].avg_vent_seconds, rows[step].shutin_std)
         assert found == pytest.approx((590.5 + step, step - 100.5, math.sqrt((198**2 - 1) / 12)))
@@ -60,7 +64,9 @@ def test_a_cycle_is_counted_under_the_first_test_that_it_fails(run):
 def test_speed_responds_to_the_open_trigger(run):
     cycles = [fleet.cycle("w", i, csg_line_diff_max_si=10.0 + i, plunger_speed=530.0 + 3 * i) for i in range(6)]
     lines = {row[1:3]: row[3:] for row in run(examples.control_response, cycle_history=cycles)}
-    assert lines["y_speed", "ctl_open"] == pytest.approx((4, 3, 500)) and lines["y_rate", "ctl_close"] == (4, None, None)
+    assert lines["y_speed", "ctl_open"] == pytest.approx((4, 3, 500)) and lines["y_rate", "ctl_close"] == (
+        4, None, None
+    )
 
 
 def test_joins_multiply_complete_facts(run):
@@ -98,4 +104,6 @@ def test_fleet_totals(spark):
 
 def test_every_term_of_a_long_model_counts(spark):
     terms = [{"term_id": i, "outcome": "rate", "input_a": "ctl_open", "coefficient": 0.5} for i in range(30_000)]
-    assert ResponseModel.from_table(fleet.frame(spark, "response_terms", terms)).terms == (Term("rate", ("ctl_open",), 15_000),)
+    assert ResponseModel.from_table(fleet.frame(spark, "response_terms", terms)).terms == (
+        Term("rate", ("ctl_open",), 15_000),
+    )

@@ -81,7 +81,9 @@ class Layers:
         t, z = self.tensors, self._normalise(x)
         after, slabs = self._recur(z, lengths, start)[1], []
         for rows in (slice(i, i + SLAB_ROWS) for i in range(0, len(z), SLAB_ROWS)):
-            given = {norm: self._tower(norm.partition("/")[0], after[rows], z[rows], norm)[1][norm][0] for norm in norms}
+            given = {
+                norm: self._tower(norm.partition("/")[0], after[rows], z[rows], norm)[1][norm][0] for norm in norms
+            }
             slabs.append(np.hstack([given[norm] @ t[f"{norm}/kernel"] + t[f"{norm}/bias"] for norm in norms]))
         return np.vstack(slabs)
 

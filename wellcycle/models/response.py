@@ -31,7 +31,8 @@ class ResponseModel:
     def from_table(cls, table: DataFrame, known_inputs: Sequence[str] = INPUTS) -> "ResponseModel":
         """Read a table of ``term_id``, ``outcome``, ``input_a``, ``input_b`` and ``coefficient``; null stands for 1.
 
-        Like terms are added up first, so the pairs of known inputs bound what is collected, however many terms there are.
+        Like terms are added up first, so the pairs of known inputs bound what is collected, however many terms there
+        are.
         """
         like = table.filter(F.col("outcome").isin(*OUTCOMES)).groupBy("outcome", "input_a", "input_b")
         summed = like.agg(F.min("term_id").alias("term_id"), F.sum("coefficient").alias("coefficient"))

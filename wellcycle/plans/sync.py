@@ -71,7 +71,7 @@ def load_day(source: SourceTables, run_date: date, store: Store, portions: int =
 def backfill_wells(
     source: SourceTables, wells: DataFrame, run_date: date, store: Store, start_date: date = FIRST_DATE
 ) -> DataFrame:
-    """Pull the wells named in the column ``uwi`` again from ``start_date`` on, and add the cycles that the history lacks.
+    """Pull the wells named in the column ``uwi`` again from ``start_date`` on, and add what the history lacks.
 
     Repeated and unknown ids change nothing. Returns the added rows, each with ``n_pulled``, its cycle's pulled rows.
     """

@@ -2,7 +2,8 @@
 
 A table of files has ``file_id``, ``file_path``, ``landed_at`` and ``csv_text``. Lines are judged one by one, so that a
 bad line is set aside with its number and a reason while the rest of its file is used. Files in a folder may be of any
-size, so they are read in splits, with a row per ``line`` in place of ``csv_text``. Every function here takes both forms.
+size, so they are read in splits, with a row per ``line`` in place of ``csv_text``. Every function here takes both
+forms.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
