@@ -37,7 +37,8 @@ def test_edited_passages_are_found_as_by_brute_force(spark):
 
 
 def test_every_template_wins_against_its_look_alikes(spark):
-    texts = [f"{prose(at, at)}\n * {template.text.upper().replace(' ', '\n * ', 2)}." for at, template in enumerate(TEMPLATES)]
+    comments = [template.text.upper().replace(" ", "\n * ", 2) for template in TEMPLATES]
+    texts = [f"{prose(at, at)}\n * {comment}." for at, comment in enumerate(comments)]
     scanned = sorted(scan_licenses(frame(spark, list(enumerate(texts)))).collect())
     found = [[(hit.license, hit.containment, hit.first_word) for hit in row.notices] for row in scanned]
     assert found == [[(template.license, 1.0, at)] for at, template in enumerate(TEMPLATES)]
