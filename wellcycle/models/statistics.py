@@ -40,7 +40,8 @@ def fit_statistics(sequences: Sequences, network: Network) -> Statistics:
 
     It takes one pass over the segments per depth of the network, which serves both heads. Every step weighs the same.
     """
-    first = sequences.segments.filter("first_step = 0").selectExpr(*RECORD_KEY, "x[0] AS x").orderBy(*RECORD_KEY).first()
+    openings = sequences.segments.filter("first_step = 0").selectExpr(*RECORD_KEY, "x[0] AS x")
+    first = openings.orderBy(*RECORD_KEY).first()
     if first is None:
         return Statistics(network, {}, 0)
     hidden, pivot = _normalisations(network)[1:], np.array([first.x])
