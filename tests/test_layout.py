@@ -1,0 +1,55 @@
+"""Merges, streams and upserts touch only the partitions of their own rows."""
+
+from datetime import datetime
+from pathlib import Path
+
+import pytest
+
+from tests import fleet
+from wellcycle.sources import commits
+from wellcycle.sources.history import History
+from wellcycle.sources.layout import WELL_BUCKETS_SETTING, Layout
+from wellcycle.streaming.views import DailyProduction
+
+
+def cycles(spark, *keys):
+    rows = [fleet.cycle(uwi, index, start_time=datetime(year, month, 9)) for uwi, year, month, index in keys]
+    return fleet.frame(spark, "cycle_deltas", fleet.numbered([row | {"landed_at": fleet.START} for row in rows]))
+
+
+@pytest.mark.parametrize("take_in", [History.merge, History.absorb])
+def test_a_delta_of_one_well_reads_and_writes_only_its_own_partitions(spark, tmp_path, take_in):
+    history, days = History(spark, str(tmp_path / "history")), DailyProduction(spark, str(tmp_path / "days"))
+    history.load(cycles(spark, *((uwi, 2024, month, 1) for uwi in "abcdefgh" for month in (1, 2))))
+    delta = cycles(spark, ("a", 2024, 2, 1), ("a", 2024, 2, 2), ("a", 2011, 5, 3))
+    own = history.layout.around(delta)
+    others = [file for file in tmp_path.rglob("*.parquet") if file.parent.name not in own]
+    assert len(others) == len(list(tmp_path.rglob("*.parquet"))) - 1 > 2
+    for file in others:
+        # The damage is made up for the test: opening any of these files would fail.
+        file.write_text("damaged")
+
+    added = take_in(history, delta, "first")
+    assert sorted(row.cycle_index for row in added.collect()) == [2, 3]
+    assert sorted(Path(file).parent.name[-6:] for file in added.inputFiles()) == ["201105", "202402"]
+    assert take_in(history, delta, "again").isEmpty()
+    days.update(history, added, "first")
+    assert sorted((row.cycle_day.year, row.n_cycles) for row in days.read().collect()) == [(2011, 1), (2024, 2)]
+
+
+def test_only_a_partition_that_keeps_changing_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "MAX_UPSERTS", 2)
+    table = commits.KeyedTable(spark, str(tmp_path), "id bigint, n int", ["id"], Layout(("id DIV 10",)))
+    table.replace(spark.range(30).selectExpr("id", "0 AS n"), "all")
+    for n in (1, 2, 3):
+        table.upsert(spark.range(10, 12).selectExpr("id", f"{n} AS n"), f"change-{n}", spark.range(15 + n, 16 + n))
+    assert table.log.require("compaction").facts["partitions"] == ["part=1"]
+    expected = [(key, 3 * (key in (10, 11))) for key in range(30) if key not in (16, 17, 18)]
+    assert sorted(table.read().collect()) == expected
+
+
+def test_a_history_is_not_searched_in_another_layout(spark, configure, tmp_path):
+    History(spark, str(tmp_path)).load(cycles(spark, ("a", 2024, 1, 1)))
+    configure({WELL_BUCKETS_SETTING: 1000})
+    with pytest.raises(ValueError, match="layout"):
+        History(spark, str(tmp_path)).merge(cycles(spark, ("a", 2024, 1, 1)), "again")

@@ -21,9 +21,9 @@ def not_stored(cycles: DataFrame, history: DataFrame) -> DataFrame:
     return cycles.join(history.select(*CYCLE_KEY).distinct(), list(CYCLE_KEY), "left_anti")
 
 
-def new_cycles(pulled: DataFrame, history: DataFrame, preference: Sequence[Column | str]) -> DataFrame:
-    """One row for each pulled cycle that the history lacks."""
-    return not_stored(first_per_cycle(pulled, preference), history)
+def stored_copies(history: DataFrame, cycles: DataFrame) -> DataFrame:
+    """The rows of the history that hold one of ``cycles``. If those are few, the history is not shuffled."""
+    return history.join(cycles.select(*CYCLE_KEY), list(CYCLE_KEY), "left_semi")
 
 
 def overlap_conflicts(deltas: DataFrame, history: DataFrame) -> DataFrame:

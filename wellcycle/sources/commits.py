@@ -7,9 +7,8 @@ One process writes to a root at a time.
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Container, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from wellcycle.files import Files
 from wellcycle.operators.ordering import first_rows
+from wellcycle.sources.layout import EVERYWHERE, Layout
 
 NUMBER_DIGITS = 10
 MAX_UPSERTS = 16
@@ -44,9 +44,13 @@ class CommitLog:
         """A new folder to write into. It stays invisible until it is published."""
         return f"{self.root}/{_file_name(label)}-{uuid.uuid4().hex[:12]}"
 
+    def next_number(self) -> int:
+        """The number that the next commit will get."""
+        return next((int(name[:NUMBER_DIGITS]) + 1 for name in self._names("*")), 0)
+
     def publish(self, label: str, folder: str, **facts: object) -> Commit:
         """Make a completely written draft the newest commit."""
-        number = next((int(name[:NUMBER_DIGITS]) + 1 for name in self._names("*")), 0)
+        number = self.next_number()
         record = {"label": label, "folder": folder.rpartition("/")[2], "facts": facts}
         name = f"{number:0{NUMBER_DIGITS}d}-{_file_name(label)}.json"
         self._files.create(f"{self.root}/_commits/{name}", json.dumps(record))
@@ -85,86 +89,104 @@ def _struct(schema: str | StructType) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
-class AppendTable:
-    """A Parquet table that only grows. Each commit adds rows; earlier files are never rewritten."""
+class _Table:
+    def __init__(self, spark: SparkSession, root: str, schema: str | StructType, layout: Layout = Layout()):
+        self.spark, self.schema, self.layout, self.log = spark, _struct(schema), layout, CommitLog(spark, root)
+
+    def _scan(self, paths: Iterable[str], schema: StructType) -> DataFrame:
+        paths = list(paths)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+
+    def _publish(self, label: str, folder: str, partitions: list[str], **facts: object) -> Commit:
+        return self.log.publish(label, folder, layout=list(self.layout.levels), partitions=partitions, **facts)
 
-    def __init__(self, spark: SparkSession, root: str, schema: str | StructType):
-        self.spark, self.schema, self.log = spark, _struct(schema), CommitLog(spark, root)
+    def _facts(self, commit: Commit) -> dict:
+        """What a commit records, unless it was written in another layout, in which rows would be looked for in vain."""
+        if commit.facts.get("layout") != list(self.layout.levels):
+            raise ValueError(f"{self.log.root} has the layout {commit.facts.get('layout')}, not {self.layout.levels}")
+        return commit.facts
+
+    def _paths(self, commits: Iterable[Commit], within: Container[str]) -> Iterator[str]:
+        for commit in commits:
+            yield from (f"{commit.folder}/{name}" for name in self._facts(commit)["partitions"] if name in within)
+
+
+class AppendTable(_Table):
+    """A Parquet table that only grows. Each commit adds rows; earlier files are never rewritten."""
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Add ``rows``, and return them as written."""
+        return self.rows_of([self.add(rows, label)])
+
+    def add(self, rows: DataFrame, label: str) -> Commit:
+        """Add ``rows`` without opening them again."""
         folder = self.log.draft(label)
-        rows.selectExpr(*self.schema.names).write.parquet(folder)
-        return self.rows_of([self.log.publish(label, folder)])
+        return self._publish(label, folder, self.layout.write(rows.selectExpr(*self.schema.names), folder))
 
-    def rows_of(self, commits: Sequence[Commit]) -> DataFrame:
+    def rows_of(self, commits: Iterable[Commit], within: Container[str] = EVERYWHERE) -> DataFrame:
         """The rows that some commits added."""
-        if not commits:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(commit.folder for commit in commits))
+        return self._scan(self._paths(commits, within), self.schema)
 
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self.rows_of(list(self.log.commits()))
+    def read(self, within: Container[str] = EVERYWHERE) -> DataFrame:
+        """All rows, or those ``within`` some partitions."""
+        return self.rows_of(self.log.commits(), within)
 
 
-class KeyedTable:
-    """A Parquet table with one row per key.
+class KeyedTable(_Table):
+    """A Parquet table with one row per key, whose ``layout`` depends on the key alone.
 
-    An upsert writes only the changed rows, and readers let them override older ones. After ``MAX_UPSERTS`` of them the
-    table is written out whole again, which bounds what a reader has to reconcile.
+    An upsert writes only the changed rows, and readers let them override older ones. A partition that has had
+    ``MAX_UPSERTS`` of them is written out again, which bounds what a reader has to reconcile. The newest commit names
+    the live folders of every partition, so no other has to be read.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str | StructType, key: Sequence[str]):
-        self.spark, self.schema, self.key, self.log = spark, _struct(schema), list(key), CommitLog(spark, root)
+    def __init__(
+        self, spark: SparkSession, root: str, schema: str | StructType, key: Sequence[str], layout: Layout = Layout()
+    ):
+        super().__init__(spark, root, schema, layout)
+        self.key = list(key)
+        self._versioned = StructType(list(self.schema)).add("version", "long").add("kept", "boolean")
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, label, None, whole=True)
+        self._commit(rows, label, superseded=self._live())
 
     def upsert(self, rows: DataFrame, label: str, withdrawn: DataFrame | None = None) -> None:
         """Remove the rows with the keys of ``withdrawn``, then insert or overwrite ``rows``, as one change."""
-        if len(self._live()) > MAX_UPSERTS:
-            self.replace(self.read(), "compaction")
-        self._commit(rows, label, withdrawn, whole=False)
+        if crowded := {name for name, folders in self._live().items() if len(folders) > MAX_UPSERTS}:
+            self._commit(self.read(crowded), "compaction", superseded=crowded)
+        self._commit(rows, label, withdrawn)
 
     def written_as(self, label: str) -> DataFrame:
         """The rows that the newest commit with this label wrote."""
-        return self._part(self.log.require(label), "rows")
+        return self._kept(self._scan(self._paths([self.log.require(label)], EVERYWHERE), self._versioned))
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
+    def read(self, within: Container[str] = EVERYWHERE) -> DataFrame:
+        """The current row of every key, or of those ``within`` some partitions."""
         live = self._live()
-        if not live:
-            return no_rows(self.spark, self.schema)
-        oldest = self._part(live.pop(), "rows")
-        if not live:
+        chains = [[f"{self.log.root}/{folder}/{name}" for folder in live[name]] for name in live if name in within]
+        oldest = self._kept(self._scan((chain[0] for chain in chains), self._versioned))
+        if not (later := [path for chain in chains for path in chain[1:]]):
             return oldest
-        parts = [
-            self._part(commit, part).withColumns({"version": F.lit(commit.number), "kept": F.lit(part == "rows")})
-            for commit in live
-            for part in commit.facts["parts"]
-        ]
-        changes = reduce(DataFrame.union, parts)
-        current = first_rows(changes, self.key, [F.desc("version"), F.desc("kept")]).filter("kept")
-        untouched = oldest.join(changes.select(*self.key), self.key, "left_anti")
-        return current.drop("version", "kept", "rank").unionByName(untouched)
-
-    def _live(self) -> list[Commit]:
-        live = []
-        for commit in self.log.commits():
-            live.append(commit)
-            if commit.facts["whole"]:
-                break
-        return live
-
-    def _commit(self, rows: DataFrame, label: str, withdrawn: DataFrame | None, whole: bool) -> None:
-        folder, parts = self.log.draft(label), {"rows": rows.selectExpr(*self.schema.names)}
-        if withdrawn is not None:
-            parts["withdrawn"] = withdrawn.select(*self.key)
-        for name, part in parts.items():
-            part.write.parquet(f"{folder}/{name}")
-        self.log.publish(label, folder, whole=whole, parts=list(parts))
+        changes = self._scan(later, self._versioned)
+        current = self._kept(first_rows(changes, self.key, [F.desc("version"), F.desc("kept")]))
+        return current.unionByName(oldest.join(changes.select(*self.key), self.key, "left_anti"))
 
-    def _part(self, commit: Commit, name: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{commit.folder}/{name}")
+    def _kept(self, versions: DataFrame) -> DataFrame:
+        return versions.filter("kept").selectExpr(*self.schema.names)
+
+    def _live(self) -> dict[str, list[str]]:
+        """Per partition, the folders that hold its rows, oldest first."""
+        return self._facts(commit)["live"] if (commit := self.log.latest()) else {}
+
+    def _commit(
+        self, rows: DataFrame, label: str, withdrawn: DataFrame | None = None, superseded: Collection[str] = ()
+    ) -> None:
+        folder, changes = self.log.draft(label), rows.selectExpr(*self.schema.names, "true AS kept")
+        if withdrawn is not None:
+            changes = changes.unionByName(withdrawn.selectExpr(*self.key, "false AS kept"), allowMissingColumns=True)
+        live = {name: folders for name, folders in self._live().items() if name not in superseded}
+        written = self.layout.write(changes.selectExpr("*", f"{self.log.next_number()}L AS version"), folder)
+        for name in written:
+            live.setdefault(name, []).append(folder.rpartition("/")[2])
+        self._publish(label, folder, written, live=live)

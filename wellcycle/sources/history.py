@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellcycle.operators.merge import new_cycles, not_stored
+from wellcycle.operators.merge import first_per_cycle, not_stored, stored_copies
 from wellcycle.schema import CYCLE_COLUMNS, CYCLE_KEY, CYCLE_SCHEMA
+from wellcycle.scratch import materialize, scratch_scope
 from wellcycle.sources.commits import AppendTable, KeyedTable
+from wellcycle.sources.layout import EVERYWHERE, Layout, Region
 
 PROVENANCE = {"landed_at": "timestamp_ntz", "file_id": "bigint", "line_no": "bigint", "row_id": "bigint"}
 ARRIVAL_ORDER = tuple(PROVENANCE)
@@ -30,25 +32,35 @@ def _as_history(cycles: DataFrame, origin: str) -> DataFrame:
 class History:
     """All cycles held, each with its ``origin``: 'history' (the initial load), 'delta' (a merge) or 'stream'.
 
-    Loaded and merged rows never change, so a merge reads the stored keys and writes only what it adds. A streamed row
-    yields to an earlier arrival of the same cycle that a later batch brings.
+    Rows lie in partitions by bucket of wells and month. Loaded and merged rows never change, so a merge reads the keys
+    in the partitions of its own cycles and writes only what it adds. A streamed row yields to an earlier arrival of the
+    same cycle that a later batch brings.
 
     ``base`` is an existing table of cycles to start from where it lies, in place of copying it in with ``load``.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None):
-        self.spark, self.root, self.base = spark, root, base
-        self.stored = AppendTable(spark, f"{root}/stored", HISTORY_SCHEMA)
-        self.streamed = KeyedTable(spark, f"{root}/streamed", self.stored.schema, CYCLE_KEY)
+        self.spark, self.root, self.base, self.layout = spark, root, base, Layout.by_well(spark, "start_time")
+        self.stored = AppendTable(spark, f"{root}/stored", HISTORY_SCHEMA, self.layout)
+        self.streamed = KeyedTable(spark, f"{root}/streamed", self.stored.schema, CYCLE_KEY, self.layout)
 
     def load(self, cycles: DataFrame) -> None:
         """Copy in stored cycles as they are, repeats included. A later load adds only the cycles not held yet."""
         rows, started = _as_history(cycles, "history"), self.stored.log.latest() or self.streamed.log.latest()
-        self.stored.append(not_stored(rows, self.read()) if started or self.base is not None else rows, INITIAL_LOAD)
+        self.stored.add(not_stored(rows, self.read()) if started or self.base is not None else rows, INITIAL_LOAD)
 
-    def read(self) -> DataFrame:
-        """Every row."""
-        return self._settled().union(self.streamed.read()) if self.streamed.log.latest() else self._settled()
+    def read(self, within: Region = EVERYWHERE) -> DataFrame:
+        """Every row, or at least those ``within`` some partitions."""
+        settled = self._settled(within)
+        return settled.union(self.streamed.read(within)) if self.streamed.log.latest() else settled
+
+    def around_cycles(self, cycles: DataFrame) -> DataFrame:
+        """The partitions that hold the wells of ``cycles`` in the months of those."""
+        return self.read(self.layout.around(cycles))
+
+    def around_wells(self, wells: DataFrame) -> DataFrame:
+        """The partitions that hold any cycle of ``wells``."""
+        return self.read(self.layout.around(wells, depth=1))
 
     def last_loads(self) -> DataFrame:
         """Per well, the start of its newest cycle as ``last_loaded``: where the next extract has to pick up."""
@@ -56,7 +68,9 @@ class History:
 
     def merge(self, pulled: DataFrame, label: str, preference: Sequence[Column | str] = ARRIVAL_ORDER) -> DataFrame:
         """Add one row for each pulled cycle that is not held yet, and return those rows. Repeating it adds nothing."""
-        return self.stored.append(new_cycles(_as_history(pulled, "delta"), self.read(), preference), label)
+        with scratch_scope(self.spark):
+            offered = materialize(first_per_cycle(_as_history(pulled, "delta"), preference), "offered-cycles")
+            return self.stored.append(not_stored(offered, stored_copies(self.around_cycles(offered), offered)), label)
 
     def merged_as(self, label: str) -> DataFrame | None:
         """The rows that the merges with this label added, or None if none has finished."""
@@ -66,17 +80,20 @@ class History:
     def absorb(self, batch: DataFrame, label: str) -> DataFrame:
         """Take in one batch of a stream, and return the rows that it added or replaced, also when it is replayed."""
         if not self.streamed.log.latest(label):
-            winners = new_cycles(_as_history(batch, "stream"), self._settled(), ARRIVAL_ORDER)
-            if self.streamed.log.latest():
-                arrival = F.struct(*ARRIVAL_ORDER)
-                held = self.streamed.read().select(*CYCLE_KEY, arrival.alias("held"))
-                contested = winners.join(held, list(CYCLE_KEY), "left")
-                winners = contested.filter(F.col("held").isNull() | (arrival < F.col("held")))
-            self.streamed.upsert(winners, label)
+            with scratch_scope(self.spark):
+                offered = materialize(first_per_cycle(_as_history(batch, "stream"), ARRIVAL_ORDER), "offered-cycles")
+                self.streamed.upsert(self._earliest_arrivals(offered), label)
         return self.streamed.written_as(label)
 
-    def _settled(self) -> DataFrame:
+    def _earliest_arrivals(self, offered: DataFrame) -> DataFrame:
+        """The offered rows whose cycle is not settled, and has not been streamed in from an earlier arrival."""
+        region, arrival = self.layout.around(offered), F.struct(*ARRIVAL_ORDER)
+        unsettled = not_stored(offered, stored_copies(self._settled(region), offered))
+        held = stored_copies(self.streamed.read(region), offered).select(*CYCLE_KEY, arrival.alias("held"))
+        return unsettled.join(held, list(CYCLE_KEY), "left").filter(F.col("held").isNull() | (arrival < F.col("held")))
+
+    def _settled(self, within: Region) -> DataFrame:
         if self.base is None:
-            return self.stored.read()
+            return self.stored.read(within)
         base = _as_history(self.base, "history")
-        return base.union(self.stored.read()) if self.stored.log.latest() else base
+        return base.union(self.stored.read(within)) if self.stored.log.latest() else base

@@ -1,0 +1,56 @@
+"""How a table is divided into partitions, so that a small change has to read and rewrite only a few of them."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wellcycle.files import Files
+
+WELL_BUCKETS_SETTING = "spark.wellcycle.wellBuckets"
+DEFAULT_WELL_BUCKETS = 4
+PART = "part"
+
+
+@dataclass(frozen=True)
+class Region:
+    """The partitions whose first ``depth`` levels have one of some ``values``."""
+
+    depth: int
+    values: frozenset[str]
+
+    def __contains__(self, partition: str) -> bool:
+        return "_".join(partition.removeprefix(f"{PART}=").split("_")[: self.depth]) in self.values
+
+
+EVERYWHERE = Region(0, frozenset({""}))
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A row's partition is named by the values of ``levels``, SQL expressions of integers. Without any there is one."""
+
+    levels: tuple[str, ...] = ()
+
+    @classmethod
+    def by_well(cls, spark: SparkSession, month_of: str | None = None) -> "Layout":
+        """By a bucket of wells, and within that by the month of a column, if one is named."""
+        buckets = int(spark.conf.get(WELL_BUCKETS_SETTING, str(DEFAULT_WELL_BUCKETS)))
+        month = [f"year({month_of}) * 100 + month({month_of})"] if month_of else []
+        return cls((f"pmod(xxhash64(uwi), {buckets})", *month))
+
+    def write(self, rows: DataFrame, folder: str) -> list[str]:
+        """Write Parquet into a new folder, and return the subfolders made. A large partition is shared among tasks."""
+        if not self.levels:
+            rows.write.parquet(folder)
+            return [""]
+        placed = rows.selectExpr("*", f"{self._name(len(self.levels))} AS {PART}")
+        placed.hint("rebalance", PART).write.partitionBy(PART).parquet(folder)
+        return sorted(Files(rows.sparkSession, folder).names(f"{folder}/{PART}=*"))
+
+    def around(self, rows: DataFrame, depth: int | None = None) -> Region:
+        """The partitions that agree with one of ``rows`` in the first ``depth`` levels, by default in all."""
+        depth = len(self.levels[:depth])
+        return Region(depth, frozenset(name for (name,) in rows.selectExpr(self._name(depth)).distinct().collect()))
+
+    def _name(self, depth: int) -> str:
+        return f"concat_ws('_', array({', '.join(f'string({level})' for level in self.levels[:depth])}))"

@@ -34,7 +34,7 @@ def _absorb(cycles: DataFrame, history: History, views: Sequence[View], label: s
     for view in views:
         if not view.table.log.latest(label):
             with scratch_scope(history.spark):
-                view.update(history.read(), changed, label)
+                view.update(history, changed, label)
 
 
 def follow_cycles(

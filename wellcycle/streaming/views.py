@@ -15,6 +15,8 @@ from wellcycle.plans.ingest import example_table
 from wellcycle.schema import EXAMPLE_SCHEMA, LABELS, REPORT_VALUES, doubles
 from wellcycle.scratch import materialize
 from wellcycle.sources.commits import KeyedTable
+from wellcycle.sources.history import History
+from wellcycle.sources.layout import Layout
 
 STREAMED = "int(origin = 'stream') AS n_streamed"
 
@@ -25,8 +27,8 @@ class View(ABC):
     table: KeyedTable
 
     @abstractmethod
-    def update(self, cycles: DataFrame, changed: DataFrame, label: str) -> None:
-        """Write, as one commit named ``label``, what the rows ``changed`` of the history ``cycles`` bring about."""
+    def update(self, history: History, changed: DataFrame, label: str) -> None:
+        """Write, as one commit named ``label``, what the rows ``changed`` of the history bring about."""
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -35,7 +37,9 @@ class View(ABC):
 
 def _outdated(table: KeyedTable, points: DataFrame) -> DataFrame | None:
     """The stored examples from each rebuild point on. Some vanish if a usable cycle gave way to an unusable one."""
-    return table.read().join(points, "uwi").filter("step >= first_step") if table.log.latest() else None
+    if not table.log.latest():
+        return None
+    return table.read(table.layout.around(points)).join(points, "uwi").filter("step >= first_step")
 
 
 class Examples(View):
@@ -44,11 +48,11 @@ class Examples(View):
     def __init__(self, spark: SparkSession, root: str):
         self.table = example_table(spark, root, f"{EXAMPLE_SCHEMA}, n_streamed int")
 
-    def update(self, cycles: DataFrame, changed: DataFrame, label: str) -> None:
-        cycles = cycles.selectExpr("*", STREAMED)
+    def update(self, history: History, changed: DataFrame, label: str) -> None:
         if not self.table.log.latest():
-            self.table.replace(build_examples(cycles, tally=["n_streamed"]), label)
+            self.table.replace(build_examples(history.read().selectExpr("*", STREAMED), tally=["n_streamed"]), label)
             return
+        cycles = history.around_wells(changed).selectExpr("*", STREAMED)
         points = rebuild_points(cycles, changed)
         self.table.upsert(rebuild_examples(cycles, points, tally=["n_streamed"]), label, _outdated(self.table, points))
 
@@ -60,9 +64,10 @@ class Predictions(View):
         schema = f"uwi string, step bigint, start_time timestamp_ntz, {doubles((*LABELS, 'pred_rate', 'pred_speed'))}"
         self.model, self.table = model, example_table(spark, root, schema)
 
-    def update(self, cycles: DataFrame, changed: DataFrame, label: str) -> None:
+    def update(self, history: History, changed: DataFrame, label: str) -> None:
+        cycles = history.around_wells(changed).selectExpr("*", STREAMED)
         points = rebuild_points(cycles, changed)
-        examples = rebuild_examples(cycles.selectExpr("*", STREAMED), points, self.model.inputs, tally=["n_streamed"])
+        examples = rebuild_examples(cycles, points, self.model.inputs, tally=["n_streamed"])
         self.table.upsert(self.model.score(examples.filter("n_streamed > 0")), label, _outdated(self.table, points))
 
     def daily_errors(self) -> DataFrame:
@@ -77,7 +82,8 @@ class Recommendations(View):
         self.model, self.rule = model, rule
         self.table = KeyedTable(spark, root, f"uwi string, rows_added bigint, {doubles(REPORT_VALUES)}", ["uwi"])
 
-    def update(self, cycles: DataFrame, changed: DataFrame, label: str) -> None:
+    def update(self, history: History, changed: DataFrame, label: str) -> None:
+        cycles = history.around_wells(changed)
         gains = cycles.filter("origin = 'stream'").groupBy("uwi").agg(F.count("*").alias("rows_added"))
         touched = materialize(gains.join(changed.select("uwi").distinct(), "uwi", "left_semi"), "touched-wells")
         report = recommend(cycles.join(touched, "uwi", "left_semi"), self.model, self.rule)
@@ -89,9 +95,9 @@ class DailyProduction(View):
 
     def __init__(self, spark: SparkSession, root: str):
         schema = "uwi string, cycle_day date, n_cycles bigint, gas_total double, n_arrivals bigint, avg_speed double"
-        self.table = KeyedTable(spark, root, schema, ["uwi", "cycle_day"])
+        self.table = KeyedTable(spark, root, schema, ["uwi", "cycle_day"], Layout.by_well(spark, "cycle_day"))
 
-    def update(self, cycles: DataFrame, changed: DataFrame, label: str) -> None:
-        days = changed.selectExpr("uwi", CYCLE_DAY).distinct()
+    def update(self, history: History, changed: DataFrame, label: str) -> None:
+        cycles, days = history.around_cycles(changed), changed.selectExpr("uwi", CYCLE_DAY).distinct()
         affected = cycles.selectExpr("*", CYCLE_DAY).join(days, self.table.key, "left_semi").drop("cycle_day")
         self.table.upsert(daily_production(affected), label)
