@@ -1,14 +1,14 @@
 """Whole queries on tables small enough to work out on paper."""
 
 import math
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from tests import fleet
 from wellcycle.models.response import ResponseModel, Term
 from wellcycle.operators import merge, report
-from wellcycle.queries import examples, extract, ingest, policy, snapshots
+from wellcycle.queries import examples, extract, ingest, losses, policy, snapshots, steps
 
 
 @pytest.fixture
@@ -107,3 +107,59 @@ def test_every_term_of_a_long_model_counts(spark):
     assert ResponseModel.from_table(fleet.frame(spark, "response_terms", terms)).terms == (
         Term("rate", ("ctl_open",), 15_000),
     )
+
+
+def fact(wellbore, index, calculated, partial=0):
+    return fleet.cycle("", index) | {"wellbore_id": wellbore, "date_calc": calculated, "is_partial_cycle": partial}
+
+
+def listed(*keys):
+    return [{"object_key": key, "modified_at": datetime(2024, 2, 20, 15), "size_bytes": 1} for key in keys]
+
+
+def test_a_cycle_is_missed_if_it_was_last_calculated_before_the_overlap(run):
+    days = [(1, 1), (2, 1), (2, 5), (3, 1), (3, 13)]
+    facts = [fact(wellbore, index, datetime(2024, 2, day)) for index, day in days for wellbore in (0, 1)]
+    facts += [fact(0, 4, datetime(2009, 12, 31)), fact(0, 5, datetime(2024, 2, 1), partial=1)]
+    wells = [{"wellbore_id": wellbore, "uwi": uwi} for wellbore, uwi in ((0, "a"), (0, "a"), (1, "never loaded"))]
+    stored = {"stored_objects": listed("history/a.csv"), "cycle_history": [fleet.cycle("a", 1)]}
+    assert run(extract.missed_cycles, cycle_facts=facts, wells=wells, **stored) == [
+        ("a", fleet.START + timedelta(hours=2), 2, datetime(2024, 2, 5), date(2024, 2, 13))
+    ]
+
+
+def test_only_a_landed_id_of_ten_characters_is_skipped(run):
+    wells = [{"wellbore_id": at, "uwi": uwi} for at, uwi in enumerate(("0000000001", "short", "0000000003", None))]
+    facts = [fact(wellbore, index, datetime(2024, 2, 1)) for wellbore in (0, 1, 3) for index in (0, 2, 2)]
+    landed = listed("landing/0000000001.csv", "landing/short.csv", "landing/old/0000000003.csv")
+    assert run(extract.resume_extract, cycle_facts=facts, wells=wells, stored_objects=landed) == [
+        ("0000000001", "skipped", 0, None, None),
+        ("0000000003", "no_data", 0, None, None),
+        ("short", "pulled", 3, fleet.START, fleet.START + timedelta(hours=2)),
+    ]
+
+
+def test_epochs_are_counted_on_after_a_restart_and_once_if_logged_twice(run):
+    epochs = [
+        {"model_name": "m", "run_id": run_id, "epoch": epoch, "loss": 10.0 - at, "val_mcf_metric": 0.5 * at}
+        | {"logged_at": datetime(2024, 3, 1, 5, 30 - at, 30)}
+        for at, (run_id, epoch) in enumerate([(7, 0), (7, 1), (7, 2), (7, 3), (9, 0), (9, 1)])
+    ] * 2
+    assert [(*row[1:4], row[-1]) for row in run(losses.training_progress_report, loss_history=epochs)] == [
+        (at, run_id, 10 - at, 29.5) for at, run_id in enumerate((7, 7, 7, 9, 9), 1)
+    ]
+    assert run(steps.history_freshness, loss_history=epochs) == [("m", 6, 29.5)]
+    curves = run(losses.loss_curves, loss_history=epochs)
+    assert len(curves) == 36
+    assert [row[2:] for row in curves if row.epoch_no == 4 and row.metric_value is not None] == [
+        ("loss", "train", 6),
+        ("mcf_metric", "validation", 2),
+    ]
+
+
+def test_past_advice_takes_small_steps_on_a_gentle_slope_and_bounded_ones_on_a_steep_one(run):
+    model = [("rate", "ctl_close", 0.005), ("rate", "ctl_open", 3.0)]
+    model += [("speed", None, 681.0), ("speed", "ctl_open", 1.0)]
+    terms = [dict(zip(("term_id", "outcome", "input_a", "coefficient"), (at, *term))) for at, term in enumerate(model)]
+    (month,) = run(policy.policy_backtest, cycle_history=[fleet.cycle("w", i) for i in range(6)], response_terms=terms)
+    assert month[:3] == ("w", date(2023, 3, 1), 2) and month[3:] == pytest.approx((24.01, 7, 13, 2, 0))
