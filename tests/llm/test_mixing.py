@@ -4,6 +4,7 @@ from fractions import Fraction
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import frame
 from wellcycle.llm.mixing import MAX_PERIOD, damped_weights, mix_sources, pfair_period, pfair_schedule, whole_parts
@@ -41,7 +42,7 @@ def test_the_schedule_keeps_windows_and_shares_until_a_source_runs_out(spark):
     rows = sourced({"web": 900, "code": 100, "books": 200, "banned": 5, "misc": 30, None: 30})
     documents = frame(spark, [*rows, rows[0], (None, None, None, "web")])
     weights = {"web": 0.6, "code": 0.2, "books": 0.15, None: 0.05, "banned": 0, "absent": 0.5}
-    placed = pfair_schedule(documents, weights, block_documents=4).collect()
+    placed = pfair_schedule(documents, weights, block_size=4).collect()
     assert len(placed) == len(rows) + 1
     assert {row[2:] for row in placed if row.source == "banned"} == {(0.0, None, None, None, None, None, False)}
     assert all(row.release <= row.slot < row.deadline for row in placed if row.weight)
@@ -51,7 +52,7 @@ def test_the_schedule_keeps_windows_and_shares_until_a_source_runs_out(spark):
     assert sum(row.source == "code" for row in stream) == 100
     lanes = [row.source if row.source in weights else None for row in stream[::4]]
     assert greatest_deviation(lanes, {name: Fraction(str(weights[name])) for name in set(lanes)}) < 1
-    assert Counter(pfair_schedule(documents.repartition(5), weights, block_documents=4).collect()) == Counter(placed)
+    assert Counter(pfair_schedule(documents.repartition(5), weights, block_size=4).collect()) == Counter(placed)
 
 
 def test_a_dominant_source_is_damped_and_small_ones_are_used_up(spark):
@@ -65,6 +66,19 @@ def test_a_dominant_source_is_damped_and_small_ones_are_used_up(spark):
     assert sources[: len(sources) // 2].count("a") == pytest.approx(80, abs=8)
 
 
+def test_shares_of_size_hold_although_one_source_has_longer_documents(spark):
+    rows = [(at, "x" * (50 + at % 50), None, "books") for at in range(200)]
+    rows += [(at, "x" * (at % 10) or None, None, "chat") for at in range(200, 1200)]
+    documents, sizes = frame(spark, rows), {doc_id: len(text or "x") for doc_id, text, *_ in rows}
+    placed = pfair_schedule(documents, {"books": 1, "chat": 1}, block_size=200, size=F.length("text"))
+    served = Counter()
+    for row in placed.where("selected").orderBy("position").collect():
+        served[row.source] += sizes[row.doc_id]
+        assert abs(served["books"] - served.total() / 2) < 200
+    assert served["chat"] == 4600
+    assert damped_weights(documents, exponent=1, size=F.length("text")) == {"books": 14_900, "chat": 4600}
+
+
 def test_negative_weights_are_refused(spark):
     with pytest.raises(ValueError, match="weights"):
         pfair_schedule(frame(spark, []), {"web": -1})

@@ -1,8 +1,9 @@
 """Interleave the sources of a corpus at target weights by Pfair scheduling (Baruah et al., 1996).
 
-Each source is shuffled and cut into blocks of equally many documents. Block ``k`` of a source with weight ``w`` is
-released at slot ``floor(k / w)`` and due before slot ``ceil((k + 1) / w)``, and every slot goes to the released block
-with the earliest deadline. After any number of slots, each source is then less than one block from its share.
+Each source is shuffled and cut into blocks of equal size, counted in documents or in any other measure, such as tokens.
+Block ``k`` of a source with weight ``w`` is released at slot ``floor(k / w)`` and due before slot
+``ceil((k + 1) / w)``, and every slot goes to the released block with the earliest deadline. After any number of slots,
+each source is then less than one block from its share.
 
 With weights as whole parts, the schedule repeats after as many slots as there are parts. Only that one period is
 worked out; every document finds its slot in it from its rank within its source.
@@ -14,19 +15,23 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellcycle.llm.frames import stage, with_totals_before
 
-BLOCK_DOCUMENTS = 8
+BLOCK_SIZE = 8
 MAX_PERIOD = 1 << 16
 # Sources below this share of the corpus are weighted together, which bounds the number of weights.
 MIN_OWN_SHARE = 0.001
 
 
 def pfair_schedule(
-    documents: DataFrame, weights: Mapping[str | None, float], block_documents: int = BLOCK_DOCUMENTS, seed: int = 0
+    documents: DataFrame,
+    weights: Mapping[str | None, float],
+    block_size: int = BLOCK_SIZE,
+    seed: int = 0,
+    size: Column | None = None,
 ) -> DataFrame:
     """Give each document (``doc_id``, ``source``) its place in a stream that mixes the sources at ``weights``.
 
@@ -34,39 +39,38 @@ def pfair_schedule(
     and are otherwise rounded to that many. The key ``None`` stands for all unnamed sources together, null included.
     A weighted source without documents is left out, and the others share its part.
 
+    Given each document's ``size``, such as its number of tokens, weights, blocks and positions are measured in that. A
+    null size, or one below 1, counts as 1. A document is never divided: it goes with the block in which it begins.
+
     One row per row of ``documents`` that has an id: ``doc_id``, ``source``, its ``weight`` as a share, ``block``,
     ``release``, ``deadline``, ``slot``, ``position`` and ``selected``. The mixture ends at the first slot whose source
     has run out; documents beyond it are not ``selected``. Documents without weight are not either, and their places are
     null. A source's last block may be short, which leaves positions unused. Repeated rows take one place each.
     """
-    if block_documents < 1 or len(weights) > MAX_PERIOD // 2 or not all(0 <= w < math.inf for w in weights.values()):
-        raise ValueError(
-            f"give at most {MAX_PERIOD // 2} finite weights of 0 or more, and blocks of a document or more"
-        )
+    if block_size < 1 or len(weights) > MAX_PERIOD // 2 or not all(0 <= w < math.inf for w in weights.values()):
+        raise ValueError(f"give at most {MAX_PERIOD // 2} finite weights of 0 or more, and a block size of 1 or more")
     spark, names = documents.sparkSession, sorted(name for name in weights if name is not None)
     numbers = pa.table({"source": pa.array(names, pa.string()), "lane": pa.array(range(len(names)), pa.int64())})
-    rows = documents.where(F.col("doc_id").isNotNull()).select("doc_id", F.col("source").cast("string"))
-    rows = rows.join(F.broadcast(spark.createDataFrame(numbers)), "source", "left").fillna({"lane": len(names)})
-    rows = stage(rows.withColumn("lot", F.xxhash64("doc_id", F.lit(seed))), "lanes")
+    rows = _measured(documents, size).join(F.broadcast(spark.createDataFrame(numbers)), "source", "left")
+    rows = stage(rows.fillna({"lane": len(names)}).withColumn("lot", F.xxhash64("doc_id", F.lit(seed))), "lanes")
 
-    stock = dict(rows.groupBy("lane").count().collect())
+    totals = rows.groupBy("lane").agg(F.sum("size").alias("stock"), F.count("*").alias("n_rows")).collect()
+    stock = {total.lane: total.stock for total in totals}
     wanted = {lane: weights.get(name, 0) for lane, name in enumerate([*names, None]) if lane in stock}
     lanes = [lane for lane, weight in wanted.items() if weight > 0]
     parts = whole_parts([wanted[lane] for lane in lanes])
     period, turns = sum(parts), dict(zip(lanes, pfair_period(parts)))
-    missing = {lane: divmod(math.ceil(stock[lane] / block_documents), len(turns[lane])) for lane in lanes}
+    missing = {lane: divmod(-(-stock[lane] // block_size), len(turns[lane])) for lane in lanes}
     end = min((lap * period + turns[lane][turn] for lane, (lap, turn) in missing.items()), default=0)
 
     entries = [(lane, len(slots), turn, slot) for lane, slots in turns.items() for turn, slot in enumerate(slots)]
     columns = {name: [entry[at] for entry in entries] for at, name in enumerate(("lane", "parts", "turn", "offset"))}
     timetable = spark.createDataFrame(pa.table({name: pa.array(cells, pa.int64()) for name, cells in columns.items()}))
     # The largest source gets about as many buckets as each has rows, which keeps both steps of the ranking small.
-    bucket = F.shiftright("lot", 63 - max(stock.values(), default=0).bit_length() // 2)
-    ranked = with_totals_before(rows, {"rank": F.lit(1)}, bucket, ["lot", "doc_id", "source"], ["lane"])
+    bucket = F.shiftright("lot", 63 - max((total.n_rows for total in totals), default=0).bit_length() // 2)
+    ranked = with_totals_before(rows, {"rank": F.col("size")}, bucket, ["lot", "doc_id", "source", "size"], ["lane"])
     blocks = ranked.join(F.broadcast(timetable.where("turn = 0").select("lane", "parts")), "lane", "left")
-    blocks = blocks.withColumn("block", F.expr(f"rank DIV {block_documents}")).withColumn(
-        "turn", F.expr("block % parts")
-    )
+    blocks = blocks.withColumn("block", F.expr(f"rank DIV {block_size}")).withColumn("turn", F.expr("block % parts"))
     slotted = blocks.join(F.broadcast(timetable.drop("parts")), ["lane", "turn"], "left")
     return slotted.withColumn("slot", F.expr(f"block DIV parts * {period} + offset")).selectExpr(
         "doc_id",
@@ -76,12 +80,12 @@ def pfair_schedule(
         f"block * {period} DIV parts AS release",
         f"((block + 1) * {period} + parts - 1) DIV parts AS deadline",
         "slot",
-        f"slot * {block_documents} + rank % {block_documents} AS position",
+        f"slot * {block_size} + rank % {block_size} AS position",
         f"coalesce(slot < {end}, false) AS selected",
     )
 
 
-def mix_sources(documents: DataFrame, weights: Mapping[str | None, float], **schedule: int) -> DataFrame:
+def mix_sources(documents: DataFrame, weights: Mapping[str | None, float], **schedule: int | Column) -> DataFrame:
     """The rows that ``pfair_schedule`` selects, with all their columns, sorted into its order.
 
     Rows that repeat an id stay together, at the first place that any of them got.
@@ -92,22 +96,30 @@ def mix_sources(documents: DataFrame, weights: Mapping[str | None, float], **sch
     return packed.join(places, "doc_id").orderBy("position").select("document.*")
 
 
-def damped_weights(documents: DataFrame, exponent: float = 0.5) -> dict[str | None, int]:
+def damped_weights(documents: DataFrame, exponent: float = 0.5, size: Column | None = None) -> dict[str | None, int]:
     """Weights that keep large sources from drowning the rest, while using small ones in full.
 
-    A source of up to the mean size weighs its number of documents. A larger one weighs the mean, times its multiple of
-    the mean to the power ``exponent``. Null sources and those under ``MIN_OWN_SHARE`` are weighted together as
-    ``None``.
+    A source of up to the mean size weighs its number of documents, or the sum of their ``size``. A larger one weighs
+    the mean, times its multiple of the mean to the power ``exponent``. Null sources and those under ``MIN_OWN_SHARE``
+    are weighted together as ``None``.
     """
-    sources = documents.where(F.col("doc_id").isNotNull()).select(F.col("source").cast("string"))
-    total = sources.count()
-    sizes = dict(sources.dropna().groupBy("source").count().where(F.col("count") >= total * MIN_OWN_SHARE).collect())
+    sources = _measured(documents, size)
+    total = sources.agg(F.zeroifnull(F.sum("size"))).first()[0]
+    named = sources.dropna().groupBy("source").agg(F.sum("size").alias("stock"))
+    sizes = dict(named.where(F.col("stock") >= total * MIN_OWN_SHARE).collect())
     if rest := total - sum(sizes.values()):
         # A remainder too small for a part of its own would run out early and end the mixture.
         company = sizes.pop(min(sizes, key=lambda name: (sizes[name], name))) if rest < total * MIN_OWN_SHARE else 0
         sizes[None] = rest + company
     mean = total / max(len(sizes), 1)
-    return {name: min(size, round(mean * (size / mean) ** exponent)) for name, size in sizes.items()}
+    return {name: min(stock, round(mean * (stock / mean) ** exponent)) for name, stock in sizes.items()}
+
+
+def _measured(documents: DataFrame, size: Column | None) -> DataFrame:
+    """``doc_id``, ``source`` and a ``size`` of 1 or more, for the rows that have an id."""
+    size = F.lit(1) if size is None else F.greatest(size.cast("long"), F.lit(1))
+    identified = documents.where(F.col("doc_id").isNotNull())
+    return identified.select("doc_id", F.col("source").cast("string"), size.alias("size"))
 
 
 def whole_parts(weights: Sequence[float]) -> list[int]:
