@@ -6,9 +6,7 @@ last return rows of their input with exactly its columns. Run it with ``python c
 
 import argparse
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from wellcycle.llm.decontamination import drop_contaminated
 from wellcycle.llm.frames import stage
@@ -56,7 +54,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, token_folder
     Rows that do not come from files are written in order of id. A null text is the end id alone; rows without an id go.
     """
     token_folder = token_folder or new_folder(spark, "tokens")
-    write_token_files(docs, token_folder, tokenizer_path(), END_ID, _stored_order(docs))
+    write_token_files(docs, token_folder, tokenizer_path(), END_ID, order=None)
     return token_checksums(spark, token_folder)
 
 
@@ -84,17 +82,6 @@ def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> Da
         return stage(last(spark, docs, sf_dir, token_folder), last_name, outlive_scope=True)
 
 
-def _stored_order(docs: DataFrame) -> list[Column]:
-    """Sort keys for the order of a Parquet table: part numbers, which grow longer past 99999, and then rows."""
-    try:
-        stored = docs.metadataColumn("_metadata")
-        keys = [F.length(stored["file_name"]), stored["file_name"], stored["row_index"]]
-        docs.select(*keys)
-    except AnalysisException:
-        return [F.col("doc_id")]
-    return keys
-
-
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn a table of documents into token files for training.")
     parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")

@@ -5,13 +5,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import frame, prose
-from wellcycle.llm import token_encoder
+from tests.llm.corpus import frame, prose, table
+from wellcycle.llm import frames, token_encoder
 from wellcycle.llm.elias_fano import EliasFano
 from wellcycle.llm.token_encoder import TokenEncoder
 from wellcycle.llm.token_files import TokenShard, read_token_files, write_token_files
@@ -89,3 +90,24 @@ def test_another_order_and_wide_ids(spark, tokenizer_dir, tmp_path):
     write_token_files(documents, str(tmp_path), f"{tokenizer_dir}/byte_bpe_50k.json", end_id=70_000, order=["lang"])
     found = read_token_files(spark, str(tmp_path)).orderBy("position").select("doc_id", "ids").collect()
     assert found == [(2, [70_000]), (3, [70_000]), (1, [70_000])]
+
+
+def test_stored_rows_keep_their_order_without_a_shuffle(spark, configure, tokenizer_dir, tmp_path, monkeypatch, capsys):
+    configure({"spark.sql.files.maxPartitionBytes": 20_000, "spark.sql.files.openCostInBytes": 1})
+    rows, materialize = [(at * 7919 % 900, prose(at % 40, at) or None) for at in range(900)], frames.materialize
+    (stored := tmp_path / "stored").mkdir()
+    parts = (("00007", 0, 3), ("00008", 3, 3), ("00200", 3, 9), ("99999", 9, 890), ("100000", 890, 900))
+    for part, first, end in parts:
+        pq.write_table(table(rows[first:end]), stored / f"part-{part}.parquet", row_group_size=50)
+    monkeypatch.setattr(
+        frames, "materialize", lambda rows, *more, **named: rows.explain() or materialize(rows, *more, **named)
+    )
+    documents, folder = spark.read.parquet(str(stored)), str(tmp_path / "tokens")
+    write_token_files(documents, folder, f"{tokenizer_dir}/word_bpe_49k.json", end_id=1, order=None)
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "Exchange" not in plan
+
+    found = read_token_files(spark, folder).orderBy("position").collect()
+    assert [row.doc_id for row in found] == [doc_id for doc_id, _ in rows]
+    assert [row.start for row in found] == list(accumulate((len(row.ids) for row in found[:-1]), initial=0))
+    assert spark.read.parquet(f"{folder}/manifest").count() > 5

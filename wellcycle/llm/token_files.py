@@ -13,12 +13,15 @@ through ``pyarrow.fs``.
 
 import uuid
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -33,6 +36,8 @@ from wellcycle.scratch import scratch_scope
 SHARD_TOKENS = 1 << 27
 SHARD_DOCUMENTS = 1 << 20
 DOCUMENTS_PER_READ = 256
+# Runs whose names agree in so many characters, a thousand tasks or a hundred part files, are added up together.
+RUN_PREFIX = 11
 
 
 def write_token_files(
@@ -40,7 +45,7 @@ def write_token_files(
     folder: str,
     tokenizer_file: str,
     end_id: int,
-    order: Sequence[Column | str] = ("doc_id",),
+    order: Sequence[Column | str] | None = ("doc_id",),
     shard_tokens: int = SHARD_TOKENS,
 ) -> None:
     """Encode every whole text, append ``end_id`` to each, and write the ids in ``order`` to a new folder.
@@ -49,6 +54,9 @@ def write_token_files(
     becomes the end id alone. Rows without an id are skipped, repeated rows are all written, and ties in ``order`` go by
     id and then by text. A shard is closed once it passes ``shard_tokens``; a document is never divided between shards.
     An empty table gives an empty manifest.
+
+    With ``order=None``, rows that are read from files keep the order in which they are stored, and no text is shuffled.
+    Other rows then go in order of id.
     """
     if not 0 <= end_id < 1 << 31:
         raise ValueError("the end id must fit into 31 bits")
@@ -64,25 +72,53 @@ def write_token_files(
         if "encoder" not in shared.value:
             shared.value["encoder"] = TokenEncoder(shared.value["definition"])
         encoder, task, shard, number = shared.value["encoder"], TaskContext.get().partitionId(), None, 0
-        for chunk in chunks(batches):
-            ids, bounds = encoder.encode(chunk["text"])
-            shard = shard or _ShardWriter(folder, task, number, id_bytes)
-            shard.add(chunk["doc_id"].to_numpy(), np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1)
-            if shard.n_tokens >= shard_tokens or shard.n_documents >= SHARD_DOCUMENTS:
+        for run, pieces in groupby(_chunks_within_runs(batches), lambda chunk: chunk["run"][0].as_py()):
+            for chunk in pieces:
+                ids, bounds = encoder.encode(chunk["text"])
+                shard = shard or _ShardWriter(folder, run, task, number, id_bytes)
+                shard.add(chunk["doc_id"].to_numpy(), np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1)
+                if shard.n_tokens >= shard_tokens or shard.n_documents >= SHARD_DOCUMENTS:
+                    yield shard.close()
+                    shard, number = None, number + 1
+            if shard:
                 yield shard.close()
                 shard, number = None, number + 1
-        if shard:
-            yield shard.close()
 
+    runs = _stored_runs(documents) if order is None else _sorted_runs(documents, order)
+    with scratch_scope(spark):
+        schema = "run string, number long, name string, id_bytes long, n_documents long, n_tokens long"
+        shards = stage(runs.mapInArrow(write, schema), "token-shards")
+        firsts = {"first_document": F.col("n_documents"), "first_token": F.col("n_tokens")}
+        manifest = with_totals_before(shards, firsts, F.substring("run", 1, RUN_PREFIX), ["run", "number", "name"])
+        manifest.drop("run", "number").write.parquet(f"{folder}/manifest")
+
+
+def _sorted_runs(documents: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """``doc_id``, ``text`` and ``run``: a stretch of the order that one task reads, by a name that sorts as it does."""
     keys = [f"key_{at}" for at in range(len(order))]
     texts = document_texts(documents, *order).toDF("doc_id", "text", *keys)
     ordered = texts.repartitionByRange(*keys, "doc_id").sortWithinPartitions(*keys, "doc_id", "text").drop(*keys)
-    with scratch_scope(spark):
-        schema = "task long, number long, name string, id_bytes long, n_documents long, n_tokens long"
-        shards = stage(ordered.mapInArrow(write, schema), "token-shards")
-        firsts = {"first_document": F.col("n_documents"), "first_token": F.col("n_tokens")}
-        manifest = with_totals_before(shards, firsts, F.shiftright("task", 10), ["task", "number"])
-        manifest.drop("task", "number").write.parquet(f"{folder}/manifest")
+    return ordered.withColumn("run", _padded(F.spark_partition_id(), RUN_PREFIX + 3))
+
+
+def _stored_runs(documents: DataFrame) -> DataFrame:
+    """The same, with each split of a file as a run. Shorter file names come first, as part numbers grow past 99999."""
+    try:
+        stored = documents.metadataColumn("_metadata")
+        file = (_padded(F.length(stored["file_name"]), 3), stored["file_name"])
+        return document_texts(documents, F.concat(*file, _padded(stored["file_block_start"], 19)).alias("run"))
+    except AnalysisException:
+        return _sorted_runs(documents, ["doc_id"])
+
+
+def _padded(number: Column, digits: int) -> Column:
+    return F.lpad(number.cast("string"), digits, "0")
+
+
+def _chunks_within_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bounds = [0, *pc.run_end_encode(batch["run"]).run_ends.to_pylist()]
+        yield from chunks(batch.slice(first, end - first) for first, end in pairwise(bounds))
 
 
 def read_token_files(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
@@ -137,9 +173,9 @@ class TokenShard:
 class _ShardWriter:
     """Streams ids into a new shard. Its name is its own, so attempts of one task never touch each other's files."""
 
-    def __init__(self, folder: str, task: int, number: int, id_bytes: int):
+    def __init__(self, folder: str, run: str, task: int, number: int, id_bytes: int):
         name = f"{task:06d}-{number:04d}-{uuid.uuid4().hex}"
-        self.entry = {"task": task, "number": number, "name": name, "id_bytes": id_bytes}
+        self.entry = {"run": run, "number": number, "name": name, "id_bytes": id_bytes}
         self.files, self.path = _locate(folder, name)
         self.files.create_dir(self.path.rpartition("/")[0])
         self.stream = self.files.open_output_stream(f"{self.path}.ids")
