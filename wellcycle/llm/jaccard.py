@@ -9,9 +9,13 @@ or its whole word sequence if that is shorter. Shingles are compared by 64-bit h
 3. Each prefix shingle is put in the charge of its first holder. A set travels once to each such leader, not once per
    shingle, and a leader's following is cut into tiles of bounded size.
 4. Each tile is joined with set-relation skipping (``set_relations.Tile``).
+
+Counting or listing the links of a crowd of near copies takes every tile of its following. ``jaccard_components`` wants
+only the groups, and leaves out the tiles whose sets it knows to be connected already.
 """
 
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +37,24 @@ SET_WEIGHT = 100
 NODE = "struct<doc_id: long, set_id: long>"
 
 
+class _Index(NamedTuple):
+    """What the join knows before any two sets meet.
+
+    Attributes:
+        rows: every row with the size and digest of its set.
+        classes: every distinct set with its first id and its number of copies.
+        sets: those that may be similar to another, with their shared shingles.
+        followers: per leader and set, the places of the set's prefix that the leader has charge of.
+        crowded: the leaders whose following has to be cut, with its number of sides.
+    """
+
+    rows: DataFrame
+    classes: DataFrame
+    sets: DataFrame
+    followers: DataFrame
+    crowded: DataFrame
+
+
 def jaccard_groups(
     documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_shingles: int = TILE_SHINGLES
 ) -> DataFrame:
@@ -46,28 +68,14 @@ def jaccard_groups(
     of each other, and rows that share an id but not a text are separate documents.
     """
     ratio = _as_ratio(threshold, shingle_words)
-
-    def summarise(key: tuple[pa.Scalar, ...], sets: pa.Table) -> pa.Table:
-        tile = Tile(sets, ratio, two_sided=key[1] != key[2])
-        copies, nodes = tile.sets["copies"].to_numpy(), tile.sets.select(["doc_id", "set_id"]).to_struct_array()
-        by_id = np.lexsort((tile.sets["set_id"].to_numpy(), tile.sets["doc_id"].to_numpy()))
-        roots, n_links = by_id.argsort(), np.zeros(len(by_id), np.int64)
-        for member, similar, _ in tile.links():
-            n_links[member] += copies[similar].sum()
-            n_links[similar] += copies[member]
-            if (roots[similar] != roots[member]).any():
-                joined = np.append(roots[similar], roots[member])
-                roots[np.isin(roots, joined)] = joined.min()
-        return pa.table({"node": nodes, "root": nodes.take(by_id[roots]), "n_links": n_links}).filter(n_links > 0)
-
     with scratch_scope(documents.sparkSession):
-        rows, classes, tiles = _tiles(documents, shingle_words, ratio, tile_shingles)
-        found = stage(tiles.applyInArrow(summarise, f"node {NODE}, root {NODE}, n_links long"), "tile-links")
+        index = _index(documents, shingle_words, ratio, tile_shingles)
+        found = _tile_links(_tiles(index, _all_seats(index)), ratio)
         roots = connected_components(found.select("node", "root")).selectExpr("node.set_id", "root.doc_id AS root")
         degrees = found.groupBy(F.col("node.set_id").alias("set_id")).agg(F.sum("n_links").alias("n_links"))
-        linked = classes.join(degrees, "set_id", "left").join(roots, "set_id", "left")
+        linked = index.classes.join(degrees, "set_id", "left").join(roots, "set_id", "left")
         linked = linked.selectExpr("digest", "doc_id AS first", "root", "copies - 1 + zeroifnull(n_links) AS n_links")
-        groups = rows.join(stage(linked.where("n_links > 0"), "linked-sets"), "digest", "left").select(
+        groups = index.rows.join(stage(linked.where("n_links > 0"), "linked-sets"), "digest", "left").select(
             "doc_id",
             F.col("size").alias("n_shingles"),
             F.coalesce("root", "first", "doc_id").alias("component_id"),
@@ -77,6 +85,28 @@ def jaccard_groups(
         return stage(groups, "jaccard-groups", outlive_scope=True)
 
 
+def jaccard_components(
+    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_shingles: int = TILE_SHINGLES
+) -> DataFrame:
+    """``doc_id`` and ``component_id`` exactly as ``jaccard_groups`` gives them, odd rows included.
+
+    A first pass joins each side of a following with itself and at most three others, which connects a crowd of near
+    copies. A second joins the strays, the sets outside the following's largest group, with each other and with that
+    group. Only pairs within one group are never compared, so a crowd costs its size times its strays, not its square.
+    """
+    ratio = _as_ratio(threshold, shingle_words)
+    with scratch_scope(documents.sparkSession):
+        index = _index(documents, shingle_words, ratio, tile_shingles)
+        roots = connected_components(_tile_links(_tiles(index, _tree_seats(index)), ratio).drop("n_links"))
+        if not (seats := _stray_seats(index, roots, tile_shingles)).isEmpty():
+            roots = connected_components(roots.union(_tile_links(_tiles(index, seats), ratio).drop("n_links")))
+        linked = index.classes.join(roots.selectExpr("node.set_id", "root.doc_id AS root"), "set_id", "left")
+        linked = linked.where("copies > 1 OR root IS NOT NULL").selectExpr("digest", "coalesce(root, doc_id) AS root")
+        members = index.rows.join(stage(linked, "linked-sets"), "digest", "left")
+        components = members.selectExpr("doc_id", "coalesce(root, doc_id) AS component_id")
+        return stage(components, "jaccard-components", outlive_scope=True)
+
+
 def jaccard_pairs(
     documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_shingles: int = TILE_SHINGLES
 ) -> DataFrame:
@@ -95,7 +125,8 @@ def jaccard_pairs(
         return pa.table({"doc_a": first, "doc_b": second, "n_shared": shared, "jaccard": shared / union})
 
     with scratch_scope(documents.sparkSession):
-        _, _, tiles = _tiles(documents, shingle_words, ratio, tile_shingles)
+        index = _index(documents, shingle_words, ratio, tile_shingles)
+        tiles = _tiles(index, _all_seats(index))
         pairs = tiles.applyInArrow(list_links, "doc_a long, doc_b long, n_shared long, jaccard double")
         return stage(pairs, "jaccard-pairs", outlive_scope=True)
 
@@ -143,10 +174,7 @@ def _digests(sets: list[np.ndarray]) -> pa.Array:
     return pa.array([xxhash.xxh3_128_digest(shingles) for shingles in sets], pa.binary())
 
 
-def _tiles(
-    documents: DataFrame, width: int, ratio: Fraction, tile_shingles: int
-) -> tuple[DataFrame, DataFrame, GroupedData]:
-    """Every row with the digest of its set; every distinct set with its first id and copies; and the tiles to join."""
+def _index(documents: DataFrame, width: int, ratio: Fraction, tile_shingles: int) -> _Index:
     texts = document_texts(documents)
     rows = stage(_describe(texts, width, ratio), "shingle-samples")
     classes = rows.where("size > 0").groupBy("digest", "size")
@@ -154,8 +182,32 @@ def _tiles(
     classes = stage(classes, "distinct-sets")
     contenders = stage(_contenders(rows, classes, ratio), "contenders")
     sets = stage(_rarest_first(_whole_sets(texts, contenders, width), contenders, ratio), "ordered-sets")
-    seats = stage(_seats(sets, ratio, tile_shingles), "seats")
-    return rows, classes, seats.join(sets, "set_id").groupBy("leader", "first_side", "second_side")
+    followers = stage(_followers(sets, ratio), "followers")
+    sides = followers.groupBy("leader").agg(_n_sides(F.sum("weight"), F.count("*"), tile_shingles).alias("n_sides"))
+    return _Index(rows, classes, sets, followers, stage(sides.where("n_sides > 1"), "crowded-leaders"))
+
+
+def _tiles(index: _Index, seats: DataFrame) -> GroupedData:
+    return seats.join(index.sets, "set_id").groupBy("leader", "first_side", "second_side")
+
+
+def _tile_links(tiles: GroupedData, ratio: Fraction) -> DataFrame:
+    """Per tile and linked set: its ``node``, the ``root`` of its group within the tile, and its ``n_links`` there."""
+
+    def summarise(key: tuple[pa.Scalar, ...], sets: pa.Table) -> pa.Table:
+        tile = Tile(sets, ratio, two_sided=key[1] != key[2])
+        copies, nodes = tile.sets["copies"].to_numpy(), tile.sets.select(["doc_id", "set_id"]).to_struct_array()
+        by_id = np.lexsort((tile.sets["set_id"].to_numpy(), tile.sets["doc_id"].to_numpy()))
+        roots, n_links = by_id.argsort(), np.zeros(len(by_id), np.int64)
+        for member, similar, _ in tile.links():
+            n_links[member] += copies[similar].sum()
+            n_links[similar] += copies[member]
+            if (roots[similar] != roots[member]).any():
+                joined = np.append(roots[similar], roots[member])
+                roots[np.isin(roots, joined)] = joined.min()
+        return pa.table({"node": nodes, "root": nodes.take(by_id[roots]), "n_links": n_links}).filter(n_links > 0)
+
+    return stage(tiles.applyInArrow(summarise, f"node {NODE}, root {NODE}, n_links long"), "tile-links")
 
 
 def _describe(texts: DataFrame, width: int, ratio: Fraction) -> DataFrame:
@@ -208,8 +260,8 @@ def _rarest_first(postings: DataFrame, contenders: DataFrame, ratio: Fraction) -
     return contenders.drop("digest").join(shared, "set_id").where(F.size("shingles") >= _share_of_size(ratio))
 
 
-def _seats(sets: DataFrame, ratio: Fraction, tile_shingles: int) -> DataFrame:
-    """The tiles that each set goes to, with its side and the places of its prefix that the tile has charge of."""
+def _followers(sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """The leaders that each set goes to, with its ``weight`` and the places of its prefix in each one's ``charge``."""
     shared = F.size("shingles")
     prefix = F.slice("shingles", 1, (shared - _share_of_size(ratio) + 1).cast("int"))
     # The smaller set of a pair needs a larger overlap, so it is found through a shorter prefix.
@@ -220,12 +272,57 @@ def _seats(sets: DataFrame, ratio: Fraction, tile_shingles: int) -> DataFrame:
     leaders = postings.groupBy("shingle").agg(F.min("set_id").alias("leader"), can_pair.alias("can_pair"))
     leaders = stage(leaders.where("can_pair").drop("can_pair"), "leaders")
     followers = postings.join(leaders, "shingle").groupBy("leader", "set_id", "weight")
-    followers = stage(followers.agg(F.collect_list("place").alias("charge")), "followers")
-    n_sides = F.least(F.ceil(F.sum("weight") / tile_shingles), F.count("*"))
-    crowded = stage(followers.groupBy("leader").agg(n_sides.alias("n_sides")).where("n_sides > 1"), "crowded-leaders")
-    seated = followers.join(crowded, "leader", "left").fillna({"n_sides": 1})
-    seated = seated.withColumn("side", F.pmod(F.xxhash64("set_id"), "n_sides"))
-    return seated.withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("n_sides") - 1))).select(
+    return followers.agg(F.collect_list("place").alias("charge"))
+
+
+def _n_sides(weight: Column, n_sets: Column, tile_shingles: int) -> Column:
+    return F.least(F.ceil(weight / tile_shingles), n_sets)
+
+
+def _side_among(n_sides: str) -> Column:
+    return F.pmod(F.xxhash64("set_id"), n_sides)
+
+
+def _with_sides(index: _Index) -> DataFrame:
+    counted = index.followers.join(index.crowded, "leader", "left").fillna({"n_sides": 1})
+    return counted.withColumn("side", _side_among("n_sides"))
+
+
+def _all_seats(index: _Index) -> DataFrame:
+    """Every side of a following faces every side."""
+    return _seats(_with_sides(index), F.expr("sequence(0, n_sides - 1)"))
+
+
+def _tree_seats(index: _Index) -> DataFrame:
+    """Every side of a following faces itself and its neighbours in a binary tree of the sides."""
+    neighbours = "array_distinct(array(side, side DIV 2, 2 * side, 2 * side + 1))"
+    return _seats(_with_sides(index), F.expr(f"filter({neighbours}, other -> other < n_sides)"))
+
+
+def _stray_seats(index: _Index, roots: DataFrame, tile_shingles: int) -> DataFrame:
+    """Seats for the pairs that ``_tree_seats`` may have missed, except those within a following's heaviest group."""
+    # In a tree of two sides, every pair has met.
+    members = index.followers.join(index.crowded.where("n_sides > 2"), "leader", "left_semi")
+    members = members.join(roots.selectExpr("node.set_id", "root.set_id AS root"), "set_id", "left")
+    members = members.withColumn("root", F.coalesce("root", "set_id"))
+    groups = members.groupBy("leader", "root").agg(F.sum("weight").alias("weight"), F.count("*").alias("n_sets"))
+    totals = (F.sum(name).alias(name) for name in ("weight", "n_sets"))
+    crowds = groups.groupBy("leader").agg(F.max(F.struct("weight", "n_sets", "root")).alias("core"), *totals)
+    crowds = crowds.where("n_sets > core.n_sets").select(
+        "leader",
+        F.col("core.root").alias("core_root"),
+        _n_sides(F.col("core.weight"), F.col("core.n_sets"), tile_shingles).alias("core_sides"),
+        _n_sides(F.expr("weight - core.weight"), F.expr("n_sets - core.n_sets"), tile_shingles).alias("stray_sides"),
+    )
+    core_side = F.col("stray_sides") + _side_among("core_sides")
+    side = F.when(F.expr("root = core_root"), core_side).otherwise(_side_among("stray_sides"))
+    sided = members.join(stage(crowds, "crowds"), "leader").withColumn("side", side)
+    return _seats(sided, F.expr("sequence(0, stray_sides + if(root = core_root, 0, core_sides) - 1)"))
+
+
+def _seats(sided: DataFrame, facing: Column) -> DataFrame:
+    """A seat for each follower in the tile of its own ``side`` and each of those that it is ``facing``."""
+    seats = sided.withColumn("facing", F.explode(facing)).select(
         "leader",
         F.least("side", "facing").alias("first_side"),
         F.greatest("side", "facing").alias("second_side"),
@@ -233,3 +330,4 @@ def _seats(sets: DataFrame, ratio: Fraction, tile_shingles: int) -> DataFrame:
         "side",
         "charge",
     )
+    return stage(seats, "seats")
