@@ -20,6 +20,7 @@ from wellcycle.sources.database import SOURCE_TABLES, Database, SourceTables
 from wellcycle.sources.listing import last_loads
 from wellcycle.sources.store import Store
 from wellcycle.sources.tables import read_table
+from wellcycle.sources.well_csv import Landing
 
 
 @pytest.fixture
@@ -78,6 +79,13 @@ def test_a_daily_refresh_that_keeps_being_stopped_does_each_stage_once(
         source = SourceTables.from_parquet(spark, odd_folder)
         return recommend.daily_refresh(source, loads, weights, RUN_DATE, store, 20)
 
+    def land_and_stop(*arguments, **portion):
+        Landing.land(store.landing, *arguments, **portion)
+        raise ZeroDivisionError
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(store.landing, "land", land_and_stop)
+        run()
     for owner, stage in ((store.history, "merge"), (recommend, "prepare_snapshot"), (recommend, "recommend")):
         with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
             patch.setattr(owner, stage, lambda *_: 1 / 0)
@@ -85,7 +93,7 @@ def test_a_daily_refresh_that_keeps_being_stopped_does_each_stage_once(
     run()
     result = run()
     logs = (store.landing.log, store.history.stored.log, store.snapshots.log, store.recommendations.log)
-    assert [len(list(log.commits())) for log in logs] == [1, 2, 1, 1]
+    assert [len(list(log.commits())) for log in logs] == [1 + extract.PORTIONS, 2, 1, 1]
 
     pulled, added = duck(odd_folder, INCREMENTAL_EXTRACT).to_pylist(), {}
     stored = {tuple(map(row.get, CYCLE_KEY)) for row in odd_tables["cycle_history"]}

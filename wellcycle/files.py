@@ -6,6 +6,9 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# Options for a writer of many small files. On a mounted folder Hadoop would put a hidden checksum file beside each.
+WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
 
 class Files:
     """The file system that holds ``root``."""

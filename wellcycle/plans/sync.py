@@ -7,17 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellcycle.operators.extract import FIRST_DATE, pull_bounds
-from wellcycle.operators.ordering import number_all
-from wellcycle.plans.extract import LINE_ORDER, merge_pull, staged_pull
+from wellcycle.plans.extract import LINE_ORDER, PORTIONS, land_in_portions, merge_pull, staged_pull
 from wellcycle.schema import CYCLE_KEY
-from wellcycle.scratch import materialize
 from wellcycle.sources.commits import Commit
 from wellcycle.sources.database import SourceTables
 from wellcycle.sources.store import Store
 from wellcycle.sources.well_csv import read_well_csv
 
-PORTIONS = 2
-
 
 def _label(run_date: date) -> str:
     return f"load-{run_date}"
@@ -29,18 +25,9 @@ def _bounds(source: SourceTables, run_date: date, store: Store) -> DataFrame:
     return pull_bounds(source.wells, fruitful.groupBy("uwi").agg(F.max("run_date").alias("last_loaded")), run_date)
 
 
-def _landed_wells(run_date: date, store: Store) -> DataFrame:
-    return store.landing.landed_as(_label(run_date)).select("uwi").distinct()
-
-
-def land_in_portions(source: SourceTables, run_date: date, store: Store, portions: int = PORTIONS) -> Iterator[Commit]:
+def land_day(source: SourceTables, run_date: date, store: Store, portions: int = PORTIONS) -> Iterator[Commit]:
     """Pull the wells that have not landed for this date yet, and publish them one portion of whole wells at a time."""
-    cycles = staged_pull(source, _bounds(source, run_date, store).join(_landed_wells(run_date, store), "uwi", "anti"))
-    wells = materialize(cycles.select("uwi").distinct(), "pulled-wells")
-    dealt = materialize(number_all(wells, ["uwi"]).selectExpr("uwi", f"position % {portions} AS portion"), "portions")
-    for portion in range(min(portions, wells.count())):
-        part = cycles.join(dealt.filter(F.col("portion") == portion), "uwi", "left_semi")
-        yield store.landing.land(part, _label(run_date), LINE_ORDER)
+    return land_in_portions(source, _bounds(source, run_date, store), store.landing, _label(run_date), portions)
 
 
 def load_day(source: SourceTables, run_date: date, store: Store, portions: int = PORTIONS) -> DataFrame:
@@ -52,8 +39,8 @@ def load_day(source: SourceTables, run_date: date, store: Store, portions: int =
     label = _label(run_date)
     if finished := store.loads.log.latest(label):
         return store.loads.rows_of([finished])
-    skipped = _landed_wells(run_date, store).withColumn("skipped", F.lit(True))
-    list(land_in_portions(source, run_date, store, portions))
+    skipped = store.landing.landed_wells(label).withColumn("skipped", F.lit(True))
+    list(land_day(source, run_date, store, portions))
     pulled = store.landing.landed_as(label)
     added = merge_pull(pulled, store, label)
     stored = (F.count("*").alias("history_rows"), F.max("start_time").alias("last_start"))

@@ -27,7 +27,7 @@ def incremental_extract(spark: SparkSession, folder: str) -> DataFrame:
 def resume_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Finish a stopped extract, and say per well whether it was skipped, pulled or had nothing to pull."""
     source, stored = SourceTables.from_parquet(spark, folder), read_table(spark, folder, "stored_objects")
-    return jobs.resume_extract(source, stored, RUN_DATE, new_folder(spark, "landing"))
+    return jobs.resume_extract(source, listing.last_loads(stored), RUN_DATE, new_folder(spark, "landing"), stored)
 
 
 def pull_bounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +68,7 @@ def sync_history(spark: SparkSession, folder: str) -> DataFrame:
     source, store = SourceTables.from_parquet(spark, folder), new_store(spark)
     for run_date in EARLIER_LOADS:
         sync.load_day(source, run_date, store)
-    next(sync.land_in_portions(source, RUN_DATE, store), None)
+    next(sync.land_day(source, RUN_DATE, store), None)
     sync.load_day(source, RUN_DATE, store)
     return store.loads.read()
 

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wellcycle.files import WITHOUT_CHECKSUMS
 from wellcycle.functions.dates import TIME_FORMAT
 from wellcycle.functions.names import well_id_from_folder
 from wellcycle.functions.numeric import nan_to_null
@@ -26,9 +27,6 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# On a mounted folder Hadoop would put a hidden checksum file beside each of the many small files.
-WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
-
 
 def well_folder(folder: str, uwi: str) -> str:
     """Where a well's files lie. An id that would make a poor file name is replaced by its digest."""
@@ -80,16 +78,35 @@ class Landing:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.log = spark, CommitLog(spark, root)
 
-    def land(self, cycles: DataFrame, label: str, order: Sequence[str]) -> Commit:
-        """Write one pull. It replaces the output of its own wells, all at once, and leaves the others alone."""
+    def land(
+        self, cycles: DataFrame, label: str, order: Sequence[str], continues: bool = False, unfinished: bool = False
+    ) -> Commit:
+        """Write one pull. It replaces the output of its own wells, all at once, and leaves the others alone.
+
+        A pull may come in portions of different wells. Each ``continues`` what has landed under the label, and all but
+        the last leave it ``unfinished``.
+        """
         folder = self.log.draft(label)
         write_well_csv(cycles, folder, order)
-        return self.log.publish(label, folder)
+        return self.log.publish(label, folder, continues=continues, unfinished=unfinished)
+
+    def is_finished(self, label: str) -> bool:
+        """Whether a pull with this label has landed to its last portion."""
+        newest = self.log.latest(label)
+        return newest is not None and not newest.facts.get("unfinished")
 
     def landed_as(self, label: str) -> DataFrame:
-        """The rows of all complete pulls with this label."""
-        pulls = [_scan(self.spark, commit.folder) for commit in self.log.commits(label)]
-        return reduce(DataFrame.union, pulls, no_rows(self.spark, CYCLE_SCHEMA))
+        """The rows of the newest pull with this label, in all the portions that have landed so far."""
+        rows = no_rows(self.spark, CYCLE_SCHEMA)
+        for commit in self.log.commits(label):
+            rows = rows.union(_scan(self.spark, commit.folder))
+            if not commit.facts.get("continues"):
+                break
+        return rows
+
+    def landed_wells(self, label: str) -> DataFrame:
+        """The ``uwi`` of every well in ``landed_as``."""
+        return self.landed_as(label).select("uwi").distinct()
 
     def inventory(self) -> DataFrame:
         """Per complete pull and well, the number, size and last change of its files. No file is opened.
