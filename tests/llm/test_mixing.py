@@ -1,3 +1,4 @@
+import math
 from collections import Counter
 from fractions import Fraction
 
@@ -7,7 +8,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import frame
-from wellcycle.llm.mixing import MAX_PERIOD, damped_weights, mix_sources, pfair_period, pfair_schedule, whole_parts
+from wellcycle.llm.mixing import (
+    MAX_PERIOD,
+    damped_weights,
+    mix_sources,
+    pfair_period,
+    pfair_schedule,
+    pfair_slots,
+    whole_parts,
+)
 
 
 def sourced(sizes):
@@ -38,6 +47,21 @@ def test_weights_become_few_whole_parts():
     assert sum(rounded) <= MAX_PERIOD and rounded[1] / rounded[0] == pytest.approx(2, rel=1e-4) and rounded[2] == 1
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 5) | st.integers(1, 400), min_size=1, max_size=9), st.randoms(use_true_random=True))
+def test_any_stretch_of_the_schedule_can_be_worked_out_alone(parts, random):
+    laps = [[*own, *(slot + sum(parts) for slot in own)] for own in pfair_period(parts)]
+    slots = {(lane, block): slot for lane, own in enumerate(laps) for block, slot in enumerate(own)}
+    blocks = [*random.choices(list(slots), k=20), *((lane, 0) for lane in range(len(parts)))]
+    expected = [slots[block] for block in blocks]
+    assert pfair_slots(parts, blocks) == [pfair_slots(parts, [block])[0] for block in blocks] == expected
+
+
+def test_sources_that_run_out_together_keep_their_last_blocks(spark):
+    sizes = {"a": 800, "b": 9, "c": 17, "d": 3}
+    assert Counter(row.source for row in mix_sources(frame(spark, sourced(sizes)), sizes).collect()) == sizes
+
+
 def test_the_schedule_keeps_windows_and_shares_until_a_source_runs_out(spark):
     rows = sourced({"web": 900, "code": 100, "books": 200, "banned": 5, "misc": 30, None: 30})
     documents = frame(spark, [*rows, rows[0], (None, None, None, "web")])
@@ -58,14 +82,35 @@ def test_the_schedule_keeps_windows_and_shares_until_a_source_runs_out(spark):
 def test_a_dominant_source_is_damped_and_small_ones_are_used_up(spark):
     documents = frame(spark, sourced({"hot": 1600, "a": 160, "b": 152, "tiny": 7, None: 1}))
     weights = damped_weights(documents)
-    assert weights == {"hot": 876, "a": 160, "b": 152, None: 8}
+    assert dict(weights.collect()) == {"hot": 784, "a": 160, "b": 152, "tiny": 7, None: 1}
     mixed = mix_sources(documents, weights)
     sources = [row.source for row in mixed.collect()]
     assert mixed.columns == documents.columns
-    assert Counter(sources) == {"hot": pytest.approx(876, abs=48), "a": 160, "b": 152, "tiny": 7, None: 1}
+    assert Counter(sources) == {"hot": pytest.approx(784, abs=48), "a": 160, "b": 152, "tiny": 7, None: 1}
     assert sources[: len(sources) // 2].count("a") == pytest.approx(80, abs=8)
 
 
+def test_a_hot_source_is_damped_beside_thousands_of_small_ones(spark):
+    small = {f"site-{at}": 10 for at in range(2000)}
+    documents = frame(spark, sourced({"hot": 10_000} | small))
+    stream = pfair_schedule(documents, damped_weights(documents)).where("selected").orderBy("position").collect()
+    assert Counter(row.source for row in stream) == {"hot": pytest.approx(387, abs=8)} | small
+    assert {row.weight for row in stream} == {387 / 20_387, 10 / 20_387}
+    served = Counter()
+    for at, row in enumerate(stream, 1):
+        served[row.source] += 1
+        assert abs(served[row.source] - at * row.weight) < (8 if row.source == "hot" else 2)
+
+
+def test_sources_in_the_shared_lane_are_damped_one_by_one(spark):
+    small, large = {f"page-{at}": 1 for at in range(19_200)}, {f"site-{at}": 16 for at in range(50)}
+    documents = frame(spark, sourced(small | large))
+    sources = [row.source for row in mix_sources(documents, damped_weights(documents)).collect()]
+    assert Counter(sources) == small | dict.fromkeys(large, 4)
+    first_half = Counter(sources[: len(sources) // 2])
+    assert all(1 <= first_half[source] <= 3 for source in large)
+
+
 def test_shares_of_size_hold_although_one_source_has_longer_documents(spark):
     rows = [(at, "x" * (50 + at % 50), None, "books") for at in range(200)]
     rows += [(at, "x" * (at % 10) or None, None, "chat") for at in range(200, 1200)]
@@ -76,7 +121,8 @@ def test_shares_of_size_hold_although_one_source_has_longer_documents(spark):
         served[row.source] += sizes[row.doc_id]
         assert abs(served["books"] - served.total() / 2) < 200
     assert served["chat"] == 4600
-    assert damped_weights(documents, exponent=1, size=F.length("text")) == {"books": 14_900, "chat": 4600}
+    weights = damped_weights(documents, exponent=1, size=F.length("text"))
+    assert dict(weights.collect()) == {"books": 14_900, "chat": 4600}
 
 
 def test_negative_weights_are_refused(spark):
