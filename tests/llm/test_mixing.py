@@ -8,15 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import frame
-from wellcycle.llm.mixing import (
-    MAX_PERIOD,
-    damped_weights,
-    mix_sources,
-    pfair_period,
-    pfair_schedule,
-    pfair_slots,
-    whole_parts,
-)
+from wellcycle.llm.mixing import damped_weights, mix_sources, pfair_period, pfair_schedule, pfair_slots, whole_parts
 
 
 def sourced(sizes):
@@ -43,8 +35,7 @@ def test_no_source_is_ever_a_block_from_its_share(parts):
 
 def test_weights_become_few_whole_parts():
     assert whole_parts([0.7, 0.2, 0.1]) == [7, 2, 1] and whole_parts([300, 200]) == [3, 2]
-    rounded = whole_parts([1 / 3, 2 / 3 - 1e-9, 1e-9])
-    assert sum(rounded) <= MAX_PERIOD and rounded[1] / rounded[0] == pytest.approx(2, rel=1e-4) and rounded[2] == 1
+    assert whole_parts([0.333333333, 0.666666666, 1e-9]) == [333_333_333, 666_666_666, 1]
 
 
 @settings(deadline=None, database=None)
@@ -57,6 +48,17 @@ def test_any_stretch_of_the_schedule_can_be_worked_out_alone(parts, random):
     assert pfair_slots(parts, blocks) == [pfair_slots(parts, [block])[0] for block in blocks] == expected
 
 
+def test_windows_follow_the_unrounded_weights_far_into_the_stream(spark):
+    weights = {"a": 1_000_003, "b": 700_001, "c": 2_003, "d": 1}
+    documents, total = frame(spark, sourced(dict.fromkeys(weights, 50))), sum(weights.values())
+    placed = pfair_schedule(documents, weights, size=F.lit(1_000_000)).collect()
+    assert len({row.slot for row in placed}) == 200
+    for row in placed:
+        spacing = Fraction(total, weights[row.source])
+        assert row.release == math.floor(row.block * spacing) <= row.slot
+        assert row.deadline == math.ceil((row.block + 1) * spacing) > row.slot
+
+
 def test_sources_that_run_out_together_keep_their_last_blocks(spark):
     sizes = {"a": 800, "b": 9, "c": 17, "d": 3}
     assert Counter(row.source for row in mix_sources(frame(spark, sourced(sizes)), sizes).collect()) == sizes

@@ -27,7 +27,6 @@ from wellcycle.llm.frames import stage, with_totals_before
 cloudpickle.register_pickle_by_value(wellcycle)
 
 BLOCK_SIZE = 8
-MAX_PERIOD = 1 << 16
 # The least share of the weights that earns a lane of its own, in a table and in a mapping. This bounds the number of
 # lanes and how far a task looks back. It has no bearing on any source's weight.
 MIN_OWN_SHARE = 0.001
@@ -42,7 +41,7 @@ def pfair_schedule(
 ) -> DataFrame:
     """Give each document (``doc_id``, ``source``) its place in a stream that mixes the sources at ``weights``.
 
-    Weights are shares of documents on any scale, as ``whole_parts``. They are a table with one row of ``source`` and
+    Weights are shares of documents on any scale, and are not rounded. They are a table with one row of ``source`` and
     ``weight`` for any number of sources, null being one of them, or a mapping, whose key ``None`` stands for all
     unnamed sources together, null included. A weighted source without documents is left out, and the others share its
     part.
@@ -191,14 +190,12 @@ def _with_slots(rows: DataFrame, parts: Sequence[int], block_size: int) -> DataF
 
 
 def whole_parts(weights: Sequence[float]) -> list[int]:
-    """Positive weights as the smallest whole numbers in the same ratio, rounded if their sum is over ``MAX_PERIOD``."""
+    """Positive weights as the smallest whole numbers in the same ratio."""
     exact = [Fraction(str(weight)) for weight in weights]
     scale = math.lcm(*(weight.denominator for weight in exact))
     parts = [int(weight * scale) for weight in exact]
     divisor = math.gcd(*parts)
-    parts = [part // divisor for part in parts]
-    total, room = sum(parts), MAX_PERIOD - len(parts)
-    return parts if total <= MAX_PERIOD else [max(part * room // total, 1) for part in parts]
+    return [part // divisor for part in parts]
 
 
 def pfair_period(parts: Sequence[int]) -> list[list[int]]:
