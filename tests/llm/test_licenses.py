@@ -49,7 +49,21 @@ def test_odd_rows_and_the_strictest_of_several(spark):
     rows = [(1, None), (2, ""), (3, "all rights"), (4, "reserved"), (5, both), (None, "CC BY 4.0"), (2, "")]
     scanned = scan_licenses(frame(spark, rows).coalesce(1)).collect()
     assert [row.license for row in scanned] == [None] * 4 + ["All-Rights-Reserved", "CC-BY-4.0", None]
-    assert [hit[3:] for hit in scanned[4].notices] == [(1, 5), (200_005, 200_008)]
+    assert [hit[3:] for hit in scanned[4].notices] == [(1, 5), (200_005, 200_008), (200_008, 200_011)]
+
+
+def test_a_notice_is_found_although_its_template_lost_at_an_earlier_place(spark):
+    gnu = "under the GNU General Public License, version"
+    texts = [f"licensed {gnu} 3 {prose(gap, gap)} distributed {gnu} 2" for gap in (0, 1, 50)]
+    for row in scan_licenses(frame(spark, list(enumerate(texts)))).collect():
+        assert [(hit.license, hit.containment) for hit in row.notices] == [("GPL-3.0", 1.0), ("GPL-2.0", 6 / 7)]
+
+
+def test_every_repeat_of_a_notice_counts(spark):
+    texts = [" ".join([template.text] * 5) for template in TEMPLATES]
+    scanned = sorted(scan_licenses(frame(spark, list(enumerate(texts)))).collect())
+    found = [[(hit.license, hit.containment) for hit in row.notices] for row in scanned]
+    assert found == [[(template.license, 1.0)] * 5 for template in TEMPLATES]
 
 
 def test_bands_keep_the_promised_collision_probability():

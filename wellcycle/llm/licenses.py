@@ -68,8 +68,8 @@ def scan_licenses(
     One row per row of ``documents``, repeated or not, with an id or not: ``doc_id``; ``notices``, each with
     ``license``, ``category``, ``containment`` and its span from ``first_word`` up to ``end_word``; and the ``license``
     and ``category`` of the strictest one, or null. A null, empty or unlicensed text has no notices. A template is
-    reported where it fits best, at the first of equal places; where notices overlap, the better and then the longer and
-    earlier template wins.
+    reported at every place where it is found; where notices overlap, the better one wins, then the longer and earlier
+    template, and then the first place.
 
     A notice right at the threshold is missed at most at ``miss_rate``, and a verbatim one far more rarely.
     """
@@ -138,14 +138,13 @@ class _TemplateIndex:
     def notices(self, texts: pa.Array) -> list[list[dict]]:
         """The notices of each text, in order of their place."""
         words = _words(texts)
-        spellings, bounds, best = strings_of(words.vocabulary), words.bounds.tolist(), defaultdict(dict)
+        spellings, bounds, found = strings_of(words.vocabulary), words.bounds.tolist(), defaultdict(set)
         for text, start, number in sorted(set(self._candidates(words))):
             first, window = max(start, 0), self.bandings[number].stride * self.bandings[number].n_blocks
             codes = words.codes[bounds[text] : bounds[text + 1]][first : max(start + window + SHINGLE_WORDS - 1, 0)]
-            shared, begin, end = self._best_stretch(_phrases(spellings, codes), number)
-            if shared >= self.needed[number] and shared > best[text].get(number, (0,))[0]:
-                best[text][number] = (shared, first + begin, first + end + SHINGLE_WORDS)
-        return [self._without_overlaps(best[text]) if text in best else [] for text in range(len(texts))]
+            for shared, begin, end in self._stretches(_phrases(spellings, codes), number):
+                found[text].add((number, shared, first + begin, first + end + SHINGLE_WORDS))
+        return [self._without_overlaps(found[text]) if text in found else [] for text in range(len(texts))]
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
         """Text, start and template of each window that agrees with the template in a band."""
@@ -168,27 +167,31 @@ class _TemplateIndex:
                 for text, start, key in zip(texts.tolist(), starts.tolist(), keys[windows].tolist()):
                     yield from ((text, start, number) for number in templates[key])
 
-    def _best_stretch(self, phrases: list[tuple[str, ...]], number: int) -> tuple[int, int, int]:
-        """The most distinct shingles of a template in a stretch of its length, and their first and last place."""
+    def _stretches(self, phrases: list[tuple[str, ...]], number: int) -> Iterator[tuple[int, int, int]]:
+        """Each stretch of a template's length with enough of its shingles: how many, and their first and last place."""
         places = [place for place, phrase in enumerate(phrases) if phrase in self.phrases[number]]
-        best, inside, oldest = (0, 0, 0), Counter(), 0
-        for place in places if len(places) >= self.needed[number] else ():
-            inside[phrases[place]] += 1
-            while places[oldest] <= place - self.lengths[number]:
+        if len(places) < self.needed[number]:
+            return
+        length, inside, oldest, coming = self.lengths[number], Counter(), 0, 0
+        for last in sorted({*places, *(place + length for place in places)}):
+            if coming < len(places) and places[coming] == last:
+                inside[phrases[last]] += 1
+                coming += 1
+            if places[oldest] == last - length:
                 inside -= Counter([phrases[places[oldest]]])
                 oldest += 1
-            if len(inside) > best[0]:
-                best = (len(inside), places[oldest], place)
-        return best
-
-    def _without_overlaps(self, matches: dict[int, tuple[int, int, int]]) -> list[dict]:
-        def merit(number: int) -> tuple:
-            return -matches[number][0] / len(self.phrases[number]), -self.lengths[number], number
-
-        kept = []
-        for number in sorted(matches, key=merit):
-            (shared, first, end), template = matches[number], self.templates[number]
-            if all(end <= other["first_word"] or other["end_word"] <= first for other in kept):
+            if len(inside) >= self.needed[number]:
+                yield len(inside), places[oldest], places[coming - 1]
+
+    def _without_overlaps(self, matches: set[tuple[int, int, int, int]]) -> list[dict]:
+        def merit(match: tuple[int, int, int, int]) -> tuple:
+            number, shared, first, end = match
+            return -shared / len(self.phrases[number]), -self.lengths[number], number, end, -first
+
+        kept, taken = [], np.zeros(max(end for *_, end in matches), bool)
+        for number, shared, first, end in sorted(matches, key=merit):
+            if not taken[first:end].any():
+                taken[first:end], template = True, self.templates[number]
                 span = {"containment": shared / len(self.phrases[number]), "first_word": first, "end_word": end}
                 kept.append({"license": template.license, "category": template.category} | span)
         return sorted(kept, key=lambda notice: notice["first_word"])
