@@ -42,21 +42,25 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scoped_folder(spark: SparkSession, purpose: str, outlive_scope: bool = False) -> str:
+    """A ``new_folder`` of the innermost ``scratch_scope`` or, with ``outlive_scope``, of the one around that."""
+    folder = new_folder(spark, purpose)
+    scopes = _open_scopes.get()[:-1] if outlive_scope else _open_scopes.get()
+    if scopes:
+        scopes[-1].append(folder)
+    return folder
+
+
 def materialize(
     rows: DataFrame, purpose: str, *partition_by: str, outlive_scope: bool = False, **options: object
 ) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table of the shared folder, and read them from there.
+    """Compute ``rows`` once into a Parquet table in a ``scoped_folder``, and read them from there.
 
     Besides cutting lineage, this is how a per-key table is readied for a join with a skewed one. Spark then knows its
     true size: it broadcasts the table only below the broadcast threshold, and above it plans a plain shuffle join whose
     oversized partitions adaptive execution can split, which it cannot do while one side ends in an aggregation.
-
-    The table belongs to the innermost ``scratch_scope`` or, with ``outlive_scope``, to the one around that.
     """
-    folder = new_folder(rows.sparkSession, purpose)
-    scopes = _open_scopes.get()[:-1] if outlive_scope else _open_scopes.get()
-    if scopes:
-        scopes[-1].append(folder)
+    folder = scoped_folder(rows.sparkSession, purpose, outlive_scope)
     rows.write.partitionBy(*partition_by).options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -69,7 +73,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, on leaving, the tables that ``materialize`` has made inside. Their DataFrames must not be used later."""
+    """Remove, on leaving, every ``scoped_folder`` that was made inside. Their DataFrames must not be used later."""
     staged: list[str] = []
     token = _open_scopes.set((*_open_scopes.get(), staged))
     try:
