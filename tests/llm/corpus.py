@@ -15,6 +15,7 @@ DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.str
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
 LABELS = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
 BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string()})
+EMBEDDINGS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
 # Names that the operators use for columns of their own.
 CLASHING = ("score", "size", "count", "digest", "position", "document", "found", "row", "lot", "key_0", "lines", "a.b")
 
@@ -50,8 +51,8 @@ def frame(spark, rows, schema=DOCUMENTS):
     return spark.createDataFrame(cells)
 
 
-def write_folder(folder, documents=(), pages=(), labels=(), benchmark=()):
-    given = {"documents": documents, "pages": pages, "labels": labels, "benchmark": benchmark}
-    for (name, rows), schema in zip(given.items(), (DOCUMENTS, PAGES, LABELS, BENCHMARK)):
+def write_folder(folder, documents=(), pages=(), labels=(), benchmark=(), embeddings=()):
+    given = {"documents": documents, "pages": pages, "labels": labels, "benchmark": benchmark, "embeddings": embeddings}
+    for (name, rows), schema in zip(given.items(), (DOCUMENTS, PAGES, LABELS, BENCHMARK, EMBEDDINGS)):
         pq.write_table(table(rows, schema), folder / f"{name}.parquet")
     return str(folder)

@@ -19,13 +19,17 @@ STATED = {
     queries.exact_copy_groups: queries_sql.EXACT_COPY_GROUPS,
 }
 WITHOUT_PYTHON = (queries.benchmark_contamination, queries.pages_without_boilerplate)
-# The pipeline's test of empty tables covers the other operators.
-OUTSIDE_THE_PIPELINE = (
+EVERY_QUERY = (
+    *STATED,
     queries.toxicity_scores,
-    queries.pages_without_boilerplate,
     queries.url_verdicts,
+    queries.token_file_index,
+    queries.document_languages,
     queries.document_licenses,
-    queries.exact_copy_groups,
+    queries.source_mixture,
+    queries.document_shards,
+    queries.whitened_embeddings,
+    queries.benchmark_like_documents,
 )
 
 
@@ -51,7 +55,7 @@ def test_query_matches_its_sql(spark, data_dir, monkeypatch, capsys, query):
     assert "FileScan" in plans and not [node for node in unwanted if node in plans]
 
 
-@pytest.mark.parametrize("query", OUTSIDE_THE_PIPELINE)
+@pytest.mark.parametrize("query", EVERY_QUERY)
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_folder(tmp_path)).collect() == []
 

@@ -8,18 +8,24 @@ from pyspark.sql import functions as F
 from wellcycle.llm.boilerplate import drop_site_boilerplate
 from wellcycle.llm.decontamination import contamination_report
 from wellcycle.llm.exact_dedup import exact_groups
+from wellcycle.llm.importance import importance_draw
 from wellcycle.llm.jaccard import jaccard_groups
 from wellcycle.llm.language import fit_language_model, identify_language
 from wellcycle.llm.licenses import scan_licenses
 from wellcycle.llm.mixing import damped_weights, pfair_schedule
+from wellcycle.llm.sharding import read_shards, rendezvous_shard, write_shards
 from wellcycle.llm.token_files import read_token_files, write_token_files
 from wellcycle.llm.toxicity import fit_toxicity_model, score_toxicity
 from wellcycle.llm.url_filter import Rule, audit_pages, judge_urls
 from wellcycle.llm.webpages import url_host, visible_text
+from wellcycle.llm.whitening import identity_error, usable_vectors, whiten
 from wellcycle.scratch import new_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
+N_SHARDS = 40
+# What a record is reckoned to take besides its text, in bytes.
+RECORD_OVERHEAD = 16
 URL_RULES = (
     Rule("block", "net", "/"),
     Rule("allow", "example.net", "/en/"),
@@ -29,7 +35,7 @@ URL_RULES = (
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """``documents``, ``pages``, ``labels`` or ``benchmark``, stored as ``<folder>/<name>.parquet``."""
+    """``documents``, ``pages``, ``labels``, ``benchmark`` or ``embeddings``, stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -121,3 +127,51 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents whose texts are equal but for the case of A-Z, and keep the largest id of each group."""
     return exact_groups(read_corpus_table(spark, folder, "documents")).withColumnRenamed("digest", "text_sha256")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents to 40 shards by their ids, and describe each as it is read back, with its shard among 41."""
+    shard_folder = new_folder(spark, "shards")
+    write_shards(read_corpus_table(spark, folder, "documents"), shard_folder, N_SHARDS)
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    return read_shards(spark, shard_folder).select(
+        "doc_id",
+        (F.length(content).cast("long") + RECORD_OVERHEAD).alias("size"),
+        F.crc32(content).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        rendezvous_shard("doc_id", N_SHARDS + 1).alias("grown_shard"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight whitened components of every usable embedding, once its entries are put on a grid of integers.
+
+    ``deviation`` is the exact squared distance of a vector from the mean, times the square of their number ``n``. It is
+    null where that exceeds 64 bits.
+    """
+    embeddings = usable_vectors(read_corpus_table(spark, folder, "embeddings"))
+    on_grid = "transform(embedding, c -> try_add(floor(1024 * double(c)), 100000)) AS x"
+    model, rows = whiten(embeddings.selectExpr("vec_id", on_grid), n_components=8, column="x")
+    n = F.lit(model.n).cast("long")
+    sums = F.lit(model.sums).try_cast("array<long>")
+    gaps = F.zip_with("x", sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    measured = rows.select("vec_id", deviation.alias("deviation"), "whitened")
+    return measured.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained), "pos").alias("explained"),
+        F.lit(identity_error(rows, len(model.variances))).alias("identity_error"),
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark, and draw a quarter of those with 20 words or more."""
+    documents, benchmark = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
+    drawn = importance_draw(documents, benchmark, share=0.25, seed=7)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
