@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wellcycle.models.layers import Layers
 from wellcycle.models.network import Network
-from wellcycle.operators.recurrent import segment_batches, with_states
+from wellcycle.operators.seams import with_states
+from wellcycle.operators.segments import segment_batches
 from wellcycle.operators.sequences import RECORD_KEY, Sequences
 from wellcycle.scratch import scratch_scope
 from wellcycle.tasks import sum_vectors

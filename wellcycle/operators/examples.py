@@ -148,10 +148,15 @@ def rebuild_points(cycles: DataFrame, changed: DataFrame) -> DataFrame:
     return materialize(points, "rebuild-points")
 
 
+def cycles_from(cycles: DataFrame, points: DataFrame) -> DataFrame:
+    """The cycles from each well's rebuild point on, with its ``first_step``."""
+    joined = cycles.join(points.select("uwi", "rebuild_from", "first_step"), "uwi")
+    return joined.filter(F.struct(*CYCLE_ORDER) >= F.col("rebuild_from"))
+
+
 def rebuild_examples(
     cycles: DataFrame, points: DataFrame, inputs: Sequence[str] | None = None, *, tally: Sequence[str] = ()
 ) -> DataFrame:
     """The examples of ``cycles`` from each well's rebuild point on. Only those cycles are ordered again."""
-    affected = cycles.join(points, "uwi").filter(F.struct(*CYCLE_ORDER) >= F.col("rebuild_from"))
-    examples = build_examples(affected, inputs, keep=["first_step"], tally=tally)
+    examples = build_examples(cycles_from(cycles, points), inputs, keep=["first_step"], tally=tally)
     return examples.withColumn("step", F.expr("step + first_step")).drop("first_step")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wellcycle.functions.numeric import all_finite, array_of, is_finite
 from wellcycle.operators.examples import INPUT_VECTOR, build_examples, require_finite
 from wellcycle.operators.ordering import BLOCK
-from wellcycle.operators.splits import SHUFFLE_SEED, hold_out, train_size
+from wellcycle.operators.splits import SHUFFLE_SEED, Split, hold_out, train_size
 from wellcycle.schema import FEATURES, INPUTS, LABELS, SETTINGS
 from wellcycle.scratch import materialize
 
@@ -76,6 +76,13 @@ class Sequences:
         """The sequences that meet a condition on their whole-sequence columns."""
         return replace(self, segments=self.segments.filter(condition))
 
+    def in_split(self, name: str) -> "Sequences":
+        """The sequences that training in the order of the record ids puts into 'train' or 'validation'."""
+        records = materialize(self.segments.filter("first_step = 0").select(*SEGMENT_KEY, "num_steps"), "records")
+        chosen = Split.of(records, F.col("record_id")).column == name
+        sizes = Sequences.measured(records.filter(chosen))
+        return replace(self, segments=self.segments.filter(chosen), n_records=sizes.n_records, n_steps=sizes.n_steps)
+
 
 def _segment_steps(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(SEGMENT_STEPS_SETTING, str(DEFAULT_SEGMENT_STEPS)))
@@ -87,13 +94,15 @@ def pack_sequences(
     element: str = "float",
     per_step: Sequence[str] = (),
     seed: int = SHUFFLE_SEED,
+    tally: Sequence[str] = (),
 ) -> DataFrame:
     """The examples of every well with ``min_steps`` of them, as segments; fails at a value that is not finite.
 
     Segments never cross the blocks in which the examples were built, so packing needs no second shuffle. ``record_id``
-    is a seeded hash of the well, which shuffles the records. Each column in ``per_step`` becomes one more array.
+    is a seeded hash of the well, which shuffles the records. Each column in ``per_step`` becomes one more array; these
+    may be the columns that order the cycles, and the sums that ``build_examples`` makes of ``tally``.
     """
-    examples = require_finite(build_examples(cycles, keep=[BLOCK], min_steps=min_steps))
+    examples = require_finite(build_examples(cycles, keep=[BLOCK, "row_id"], tally=tally, min_steps=min_steps))
     arrays = (f"CAST({INPUT_VECTOR} AS array<{element}>) AS x", f"CAST({array_of(LABELS)} AS array<{element}>) AS y")
     steps = examples.selectExpr("uwi", BLOCK, "num_steps", "step", *arrays, *per_step)
     packed = ["x", "y", *per_step]

@@ -65,6 +65,22 @@ def materialize(
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+class Slot:
+    """Holds the newest of a series of staged tables, so that a long loop leaves only one behind."""
+
+    def __init__(self, purpose: str):
+        self.purpose, self.rows, self._folder = purpose, None, None
+
+    def put(self, rows: DataFrame) -> DataFrame:
+        """Stage ``rows`` as ``materialize`` does, and then remove the previous table, from which they may be made."""
+        spark, folder = rows.sparkSession, scoped_folder(rows.sparkSession, self.purpose)
+        rows.write.parquet(folder)
+        if self._folder:
+            _remove(spark, self._folder)
+        self.rows, self._folder = spark.read.schema(rows.schema).parquet(folder), folder
+        return self.rows
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a checkpoint of the shared folder. For rows of long arrays this beats Parquet."""
     shared_folder(rows.sparkSession)
@@ -81,5 +97,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _open_scopes.reset(token)
         for folder in staged:
-            files = Files(spark, folder)
-            files.system.delete(files.path(folder), True)
+            _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    files = Files(spark, folder)
+    files.system.delete(files.path(folder), True)
