@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellcycle.models.training import Schedule
-from wellcycle.operators import recurrent
+from wellcycle.operators import drift, recurrent, reliance
 from wellcycle.operators.search import fleet_trace
 from wellcycle.operators.sequences import RECORD_KEY, current_sequences
+from wellcycle.operators.splits import TRAIN, VALIDATION
 from wellcycle.plans import recommend, train
 from wellcycle.plans.train import Training
 from wellcycle.queries.common import RUN_DATE, history, network, new_store, records, store_with_history
@@ -51,6 +52,17 @@ def input_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     return recurrent.input_sensitivity(current_sequences(records(spark, folder)), network(spark, folder))
 
 
+def input_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the network's error on the validation wells grows when each input is withheld."""
+    held_out = current_sequences(records(spark, folder)).in_split(VALIDATION)
+    return reliance.input_importance(held_out, network(spark, folder))
+
+
+def input_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each input of the history's examples has moved, month by month, from the snapshot's training wells."""
+    return drift.input_drift(history(spark, folder), current_sequences(records(spark, folder)).in_split(TRAIN))
+
+
 def recommend_settings(spark: SparkSession, folder: str) -> DataFrame:
     """Search the wells of the newest snapshot with the network, and publish the day's report."""
     reports = new_store(spark).recommendations
