@@ -86,9 +86,9 @@ def test_a_daily_refresh_that_keeps_being_stopped_does_each_stage_once(
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(store.landing, "land", land_and_stop)
         run()
-    for owner, stage in ((store.history, "merge"), (recommend, "prepare_snapshot"), (recommend, "recommend")):
+    for owner, stage in ((store.history, "merge"), (prepare, "prepare_snapshot"), (recommend, "recommend")):
         with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-            patch.setattr(owner, stage, lambda *_: 1 / 0)
+            patch.setattr(owner, stage, lambda *_, **__: 1 / 0)
             run()
     run()
     result = run()
@@ -128,12 +128,12 @@ def test_merging_the_same_rows_or_files_again_adds_nothing(spark, odd_folder, st
 
 
 def test_upserting_gives_the_examples_of_the_merged_history(spark, odd_folder, store, tmp_path):
-    table = ingest.example_table(spark, str(tmp_path / "examples"))
+    table = ingest.ExampleTable(spark, str(tmp_path / "examples"))
     store.history.load(common.history(spark, odd_folder))
     ingest.store_examples(table, store.history.read())
     added = store.history.merge(read_table(spark, odd_folder, "cycle_deltas"), "deltas")
     for _ in range(2):
-        ingest.upsert_examples(table, store.history.read(), added, "deltas")
+        ingest.upsert_examples(table, store.history, added, "deltas")
         assert_same_rows(table.read(), build_examples(store.history.read()), 0)
 
 
@@ -159,7 +159,7 @@ def test_a_full_extract_over_jdbc_equals_one_from_parquet(spark, odd_tables, tmp
 
     sources = (Database(url, table_names=names).source_tables(spark), SourceTables.from_parquet(spark, folder))
     landings = [Store(spark, str(tmp_path / name)).landing for name in "ab"]
-    assert_same_rows(*(extract.extract_everything(s, RUN_DATE, to.log.root) for s, to in zip(sources, landings)))
+    assert_same_rows(*(extract.extract_everything(s, RUN_DATE, to.root) for s, to in zip(sources, landings)))
     assert_same_rows(*(landing.read() for landing in landings), 0)
     shares = sources[0].facts.selectExpr("spark_partition_id() AS part").groupBy("part").count().collect()
     assert max(n for _, n in shares) < len(odd_tables["cycle_facts"]) / 5

@@ -1,16 +1,21 @@
 """Loading a store step by step: bounds, restarts, backfills and large files."""
 
+import re
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
+import pytest
+
 from tests import fleet
 from tests.compare import assert_same_rows
-from wellcycle.operators.extract import extract_cycles, pull_bounds
+from wellcycle.operators.extract import LIST_LENGTH, pull_bounds, wanted_facts
 from wellcycle.plans import extract, fit, recommend, sync
 from wellcycle.queries import common
 from wellcycle.queries import extract as queries
 from wellcycle.queries.common import RUN_DATE
 from wellcycle.sources import landed
-from wellcycle.sources.database import SourceTables
+from wellcycle.sources.database import Database, SourceTables
 from wellcycle.sources.store import Store
 
 FIRST = date(2010, 1, 1)
@@ -50,11 +55,11 @@ def test_a_resumed_extract_skips_the_wells_of_its_own_output(spark, tmp_path):
     next(extract.land_in_portions(source, pull_bounds(source.wells, None, RUN_DATE), landing, label))
     assert not landing.is_finished(label)
 
-    resumed = extract.resume_extract(source, None, RUN_DATE, landing.log.root)
+    resumed = extract.resume_extract(source, None, RUN_DATE, landing.root)
     outcomes = sorted(row[:3] for row in resumed.collect())
     assert outcomes == [("a", "skipped", 0), ("b", "pulled", 1), ("c", "no_data", 0)]
     assert landing.is_finished(label) and landing.landed_as(label).count() == 3
-    extract.extract_increment(source, None, RUN_DATE, landing.log.root)
+    extract.extract_increment(source, None, RUN_DATE, landing.root)
     assert landing.landed_as(label).count() == 3
 
 
@@ -69,15 +74,74 @@ def test_a_backfill_adds_only_what_the_named_wells_lack(spark, tmp_path):
     assert all(sync.backfill_wells(source, wells, RUN_DATE, store).isEmpty() for wells in (named, named.limit(0)))
 
 
-def test_a_new_well_does_not_make_the_pull_read_everything(spark, configure, tmp_path, capsys):
-    configure({"spark.sql.maxMetadataStringLength": 2000})
-    source = SourceTables.from_parquet(spark, fleet.write_tables(tmp_path, {"wells": WELLS}))
-    loads = spark.sql("SELECT explode(array('a', 'b')) AS uwi, TIMESTAMP_NTZ'2024-02-28 00:00:00' AS last_loaded")
-    extract_cycles(source.facts, source.wells, source.sections, pull_bounds(source.wells, loads, RUN_DATE)).explain()
-    recent, older = (
-        line.split("PushedFilters")[1] for line in capsys.readouterr().out.splitlines() if "_facts" in line
-    )
-    assert "GreaterThanOrEqual(date_calc,2023-12-31" in recent and "EqualTo(wellbore_id,2)" in older
+def many_facts(spark, n_wellbores):
+    """An old and a recent fact of each wellbore."""
+    days = "explode(array(TIMESTAMP_NTZ'2015-01-01', TIMESTAMP_NTZ'2024-02-28')) AS date_calc"
+    columns = ("id AS wellbore_id", days, "0 AS is_partial_cycle", "1D AS percent_cl_end_flow")
+    return spark.range(n_wellbores).selectExpr(*columns)
+
+
+def test_5000_scattered_new_wells_bring_no_old_fact_of_the_others_past_the_scan(spark, configure, tmp_path, capsys):
+    configure({"spark.sql.maxMetadataStringLength": 10**7})
+    many_facts(spark, 21_000).write.parquet(str(tmp_path / "facts"))
+    start = "IF(id % 4 = 0, DATE'2010-01-01', date_sub(DATE'2024-02-21', int(id % 300))) AS start_date"
+    wellbores = spark.range(20_000).selectExpr("id AS wellbore_id", start, "DATE'2024-02-29' AS end_date")
+    asked = wanted_facts(spark.read.parquet(str(tmp_path / "facts")), wellbores)
+    expected = [(2015, well) for well in range(0, 20_000, 4)] + [(2024, well) for well in range(20_000)]
+    assert sorted(asked.selectExpr("year(date_calc)", "wellbore_id").collect()) == expected
+    asked.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and "Join" not in plan and "In(wellbore_id" in plan.partition("PushedFilters")[2]
+
+
+def test_a_database_is_asked_for_5000_named_wells_alone_in_lists_that_it_accepts(spark, configure, tmp_path, capsys):
+    configure({"spark.sql.maxMetadataStringLength": 10**7})
+    # Derby runs inside this process.
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    database, facts = Database(f"jdbc:derby:memory:{tmp_path.name};create=true"), many_facts(spark, 15_000)
+    facts.toDF(*map(str.upper, facts.columns)).write.jdbc(database.url, "facts")
+    dates = ("DATE'2010-01-01' AS start_date", "DATE'2024-02-29' AS end_date")
+    named = spark.range(0, 15_000, 3).selectExpr("id AS wellbore_id", *dates)
+    asked = wanted_facts(database.query(spark, "SELECT * FROM facts"), named)
+    assert len(asked.collect()) == 10_000
+    asked.explain()
+    lists = re.findall(r"In\(WELLBORE_ID, \[([0-9,]+)\]", capsys.readouterr().out)
+    assert [len(ids.split(",")) for ids in lists] == [LIST_LENGTH] * 5
+    scan = asked._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.longMetric("numOutputRows").value() == 10_000
+
+
+def test_a_source_failure_leaves_earlier_wells_landed_and_the_restart_does_not_read_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(extract, "MAX_PORTION_WELLS", 2)
+    wells = [{"wellbore_id": at, "uwi": uwi} for at, uwi in enumerate("abcdefgh")]
+    tables = SourceTables.from_parquet(spark, fleet.write_tables(tmp_path, {"wells": wells}))
+    landing, label = Store(spark, str(tmp_path / "store")).landing, extract.pull_label(RUN_DATE)
+
+    def pull_with_reachable(wellbores):
+        for wellbore in range(8):
+            (folder := tmp_path / f"facts/wellbore_id={wellbore}").mkdir(parents=True, exist_ok=True)
+            # The damage is made up for the test: reading such a wellbore's facts fails.
+            (folder / "part.parquet").write_text("unreachable")
+            if wellbore in wellbores:
+                rows = fleet.to_arrow("cycle_facts", [fact(wellbore, 1, 1)]).drop_columns("wellbore_id")
+                pq.write_table(rows, folder / "part.parquet")
+        facts = spark.read.schema(tables.facts.schema).parquet(str(tmp_path / "facts"))
+        return extract.extract_increment(replace(tables, facts=facts), None, RUN_DATE, landing.root, portions=1)
+
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        pull_with_reachable(range(5))
+    assert sorted(row.uwi for row in landing.landed_as(label).collect()) == list("abcd")
+    assert sorted(row.uwi for row in pull_with_reachable(range(4, 8)).collect()) == list("abcdefgh")
+    assert landing.is_finished(label)
+
+
+def test_a_stopped_pull_is_not_continued_by_one_of_another_kind(spark, tmp_path):
+    facts = [fact(wellbore, index, day) for wellbore in (0, 1) for index, day in enumerate((-900, 28))]
+    source = SourceTables.from_parquet(spark, fleet.write_tables(tmp_path, {"wells": WELLS, "cycle_facts": facts}))
+    landing, loads = Store(spark, str(tmp_path)).landing, source.wells.selectExpr("uwi", "DATE'2024-02-28' last_loaded")
+    next(extract.land_in_portions(source, pull_bounds(source.wells, loads, RUN_DATE), landing, f"pull-{RUN_DATE}"))
+    loaded = extract.extract_everything(source, RUN_DATE, landing.root, portions=1)
+    assert sorted(row[:4] for row in loaded.collect()) == [("a", 2, 2, 1), ("b", 2, 2, 1)]
 
 
 def test_a_second_load_adds_its_cycles_and_a_retry_nothing(spark, tmp_path):

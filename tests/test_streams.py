@@ -1,21 +1,29 @@
 """Streams reach the same tables however they are cut into batches, and wherever they are interrupted."""
 
+from datetime import datetime
+
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests import fleet
+from tests import by_hand, fleet
 from tests.compare import assert_matches_sql, assert_same_rows, duck
+from wellcycle.models.network import STANDARD_HEADS
 from wellcycle.operators.examples import build_examples
-from wellcycle.queries import common, streams_sql
-from wellcycle.schema import IDENTITY
+from wellcycle.operators.recurrent import score_history
+from wellcycle.operators.sequences import SEGMENT_STEPS_SETTING
+from wellcycle.queries import common, ingest_sql, streams, streams_sql
+from wellcycle.schema import CYCLE_KEY, IDENTITY
 from wellcycle.sources import landed
+from wellcycle.sources.database import SourceTables
 from wellcycle.sources.history import History
 from wellcycle.sources.store import Store
 from wellcycle.sources.tables import read_table, stream_table
 from wellcycle.streaming import views
 from wellcycle.streaming.cycles import follow_cycles, follow_files
 from wellcycle.streaming.losses import LossMonitor
+from wellcycle.streaming.source import follow_source, gained_cycles
 
 
 def deliver(folder, name, rows):
@@ -108,3 +116,83 @@ def test_the_loss_monitor_keeps_its_state_across_restarts(spark, odd_tables, odd
         monitor = LossMonitor(spark, str(tmp_path / "monitor"))
         monitor.follow(stream_table(spark, str(tmp_path), "loss_history")).awaitTermination()
     assert_matches_sql(monitor.read(), odd_folder, streams_sql.STREAM_LOSS_MONITOR)
+
+
+def test_the_source_may_fail_and_deliver_its_facts_in_any_order(spark, odd_tables, odd_folder, tmp_path, monkeypatch):
+    store, standing = common.store_with_history(spark, odd_folder), SourceTables.from_parquet(spark, odd_folder)
+    for start in (2, 0, 1):
+        deliver(tmp_path, "cycle_facts", odd_tables["cycle_facts"][start::3])
+
+    def run():
+        facts = stream_table(spark, str(tmp_path), "cycle_facts", files_per_batch=2)
+        follow_source(SourceTables(facts, standing.wells, standing.sections), store).awaitTermination()
+
+    land = store.landing.land
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(store.landing, "land", lambda *arguments, **facts: land(*arguments, **facts) and 1 / 0)
+        run()
+    first, second, third = sorted((tmp_path / "cycle_facts.parquet").iterdir())
+    whole = third.read_bytes()
+    # The damage is made up for the test. Only the file that has not landed is ever mended.
+    for file in (first, second, third):
+        file.write_bytes(bytes(file.stat().st_size))
+    with pytest.raises(StreamingQueryException, match=third.name):
+        run()
+    third.write_bytes(whole)
+    run()
+
+    gained = gained_cycles(store).selectExpr(*CYCLE_KEY, "n_landed", "first_calc", common.FEATURE_LIST)
+    assert_matches_sql(gained, odd_folder, streams_sql.STREAM_EXTRACT)
+    assert store.history.read().count() == len(odd_tables["cycle_history"]) + gained.count()
+    assert store.landing.log.next_number() == 2
+
+
+def test_only_the_named_wells_are_asked_for(spark, configure, tmp_path, capsys):
+    configure({"spark.sql.maxMetadataStringLength": 10_000})
+    calculated = {"date_calc": datetime(2024, 2, 1), "is_partial_cycle": 0}
+    wells = [{"wellbore_id": at, "uwi": uwi} for at, uwi in enumerate(("a", "A", "b", "a"))]
+    facts = [fleet.cycle("", at) | calculated | {"wellbore_id": at} for at in range(4)]
+    source = SourceTables.following(spark, fleet.write_tables(tmp_path, {"wells": wells, "cycle_facts": facts}))
+    store, named = Store(spark, str(tmp_path / "store")), ["a", "a", "unknown"]
+    (query := follow_source(source, store, named)).awaitTermination()
+    query.explain()
+    assert "In(wellbore_id, [0,3])" in capsys.readouterr().out
+    assert sorted(gained_cycles(store, named).select("uwi", "cycle_index").collect()) == [("a", 0), ("a", 3)]
+    follow_source(source, store, ["a", "b"]).awaitTermination()
+    assert sorted(row.cycle_index for row in store.history.read().collect()) == [0, 2, 3]
+
+
+def test_network_scores_go_on_from_the_nearest_kept_state(spark, configure, tmp_path):
+    configure({SEGMENT_STEPS_SETTING: 8})
+    # The wide inputs keep the gates from saturating, so that the network never forgets.
+    remembering = {"rate/lstm/bias": np.repeat([-3, 50, 1, 0], 3), "input/variance": np.full(79, 1e7)}
+    network = fleet.random_network().with_tensors(remembering)
+    held = {index: fleet.cycle("w", index, max_dp=float(index % 7)) for index in range(40) if index != 21}
+    history = History(spark, str(tmp_path / "history"), fleet.frame(spark, "cycle_history", list(held.values())))
+    view = views.NetworkScores(spark, str(tmp_path / "scores"), network)
+    view.start_from(history)
+    batches = [
+        ([fleet.cycle("w", 40), fleet.cycle("w", 41)], range(37, 39)),
+        ([fleet.cycle("w", 21)], range(16, 40)),
+        ([fleet.cycle("w", 41, plunger_speed=0.0, row_id=0)], range(32, 39)),
+    ]
+    for rows, scored_steps in batches:
+        deliver(tmp_path, "cycle_deltas", [row | {"landed_at": fleet.START} for row in rows])
+        follow_cycles(stream_table(spark, str(tmp_path), "cycle_deltas"), history, [view]).awaitTermination()
+        assert sorted(row.step for row in view.table.rows_of([view.table.log.require()]).collect()) == [*scored_steps]
+        held |= {row["cycle_index"]: row for row in rows}
+        (folder := tmp_path / f"after-{scored_steps.start}").mkdir()
+        x, _ = by_hand.sequences(fleet.write_tables(folder, {"cycle_history": list(held.values())}))["w"]
+        found = view.read().orderBy("step").select("pred_rate", "pred_speed").collect()
+        assert np.array(found) == pytest.approx(by_hand.predictions(network.tensors, x), rel=1e-10)
+
+
+def test_streamed_network_scores_are_those_of_the_merged_history(spark, odd_tables, as_if_huge, tmp_path):
+    weights = fleet.random_network(STANDARD_HEADS)
+    tables = odd_tables | {"network_weights": weights.to_table(spark).toArrow().to_pylist()}
+    folder = fleet.write_tables(tmp_path, tables)
+    merged = common.store_with_history(spark, folder).history
+    merged.merge(read_table(spark, folder, "cycle_deltas"), "deltas")
+    changed = spark.createDataFrame(duck(folder, ingest_sql.UPSERT_EXAMPLES).select(["uwi", "step"]))
+    expected = score_history(merged.read(), weights).join(changed, ["uwi", "step"])
+    assert_same_rows(streams.stream_network_scores(spark, folder), expected)

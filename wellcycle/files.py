@@ -21,6 +21,10 @@ class Files:
         """A path as Spark reports it: absolute, and with its scheme."""
         return self.system.makeQualified(self.path(path)).toString().rstrip("/")
 
+    def exists(self, path: str) -> bool:
+        """Whether there is such a file or folder."""
+        return self.system.exists(self.path(path))
+
     def names(self, pattern: str) -> Iterator[str]:
         """The names of the files that match a glob pattern, from the last in sort order to the first."""
         return (status.getPath().getName() for status in reversed(self.system.globStatus(self.path(pattern)) or ()))

@@ -1,53 +1,48 @@
 """Keeping a store's history current from the source, with no memory but the store's own output."""
 
-from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellcycle.operators.extract import FIRST_DATE, pull_bounds
-from wellcycle.plans.extract import LINE_ORDER, PORTIONS, land_in_portions, merge_pull, staged_pull
+from wellcycle.plans.extract import PORTIONS, land_pull, merge_pull
 from wellcycle.schema import CYCLE_KEY
-from wellcycle.sources.commits import Commit
 from wellcycle.sources.database import SourceTables
+from wellcycle.sources.history import checksum
 from wellcycle.sources.store import Store
-from wellcycle.sources.well_csv import read_well_csv
 
 
-def _label(run_date: date) -> str:
+def load_label(run_date: date) -> str:
+    """The name under which a day's load lands and is merged."""
     return f"load-{run_date}"
 
 
-def _bounds(source: SourceTables, run_date: date, store: Store) -> DataFrame:
+def load_bounds(source: SourceTables, run_date: date, store: Store) -> DataFrame:
     """Each well is pulled from a week before the latest earlier load that added rows for it."""
     fruitful = store.loads.read().filter((F.col("rows_added") > 0) & (F.col("run_date") < run_date))
     return pull_bounds(source.wells, fruitful.groupBy("uwi").agg(F.max("run_date").alias("last_loaded")), run_date)
 
 
-def land_day(source: SourceTables, run_date: date, store: Store, portions: int = PORTIONS) -> Iterator[Commit]:
-    """Pull the wells that have not landed for this date yet, and publish them one portion of whole wells at a time."""
-    return land_in_portions(source, _bounds(source, run_date, store), store.landing, _label(run_date), portions)
-
-
 def load_day(source: SourceTables, run_date: date, store: Store, portions: int = PORTIONS) -> DataFrame:
     """Land and merge one day's pull. A restart skips the wells that have landed, and a finished load is not repeated.
 
     Returns, and records in ``store.loads``, each well's ``start_date``, whether it was ``skipped`` as landed, its
     ``rows_pulled`` and ``rows_added``, and its ``history_rows`` and ``last_start`` afterwards.
     """
-    label = _label(run_date)
+    label = load_label(run_date)
     if finished := store.loads.log.latest(label):
         return store.loads.rows_of([finished])
     skipped = store.landing.landed_wells(label).withColumn("skipped", F.lit(True))
-    list(land_day(source, run_date, store, portions))
-    pulled = store.landing.landed_as(label)
-    added = merge_pull(pulled, store, label)
+    bounds = load_bounds(source, run_date, store)
+    if not store.landing.is_finished(label):
+        land_pull(source, bounds, store.landing, label, portions)
+    added = merge_pull(store, label)
     stored = (F.count("*").alias("history_rows"), F.max("start_time").alias("last_start"))
-    outcome = _bounds(source, run_date, store).withColumn("run_date", F.lit(run_date))
+    outcome = bounds.withColumn("run_date", F.lit(run_date))
     for facts in (
         skipped,
-        pulled.groupBy("uwi").agg(F.count("*").alias("rows_pulled")),
+        store.landing.listed_as(label).selectExpr("uwi", "n_rows AS rows_pulled"),
         added.groupBy("uwi").agg(F.count("*").alias("rows_added")),
         store.history.read().groupBy("uwi").agg(*stored),
     ):
@@ -56,15 +51,21 @@ def load_day(source: SourceTables, run_date: date, store: Store, portions: int =
 
 
 def backfill_wells(
-    source: SourceTables, wells: DataFrame, run_date: date, store: Store, start_date: date = FIRST_DATE
+    source: SourceTables,
+    wells: DataFrame,
+    run_date: date,
+    store: Store,
+    start_date: date = FIRST_DATE,
+    portions: int = PORTIONS,
 ) -> DataFrame:
     """Pull the wells named in the column ``uwi`` again from ``start_date`` on, and add what the history lacks.
 
-    Repeated and unknown ids change nothing. Returns the added rows, each with ``n_pulled``, its cycle's pulled rows.
+    The source is asked for those wells alone, however many they are. Repeated and unknown ids change nothing, and a
+    stopped backfill of the same wells is continued. Returns the added rows, each with its cycle's rows ``n_pulled``.
     """
     bounds = pull_bounds(source.wells.join(wells.select("uwi"), "uwi", "left_semi"), None, run_date)
-    cycles = staged_pull(source, bounds.withColumn("start_date", F.lit(start_date)))
-    landed = store.landing.land(cycles, f"backfill-{run_date}", LINE_ORDER)
-    pulled = read_well_csv(store.spark, landed.folder)
-    added = merge_pull(pulled, store, f"{landed.label}-{landed.number}")
-    return added.join(pulled.groupBy(*CYCLE_KEY).agg(F.count("*").alias("n_pulled")), list(CYCLE_KEY))
+    bounds, label = bounds.withColumn("start_date", F.lit(start_date)), f"backfill-{run_date}"
+    land_pull(source, bounds, store.landing, label, portions, basis=checksum(bounds, ["uwi", "start_date"]))
+    added = merge_pull(store, label, f"{label}-{store.landing.log.require(label).number}")
+    copies = store.landing.landed_as(label).groupBy(*CYCLE_KEY).agg(F.count("*").alias("n_pulled"))
+    return added.join(copies, list(CYCLE_KEY))

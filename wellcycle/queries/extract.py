@@ -68,7 +68,10 @@ def sync_history(spark: SparkSession, folder: str) -> DataFrame:
     source, store = SourceTables.from_parquet(spark, folder), new_store(spark)
     for run_date in EARLIER_LOADS:
         sync.load_day(source, run_date, store)
-    next(sync.land_day(source, RUN_DATE, store), None)
+    bounds = sync.load_bounds(source, RUN_DATE, store)
+    # Among the wells that have rows, a first portion is sure to hold some but not all.
+    due = extract.wells_with_cycles(source.facts, source.wells, bounds)
+    next(jobs.land_in_portions(source, due, store.landing, sync.load_label(RUN_DATE)))
     sync.load_day(source, RUN_DATE, store)
     return store.loads.read()
 

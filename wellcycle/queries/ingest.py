@@ -50,14 +50,14 @@ def overlap_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_examples(spark: SparkSession, folder: str) -> DataFrame:
     """Store the history's examples, merge the pulled rows, and return the examples that had to be written again."""
-    cycles, table = history(spark, folder), ingest.example_table(spark, new_folder(spark, "examples"))
+    cycles, table = history(spark, folder), ingest.ExampleTable(spark, new_folder(spark, "examples"))
     merged = History(spark, new_folder(spark, "history"), base=cycles)
     added, _ = side_by_side(
         spark,
         lambda: merged.merge(read_table(spark, folder, "cycle_deltas"), "deltas"),
         lambda: ingest.store_examples(table, cycles),
     )
-    changes = ingest.upsert_examples(table, merged.read(), added, "deltas")
+    changes = ingest.upsert_examples(table, merged, added, "deltas")
     return changes.select("uwi", "step", "action", "cycle_index", "start_time", *SETTINGS, *LABELS)
 
 

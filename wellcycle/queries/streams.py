@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellcycle.queries.common import FEATURE_LIST, history, response_model, store_with_history
-from wellcycle.schema import IDENTITY, LABELS, SETTINGS
+from wellcycle.queries.common import FEATURE_LIST, history, network, response_model, store_with_history
+from wellcycle.schema import CYCLE_KEY, IDENTITY, LABELS, SETTINGS
 from wellcycle.scratch import new_folder
+from wellcycle.sources.database import SourceTables
 from wellcycle.sources.history import History
 from wellcycle.sources.tables import stream_table
 from wellcycle.streaming import views
 from wellcycle.streaming.cycles import follow_cycles, follow_files
 from wellcycle.streaming.losses import LossMonitor
+from wellcycle.streaming.source import follow_source, gained_cycles
 
 
 def _follow_deltas(spark: SparkSession, folder: str, view: views.View, base: DataFrame | None) -> None:
@@ -17,6 +19,13 @@ def _follow_deltas(spark: SparkSession, folder: str, view: views.View, base: Dat
     follow_cycles(stream_table(spark, folder, "cycle_deltas"), held, [view]).awaitTermination()
 
 
+def stream_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow the source's facts, landing and merging each batch, and return the cycles that the history gained."""
+    store = store_with_history(spark, folder)
+    follow_source(SourceTables.following(spark, folder), store).awaitTermination()
+    return gained_cycles(store).selectExpr(*CYCLE_KEY, "n_landed", "first_calc", FEATURE_LIST)
+
+
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the landed files into a copy of the history as they arrive, and return the cycles it gained."""
     store = store_with_history(spark, folder)
@@ -32,6 +41,15 @@ def stream_examples(spark: SparkSession, folder: str) -> DataFrame:
     return streamed.select("uwi", "step", "cycle_index", "start_time", "n_streamed", *SETTINGS, *LABELS)
 
 
+def stream_network_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the history, keep the predictions current as cycles arrive, and return those that are new or corrected."""
+    view = views.NetworkScores(spark, new_folder(spark, "network-scores"), network(spark, folder))
+    held = History(spark, new_folder(spark, "history"), history(spark, folder))
+    view.start_from(held)
+    follow_cycles(stream_table(spark, folder, "cycle_deltas"), held, [view]).awaitTermination()
+    return view.since_streamed().select("uwi", "step", "start_time", *LABELS, "pred_rate", "pred_speed")
+
+
 def stream_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh a well's suggested settings whenever cycles arrive for it."""
     view = views.Recommendations(spark, new_folder(spark, "recommendations"), response_model(spark, folder))

@@ -1,6 +1,7 @@
 """What the streams hold when they end, in DuckDB's SQL."""
 
-from wellcycle.queries.common_sql import MASKED_ERRORS, MERGED, examples_of
+from wellcycle.queries.common_sql import MASKED_ERRORS, MERGED, each_feature, examples_of
+from wellcycle.queries.extract_sql import MATCHES
 from wellcycle.queries.ingest_sql import NEW_LINES
 from wellcycle.queries.losses_sql import EPOCHS
 from wellcycle.queries.policy_sql import REPORT, SCORED, searched
@@ -8,6 +9,18 @@ from wellcycle.queries.policy_sql import REPORT, SCORED, searched
 _N_STREAMED = "(count_if(origin = 'delta') OVER (w ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING))::INT AS n_streamed"
 _EXAMPLES = f"WITH {MERGED}, {examples_of('merged', _N_STREAMED)}"
 
+STREAM_EXTRACT = f"""
+WITH landed AS (
+    SELECT uwi, start_time, cycle_index, date_calc, {each_feature("IF(isnan({f}), NULL, {f}) AS {f}")}
+    FROM ({MATCHES}) WHERE is_partial_cycle = 0 AND percent_cl_end_flow IS NOT NULL AND date_calc >= DATE '2010-01-01'
+)
+SELECT uwi, start_time, cycle_index, count(*) OVER copies AS n_landed, date_calc AS first_calc,
+       [{each_feature("{f}")}] AS features
+FROM landed ANTI JOIN cycle_history USING (uwi, start_time, cycle_index)
+WINDOW copies AS (PARTITION BY uwi, start_time, cycle_index)
+QUALIFY row_number() OVER (copies ORDER BY date_calc, {each_feature("{f} NULLS FIRST")}) = 1
+"""
+
 STREAM_INGEST = NEW_LINES
 
 STREAM_EXAMPLES = f"""{_EXAMPLES}

@@ -39,6 +39,8 @@ def start_session(name: str = "wellcycle") -> SparkSession:
     settings = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
+        # Recording where in Python each column was made costs several calls into the JVM for every one.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     return tune(SparkSession.builder.appName(name).config(map=settings).getOrCreate())

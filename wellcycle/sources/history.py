@@ -2,17 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellcycle.functions.numeric import array_of
+from wellcycle.operators.cleaning import filled
 from wellcycle.operators.merge import first_per_cycle, not_stored, stored_copies
-from wellcycle.schema import CYCLE_COLUMNS, CYCLE_KEY, CYCLE_SCHEMA
+from wellcycle.schema import CYCLE_COLUMNS, CYCLE_KEY, CYCLE_ORDER, CYCLE_SCHEMA, FEATURES
 from wellcycle.scratch import materialize, scratch_scope
-from wellcycle.sources.commits import AppendTable, KeyedTable
-from wellcycle.sources.layout import EVERYWHERE, Layout, Region
+from wellcycle.sources.parquet import AppendTable, UpsertTable
+from wellcycle.sources.partitions import PartitionFilter, Partitioning, around
 
 PROVENANCE = {"landed_at": "timestamp_ntz", "file_id": "bigint", "line_no": "bigint", "row_id": "bigint"}
 ARRIVAL_ORDER = tuple(PROVENANCE)
+# The rows of one pull have no order of arrival, so their values decide which copy of a cycle is kept.
+VALUE_ORDER = (array_of(FEATURES), "well_name")
 HISTORY_SCHEMA = f"origin string, {', '.join(map(' '.join, PROVENANCE.items()))}, {CYCLE_SCHEMA}"
 INITIAL_LOAD = "initial-load"
 
@@ -29,10 +33,21 @@ def _as_history(cycles: DataFrame, origin: str) -> DataFrame:
     return cycles.selectExpr(f"'{origin}' AS origin", *provenance, *CYCLE_COLUMNS)
 
 
+def checksum(rows: DataFrame, values: Sequence[str]) -> str:
+    """A fingerprint of some values of all rows, whatever their order. It takes one scan and no shuffle."""
+    n_rows, total = rows.selectExpr("count(*)", f"sum(CAST(xxhash64({', '.join(values)}) AS decimal(19)))").first()
+    return f"{n_rows}:{total}"
+
+
+def content_version(cycles: DataFrame) -> str:
+    """What stands in for ``History.version`` for cycles that come from elsewhere."""
+    return checksum(cycles, ["uwi", *CYCLE_ORDER, *map(filled, FEATURES)])
+
+
 class History:
     """All cycles held, each with its ``origin``: 'history' (the initial load), 'delta' (a merge) or 'stream'.
 
-    Rows lie in partitions by bucket of wells and month. Loaded and merged rows never change, so a merge reads the keys
+    Rows lie in partitions by time and bucket of wells. Loaded and merged rows never change, so a merge reads the keys
     in the partitions of its own cycles and writes only what it adds. A streamed row yields to an earlier arrival of the
     same cycle that a later batch brings.
 
@@ -40,60 +55,71 @@ class History:
     """
 
     def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None):
-        self.spark, self.root, self.base, self.layout = spark, root, base, Layout.by_well(spark, "start_time")
-        self.stored = AppendTable(spark, f"{root}/stored", HISTORY_SCHEMA, self.layout)
-        self.streamed = KeyedTable(spark, f"{root}/streamed", self.stored.schema, CYCLE_KEY, self.layout)
+        self.spark, self.root, self.base = spark, root, base
+        self.stored = AppendTable(spark, f"{root}/stored", HISTORY_SCHEMA, Partitioning())
+        self.streamed = UpsertTable(spark, f"{root}/streamed", self.stored.schema, CYCLE_KEY, Partitioning())
 
     def load(self, cycles: DataFrame) -> None:
         """Copy in stored cycles as they are, repeats included. A later load adds only the cycles not held yet."""
         rows, started = _as_history(cycles, "history"), self.stored.log.latest() or self.streamed.log.latest()
         self.stored.add(not_stored(rows, self.read()) if started or self.base is not None else rows, INITIAL_LOAD)
 
-    def read(self, within: Region = EVERYWHERE) -> DataFrame:
+    def read(self, within: PartitionFilter | None = None) -> DataFrame:
         """Every row, or at least those ``within`` some partitions."""
         settled = self._settled(within)
         return settled.union(self.streamed.read(within)) if self.streamed.log.latest() else settled
 
-    def around_cycles(self, cycles: DataFrame) -> DataFrame:
-        """The partitions that hold the wells of ``cycles`` in the months of those."""
-        return self.read(self.layout.around(cycles))
-
-    def around_wells(self, wells: DataFrame) -> DataFrame:
-        """The partitions that hold any cycle of ``wells``."""
-        return self.read(self.layout.around(wells, depth=1))
+    def version(self) -> str:
+        """A name for the rows held now. Every load, merge and stream batch changes it, and no other history has it."""
+        stamps = [commit.facts["stamp"] for table in (self.stored, self.streamed) if (commit := table.log.latest())]
+        return "+".join(["history", *stamps, *([] if self.base is None else [content_version(self.base)])])
 
     def last_loads(self) -> DataFrame:
         """Per well, the start of its newest cycle as ``last_loaded``: where the next extract has to pick up."""
         return self.read().groupBy("uwi").agg(F.max("start_time").alias("last_loaded"))
 
-    def merge(self, pulled: DataFrame, label: str, preference: Sequence[Column | str] = ARRIVAL_ORDER) -> DataFrame:
-        """Add one row for each pulled cycle that is not held yet, and return those rows. Repeating it adds nothing."""
-        with scratch_scope(self.spark):
-            offered = materialize(first_per_cycle(_as_history(pulled, "delta"), preference), "offered-cycles")
-            return self.stored.append(not_stored(offered, stored_copies(self.around_cycles(offered), offered)), label)
+    def merge(
+        self, pulled: DataFrame, label: str, preference: Sequence[str] = ARRIVAL_ORDER, **facts: object
+    ) -> DataFrame:
+        """Add one row for each pulled cycle that is not held yet, and return those rows. Repeating it adds nothing.
+
+        The overlap is dropped before the readings are shuffled. For that the keys of ``pulled`` are read more than
+        once, so rows that are costly to make should be staged.
+        """
+        unknown = not_stored(pulled, stored_copies(self.read(around(pulled)), pulled))
+        commit = self.stored.add(_first_copies(unknown, "delta", preference), label, sized_by=pulled, **facts)
+        return self.stored.rows_of([commit])
 
     def merged_as(self, label: str) -> DataFrame | None:
         """The rows that the merges with this label added, or None if none has finished."""
         commits = list(self.stored.log.commits(label))
         return self.stored.rows_of(commits) if commits else None
 
-    def absorb(self, batch: DataFrame, label: str) -> DataFrame:
+    def absorb(self, batch: DataFrame, label: str, preference: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
         """Take in one batch of a stream, and return the rows that it added or replaced, also when it is replayed."""
-        if not self.streamed.log.latest(label):
+        if not (commit := self.streamed.log.latest(label)):
             with scratch_scope(self.spark):
-                offered = materialize(first_per_cycle(_as_history(batch, "stream"), ARRIVAL_ORDER), "offered-cycles")
-                self.streamed.upsert(self._earliest_arrivals(offered), label)
-        return self.streamed.written_as(label)
-
-    def _earliest_arrivals(self, offered: DataFrame) -> DataFrame:
-        """The offered rows whose cycle is not settled, and has not been streamed in from an earlier arrival."""
-        region, arrival = self.layout.around(offered), F.struct(*ARRIVAL_ORDER)
-        unsettled = not_stored(offered, stored_copies(self._settled(region), offered))
-        held = stored_copies(self.streamed.read(region), offered).select(*CYCLE_KEY, arrival.alias("held"))
-        return unsettled.join(held, list(CYCLE_KEY), "left").filter(F.col("held").isNull() | (arrival < F.col("held")))
-
-    def _settled(self, within: Region) -> DataFrame:
+                offered = materialize(_first_copies(batch, "stream", preference), "offered-cycles")
+                rows = not_stored(offered, stored_copies(self._settled(around(offered)), offered))
+                if self.streamed.log.latest():
+                    commit = self.streamed.upsert(self._preferred(rows, offered, preference), label)
+                else:
+                    commit = self.streamed.add(rows, label, sized_by=self.read().union(offered))
+        return self.streamed.rows_of([commit])
+
+    def _preferred(self, rows: DataFrame, offered: DataFrame, preference: Sequence[str]) -> DataFrame:
+        """The rows whose cycle has not been streamed in from a row that comes first by ``preference``."""
+        rank = F.expr(f"struct({', '.join(preference)})")
+        held = stored_copies(self.streamed.read(around(offered)), offered).select(*CYCLE_KEY, rank.alias("held"))
+        compared = rows.join(held, list(CYCLE_KEY), "left")
+        return compared.filter(F.col("held").isNull() | (rank < F.col("held"))).drop("held")
+
+    def _settled(self, within: PartitionFilter | None) -> DataFrame:
         if self.base is None:
             return self.stored.read(within)
         base = _as_history(self.base, "history")
         return base.union(self.stored.read(within)) if self.stored.log.latest() else base
+
+
+def _first_copies(cycles: DataFrame, origin: str, preference: Sequence[str]) -> DataFrame:
+    return first_per_cycle(_as_history(cycles, origin), list(map(F.expr, preference)))

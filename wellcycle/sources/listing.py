@@ -8,6 +8,7 @@ from wellcycle.functions.dates import leading_date
 from wellcycle.functions.names import base_name, is_well_id, parameter_count, record_count, well_id_from_path
 
 ARTIFACT_KINDS = ("snapshots", "models", "loss_curves", "recommendations")
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def list_store(spark: SparkSession, root: str) -> DataFrame:
@@ -21,6 +22,11 @@ def list_store(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def partition_files(spark: SparkSession, root: str, partition_schema: str) -> DataFrame:
+    """One row of ``FILE_SCHEMA`` for each file of a partitioned table, with the values of its partition."""
+    return spark.read.format("binaryFile").schema(f"{FILE_SCHEMA}, {partition_schema}").load(root).drop("content")
+
+
 def last_loads(listing: DataFrame, folder: str = "history") -> DataFrame:
     """Per ``uwi`` with a key ``<folder>/<uwi>.csv``, when that file was ``last_loaded``."""
     files = listing.filter(F.col("object_key").startswith(f"{folder}/") & F.col("object_key").endswith(".csv"))

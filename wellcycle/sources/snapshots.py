@@ -1,5 +1,6 @@
 """Dated snapshots of training sequences."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -18,13 +19,17 @@ WELL_SCHEMA = "uwi string, num_steps bigint"
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One complete snapshot: the ``sequences`` of the published wells, and the ``num_steps`` of all ``wells`` seen."""
+    """One complete snapshot: the ``sequences`` of the published wells, and the ``num_steps`` of all ``wells`` seen.
+
+    ``version`` tells it from the store's other snapshots, and ``history_version`` names the cycles it was made from.
+    """
 
     snapshot_date: date
     min_steps: int
     sequences: Sequences
     wells: DataFrame
     version: int
+    history_version: str | None
 
 
 class SnapshotStore:
@@ -33,18 +38,31 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.log = spark, CommitLog(spark, root)
 
-    def publish(self, segments: DataFrame, wells: DataFrame, snapshot_date: date, min_steps: int) -> Snapshot:
-        """Write a snapshot with its date, record count and input names, and only then show it to readers."""
-        folder = self.log.draft(str(snapshot_date))
-        side_by_side(
+    def publish(
+        self,
+        segments: DataFrame,
+        wells: DataFrame,
+        snapshot_date: date,
+        min_steps: int,
+        history_version: Callable[[], str | None] = lambda: None,
+    ) -> Snapshot:
+        """Write a snapshot with its date, record count and input names, and only then show it to readers.
+
+        ``history_version`` is called while the snapshot is being written, as it may have to scan the cycles.
+        """
+        label, last = str(snapshot_date), self.log.latest()
+        folder = self.log.draft(label)
+        version, *_ = side_by_side(
             self.spark,
+            history_version,
             lambda: segments.write.options(**SEGMENT_FILE_OPTIONS).parquet(f"{folder}/segments"),
             lambda: wells.write.parquet(f"{folder}/wells"),
         )
         written = Sequences.measured(self._segments(folder))
         sizes = {"n_records": written.n_records, "n_steps": written.n_steps, "chained": written.chained}
-        commit = self.log.publish(str(snapshot_date), folder, min_steps=min_steps, input_names=INPUTS, **sizes)
-        return self._open(commit)
+        origin = {"min_steps": min_steps, "history_version": version, "input_names": INPUTS}
+        newest = max(label, last.facts["newest"]) if last else label
+        return self._open(self.log.publish(label, folder, newest=newest, **origin, **sizes))
 
     def on(self, snapshot_date: date) -> Snapshot | None:
         """The snapshot of a date, if it is complete."""
@@ -53,8 +71,7 @@ class SnapshotStore:
 
     def newest(self) -> Snapshot:
         """The complete snapshot with the greatest date."""
-        self.log.require()
-        return self._open(max(self.log.commits(), key=lambda commit: (commit.label, commit.number)))
+        return self._open(self.log.require(self.log.require().facts["newest"]))
 
     def _segments(self, folder: str) -> DataFrame:
         return self.spark.read.schema(SEGMENT_SCHEMA).parquet(f"{folder}/segments")
@@ -69,4 +86,5 @@ class SnapshotStore:
             Sequences(self._segments(commit.folder), facts["n_records"], facts["n_steps"], facts["chained"]),
             self.spark.read.schema(WELL_SCHEMA).parquet(f"{commit.folder}/wells"),
             commit.number,
+            facts["history_version"],
         )

@@ -2,10 +2,10 @@
 
 from pyspark.sql import SparkSession
 
-from wellcycle.sources.commits import AppendTable
 from wellcycle.sources.history import History
 from wellcycle.sources.landed import REJECT_SCHEMA
 from wellcycle.sources.model_store import ModelStore
+from wellcycle.sources.parquet import AppendTable
 from wellcycle.sources.reports import ReportStore
 from wellcycle.sources.snapshots import SnapshotStore
 from wellcycle.sources.well_csv import Landing

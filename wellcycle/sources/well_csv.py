@@ -2,23 +2,29 @@
 
 import hashlib
 import re
+import uuid
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellcycle.files import WITHOUT_CHECKSUMS
 from wellcycle.functions.dates import TIME_FORMAT
-from wellcycle.functions.names import well_id_from_folder
 from wellcycle.functions.numeric import nan_to_null
 from wellcycle.schema import CSV_HEADER, CSV_SCHEMA, CYCLE_COLUMNS, CYCLE_SCHEMA, FEATURES
 from wellcycle.scratch import materialize
-from wellcycle.sources.commits import Commit, CommitLog, no_rows
-from wellcycle.sources.listing import list_store
+from wellcycle.sources.commits import Commit
+from wellcycle.sources.listing import FILE_SCHEMA, partition_files
+from wellcycle.sources.parquet import AppendTable, no_rows
 
 LINES_PER_FILE = 100_000
 PLAIN_ID = "[0-9A-Za-z_-]{1,64}"
+FOLDER_NAME = rf"IF(uwi RLIKE r'^{PLAIN_ID}\z', uwi, concat('~', md5(uwi))) AS well"
+FOLDER_SCHEMA = "portion string, well string"
+LANDED_SCHEMA = (
+    "pull string, pull_no bigint, portion string, uwi string, "
+    "n_rows bigint, n_wellbores bigint, first_start timestamp_ntz, last_start timestamp_ntz"
+)
 DIALECT = {
     "header": True,
     "escape": '"',
@@ -40,7 +46,7 @@ def write_well_csv(cycles: DataFrame, folder: str, order: Sequence[str]) -> None
     The rows are partitioned by range, so a long well is written by many tasks and its files still sort by name. Null
     and NaN become empty fields.
     """
-    placed = cycles.selectExpr("*", rf"IF(uwi RLIKE r'^{PLAIN_ID}\z', uwi, concat('~', md5(uwi))) AS well")
+    placed = cycles.selectExpr("*", FOLDER_NAME)
     ordered = placed.repartitionByRange("well", *order).sortWithinPartitions("well", *order)
     as_text = {name: f"replace(string({nan_to_null(name)}), 'Infinity', 'inf')" for name in FEATURES}
     fields = (f"{as_text.get(name, name)} AS {title}" for name, title in zip(CYCLE_COLUMNS, CSV_HEADER))
@@ -48,21 +54,24 @@ def write_well_csv(cycles: DataFrame, folder: str, order: Sequence[str]) -> None
     writer.options(**DIALECT, **WITHOUT_CHECKSUMS, emptyValue="", maxRecordsPerFile=LINES_PER_FILE).csv(folder)
 
 
-def _scan(spark: SparkSession, folder: str, *extras: str) -> DataFrame:
-    reader = spark.read.schema(CSV_SCHEMA).options(**DIALECT, positiveInf="inf", negativeInf="-inf")
-    rows = reader.options(mode="FAILFAST", multiLine=True, lineSep="\n", recursiveFileLookup=True).csv(folder)
+def _reader(spark: SparkSession, schema: str = CSV_SCHEMA, recursive: bool = True) -> DataFrameReader:
+    reader = spark.read.schema(schema).options(**DIALECT, positiveInf="inf", negativeInf="-inf")
+    return reader.options(mode="FAILFAST", multiLine=True, lineSep="\n", recursiveFileLookup=recursive)
+
+
+def _as_cycles(lines: DataFrame, *extras: str) -> DataFrame:
     renamed = (f"{title} AS {name}" for title, name in zip(CSV_HEADER[1:], CYCLE_COLUMNS[1:]))
-    return rows.selectExpr("coalesce(UWI, '') AS uwi", *renamed, *extras)
+    return lines.selectExpr("coalesce(UWI, '') AS uwi", *renamed, *extras)
 
 
-def read_well_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Read what ``write_well_csv`` wrote, or one ``well_folder`` of it. A damaged line fails the job."""
-    return _scan(spark, folder)
+def read_well_csv(spark: SparkSession, *folders: str) -> DataFrame:
+    """Read what ``write_well_csv`` wrote, or a ``well_folder`` of it. A damaged line fails the job."""
+    return _as_cycles(_reader(spark).csv(list(folders))) if folders else no_rows(spark, CYCLE_SCHEMA)
 
 
 def read_well_csv_in_order(spark: SparkSession, folder: str) -> DataFrame:
     """``read_well_csv`` with each line's ``position`` among its well's lines as they were written, from 0."""
-    lines = _scan(spark, folder, "_metadata.file_name AS file")
+    lines = _as_cycles(_reader(spark).csv(folder), "_metadata.file_name AS file")
     task, piece = (f"int(regexp_extract(file, '{pattern}', 1))" for pattern in ("^part-([0-9]+)", "c([0-9]+)[.]csv$"))
     earlier_files = Window.partitionBy("uwi").orderBy(F.expr(task), F.expr(piece))
     offset = F.sum("count").over(earlier_files) - F.col("count")
@@ -73,62 +82,91 @@ def read_well_csv_in_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class Landing:
-    """A folder of pulls as per-well CSV. A well's output is that of the newest complete pull that had rows for it."""
+    """Pulls as per-well CSV. A well's output is that of the newest pull that has landed rows for it.
+
+    A pull comes in portions, each in a folder ``lines/portion=<name>``. A portion has landed once its wells are listed
+    in the Parquet table ``wells``, which answers all questions about what has landed without a look at the lines.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.log = spark, CommitLog(spark, root)
+        self.spark, self.root = spark, root.rstrip("/")
+        self.wells = AppendTable(spark, f"{self.root}/wells", LANDED_SCHEMA)
+        self.log, self._lines = self.wells.log, f"{self.root}/lines"
 
     def land(
-        self, cycles: DataFrame, label: str, order: Sequence[str], continues: bool = False, unfinished: bool = False
+        self,
+        cycles: DataFrame,
+        label: str,
+        order: Sequence[str],
+        continues: bool = False,
+        unfinished: bool = False,
+        **facts: object,
     ) -> Commit:
-        """Write one pull. It replaces the output of its own wells, all at once, and leaves the others alone.
+        """Write one portion. ``cycles`` is read more than once.
 
-        A pull may come in portions of different wells. Each ``continues`` what has landed under the label, and all but
-        the last leave it ``unfinished``.
+        It begins a pull, or ``continues`` the newest one with this label. All but the last leave it ``unfinished``.
         """
-        folder = self.log.draft(label)
-        write_well_csv(cycles, folder, order)
-        return self.log.publish(label, folder, continues=continues, unfinished=unfinished)
+        portion, earlier = uuid.uuid4().hex, continues and self.log.latest(label)
+        pull_no = earlier.facts["pull_no"] if earlier else self.log.next_number()
+        write_well_csv(cycles, self._folder(portion), order)
+        n_wellbores = "size(collect_set(wellbore_id))" if "wellbore_id" in cycles.columns else "NULL"
+        wells = cycles.groupBy("uwi").agg(
+            F.count("*").alias("n_rows"),
+            F.expr(f"bigint({n_wellbores}) AS n_wellbores"),
+            F.min("start_time").alias("first_start"),
+            F.max("start_time").alias("last_start"),
+        )
+        place = {"pull": F.lit(label), "pull_no": F.lit(pull_no).cast("bigint"), "portion": F.lit(portion)}
+        progress = {"portion": portion, "pull_no": pull_no, "unfinished": unfinished}
+        return self.wells.add(wells.withColumns(place), label, **progress, **facts)
+
+    def folder_of(self, commit: Commit) -> str:
+        """Where the lines of a portion lie."""
+        return self._folder(commit.facts["portion"])
 
     def is_finished(self, label: str) -> bool:
         """Whether a pull with this label has landed to its last portion."""
         newest = self.log.latest(label)
-        return newest is not None and not newest.facts.get("unfinished")
+        return newest is not None and not newest.facts["unfinished"]
 
-    def landed_as(self, label: str) -> DataFrame:
-        """The rows of the newest pull with this label, in all the portions that have landed so far."""
-        rows = no_rows(self.spark, CYCLE_SCHEMA)
-        for commit in self.log.commits(label):
-            rows = rows.union(_scan(self.spark, commit.folder))
-            if not commit.facts.get("continues"):
-                break
-        return rows
+    def listed_as(self, label: str) -> DataFrame:
+        """The rows of ``wells`` for the newest pull with this label, in all the portions that have landed so far."""
+        if not (newest := self.log.latest(label)):
+            return no_rows(self.spark, LANDED_SCHEMA)
+        pull_no = newest.facts["pull_no"]
+        return self.wells.read(lambda _: F.col("batch") >= pull_no).filter(F.col("pull_no") == pull_no)
 
     def landed_wells(self, label: str) -> DataFrame:
-        """The ``uwi`` of every well in ``landed_as``."""
-        return self.landed_as(label).select("uwi").distinct()
+        """The ``uwi`` of every well in ``listed_as``."""
+        return self.listed_as(label).select("uwi").distinct()
 
-    def inventory(self) -> DataFrame:
-        """Per complete pull and well, the number, size and last change of its files. No file is opened.
+    def landed_as(self, label: str) -> DataFrame:
+        """The lines of the wells in ``listed_as``. The folders of other pulls are not even listed."""
+        portions = self.listed_as(label).select("portion").distinct().collect()
+        return read_well_csv(self.spark, *(self._folder(portion) for (portion,) in portions))
 
-        Wells whose folders are named by a digest are listed together, with a null ``uwi``.
-        """
-        described = (f"{well_id_from_folder('object_key')} AS uwi", "modified_at", "size_bytes")
-        listings = [
-            list_store(self.spark, commit.folder).selectExpr(*described).withColumn("pull", F.lit(commit.label))
-            for commit in self.log.commits()
-        ]
-        none = no_rows(self.spark, "uwi string, modified_at timestamp_ntz, size_bytes bigint, pull string")
-        totals = ("count(*) AS n_files", "sum(size_bytes) AS size_bytes", "max(modified_at) AS modified_at")
-        return reduce(DataFrame.union, listings, none).groupBy("pull", "uwi").agg(*map(F.expr, totals))
+    def inventory(self) -> DataFrame:
+        """Per pull and landed well: its rows, and the number, size and last change of its files. None is opened."""
+        if self.log.latest():
+            files = partition_files(self.spark, self._lines, FOLDER_SCHEMA)
+        else:
+            files = no_rows(self.spark, f"{FILE_SCHEMA}, {FOLDER_SCHEMA}")
+        changed = "convert_timezone('UTC', CAST(max(modificationTime) AS timestamp_ntz)) AS modified_at"
+        sizes = ("count(*) AS n_files", "sum(length) AS size_bytes", changed)
+        folders = files.groupBy("portion", "well").agg(*map(F.expr, sizes))
+        wells = self.wells.read().selectExpr("*", FOLDER_NAME).join(folders, ["portion", "well"])
+        totals = (F.sum(name).alias(name) for name in ("n_rows", "n_files", "size_bytes"))
+        return wells.groupBy("pull", "pull_no", "uwi").agg(*totals, F.max("modified_at").alias("modified_at"))
 
     def read(self) -> DataFrame:
         """The current output of every well."""
-        pulls = [_scan(self.spark, commit.folder, f"{commit.number} AS pull") for commit in self.log.commits()]
-        if not pulls:
+        if not self.log.latest():
             return no_rows(self.spark, CYCLE_SCHEMA)
-        rows = reduce(DataFrame.union, pulls)
-        if len(pulls) > 1:
-            newest = materialize(rows.groupBy("uwi").agg(F.max("pull").alias("pull")), "newest-pulls")
-            rows = rows.join(newest, ["uwi", "pull"], "left_semi")
-        return rows.drop("pull")
+        listed = self.wells.read().withColumn("newest", F.max("pull_no").over(Window.partitionBy("uwi")))
+        current = materialize(listed.filter("pull_no = newest").selectExpr("portion", FOLDER_NAME), "current-folders")
+        lines = _reader(self.spark, f"{CSV_SCHEMA}, {FOLDER_SCHEMA}", recursive=False).csv(self._lines)
+        lines = lines.filter(F.array_contains(current.agg(F.collect_set("portion")).scalar(), F.col("portion")))
+        return _as_cycles(lines.join(current, ["portion", "well"], "left_semi"))
+
+    def _folder(self, portion: str) -> str:
+        return f"{self._lines}/portion={portion}"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wellcycle.scratch import scratch_scope
-from wellcycle.sources.history import History
+from wellcycle.sources.history import ARRIVAL_ORDER, History
 from wellcycle.sources.landed import good_lines, rejects
 from wellcycle.sources.store import Store
 from wellcycle.streaming.views import View
@@ -29,8 +29,11 @@ def start_stream(
     return writer.trigger(**trigger).foreachBatch(on_batch).start()
 
 
-def _absorb(cycles: DataFrame, history: History, views: Sequence[View], label: str) -> None:
-    changed = history.absorb(cycles, label)
+def absorb_batch(
+    cycles: DataFrame, history: History, views: Sequence[View], label: str, preference: Sequence[str] = ARRIVAL_ORDER
+) -> None:
+    """Take one batch into the history, and update those ``views`` that have not seen it."""
+    changed = history.absorb(cycles, label, preference)
     for view in views:
         if not view.table.log.latest(label):
             with scratch_scope(history.spark):
@@ -43,7 +46,7 @@ def follow_cycles(
     """Merge a stream of pulled cycles into the history and keep ``views`` current. ``name`` names the checkpoint."""
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        _absorb(batch, history, views, f"{name}-{number}")
+        absorb_batch(batch, history, views, f"{name}-{number}")
 
     return start_stream(deltas, f"{history.root}/checkpoints/{name}", on_batch, interval)
 
@@ -57,6 +60,6 @@ def follow_files(
         label = f"{name}-{number}"
         if not store.rejects.log.latest(label):
             store.rejects.append(rejects(batch), label)
-        _absorb(good_lines(batch), store.history, views, label)
+        absorb_batch(good_lines(batch), store.history, views, label)
 
     return start_stream(files, f"{store.history.root}/checkpoints/{name}", on_batch, interval)

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wellcycle.operators.epochs import summarize_models, summarize_runs
-from wellcycle.sources.commits import KeyedTable
+from wellcycle.scratch import materialize, scratch_scope
+from wellcycle.sources.parquet import UpsertTable
+from wellcycle.sources.partitions import Partitioning
 from wellcycle.streaming.cycles import start_stream
 
 RUN_SCHEMA = (
@@ -17,13 +19,16 @@ class LossMonitor:
     """The state of every model's training. Spark's state store holds the epochs seen and one aggregate per run."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.root, self.runs = root, KeyedTable(spark, f"{root}/runs", RUN_SCHEMA, ["model_name", "run_id"])
+        self.root, by_model = root, Partitioning("model_name", time=None)
+        self.runs = UpsertTable(spark, f"{root}/runs", RUN_SCHEMA, ["model_name", "run_id"], by_model)
 
     def follow(self, epochs: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start reading a stream of epochs. A replayed batch writes the same rows again, which changes nothing."""
 
         def on_batch(changed_runs: DataFrame, number: int) -> None:
-            self.runs.upsert(changed_runs, f"epochs-{number}")
+            with scratch_scope(self.runs.spark):
+                runs = materialize(changed_runs, "changed-runs")
+                self.runs.upsert(runs, f"epochs-{number}", keys=runs)
 
         return start_stream(summarize_runs(epochs), f"{self.root}/checkpoint", on_batch, interval, "update")
 

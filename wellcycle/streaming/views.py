@@ -6,25 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellcycle.functions.policy import SearchRule
+from wellcycle.models.network import Network
 from wellcycle.models.response import ResponseModel
-from wellcycle.operators.examples import build_examples, rebuild_examples, rebuild_points
+from wellcycle.operators.examples import build_examples, rebuild_examples
 from wellcycle.operators.metrics import masked_errors
 from wellcycle.operators.profiling import CYCLE_DAY, daily_production
+from wellcycle.operators.recurrent import resume_points, score_onwards
 from wellcycle.operators.search import recommend
-from wellcycle.plans.ingest import example_table
+from wellcycle.plans.ingest import ExampleTable, changed_from, since_points
 from wellcycle.schema import EXAMPLE_SCHEMA, LABELS, REPORT_VALUES, doubles
-from wellcycle.scratch import materialize
-from wellcycle.sources.commits import KeyedTable
+from wellcycle.scratch import materialize, scratch_scope
 from wellcycle.sources.history import History
-from wellcycle.sources.layout import Layout
+from wellcycle.sources.parquet import UpsertTable
+from wellcycle.sources.partitions import PartitionFilter, Partitioning, around, of_wells
 
-STREAMED = "int(origin = 'stream') AS n_streamed"
+TALLY = ["n_streamed"]
+SCORES = doubles((*LABELS, "pred_rate", "pred_speed"))
 
 
 class View(ABC):
     """A keyed table that is derived from the history."""
 
-    table: KeyedTable
+    table: UpsertTable
 
     @abstractmethod
     def update(self, history: History, changed: DataFrame, label: str) -> None:
@@ -35,59 +38,95 @@ class View(ABC):
         return self.table.read()
 
 
-def _outdated(table: KeyedTable, points: DataFrame) -> DataFrame | None:
-    """The stored examples from each rebuild point on. Some vanish if a usable cycle gave way to an unusable one."""
-    if not table.log.latest():
-        return None
-    return table.read(table.layout.around(points)).join(points, "uwi").filter("step >= first_step")
+def _cycles(history: History, within: PartitionFilter | None = None) -> DataFrame:
+    return history.read(within).selectExpr("*", "int(origin = 'stream') AS n_streamed")
 
 
 class Examples(View):
     """All training examples, each with ``n_streamed``: how many of its three cycles came from a stream."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = example_table(spark, root, f"{EXAMPLE_SCHEMA}, n_streamed int")
+        self.table = ExampleTable(spark, root, f"{EXAMPLE_SCHEMA}, n_streamed int")
 
     def update(self, history: History, changed: DataFrame, label: str) -> None:
         if not self.table.log.latest():
-            self.table.replace(build_examples(history.read().selectExpr("*", STREAMED), tally=["n_streamed"]), label)
+            cycles = _cycles(history)
+            self.table.add(build_examples(cycles, tally=TALLY), label, sized_by=cycles)
             return
-        cycles = history.around_wells(changed).selectExpr("*", STREAMED)
-        points = rebuild_points(cycles, changed)
-        self.table.upsert(rebuild_examples(cycles, points, tally=["n_streamed"]), label, _outdated(self.table, points))
+        points = changed_from(history, changed)
+        examples = rebuild_examples(_cycles(history, since_points(points)), points, tally=TALLY)
+        self.table.replace_from(points, examples, label)
 
 
 class Predictions(View):
     """A response model's predictions for the examples that have a streamed cycle."""
 
     def __init__(self, spark: SparkSession, root: str, model: ResponseModel):
-        schema = f"uwi string, step bigint, start_time timestamp_ntz, {doubles((*LABELS, 'pred_rate', 'pred_speed'))}"
-        self.model, self.table = model, example_table(spark, root, schema)
+        self.model = model
+        self.table = ExampleTable(spark, root, f"uwi string, step bigint, start_time timestamp_ntz, {SCORES}")
 
     def update(self, history: History, changed: DataFrame, label: str) -> None:
-        cycles = history.around_wells(changed).selectExpr("*", STREAMED)
-        points = rebuild_points(cycles, changed)
-        examples = rebuild_examples(cycles, points, self.model.inputs, tally=["n_streamed"])
-        self.table.upsert(self.model.score(examples.filter("n_streamed > 0")), label, _outdated(self.table, points))
+        points = changed_from(history, changed)
+        cycles = _cycles(history, since_points(points))
+        examples = rebuild_examples(cycles, points, self.model.inputs, tally=TALLY)
+        scored = self.model.score(examples.filter("n_streamed > 0"))
+        if self.table.log.latest():
+            self.table.replace_from(points, scored, label)
+        else:
+            self.table.add(scored, label, sized_by=cycles)
 
     def daily_errors(self) -> DataFrame:
         """The fleet's masked errors by the day on which the examples start."""
         return masked_errors(self.read().selectExpr("*", CYCLE_DAY), "cycle_day")
 
 
+class NetworkScores(View):
+    """The network's predictions for all examples, each with ``n_streamed``, the state running through whole wells.
+
+    A well's last row, and one in every segment before it, keeps the recurrent state. Cycles that extend the well are
+    scored from the last one. A late cycle has the well scored again from the nearest one before it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, network: Network):
+        place = "uwi string, step bigint, start_time timestamp_ntz, cycle_index bigint, row_id bigint"
+        # States mean nothing to other weights, so every network has a table of its own.
+        self.network, folder = network, f"{root}/{network.digest()[:16]}"
+        self.table = ExampleTable(spark, folder, f"{place}, n_streamed int, {SCORES}, state array<double>")
+
+    def start_from(self, history: History, label: str = "whole-history") -> None:
+        """Score the whole history, unless the table has been started."""
+        if not self.table.log.latest():
+            cycles = _cycles(history)
+            with scratch_scope(history.spark):
+                self.table.add(score_onwards(cycles, self.network, tally=TALLY), label, sized_by=cycles)
+
+    def update(self, history: History, changed: DataFrame, label: str) -> None:
+        if not self.table.log.latest():
+            self.start_from(history, label)
+            return
+        points = resume_points(self.table.read(of_wells(changed)), changed_from(history, changed))
+        scored = score_onwards(_cycles(history, since_points(points)), self.network, points, TALLY)
+        self.table.replace_from(points, scored, label)
+
+    def since_streamed(self) -> DataFrame:
+        """Each well's rows from the first one with a streamed cycle on: all that streams have added or changed."""
+        firsts = self.read().filter("n_streamed > 0").groupBy("uwi").agg(F.min("step").alias("first_step"))
+        return self.read().join(materialize(firsts, "first-streamed"), "uwi").filter("step >= first_step")
+
+
 class Recommendations(View):
     """The settings report of each well that a stream has added cycles to, with their number as ``rows_added``."""
 
     def __init__(self, spark: SparkSession, root: str, model: ResponseModel, rule: SearchRule = SearchRule()):
-        self.model, self.rule = model, rule
-        self.table = KeyedTable(spark, root, f"uwi string, rows_added bigint, {doubles(REPORT_VALUES)}", ["uwi"])
+        self.model, self.rule, schema = model, rule, f"uwi string, rows_added bigint, {doubles(REPORT_VALUES)}"
+        self.table = UpsertTable(spark, root, schema, ["uwi"], Partitioning(time=None))
 
     def update(self, history: History, changed: DataFrame, label: str) -> None:
-        cycles = history.around_wells(changed)
+        cycles = history.read(of_wells(changed))
         gains = cycles.filter("origin = 'stream'").groupBy("uwi").agg(F.count("*").alias("rows_added"))
         touched = materialize(gains.join(changed.select("uwi").distinct(), "uwi", "left_semi"), "touched-wells")
         report = recommend(cycles.join(touched, "uwi", "left_semi"), self.model, self.rule)
-        self.table.upsert(report.join(touched, "uwi"), label, touched if self.table.log.latest() else None)
+        self.table.upsert(report.join(touched, "uwi"), label, keys=touched)
 
 
 class DailyProduction(View):
@@ -95,9 +134,9 @@ class DailyProduction(View):
 
     def __init__(self, spark: SparkSession, root: str):
         schema = "uwi string, cycle_day date, n_cycles bigint, gas_total double, n_arrivals bigint, avg_speed double"
-        self.table = KeyedTable(spark, root, schema, ["uwi", "cycle_day"], Layout.by_well(spark, "cycle_day"))
+        self.table = UpsertTable(spark, root, schema, ["uwi", "cycle_day"], Partitioning(time="cycle_day"))
 
     def update(self, history: History, changed: DataFrame, label: str) -> None:
-        cycles, days = history.around_cycles(changed), changed.selectExpr("uwi", CYCLE_DAY).distinct()
+        cycles, days = history.read(around(changed)), changed.selectExpr("uwi", CYCLE_DAY).distinct()
         affected = cycles.selectExpr("*", CYCLE_DAY).join(days, self.table.key, "left_semi").drop("cycle_day")
-        self.table.upsert(daily_production(affected), label)
+        self.table.upsert(daily_production(affected), label, keys=days)
