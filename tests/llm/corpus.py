@@ -13,7 +13,7 @@ SYLLABLES = {
 }
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
-LABELS = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
+LABELS = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32(), "quality": pa.int32()})
 BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 EMBEDDINGS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
 # Names that the operators use for columns of their own.
@@ -52,7 +52,7 @@ def frame(spark, rows, schema=DOCUMENTS):
 
 
 def write_folder(folder, documents=(), pages=(), labels=(), benchmark=(), embeddings=()):
-    given = {"documents": documents, "pages": pages, "labels": labels, "benchmark": benchmark, "embeddings": embeddings}
+    given = dict(documents=documents, pages=pages, labels=labels, benchmark=benchmark, embeddings=embeddings)
     for (name, rows), schema in zip(given.items(), (DOCUMENTS, PAGES, LABELS, BENCHMARK, EMBEDDINGS)):
         pq.write_table(table(rows, schema), folder / f"{name}.parquet")
     return str(folder)

@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from tests.llm.corpus import LABELS, frame, prose
 from wellcycle.llm.toxicity import FOLDS, fit_toxicity_model, score_toxicity
@@ -54,6 +55,35 @@ def test_features_of_worked_texts(model):
     assert (second["insult_density"], second["aimed_density"]) == (1, 0) and not any(empty.values())
 
 
+def test_scores_equal_the_trees_calibrated_by_brute_force_on_the_unseen_fold(spark):
+    texts, labels = zip(*(example(seed) for seed in range(120)))
+    labels = [label ^ (at % 7 == 3) for at, label in enumerate(labels)]
+    documents = frame(spark, list(enumerate(texts)))
+    fitted = fit_toxicity_model(documents, frame(spark, list(enumerate(labels)), LABELS), n_trees=3)
+
+    def raw(text, fold):
+        features = Vectors.dense(dense_features(pa.array([text]), fitted.lexicon, np.array([fold]))[0])
+        return fitted.trees.predictProbability(features)[1]
+
+    folds = dict(documents.selectExpr("doc_id", f"pmod(xxhash64(text), {FOLDS})").collect())
+    cells = [[[at for at in folds if (folds[at], labels[at]) == (k, toxic)] for k in range(FOLDS)] for toxic in (0, 1)]
+    unseen = [at for own in cells for at in min(own, key=len)]
+    x, y = np.array([(0, 0), (1, 1), *((raw(texts[at], 0), labels[at]) for at in unseen)]).T
+    knots = np.unique(x)
+    levels = [max(min(y[(x >= a) & (x <= b)].mean() for b in x[x >= at]) for a in x[x <= at]) for at in knots]
+    expected = np.interp([raw(text, FOLDS) for text in texts], knots, levels)
+    found = [score for _, score in sorted(score_toxicity(documents, fitted).collect())]
+    assert found == pytest.approx(expected, abs=1e-5) and 0 < sum(y) < 20
+
+
+def test_no_term_that_passes_the_lift_test_is_cut(spark):
+    slurs = " ".join(f"zorbak{at}" for at in range(25_000))
+    texts = [f"{slurs} {slurs} {slurs} {at}" for at in range(4)] + ["fine " * 300_000 + str(at) for at in range(4)]
+    labels = frame(spark, [(at, int(at < 4)) for at in range(8)], LABELS)
+    fitted = fit_toxicity_model(frame(spark, list(enumerate(texts))), labels, n_trees=1)
+    assert len(fitted.lexicon.terms[0]) == 25_000
+
+
 @pytest.mark.parametrize(("labels", "expected"), [([], [0, 0]), ([(1, 1)], [1, 1]), ([(1, 1), (2, 0)], [1, 0])])
 def test_hardly_any_labels(spark, labels, expected):
     documents = frame(spark, [(1, "idiot"), (2, None)])

@@ -23,12 +23,9 @@ from wellcycle.scratch import scratch_scope
 from wellcycle.tasks import to_lists, to_matrix
 
 MAX_EXAMPLES = 50_000
-MAX_TERMS = 20_000
 FOLDS = 5
 # A term counts this often at most in one text, and is learned if toxic texts use it this many times as much.
 COUNTED_USES, MIN_LIFT = 3, 5
-# The first fold is kept for calibration if it and the rest each have this many examples of both classes.
-MIN_CLASS_EXAMPLES = 20
 EXAMPLES_PER_TASK = 20_000
 # The share of the trees' own probability in a score, which orders the texts within a flat step of the calibration.
 TIE_BREAK = 1e-6
@@ -54,9 +51,12 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the texts of the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
-    The lexicon of at most ``MAX_TERMS``, the trees and the calibration are fitted on the whole texts of a uniform
-    sample of at most ``max_examples``. Null labels and labels without a document are ignored. Copies of a text are one
-    example, which is toxic if any of their labels says so.
+    All is fitted on the whole texts of a uniform sample of at most ``max_examples``, which also bounds the lexicon. The
+    trees grow on four folds of it and are calibrated on the fifth, at every size. The calibration is anchored at 0 and
+    1, so where that fold has nothing to say, it interpolates.
+
+    Null labels and labels without a document are ignored. Copies of a text are one example, which is toxic if any of
+    their labels says so.
     """
     with scratch_scope(documents.sparkSession):
         examples = stage(_examples(document_texts(documents), labels, max_examples), "toxicity-examples")
@@ -66,15 +66,18 @@ def fit_toxicity_model(
         base_rate = float(sizes[:, 1].sum() / max(sizes.sum(), 1))
         if not sizes.sum(axis=0).all():
             return ToxicityModel(base_rate)
+        # Each class calibrates with its smallest fold, so that the trees see even a class of one example.
+        smallest = F.get(F.lit(sizes.argmin(axis=0).tolist()), "toxic")
+        examples = examples.withColumn("fold", F.pmod(F.col("fold") - smallest, F.lit(FOLDS)))
         lexicon = _learn_lexicon(examples, insults)
         described = stage(_with_features(examples, lexicon), "toxicity-features")
         described = described.coalesce(math.ceil(sizes.sum() / EXAMPLES_PER_TASK))
-        growing = calibrating = described.withColumn("features", array_to_vector("features"))
-        if min(sizes[0].min(), sizes[1:].sum(axis=0).min()) >= MIN_CLASS_EXAMPLES:
-            growing, calibrating = growing.where("fold > 0"), calibrating.where("fold = 0")
+        described = described.withColumn("features", array_to_vector("features"))
         booster = GBTClassifier(labelCol="toxic", maxIter=n_trees, maxDepth=depth, maxBins=256, stepSize=0.3, seed=0)
-        trees = booster.fit(growing)
-        calibration = IsotonicRegression(featuresCol="raw", labelCol="toxic").fit(_with_raw_score(calibrating, trees))
+        trees = booster.fit(described.where("fold > 0"))
+        anchors = documents.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS raw", "int(id) AS toxic")
+        unseen = _with_raw_score(described.where("fold = 0"), trees).select("raw", "toxic")
+        calibration = IsotonicRegression(featuresCol="raw", labelCol="toxic").fit(unseen.union(anchors))
         return ToxicityModel(base_rate, lexicon, trees, calibration)
 
 
@@ -82,7 +85,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score``, the calibrated probability of being toxic, for every row.
 
     Each row is scored on its whole text alone, however long, also if it is repeated or its id is null. A null text is
-    scored as an empty one, all of whose features are 0.
+    scored as an empty one, all of whose features are 0. Texts that the calibration cannot tell apart keep the order
+    of the trees' own scores, and equal texts tie. Further columns are not read, and an empty table gives no rows.
     """
     if model.trees is None:
         return documents.select("doc_id", F.lit(model.base_rate).alias("score"))
@@ -143,8 +147,8 @@ def _learn_lexicon(examples: DataFrame, insults: tuple[str, ...]) -> Lexicon:
     lifts = [(uses(1, fold) + 1) / ((uses(0, fold) + 1) * exposure + 1) for fold, exposure in enumerate(exposures)]
     weights = F.array(*(F.when(lift >= MIN_LIFT, F.log(lift)).otherwise(0).cast("float") for lift in lifts))
     weighed = counted.where("stem_length >= 0").withColumn("weights", weights).where(F.array_max("weights") > 0)
-    best = weighed.orderBy(F.array_max("weights").desc(), "stem_length", "term").limit(MAX_TERMS).drop("uses").toArrow()
-    by_length = {length: best.filter(pc.equal(best["stem_length"], length)) for length in STEM_LENGTHS}
+    learned = weighed.drop("uses").toArrow()
+    by_length = {length: learned.filter(pc.equal(learned["stem_length"], length)) for length in STEM_LENGTHS}
     return Lexicon(
         tuple(insults),
         {length: found["term"].combine_chunks() for length, found in by_length.items()},
