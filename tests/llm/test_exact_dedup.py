@@ -1,8 +1,10 @@
 import hashlib
+import re
 
 import pytest
 
 from tests.llm.corpus import frame, prose
+from wellcycle.llm import frames
 from wellcycle.llm.exact_dedup import drop_exact_copies, exact_groups
 
 LONG = prose(100_000, 0)
@@ -32,3 +34,16 @@ def test_kept_rows_keep_their_columns(spark):
     assert sorted((row.doc_id, row.lang, row.digest) for row in kept.collect()) == [
         (2, "de", "extra"), (3, "fr", "extra")
     ]
+
+
+def test_contents_are_salted_before_they_are_shuffled(spark, monkeypatch):
+    plans, materialize = {}, frames.materialize
+
+    def record(rows, purpose, **options):
+        plans[purpose] = rows._jdf.queryExecution().executedPlan().toString()
+        return materialize(rows, purpose, **options)
+
+    monkeypatch.setattr(frames, "materialize", record)
+    exact_groups(frame(spark, ROWS))
+    way_of_the_contents = plans["salted-groups"].partition("MapInArrow")[0]
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#\w+, (\w+)", way_of_the_contents) == [("digest", "salt")]

@@ -9,11 +9,11 @@ from collections.abc import Callable
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellcycle.llm.batches import chunks
-from wellcycle.llm.frames import having_key, stage
+from wellcycle.llm.frames import sieve, stage
 from wellcycle.scratch import scratch_scope
 
 SALTS = 256
@@ -31,6 +31,7 @@ def exact_groups(documents: DataFrame, salts: int = SALTS, digest: Callable[[byt
     One row per row of ``documents`` that has an id: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the
     ``digest`` of the lower-cased text in UTF-8. A null text equals an empty one, and texts of any length are compared
     whole. Repeated rows are copies like any other: each counts in ``group_size``, and only one is ``kept``.
+    Further columns are not read, and an empty table gives no rows.
     """
     texts = documents.where(F.col("doc_id").isNotNull())
     texts = texts.select(
@@ -54,9 +55,11 @@ def exact_groups(documents: DataFrame, salts: int = SALTS, digest: Callable[[byt
     with scratch_scope(documents.sparkSession):
         rows = stage(texts.mapInArrow(fingerprint, "doc_id long, digest string"), "digests", outlive_scope=True)
         # A text with a digest of its own has no copy, so its content need not travel any further.
-        contested = stage(rows.groupBy("digest").count().where("count > 1"), "contested-digests")
+        parts = rows.groupBy("digest", _salt(F.col("doc_id"), salts)).count()
+        parts = parts.withColumn("count", F.sum("count").over(Window.partitionBy("digest")))
+        contested = stage(parts.where("count > 1").drop("count"), "contested-digests")
         local = texts.mapInArrow(combine_locally, "content binary, members array<long>, digest string")
-        salted = stage(_combine_salted(having_key(local, contested, "digest"), salts), "salted-groups")
+        salted = stage(_combine_salted(sieve(local, contested, "digest"), contested, salts), "salted-groups")
         copies = stage(_combine_globally(salted), "copies", outlive_scope=True)
     alone = rows.join(copies, ["doc_id", "digest"], "left_anti")
     return alone.selectExpr("doc_id", "doc_id AS keep_id", "1L AS group_size", "true AS kept", "digest").union(copies)
@@ -72,10 +75,17 @@ def _content(chunk: pa.RecordBatch) -> pa.Array:
     return pc.ascii_lower(chunk["text"]).cast(pa.binary())
 
 
-def _combine_salted(local: DataFrame, salts: int) -> DataFrame:
-    """Merge local groups of equal content within each salt. One row of each merged group keeps the content."""
-    salted = local.withColumn("winner", F.array_max("members"))
-    salted = salted.withColumn("salt", F.pmod(F.xxhash64("winner"), F.lit(salts))).repartition("digest", "salt")
+def _salt(doc_id: Column, salts: int) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(salts)).alias("salt")
+
+
+def _combine_salted(local: DataFrame, contested: DataFrame, salts: int) -> DataFrame:
+    """Merge local groups of equal content within each salt. One row of each merged group keeps the content.
+
+    Contents are salted before their one shuffle, which serves both the join with ``contested`` and the merge.
+    """
+    salted = local.withColumn("winner", F.array_max("members")).select("*", _salt(F.col("winner"), salts))
+    salted = salted.repartition("digest", "salt").join(contested, ["digest", "salt"])
     equal = Window.partitionBy("digest", "salt", "content").orderBy(F.desc("winner"))
     whole = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return salted.withColumn("row", F.monotonically_increasing_id()).select(
