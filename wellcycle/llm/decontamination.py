@@ -7,6 +7,9 @@ its signatures need. Signatures come from one-permutation hashing: the hash rang
 its minimum. Items are signed once per partition, pairs with enough equal slots are candidates, and each candidate is
 verified on the shingles themselves. Only DataFrame functions are used.
 
+Wording that many items share, such as a question's template, would pair every document that quotes it with each of
+them. Items are therefore probed by their rarer shingles alone, and signatures are sized for the overlap that is left.
+
 Words are runs of letters, marks and digits in lower case, so punctuation and layout do not hide an item.
 """
 
@@ -20,6 +23,8 @@ from wellcycle.llm.frames import document_texts, having_key, readable_text, siev
 from wellcycle.scratch import scratch_scope
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
+# A shingle is common wording if more items than this have it.
+RARE_HOLDERS = 4
 
 
 def contained_items(
@@ -32,19 +37,22 @@ def contained_items(
 
     An item with fewer words than a shingle is looked for as one phrase. Null and wordless texts match nothing, and
     texts of any length are searched whole. Repeated rows count once on either side. A null ``item_id`` stays null.
+    Further columns are not read, and if either table is empty there are no pairs.
     """
     if not (0 < threshold <= 1 and 0 < miss_rate < 1 and shingle_words >= 1):
         raise ValueError("the threshold and the miss rate must lie between 0 and 1, and a shingle needs a word")
     texts = document_texts(documents)
     with scratch_scope(documents.sparkSession):
         items = stage(_item_shingles(benchmark, shingle_words, threshold), "item-shingles")
-        widths, fewest = items.agg(F.collect_set("width"), F.min("needed")).first()
+        probes = stage(_probes(items), "item-probes")
+        widths, fewest = probes.agg(F.collect_set("width"), F.min("needed_probes")).first()
         widths, load = sorted(widths) or [shingle_words], slot_load(fewest or 1, miss_rate)
         # A document and an item that it contains have at most size / threshold shingles between them.
         slots_per_shingle = 1 / (threshold * load)
-        slots = stage(sieve(_document_signatures(texts, widths, slots_per_shingle), items, "minimum"), "document-slots")
+        signatures = _document_signatures(texts, widths, slots_per_shingle)
+        slots = stage(sieve(signatures, probes, "minimum"), "document-slots")
         partitions = slots.agg(F.collect_set("size_partition")).first()[0]
-        index = stage(_item_signatures(items, partitions, slots_per_shingle, load, miss_rate), "item-slots")
+        index = stage(_item_signatures(probes, partitions, slots_per_shingle, load, miss_rate), "item-slots")
         agreeing = slots.join(index, ["size_partition", "minimum"]).groupBy("doc_id", "item", "equal_slots").count()
         candidates = stage(agreeing.where("count >= equal_slots").select("doc_id", "item"), "candidates")
         return stage(_verified(candidates, texts, items, widths), "contained-items", outlive_scope=True)
@@ -136,23 +144,31 @@ def _item_shingles(benchmark: DataFrame, shingle_words: int, threshold: float) -
     )
 
 
+def _probes(items: DataFrame) -> DataFrame:
+    """Each item's shingles less its common wording, with the ``needed_probes`` that a document containing it holds.
+
+    The commonest go first, and so many stay that a document cannot reach the threshold without one of them.
+    """
+    common = stage(items.groupBy("minimum").count().where(F.col("count") > RARE_HOLDERS), "common-wording")
+    item = Window.partitionBy("item")
+    commonness = F.row_number().over(item.orderBy(F.desc_nulls_last("count"), "minimum"))
+    is_spent = F.isnotnull("count") & (commonness < F.col("needed"))
+    ranked = items.drop("shingle").join(common, "minimum", "left").withColumn("spent", is_spent)
+    left = ranked.withColumn("needed_probes", F.col("needed") - F.count_if("spent").over(item)).where("NOT spent")
+    return left.select("item", "width", "needed", "needed_probes", "minimum")
+
+
 def _item_signatures(
-    items: DataFrame, partitions: list[int], slots_per_shingle: float, load: float, miss_rate: float
+    probes: DataFrame, partitions: list[int], slots_per_shingle: float, load: float, miss_rate: float
 ) -> DataFrame:
     """Each item's slot minima in every partition that could contain it, and how many ``equal_slots`` make a candidate.
 
-    Hoeffding's bound gives the number of equal slots that a true pair all but surely has. All except one of these can
-    be spent on leaving out the wording that an item shares with others, such as a question's template, which would
-    otherwise pair every document that has it with every such item.
+    Hoeffding's bound gives the number of equal slots that a true pair all but surely has, which grows with the item.
     """
-    spread = F.sqrt(F.col("needed") * (-math.log(miss_rate) / 2))
-    sure = F.greatest(F.floor(F.col("needed") * _chance_to_win(load) - spread), F.lit(1))
-    common = stage(items.groupBy("minimum").count().where("count > 1"), "common-wording")
-    item = Window.partitionBy("item")
-    commonness = F.row_number().over(item.orderBy(F.desc_nulls_last("count"), "minimum"))
-    ranked = items.join(common, "minimum", "left").withColumn("spent", F.isnotnull("count") & (commonness < sure))
-    telling = ranked.withColumn("equal_slots", sure - F.count_if("spent").over(item)).where("NOT spent")
-    sized = telling.withColumn("size_partition", F.explode(F.lit(partitions).cast("array<int>")))
+    spread = F.sqrt(F.col("needed_probes") * (-math.log(miss_rate) / 2))
+    sure = F.greatest(F.floor(F.col("needed_probes") * _chance_to_win(load) - spread), F.lit(1))
+    partition = F.explode(F.lit(partitions).cast("array<int>"))
+    sized = probes.select("*", sure.alias("equal_slots"), partition.alias("size_partition"))
     slot = F.call_function("div", F.col("minimum"), _slot_width(slots_per_shingle)).alias("slot")
     slots = sized.where("pow(2, size_partition) >= needed").groupBy("item", "equal_slots", "size_partition", slot)
     return slots.agg(F.min("minimum").alias("minimum")).drop("slot")
