@@ -44,14 +44,33 @@ def test_every_template_wins_against_its_look_alikes(spark):
     assert found == [[(template.license, 1.0, at)] for at, template in enumerate(TEMPLATES)]
 
 
-def test_odd_rows_and_the_strictest_of_several(spark):
+def test_odd_rows_and_notices_far_apart(spark):
     both = f"Released under the “MIT License”. {prose(200_000, 0)} All rights reserved. All rights reserved."
     rows = [(1, None), (2, ""), (3, "all rights"), (4, "reserved"), (5, both), (None, "CC BY 4.0"), (2, "")]
     scanned = scan_licenses(frame(spark, rows).coalesce(1)).collect()
-    assert [row.license for row in scanned] == [None] * 4 + ["All-Rights-Reserved", "CC-BY-4.0", None]
+    assert [row.license for row in scanned] == [None] * 4 + ["MIT", "CC-BY-4.0", None]
     assert [hit[3:] for hit in scanned[4].notices] == [(1, 5), (200_005, 200_008), (200_008, 200_011)]
 
 
+def test_common_notices_get_their_own_names_and_the_strictest_grant_decides(spark):
+    # The copyright holder is made up for the test.
+    reservation = "Copyright (c) 2020 Example Org. All rights reserved."
+    conditions = "with or without\nmodification, are permitted provided that the following conditions are met:"
+    expected = {
+        f"{reservation}\n\nRedistribution and use in source and binary forms, {conditions}": ("BSD", "permissive"),
+        reservation: ("All-Rights-Reserved", "restricted"),
+        "Licensed under the GNU General Public License, version 1.": ("GPL-1.0", "copyleft"),
+        "Licensed under the GNU General Public License, version 7.": (None, None),
+        "Licensed under the Apache License, Version 2.5": (None, None),
+        "// SPDX-License-Identifier: GPL-3.0-only": ("GPL-3.0", "copyleft"),
+        "/* SPDX-License-Identifier: BSD-3-Clause */": ("BSD-3-Clause", "permissive"),
+        "Photo: CC BY-NC 2.0": ("CC-BY-NC-2.0", "restricted"),
+        "Code under the MIT License, pictures CC BY-ND 4.0.": ("CC-BY-ND-4.0", "restricted"),
+    }
+    scanned = sorted(scan_licenses(frame(spark, list(enumerate(expected)))).collect())
+    assert [(row.license, row.category) for row in scanned] == list(expected.values())
+
+
 def test_a_notice_is_found_although_its_template_lost_at_an_earlier_place(spark):
     gnu = "under the GNU General Public License, version"
     texts = [f"licensed {gnu} 3 {prose(gap, gap)} distributed {gnu} 2" for gap in (0, 1, 50)]

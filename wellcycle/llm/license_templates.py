@@ -1,52 +1,60 @@
 """The wording by which common licences are recognised."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A notice or passage that names ``license``, an SPDX identifier where there is one, and its ``category``."""
+    """A notice or passage that names ``license``, an SPDX identifier where there is one, and its ``category``.
+
+    If it is ``versioned``, its last words give the version, and no text that differs in those is a match.
+    """
 
     license: str
     category: str
     text: str
+    versioned: bool = False
 
 
 def _notices(license_id: str, category: str, *texts: str) -> tuple[Template, ...]:
-    return tuple(Template(license_id, category, text) for text in texts)
+    return tuple(Template(license_id, category, text, text[-1].isdigit()) for text in texts)
+
 
+def _tagged(license_id: str, category: str, *texts: str) -> tuple[Template, ...]:
+    return _notices(license_id, category, f"SPDX-License-Identifier: {license_id}", *texts)
 
-def _gnu(license_id: str, name: str, version: str) -> tuple[Template, ...]:
-    return _notices(
-        f"{license_id}-{version}" if "." in version else f"{license_id}-{version}.0",
-        "copyleft",
-        f"licensed under the {name}, version {version}",
-        f"under the terms of the {name} as published by the Free Software Foundation, either version {version}",
-    )
 
+def _gnu(code: str, name: str, *versions: str) -> Iterator[Template]:
+    for version in versions:
+        yield from _tagged(
+            f"{code}-{version}" if "." in version else f"{code}-{version}.0",
+            "copyleft",
+            f"licensed under the {name}, version {version}",
+            f"under the terms of the {name} as published by the Free Software Foundation, either version {version}",
+        )
 
-def _creative_commons(code: str, name: str, category: str) -> tuple[Template, ...]:
-    return tuple(
-        Template(f"CC-{code}-{version}", category, text)
-        for version in ("3.0", "4.0")
-        for text in (f"CC {code} {version}", f"Creative Commons {name} {version}")
-    )
 
+def _creative_commons(code: str, name: str, category: str) -> Iterator[Template]:
+    for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+        texts = (f"CC {code} {version}", f"Creative Commons {name} {version}")
+        yield from _notices(f"CC-{code}-{version}", category, *texts)
 
+
+# A reservation grants nothing, and stands in the copyright line of many free licences.
+RESERVATION = "All-Rights-Reserved"
 # The usual one-line notices, and the opening passages of the licences' published texts.
 TEMPLATES = (
-    *_notices(
+    *_tagged(
         "MIT",
         "permissive",
         "under the MIT License",
-        "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction',
     ),
-    *_notices(
+    *_tagged(
         "Apache-2.0",
         "permissive",
         "Licensed under the Apache License, Version 2.0",
-        "SPDX-License-Identifier: Apache-2.0",
         "Apache License, Version 2.0, January 2004",
     ),
     *_notices(
@@ -56,18 +64,22 @@ TEMPLATES = (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
     ),
-    *_notices(
+    *_tagged("BSD-2-Clause", "permissive", "BSD 2-Clause License"),
+    *_tagged("BSD-3-Clause", "permissive", "BSD 3-Clause License"),
+    *_tagged("BSL-1.0", "permissive", "Distributed under the Boost Software License, Version 1.0"),
+    *_tagged("Zlib", "permissive"),
+    *_tagged(
         "ISC",
         "permissive",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear",
     ),
-    *_gnu("GPL", "GNU General Public License", "2"),
-    *_gnu("GPL", "GNU General Public License", "3"),
-    *_gnu("LGPL", "GNU Lesser General Public License", "2.1"),
-    *_gnu("LGPL", "GNU Lesser General Public License", "3"),
+    *_gnu("GPL", "GNU General Public License", "1", "2", "3"),
+    *_gnu("LGPL", "GNU Library General Public License", "2"),
+    *_gnu("LGPL", "GNU Lesser General Public License", "2.1", "3"),
     *_gnu("AGPL", "GNU Affero General Public License", "3"),
-    *_notices(
+    *_tagged("EPL-2.0", "copyleft", "under the terms of the Eclipse Public License 2.0"),
+    *_tagged(
         "MPL-2.0", "copyleft", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"
     ),
     *_creative_commons("BY", "Attribution", "permissive"),
@@ -76,9 +88,9 @@ TEMPLATES = (
     *_creative_commons("BY-NC", "Attribution-NonCommercial", "restricted"),
     *_creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "restricted"),
     *_creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "restricted"),
-    *_notices("CC0-1.0", "public-domain", "CC0 1.0 Universal"),
-    *_notices("Unlicense", "public-domain", "This is free and unencumbered software released into the public domain"),
-    *_notices("All-Rights-Reserved", "restricted", "All rights reserved"),
+    *_tagged("CC0-1.0", "public-domain", "CC0 1.0 Universal"),
+    *_tagged("Unlicense", "public-domain", "This is free and unencumbered software released into the public domain"),
+    *_notices(RESERVATION, "restricted", "All rights reserved"),
 )
 # From the freest to the strictest.
 CATEGORIES = ("public-domain", "permissive", "copyleft", "restricted")

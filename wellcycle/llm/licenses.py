@@ -34,7 +34,7 @@ from wellcycle.llm.batches import (
     word_hashes,
 )
 from wellcycle.llm.frames import readable_text
-from wellcycle.llm.license_templates import CATEGORIES, TEMPLATES, Template
+from wellcycle.llm.license_templates import CATEGORIES, RESERVATION, TEMPLATES, Template
 
 SHINGLE_WORDS = 3
 BAND_ROWS = 2
@@ -67,9 +67,11 @@ def scan_licenses(
 
     One row per row of ``documents``, repeated or not, with an id or not: ``doc_id``; ``notices``, each with
     ``license``, ``category``, ``containment`` and its span from ``first_word`` up to ``end_word``; and the ``license``
-    and ``category`` of the strictest one, or null. A null, empty or unlicensed text has no notices. A template is
-    reported at every place where it is found; where notices overlap, the better one wins, then the longer and earlier
-    template, and then the first place.
+    and ``category`` of the strictest one, or null. "All rights reserved" decides only where no licence is granted.
+
+    A null, empty or unlicensed text has no notices. A template is reported at every place where it is found; where
+    notices overlap, the better one wins, then the longer and earlier template, and then the first place. Further
+    columns are not read, and an empty table gives no rows.
 
     A notice right at the threshold is missed at most at ``miss_rate``, and a verbatim one far more rarely.
     """
@@ -83,6 +85,7 @@ def scan_licenses(
 
     def strictness(notice):
         rank = F.array_position(F.lit(list(CATEGORIES)), notice["category"])
+        rank = F.when(notice["license"] == RESERVATION, -1).otherwise(rank)
         return F.struct(
             rank.alias("rank"), *(notice[name].alias(name) for name in ("containment", "license", "category"))
         )
@@ -120,6 +123,7 @@ class _TemplateIndex:
         spans = [slice(first, end) for first, end in zip(words.bounds, words.bounds[1:])]
         phrases = [_phrases(spellings, words.codes[span]) for span in spans]
         self.lengths, self.phrases = [len(own) for own in phrases], [set(own) for own in phrases]
+        self.versions = [own[-1] if template.versioned else None for template, own in zip(templates, phrases)]
         self.needed = [max(math.ceil(len(own) * threshold - 1e-9), 1) for own in self.phrases]
         sizes = zip(self.lengths, map(len, self.phrases), self.needed)
         self.bandings = [choose_banding(*size, miss_rate) for size in sizes]
@@ -172,7 +176,7 @@ class _TemplateIndex:
         places = [place for place, phrase in enumerate(phrases) if phrase in self.phrases[number]]
         if len(places) < self.needed[number]:
             return
-        length, inside, oldest, coming = self.lengths[number], Counter(), 0, 0
+        length, version, inside, oldest, coming = self.lengths[number], self.versions[number], Counter(), 0, 0
         for last in sorted({*places, *(place + length for place in places)}):
             if coming < len(places) and places[coming] == last:
                 inside[phrases[last]] += 1
@@ -180,7 +184,7 @@ class _TemplateIndex:
             if places[oldest] == last - length:
                 inside -= Counter([phrases[places[oldest]]])
                 oldest += 1
-            if len(inside) >= self.needed[number]:
+            if len(inside) >= self.needed[number] and (version is None or version in inside):
                 yield len(inside), places[oldest], places[coming - 1]
 
     def _without_overlaps(self, matches: set[tuple[int, int, int, int]]) -> list[dict]:
