@@ -1,7 +1,9 @@
+import json
 import math
 import shutil
 from itertools import accumulate
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +14,9 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import frame, prose, table
-from wellcycle.llm import frames, token_encoder
+from wellcycle.llm import frames, token_encoder, token_files
 from wellcycle.llm.elias_fano import EliasFano
-from wellcycle.llm.token_encoder import TokenEncoder
+from wellcycle.llm.token_encoder import TokenEncoder, treats_words_alone
 from wellcycle.llm.token_files import TokenShard, read_token_files, write_token_files
 
 AWKWARD = [*"aZ.,' \n\t\x0b\x1c\x85\xa0\x00éΣİß1-́", "'s", "'ll", "the", "<|endoftext|>", "<|ENDOFTEXT|>", "漢", "🙂"]
@@ -57,6 +59,21 @@ def test_ids_are_those_of_the_library(encoder, texts):
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
 
 
+@pytest.mark.parametrize(
+    "change",
+    [
+        {"normalizer": {"type": "Replace", "pattern": {"String": "new york"}, "content": "nyc"}},
+        {"pre_tokenizer": None},
+        {"pre_tokenizer": {"type": "WhitespaceSplit"}},
+        {"added_tokens": [{"content": "<two words>"}]},
+        {"model": {"type": "BPE", "dropout": 0.1}},
+    ],
+)
+def test_any_step_that_may_reach_across_words_has_texts_encoded_whole(tokenizer_dir, change):
+    definition = json.loads(Path(tokenizer_dir, "word_bpe_49k.json").read_text(encoding="utf-8"))
+    assert treats_words_alone(definition) and not treats_words_alone(definition | change)
+
+
 def test_the_memory_of_words_is_bounded(tokenizer_dir, monkeypatch):
     monkeypatch.setattr(token_encoder, "REMEMBERED_WORDS", 100)
     encoder, text = TokenEncoder(Path(tokenizer_dir, "word_bpe_49k.json").read_text(encoding="utf-8")), prose(2000, 0)
@@ -111,3 +128,11 @@ def test_stored_rows_keep_their_order_without_a_shuffle(spark, configure, tokeni
     assert [row.doc_id for row in found] == [doc_id for doc_id, _ in rows]
     assert [row.start for row in found] == list(accumulate((len(row.ids) for row in found[:-1]), initial=0))
     assert spark.read.parquet(f"{folder}/manifest").count() > 5
+
+
+def test_a_folder_in_an_object_store_is_opened_under_the_name_that_arrow_knows(monkeypatch):
+    # A stand-in for the store, whose bucket is made up for the test.
+    store = SimpleNamespace(FileSystem=SimpleNamespace(from_uri=lambda uri: (uri, "path")))
+    monkeypatch.setattr(token_files, "fs", store)
+    assert token_files._locate("s3a://example/my tokens", "a") == ("s3://example/my%20tokens", "path/shards/a")
+    assert token_files._locate("hdfs://example:8020/tokens", "a")[0] == "hdfs://example:8020/tokens"

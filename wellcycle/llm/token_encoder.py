@@ -1,5 +1,7 @@
 """Turn batches of texts into token ids with a tokenizer of the ``tokenizers`` library."""
 
+import json
+import re
 from array import array
 
 import numpy as np
@@ -12,21 +14,43 @@ REMEMBERED_WORDS = 600_000
 LONGEST_REMEMBERED = 32
 # The Latin letters end here. Unlike some later ones, they are normalised the same wherever they stand.
 LATIN_END = 0x250
-# Made-up texts with every kind of place at which encoding word by word could differ from encoding whole texts.
-PROBES = (
-    " The quick,brown fox's  den. It'll do.\tA\nb\vc\fd\r\ne ",
-    "McDonald ÉCOLE Straße İstanbul naïveTé",
-    "x... y.,!z ,a .b e.g., www.site.org 3.14, 1,000 (a.) a.'s",
-    "Café. é, ́a a.́ ΟΔΟΣ. İ,ß 漢字. 🙂, a b\u0085c\x1fd",
+# The steps of a tokenizer's definition that are known to treat every word by itself. These normalisers look no further
+# than a character and its marks; these splitters drop white space and end a run of letters at a full stop or comma.
+LOCAL_NORMALIZERS = (
+    *({"type": kind} for kind in ("NFC", "NFD", "Lowercase")),
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+WORD_SPLITTERS = (
+    {"type": "Whitespace"},
+    {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True},
+)
+BYTE_SPELLING = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}
+
+
+def treats_words_alone(definition: dict) -> bool:
+    """Whether a tokenizer's definition shows that a text's ids are those of its words, each encoded by itself."""
+
+    def steps(name: str, members: str) -> list[dict]:
+        step = definition.get(name)
+        return step.get(members, [step]) if step else []
+
+    splitter, *later = steps("pre_tokenizer", "pretokenizers") or [None]
+    added = definition.get("added_tokens", [])
+    return (
+        all(step in LOCAL_NORMALIZERS for step in steps("normalizer", "normalizers"))
+        and splitter in WORD_SPLITTERS
+        and all(BYTE_SPELLING.items() <= step.items() for step in later)
+        and all(re.fullmatch(r"[<\[][^\s.,]*[>\]]", token["content"]) for token in added)
+        and not definition["model"].get("dropout")
+    )
 
 
 class TokenEncoder:
     """Encodes texts without special tokens, truncation or padding.
 
-    Most words of a corpus repeat. If the tokenizer drops white space and ends a word at a full stop or comma, which is
-    tried on ``PROBES`` and on its added tokens, each distinct word is encoded once and up to ``REMEMBERED_WORDS`` are
-    remembered; words of Latin letters go straight to its model. Any other tokenizer is given whole texts.
+    Most words of a corpus repeat. If the tokenizer ``treats_words_alone``, each distinct word is encoded once and up to
+    ``REMEMBERED_WORDS`` are remembered; words of Latin letters go straight to its model. Any other gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -36,9 +60,7 @@ class TokenEncoder:
         self.known: dict[str, bytes] = {}
         self.model, self.spellings = self.tokenizer.model, _model_spellings(self.tokenizer)
         self.letters = frozenset(map(chr, self.spellings))
-        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        probes = pa.array([*PROBES, *(f"a{token}. {token} b" for token in added)])
-        self.by_word = all(map(np.array_equal, self._encode_whole(probes), self._encode_by_word(probes)))
+        self.by_word = treats_words_alone(json.loads(definition))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text among them."""

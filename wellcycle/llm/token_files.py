@@ -8,13 +8,14 @@ The array is stored in shards, each of three files in ``<folder>/shards``:
 
 ``<folder>/manifest`` is a Parquet table of the shards, with the number of each one's first document and first id in
 the whole array. It is written last, and lists only files of task attempts that succeeded. Executors reach the folder
-through ``pyarrow.fs``.
+through ``pyarrow.fs``, so a ``file:`` folder must be a mount that they share.
 """
 
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,8 @@ SHARD_DOCUMENTS = 1 << 20
 DOCUMENTS_PER_READ = 256
 # Runs whose names agree in so many characters, a thousand tasks or a hundred part files, are added up together.
 RUN_PREFIX = 11
+# Hadoop's names for the file systems that Arrow calls otherwise.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def write_token_files(
@@ -53,7 +56,7 @@ def write_token_files(
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library on the submitting machine. A null or empty text
     becomes the end id alone. Rows without an id are skipped, repeated rows are all written, and ties in ``order`` go by
     id and then by text. A shard is closed once it passes ``shard_tokens``; a document is never divided between shards.
-    An empty table gives an empty manifest.
+    Further columns are not read, and an empty table gives an empty manifest.
 
     With ``order=None``, rows that are read from files keep the order in which they are stored, and no text is shuffled.
     Other rows then go in order of id.
@@ -199,9 +202,12 @@ class _ShardWriter:
 
 
 def _locate(folder: str, name: str) -> tuple[fs.FileSystem, str]:
-    # Hadoop leaves paths unescaped, so a local one is not parsed as a URI.
-    local = folder.startswith(("file:", "/"))
-    files, path = (fs.LocalFileSystem(), folder.removeprefix("file:")) if local else fs.FileSystem.from_uri(folder)
+    # Hadoop leaves paths unescaped, so they are not URIs as they stand.
+    if folder.startswith(("file:", "/")):
+        files, path = fs.LocalFileSystem(), folder.removeprefix("file:")
+    else:
+        scheme, _, rest = folder.partition(":")
+        files, path = fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
     return files, f"{path}/shards/{name}"
 
 
