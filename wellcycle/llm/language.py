@@ -123,6 +123,8 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     Each row is judged on its whole text alone, also if it is repeated or its id is null. A text that is null or has no
     letter, and any text if the model knows no language, is ``und`` with score 0. Ties go to the first language by name.
+    A text may have any length that a task can hold some fifty times. Further columns are not read, and an empty table
+    gives no rows.
     """
     predicted = documents.select("doc_id", model.predictor(documents.sparkSession).alias("prediction"))
     return predicted.select("doc_id", "prediction.*")
@@ -133,8 +135,11 @@ def drop_unidentified(
 ) -> DataFrame:
     """The rows, with all their columns, that reach ``min_score`` in one of ``languages``, by default any learned one.
 
-    A model that knows no language identifies nothing, so nothing stays.
+    A model that knows no language has no ground to reject a text, so unless ``languages`` are asked for, every text
+    with a letter stays.
     """
+    if not model.languages and languages is None:
+        return documents.where(readable_text().rlike(r"\p{L}"))
     packed = documents.select(F.struct("*").alias("document"), model.predictor(documents.sparkSession).alias("found"))
     wanted = F.col("found.lang_pred").isin(list(model.languages if languages is None else languages))
     return packed.where(wanted & (F.col("found.score") >= min_score)).select("document.*")
