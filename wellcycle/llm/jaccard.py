@@ -31,6 +31,9 @@ from wellcycle.llm.set_relations import Tile
 from wellcycle.scratch import scratch_scope
 
 TILE_SHINGLES = 200_000
+# Connecting a crowd takes work in proportion to the size of its tiles, and rounds by the depth of the tree they form.
+CONNECTING_SHINGLES = 20_000
+FAN_OUT = 64
 # A set weighs this much in a tile besides its shingles, which bounds the number of tiny sets in one.
 SET_WEIGHT = 100
 # A set as a node of the link graph, which sorts by the id of its first document.
@@ -65,7 +68,8 @@ def jaccard_groups(
     the very same set. Links are counted where they are found and never written out.
 
     A null, empty or blank text has no shingles and no links. Texts of any length count whole. Repeated rows are copies
-    of each other, and rows that share an id but not a text are separate documents.
+    of each other, and rows that share an id but not a text are separate documents. A pair right at the threshold links.
+    Further columns are not read, and an empty table gives no rows.
     """
     ratio = _as_ratio(threshold, shingle_words)
     with scratch_scope(documents.sparkSession):
@@ -88,22 +92,22 @@ def jaccard_groups(
 def jaccard_components(
     documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_shingles: int = TILE_SHINGLES
 ) -> DataFrame:
-    """``doc_id`` and ``component_id`` exactly as ``jaccard_groups`` gives them, odd rows included.
+    """``doc_id``, ``n_shingles`` and ``component_id`` exactly as ``jaccard_groups`` gives them, odd cases included.
 
-    A first pass joins each side of a following with itself and at most three others, which connects a crowd of near
-    copies. A second joins the strays, the sets outside the following's largest group, with each other and with that
-    group. Only pairs within one group are never compared, so a crowd costs its size times its strays, not its square.
+    A first pass joins each small side of a following with itself and its parent in a tree, which connects a crowd of
+    near copies. A second joins the strays, the sets outside the following's largest group, with each other and with
+    that group. Only pairs within one group are never compared, so a crowd costs its size times its strays.
     """
     ratio = _as_ratio(threshold, shingle_words)
     with scratch_scope(documents.sparkSession):
-        index = _index(documents, shingle_words, ratio, tile_shingles)
+        index = _index(documents, shingle_words, ratio, min(tile_shingles, CONNECTING_SHINGLES))
         roots = connected_components(_tile_links(_tiles(index, _tree_seats(index)), ratio).drop("n_links"))
         if not (seats := _stray_seats(index, roots, tile_shingles)).isEmpty():
             roots = connected_components(roots.union(_tile_links(_tiles(index, seats), ratio).drop("n_links")))
         linked = index.classes.join(roots.selectExpr("node.set_id", "root.doc_id AS root"), "set_id", "left")
         linked = linked.where("copies > 1 OR root IS NOT NULL").selectExpr("digest", "coalesce(root, doc_id) AS root")
         members = index.rows.join(stage(linked, "linked-sets"), "digest", "left")
-        components = members.selectExpr("doc_id", "coalesce(root, doc_id) AS component_id")
+        components = members.selectExpr("doc_id", "size AS n_shingles", "coalesce(root, doc_id) AS component_id")
         return stage(components, "jaccard-components", outlive_scope=True)
 
 
@@ -132,8 +136,8 @@ def jaccard_pairs(
 
 
 def drop_near_copies(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """One row of each group of ``jaccard_groups``, the one with the smallest id, with all its columns."""
-    groups = jaccard_groups(documents, shingle_words, threshold)
+    """One row of each group of ``jaccard_components``, the one with the smallest id, with all its columns."""
+    groups = jaccard_components(documents, shingle_words, threshold)
     firsts = documents.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
     return firsts.dropDuplicates(["doc_id"])
 
@@ -294,9 +298,10 @@ def _all_seats(index: _Index) -> DataFrame:
 
 
 def _tree_seats(index: _Index) -> DataFrame:
-    """Every side of a following faces itself and its neighbours in a binary tree of the sides."""
-    neighbours = "array_distinct(array(side, side DIV 2, 2 * side, 2 * side + 1))"
-    return _seats(_with_sides(index), F.expr(f"filter({neighbours}, other -> other < n_sides)"))
+    """Every side of a following faces itself and its neighbours in a tree of the sides: three seats a set in all."""
+    first, last = f"{FAN_OUT} * side", f"least({FAN_OUT} * (side + 1), n_sides) - 1"
+    children = f"IF({first} < n_sides, sequence({first}, {last}), array())"
+    return _seats(_with_sides(index), F.expr(f"array_union(array(side, side DIV {FAN_OUT}), {children})"))
 
 
 def _stray_seats(index: _Index, roots: DataFrame, tile_shingles: int) -> DataFrame:
