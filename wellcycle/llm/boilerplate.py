@@ -7,19 +7,19 @@ from wellcycle.llm.frames import stage
 from wellcycle.scratch import scratch_scope
 
 BOILERPLATE_RATIO = 0.05
-MIN_PAGES = 3
 
 
-def drop_site_boilerplate(pages: DataFrame, ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
+def drop_site_boilerplate(pages: DataFrame, ratio: float = BOILERPLATE_RATIO) -> DataFrame:
     """Drop from each page (``page_id``, ``host``, ``text``) the lines that over ``ratio`` of its host's pages hold.
 
     Frequency is relative to the site, so a footer goes from a site of five pages, while a line that is common on the
-    web stays where it is rare. A line must also be on ``min_pages`` pages, or a small site would lose everything.
+    web stays where it is rare. A line that only one page holds is no repetition, and one right at the ratio stays.
 
     One row per row of ``pages`` that has an id: ``page_id``, ``host``, the remaining ``text``, ``n_lines`` and
     ``n_dropped``. Lines are trimmed of spaces, tabs and carriage returns, blank ones are not lines, and the rest are
     compared whole by their MD5 digests. A null text is an empty page. Pages with a null or empty host belong to no site
-    and keep every line. A line counts once per page, and a page once however often its row is repeated.
+    and keep every line. A line counts once per page, and a page once however often its row is repeated. Pages and
+    lines may have any length. Further columns are not read, and an empty table gives no rows.
 
     Counts are combined before each shuffle and text is only shuffled by page, so no host is gathered in one task.
     """
@@ -32,7 +32,7 @@ def drop_site_boilerplate(pages: DataFrame, ratio: float = BOILERPLATE_RATIO, mi
     rows = stage(rows.withColumns({"row": F.monotonically_increasing_id(), "digests": digests}), "page-lines")
     sited = rows.where("host != ''")
     with scratch_scope(pages.sparkSession):
-        boilerplate = stage(_frequent_lines(sited, ratio, min_pages), "boilerplate")
+        boilerplate = stage(_frequent_lines(sited, ratio), "boilerplate")
         placed = sited.select("row", "host", F.posexplode("digests").alias("place", "line"))
         dropped = placed.join(boilerplate, ["host", "line"], "left_semi").groupBy("row")
         dropped = stage(dropped.agg(F.collect_list("place").alias("dropped")), "dropped-lines", outlive_scope=True)
@@ -47,10 +47,10 @@ def drop_site_boilerplate(pages: DataFrame, ratio: float = BOILERPLATE_RATIO, mi
     )
 
 
-def _frequent_lines(rows: DataFrame, ratio: float, min_pages: int) -> DataFrame:
+def _frequent_lines(rows: DataFrame, ratio: float) -> DataFrame:
     """``host`` and digest of each ``line`` that is boilerplate there."""
     totals = stage(rows.groupBy("host").agg(F.count_distinct("page_id").alias("host_pages")), "host-pages")
     holders = rows.select("host", "page_id", F.explode("digests").alias("line")).groupBy("host", "line")
-    repeated = holders.agg(F.count_distinct("page_id").alias("pages")).where(F.col("pages") >= min_pages)
+    repeated = holders.agg(F.count_distinct("page_id").alias("pages")).where("pages > 1")
     shares = stage(repeated, "repeated-lines").join(totals, "host")
     return shares.where(F.col("pages") / F.col("host_pages") > ratio).select("host", "line")

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from wellcycle.llm.boilerplate import BOILERPLATE_RATIO, MIN_PAGES
+from wellcycle.llm.boilerplate import BOILERPLATE_RATIO
 from wellcycle.llm.decontamination import WORD
 from wellcycle.llm.webpages import ENTITIES, INLINE_TAG, LINE_BREAK
 
@@ -52,7 +52,7 @@ WITH sited AS (
     WHERE line != ''
 ), judged AS (
     SELECT page_id, line, place,
-        host != '' AND holders >= {MIN_PAGES} AND holders / total > {BOILERPLATE_RATIO} AS dropped
+        host != '' AND holders > 1 AND holders / total > {BOILERPLATE_RATIO} AS dropped
     FROM lines
     JOIN (SELECT host, line, count(DISTINCT page_id) AS holders FROM lines GROUP BY host, line) USING (host, line)
     JOIN (SELECT host, count(*) AS total FROM sited GROUP BY host) USING (host)
@@ -71,7 +71,7 @@ WITH RECURSIVE sets AS MATERIALIZED (
 ), postings AS MATERIALIZED (
     SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
 ), links AS MATERIALIZED (
-    SELECT a.doc_id, b.doc_id AS other, 2 * count(*) = a.size + b.size AS equal
+    SELECT a.doc_id, b.doc_id AS other
     FROM postings a JOIN postings b ON a.shingle = b.shingle AND a.doc_id != b.doc_id
     GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
 ), reached(doc_id, other) AS (
@@ -79,9 +79,7 @@ WITH RECURSIVE sets AS MATERIALIZED (
     UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON reached.other = links.doc_id
 )
 SELECT doc_id, len(shingles) AS n_shingles,
-    (SELECT min(other) FROM reached WHERE reached.doc_id = sets.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links,
-    least(doc_id, (SELECT min(other) FROM links WHERE links.doc_id = sets.doc_id AND equal)) AS representative_id
+    (SELECT min(other) FROM reached WHERE reached.doc_id = sets.doc_id) AS component_id
 FROM sets
 """
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellcycle.llm.frames import stage
+from wellcycle.llm.toxicity import fit_toxicity_model, score_toxicity
 from wellcycle.llm.webpages import url_host, url_path, visible_text
 from wellcycle.scratch import scratch_scope
 
@@ -25,10 +26,6 @@ LONG_SUFFIXES = (
     *("ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "net.au", "org.au", "co.nz", "co.za", "co.in", "co.jp", "co.kr"),
     *("com.ar", "com.br", "com.cn", "com.mx", "com.tr", "com.tw", "blogspot.com", "github.io", "wordpress.com"),
 )
-# Words that mark gambling, pill-selling, adult and link-farm pages.
-SPAM_WORDS = (
-    "adult", "bets", "betting", "casino", "escort", "payday", "pills", "poker", "porn", "spam", "viagra", "xxx"
-)
 
 
 class Rule(NamedTuple):
@@ -55,6 +52,7 @@ def judge_urls(
     One row per row of ``pages``, repeated or not, with an id or not: ``page_id``, ``host``, ``path``, ``rule`` (its
     host and path, or null), ``verdict``, and the host's ``n_labelled``, ``bad_rate`` and ``bad_rate_low``. An address
     that is null or lacks ``://`` has an empty host and path, and all such pages share the reputation of the empty host.
+    Addresses may have any length. Further columns are not read, and an empty table gives no rows.
     """
     if any(rule.verdict not in ("allow", "block") for rule in rules):
         raise ValueError("a rule's verdict is 'allow' or 'block'")
@@ -117,16 +115,20 @@ def host_reputation(
         return stage(reputation, "host-reputation", outlive_scope=True)
 
 
-def audit_pages(pages: DataFrame, spam_words: Sequence[str] = SPAM_WORDS, max_symbol_share: float = 0.05) -> DataFrame:
-    """Label pages (``url``, ``html``) by their content, for a crawl that has no hand-made labels: ``url`` and ``bad``.
+def audit_pages(pages: DataFrame, documents: DataFrame, labels: DataFrame, **fitting: int) -> DataFrame:
+    """Label pages (``url``, ``html``) by their content, for a crawl that has no labels of its own: ``url`` and ``bad``.
 
-    A page is bad if its visible text has a spam word, or more than ``max_symbol_share`` of decorative symbols. A page
-    with null or no visible text gets no label.
+    A classifier learns which ``documents`` the ``labels`` mark as ``toxic`` or of ``quality`` 0, as
+    ``fit_toxicity_model`` does with the parameters ``fitting``. A page is bad if its whole visible text is likelier to
+    be like those than not. A page with null or no visible text gets no row.
     """
-    texts = pages.select("url", F.nullif(F.btrim(visible_text("html"), F.lit(" \t\r\n")), F.lit("")).alias("text"))
-    spam = F.arrays_overlap(F.split(F.lower("text"), r"\P{L}+"), F.lit(list(spam_words)).cast("array<string>"))
-    symbols = F.regexp_count("text", F.lit("[!#$%&*|~^]")) / F.length("text")
-    return texts.select("url", (spam | (symbols > max_symbol_share)).alias("bad"))
+    is_bad = F.greatest(F.col("toxic"), 1 - F.col("quality")).alias("toxic")
+    model = fit_toxicity_model(documents, labels.select("doc_id", is_bad), **fitting)
+    visible = F.coalesce(F.btrim(visible_text("html"), F.lit(" \t\r\n")), F.lit(""))
+    # Unlike a filter, exploding an array of one text or none has the markup removed only once.
+    text = F.explode(F.array_remove(F.array(visible), ""))
+    scores = score_toxicity(pages.select(F.col("url").alias("doc_id"), text.alias("text")), model)
+    return scores.selectExpr("doc_id AS url", "score >= 0.5 AS bad")
 
 
 def beta_lower_bound(mean: Column, weight: Column, confidence: float) -> Column:
