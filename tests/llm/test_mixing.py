@@ -2,13 +2,15 @@ import math
 from collections import Counter
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import frame
-from wellcycle.llm.mixing import damped_weights, mix_sources, pfair_period, pfair_schedule, pfair_slots, whole_parts
+from wellcycle.llm.mixing import capped_weights, mix_sources, pfair_schedule
+from wellcycle.llm.pfair import Stream
 
 
 def sourced(sizes):
@@ -16,101 +18,116 @@ def sourced(sizes):
     return [(doc_id, None, None, source) for doc_id, source in enumerate(sources)]
 
 
-def greatest_deviation(stream, shares):
-    served, worst = Counter(), 0
-    for slots, source in enumerate(stream, 1):
-        served[source] += 1
-        worst = max(worst, *(abs(served[name] - slots * share) for name, share in shares.items()))
-    return worst
-
-
-@settings(deadline=None, database=None)
-@given(st.lists(st.integers(1, 60), min_size=1, max_size=9))
-def test_no_source_is_ever_a_block_from_its_share(parts):
-    turns = sorted((slot, source) for source, slots in enumerate(pfair_period(parts)) for slot in slots)
-    assert [slot for slot, _ in turns] == list(range(sum(parts)))
-    shares = {source: Fraction(part, sum(parts)) for source, part in enumerate(parts)}
-    assert greatest_deviation([source for _, source in turns] * 2, shares) < 1
+def shares_of(weights):
+    exact = {source: Fraction(str(weight)) for source, weight in weights.items() if weight}
+    total = sum(exact.values())
+    return {source: weight / total for source, weight in exact.items()}
 
 
-def test_weights_become_few_whole_parts():
-    assert whole_parts([0.7, 0.2, 0.1]) == [7, 2, 1] and whole_parts([300, 200]) == [3, 2]
-    assert whole_parts([0.333333333, 0.666666666, 1e-9]) == [333_333_333, 666_666_666, 1]
+def one_by_one(stocks, weights, block_size):
+    """The source at each position, chosen by looking at the next block of every source."""
+    shares = shares_of(weights)
+    length = min(math.floor(stocks[source] / share) for source, share in shares.items())
+    sources = sorted(shares, key=lambda source: (-shares[source], source is None, source))
 
+    def window(source, served):
+        first, quota = served - served % block_size, math.ceil(length * shares[source])
+        release = math.floor(first / shares[source]) if served < quota else math.inf
+        return release, math.ceil(min(first + block_size, quota) / shares[source])
 
-@settings(deadline=None, database=None)
-@given(st.lists(st.integers(1, 5) | st.integers(1, 400), min_size=1, max_size=9), st.randoms(use_true_random=True))
-def test_any_stretch_of_the_schedule_can_be_worked_out_alone(parts, random):
-    laps = [[*own, *(slot + sum(parts) for slot in own)] for own in pfair_period(parts)]
-    slots = {(lane, block): slot for lane, own in enumerate(laps) for block, slot in enumerate(own)}
-    blocks = [*random.choices(list(slots), k=20), *((lane, 0) for lane in range(len(parts)))]
-    expected = [slots[block] for block in blocks]
-    assert pfair_slots(parts, blocks) == [pfair_slots(parts, [block])[0] for block in blocks] == expected
+    served, stream, windows = Counter(), [], np.array([window(source, 0) for source in sources], float)
+    for position in range(length):
+        chosen = np.where(windows[:, 0] <= position, windows[:, 1], math.inf).argmin()
+        stream.append(sources[chosen])
+        served[stream[-1]] += 1
+        windows[chosen] = window(stream[-1], served[stream[-1]])
+    return stream
 
 
-def test_windows_follow_the_unrounded_weights_far_into_the_stream(spark):
-    weights = {"a": 1_000_003, "b": 700_001, "c": 2_003, "d": 1}
-    documents, total = frame(spark, sourced(dict.fromkeys(weights, 50))), sum(weights.values())
-    placed = pfair_schedule(documents, weights, size=F.lit(1_000_000)).collect()
-    assert len({row.slot for row in placed}) == 200
-    for row in placed:
-        spacing = Fraction(total, weights[row.source])
-        assert row.release == math.floor(row.block * spacing) <= row.slot
-        assert row.deadline == math.ceil((row.block + 1) * spacing) > row.slot
-
-
-def test_sources_that_run_out_together_keep_their_last_blocks(spark):
-    sizes = {"a": 800, "b": 9, "c": 17, "d": 3}
-    assert Counter(row.source for row in mix_sources(frame(spark, sourced(sizes)), sizes).collect()) == sizes
+def greatest_deviation(stream, weights):
+    """Over all sources and prefixes. A source is furthest behind just before a turn, and ahead just after one."""
+    shares, served, worst = shares_of(weights), Counter(), 0
+    for position, source in enumerate(stream):
+        served[source] += 1
+        lead = served[source] - (position + 1) * shares[source]
+        worst = max(worst, lead, 1 - shares[source] - lead)
+    return max(worst, *(len(stream) * share - served[source] for source, share in shares.items()))
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(
+    st.lists(st.integers(1, 4) | st.integers(1, 200), min_size=1, max_size=12),
+    st.integers(1, 300),
+    st.integers(1, 5),
+    st.integers(1, 9),
+)
+def test_every_stretch_starts_where_the_whole_schedule_stands(parts, length, block_size, stretch_blocks):
+    stream, weights = Stream(sum(parts), length, block_size, stretch_blocks), dict(enumerate(parts))
+    lanes = [dict(part=part, n_seats=n, quota=-(-length * part // sum(parts))) for part, n in Counter(parts).items()]
+    found, lows = [], {}
+    for stretch in range(math.ceil(length / block_size / stretch_blocks)):
+        for part, *_, width, offset, n_units, _ in stream._runs(stretch, lanes):
+            seats = [source for source in weights if parts[source] == part]
+            found += [seats[unit // width] for unit in range(offset, offset + n_units)]
+        for lane, (part, *_, low, block) in zip(lanes, list(stream._lows(stretch, lanes))):
+            lane["low"] = lows[part, block] = min(low, lows.get((part, block), low))
+    stocks = {source: length * share for source, share in shares_of(weights).items()}
+    assert found == one_by_one(stocks, weights, block_size)
+    assert greatest_deviation(found, weights) < block_size
+
+
+PAIRS, TAIL = {f"pair-{at}": 2 for at in range(200)}, {f"site-{at}": 1 + at * at % 23 // 5 for at in range(3000)}
+
+
+@pytest.mark.parametrize(
+    ("stocks", "weights"),
+    [
+        ({"large": 2000} | PAIRS, {"large": 0.5} | dict.fromkeys(PAIRS, 0.0025)),
+        ({"hot": 9000, "b": 700, None: 31} | TAIL, {"hot": 4001, "b": 333.3, None: 30} | TAIL),
+        ({"hot": 3000} | TAIL, {"hot": 1_000_003} | {name: 100 + at % 500 for at, name in enumerate(TAIL)}),
+    ],
+    ids=["half beside tiny sources", "thousands of tiny sources", "shares of less than a document"],
+)
+def test_every_source_stays_within_a_block_of_its_share(spark, stocks, weights):
+    documents, table = frame(spark, sourced(stocks)), [(source, float(own)) for source, own in weights.items()]
+    placed = pfair_schedule(documents, weights, stretch_blocks=37).collect()
+    stream = sorted((row for row in placed if row.selected), key=lambda row: row.position)
+    assert [row.position for row in stream] == list(range(len(stream))) and len(placed) == sum(stocks.values())
+    assert all(row.release <= row.position < row.deadline for row in stream)
+    assert [row.source for row in stream] == one_by_one(stocks, weights, 8)
+    assert greatest_deviation([row.source for row in stream], weights) < 8
+    in_one_stretch = pfair_schedule(documents.repartition(5), spark.createDataFrame(table, ["source", "weight"]))
+    assert Counter(in_one_stretch.collect()) == Counter(placed)
 
 
-def test_the_schedule_keeps_windows_and_shares_until_a_source_runs_out(spark):
+def test_the_stream_ends_when_a_source_runs_out_and_odd_rows_have_their_places(spark):
     rows = sourced({"web": 900, "code": 100, "books": 200, "banned": 5, "misc": 30, None: 30})
     documents = frame(spark, [*rows, rows[0], (None, None, None, "web")])
-    weights = {"web": 0.6, "code": 0.2, "books": 0.15, None: 0.05, "banned": 0, "absent": 0.5}
-    placed = pfair_schedule(documents, weights, block_size=4).collect()
+    weights = {"web": 0.6, "code": 0.2, "books": 0.15, None: 0.05, "banned": 0}
+    placed = pfair_schedule(documents, weights | {"absent": 0.5}, block_size=4).collect()
     assert len(placed) == len(rows) + 1
-    assert {row[2:] for row in placed if row.source == "banned"} == {(0.0, None, None, None, None, None, False)}
-    assert all(row.release <= row.slot < row.deadline for row in placed if row.weight)
-
+    assert {row[2:] for row in placed if row.source == "banned"} == {(0.0, None, None, None, None, False)}
     stream = sorted((row for row in placed if row.selected), key=lambda row: row.position)
-    assert [row.position for row in stream] == list(range(len(stream)))
-    assert sum(row.source == "code" for row in stream) == 100
-    lanes = [row.source if row.source in weights else None for row in stream[::4]]
-    assert greatest_deviation(lanes, {name: Fraction(str(weights[name])) for name in set(lanes)}) < 1
-    assert Counter(pfair_schedule(documents.repartition(5), weights, block_size=4).collect()) == Counter(placed)
-
-
-def test_a_dominant_source_is_damped_and_small_ones_are_used_up(spark):
-    documents = frame(spark, sourced({"hot": 1600, "a": 160, "b": 152, "tiny": 7, None: 1}))
-    weights = damped_weights(documents)
-    assert dict(weights.collect()) == {"hot": 784, "a": 160, "b": 152, "tiny": 7, None: 1}
-    mixed = mix_sources(documents, weights)
+    members = [row.source if row.source in weights else None for row in stream]
+    assert Counter(members) == {"web": 300, "code": 100, "books": 75, None: 25}
+    assert greatest_deviation(members, weights) < 4
+    assert pfair_schedule(documents, {"absent": 1}).where("selected").isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("sizes", "cut"),
+    [
+        ({f"big-{at}": 1000 for at in range(10)} | {f"page-{at}": 1 for at in range(1000)}, {}),
+        ({"hot": 380, "a": 300, "b": 312, "tiny": 7, None: 1}, {"hot": 310}),
+        ({"hot": 8000} | PAIRS, {"hot": 6000}),
+    ],
+)
+def test_by_default_only_a_dominant_source_is_cut_and_only_so_far(spark, sizes, cut):
+    documents = frame(spark, sourced(sizes))
+    mixed = mix_sources(documents, capped_weights(documents))
     sources = [row.source for row in mixed.collect()]
-    assert mixed.columns == documents.columns
-    assert Counter(sources) == {"hot": pytest.approx(784, abs=48), "a": 160, "b": 152, "tiny": 7, None: 1}
-    assert sources[: len(sources) // 2].count("a") == pytest.approx(80, abs=8)
-
-
-def test_a_hot_source_is_damped_beside_thousands_of_small_ones(spark):
-    small = {f"site-{at}": 10 for at in range(2000)}
-    documents = frame(spark, sourced({"hot": 10_000} | small))
-    stream = pfair_schedule(documents, damped_weights(documents)).where("selected").orderBy("position").collect()
-    assert Counter(row.source for row in stream) == {"hot": pytest.approx(387, abs=8)} | small
-    assert {row.weight for row in stream} == {387 / 20_387, 10 / 20_387}
-    served = Counter()
-    for at, row in enumerate(stream, 1):
-        served[row.source] += 1
-        assert abs(served[row.source] - at * row.weight) < (8 if row.source == "hot" else 2)
-
-
-def test_sources_in_the_shared_lane_are_damped_one_by_one(spark):
-    small, large = {f"page-{at}": 1 for at in range(19_200)}, {f"site-{at}": 16 for at in range(50)}
-    documents = frame(spark, sourced(small | large))
-    sources = [row.source for row in mix_sources(documents, damped_weights(documents)).collect()]
-    assert Counter(sources) == small | dict.fromkeys(large, 4)
-    first_half = Counter(sources[: len(sources) // 2])
-    assert all(1 <= first_half[source] <= 3 for source in large)
+    assert mixed.columns == documents.columns and Counter(sources) == sizes | cut
+    assert greatest_deviation(sources, sizes | cut) < 8
 
 
 def test_shares_of_size_hold_although_one_source_has_longer_documents(spark):
@@ -123,10 +140,19 @@ def test_shares_of_size_hold_although_one_source_has_longer_documents(spark):
         served[row.source] += sizes[row.doc_id]
         assert abs(served["books"] - served.total() / 2) < 200
     assert served["chat"] == 4600
-    weights = damped_weights(documents, exponent=1, size=F.length("text"))
+    weights = capped_weights(documents, max_cut=0, size=F.length("text"))
     assert dict(weights.collect()) == {"books": 14_900, "chat": 4600}
 
 
+def test_windows_are_exact_far_into_the_stream(spark):
+    weights, size = {"a": 1_000_003, "b": 700_001, "c": 2_003, "d": 1}, 10**13
+    documents = frame(spark, sourced(dict.fromkeys(weights, 50)))
+    placed = pfair_schedule(documents, weights, block_size=size, size=F.lit(size)).where("selected").collect()
+    assert Counter(row.source for row in placed) >= Counter({"a": 50, "b": 35})
+    for row in placed:
+        assert row.release == math.floor(row.block * size / shares_of(weights)[row.source]) <= row.position
+
+
 def test_negative_weights_are_refused(spark):
     with pytest.raises(ValueError, match="weights"):
         pfair_schedule(frame(spark, []), {"web": -1})

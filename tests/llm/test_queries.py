@@ -103,10 +103,17 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, configure, tokenizer_di
     for found, rows in zip(kept, (clean + copies + leaking, clean + leaking, clean)):
         assert Counter(found) == Counter(row[0] for row in rows)
     mixed = Counter(clean[doc_id][3] for doc_id in kept[3])
-    assert mixed == {"hot": pytest.approx(101, abs=32), "a": pytest.approx(25, abs=1), "b": 24, None: 24}
+    assert mixed == {"hot": 126, "a": 25, "b": 24, None: 24}
     assert [row.doc_id for row in docs.orderBy("start").collect()] == kept[3] != sorted(kept[3])
 
 
+def test_a_table_of_target_weights_is_followed(spark, tmp_path):
+    folder = write_folder(tmp_path, [(at, "", "en", source) for at, source in enumerate("abc" * 30)])
+    pq.write_table(pa.table({"source": ["a", "b"], "weight": [0.75, 0.25]}), tmp_path / "source_weights.parquet")
+    selected = queries.source_mixture(spark, folder).where("selected").collect()
+    assert Counter(row.source for row in selected) == {"a": 30, "b": 10}
+
+
 def test_rows_that_are_not_stored_are_tokenised_in_order_of_id(spark, tokenizer_dir):
     index = corpus_pipeline.write_tokens(spark, frame(spark, [(2, "b"), (1, None)]), "unused")
     assert sorted(index.select("doc_id", "start", "n_tokens").collect()) == [(1, 0, 1), (2, 1, 2)]

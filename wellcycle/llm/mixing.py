@@ -1,99 +1,84 @@
 """Interleave the sources of a corpus at target weights by Pfair scheduling (Baruah et al., 1996).
 
-Each source is shuffled into a lane, which is cut into blocks of equal size, counted in documents or in any other
-measure, such as tokens. Block ``k`` of a lane with weight ``w`` is released at slot ``floor(k / w)`` and due before
-slot ``ceil((k + 1) / w)``, and every slot goes to the released block with the earliest deadline. After any number of
-slots, each lane is then less than one block from its share.
-
-Very light sources fill the blocks of one lane together, which weighs the sum of their weights. Each advances through it
-at the pace of its own weight. The schedule soon forgets its past, so every task works out its own stretch of it.
+Each source is shuffled and cut into blocks, counted in documents or in any other unit, such as tokens. A block that
+holds the units from ``a`` up to ``b`` of a source with share ``w`` is released at position ``floor(a / w)`` and due by
+``ceil(b / w)``, so a short block is charged only what it holds. Every position goes to the released block with the
+earliest deadline, which may interrupt another. No deadline is then missed, and at every prefix of the stream every
+source is less than one block from its share, however many sources there are and however light.
 """
 
-import heapq
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from fractions import Fraction
-from itertools import count
+from collections.abc import Mapping
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-import wellcycle
 from wellcycle.llm.frames import stage, with_totals_before
-
-# Task functions travel with their job, so executors do not need this package.
-cloudpickle.register_pickle_by_value(wellcycle)
+from wellcycle.llm.pfair import STRETCH_BLOCKS, Stream
+from wellcycle.operators.ordering import Ordering
 
 BLOCK_SIZE = 8
-# The least share of the weights that earns a lane of its own, in a table and in a mapping. This bounds the number of
-# lanes and how far a task looks back. It has no bearing on any source's weight.
-MIN_OWN_SHARE = 0.001
-MIN_NAMED_SHARE = 1 / (1 << 16)
-PLACES = "block long, release long, deadline long, slot long"
+# Weights become whole parts of a total with as many digits as a double holds. All later arithmetic is exact.
+TOTAL_DIGITS = 15
 
 Weights = Mapping[str | None, float] | DataFrame
 
 
 def pfair_schedule(
-    documents: DataFrame, weights: Weights, block_size: int = BLOCK_SIZE, seed: int = 0, size: Column | None = None
+    documents: DataFrame,
+    weights: Weights,
+    block_size: int = BLOCK_SIZE,
+    seed: int = 0,
+    size: Column | None = None,
+    stretch_blocks: int = STRETCH_BLOCKS,
 ) -> DataFrame:
     """Give each document (``doc_id``, ``source``) its place in a stream that mixes the sources at ``weights``.
 
-    Weights are shares of documents on any scale, and are not rounded. They are a table with one row of ``source`` and
-    ``weight`` for any number of sources, null being one of them, or a mapping, whose key ``None`` stands for all
-    unnamed sources together, null included. A weighted source without documents is left out, and the others share its
-    part.
+    Weights are shares of documents on any scale. They are a table with one row of ``source`` and ``weight`` for any
+    number of sources, null being one of them, or a mapping, whose key ``None`` stands for all unnamed sources together,
+    null included. A weighted source without documents is left out, and the others share its part. The stream is as long
+    as it can be before some source's share exceeds its stock.
 
     Given each document's ``size``, such as its number of tokens, weights, blocks and positions are measured in that. A
-    null size, or one below 1, counts as 1. A document is never divided: it goes with the block in which it begins.
+    null size, or one below 1, counts as 1. A document is never divided: it stands where its first unit is scheduled, so
+    the bound of one block widens by the rest of the documents that are under way.
 
-    One row per row of ``documents`` that has an id: ``doc_id``, ``source``, its ``weight`` as a share, the ``block`` of
-    its lane, ``release``, ``deadline``, ``slot``, ``position`` and ``selected``. The mixture ends at the first slot
-    whose source has run out. Documents beyond it are not ``selected``, except that the sources with the least stock for
-    their weight are used in full. Documents without weight are not selected, and their places are null. A lane's last
-    block may be short or lie beyond the end, which leaves positions unused. Repeated rows take one place each.
+    One row per row of ``documents`` that has an id: ``doc_id``, ``source``, its ``weight`` as a share, whether it is
+    ``selected``, and if so its ``block``, ``release``, ``deadline`` and ``position``. Equal deadlines go to the heavier
+    source, and then to the first by name. Repeated rows take one place each. Texts and further columns are not read,
+    and an empty table gives no rows. ``stretch_blocks`` sizes the tasks and has no bearing on the result.
     """
     if block_size < 1:
         raise ValueError("give a block size of 1 or more")
-    least_share = MIN_OWN_SHARE if isinstance(weights, DataFrame) else MIN_NAMED_SHARE
     rows, members = _members(_measured(documents, size).withColumn("lot", F.xxhash64("doc_id", F.lit(seed))), weights)
-    total, least_supply, most_rows = members.agg(F.sum("weight"), F.min("supply"), F.max("n_rows")).fillna(0).first()
-    weighted, is_light = members.where("weight > 0"), F.col("weight") < total * least_share
-    own = sorted(weighted.where(~is_light).select("member", "weight", "stock").collect())
-    lanes, names = [(lane.weight, lane.stock) for lane in own], pa.array([lane.member for lane in own], pa.string())
-    numbers = pa.table({"member": names, "lane": pa.array(range(len(own)), pa.int64())})
+    total, stock, most_rows = members.agg(F.sum("part"), F.sum("stock"), F.max("n_rows")).fillna(0).first()
+    lasts = f"least({_wide('stock')} * {total}, {_wide('part')} * {stock}) DIV part"
+    length = members.where("part > 0").agg(F.min(F.expr(lasts))).first()[0] or 0
+    quota = f"({_wide('part')} * {length} + {max(total - 1, 0)}) DIV {max(total, 1)} AS quota"
+    seated = Ordering.plan(members, "part", ["member"]).number(members, "seat")
+    seated = stage(seated.selectExpr("member", "part", "seat", quota), "seats")
+    lanes = seated.where("part > 0").groupBy("part", "quota").agg(F.count("*").alias("n_seats"))
+    runs = Stream(total, length, block_size, stretch_blocks).runs(lanes)
+    runs = runs.selectExpr("*", "explode(sequence(offset DIV width, (offset + length - 1) DIV width)) AS seat")
 
     # The largest source gets about as many buckets as each has rows, which keeps both steps of the ranking small.
     bucket = F.shiftright("lot", 63 - most_rows.bit_length() // 2)
     ranked = with_totals_before(rows, {"rank": F.col("size")}, bucket, ["lot", "doc_id", "source", "size"], ["member"])
-    ranked = ranked.join(F.broadcast(documents.sparkSession.createDataFrame(numbers)), "member", "left")
-    ranked = ranked.join(members.select("member", "weight", "supply"), "member")
-    weight, supply, n_rows = weighted.where(is_light).agg(F.sum("weight"), F.min("supply"), F.sum("n_rows")).first()
-    if n_rows:
-        ranked, shares_lane = stage(ranked, "ranks"), is_light & (F.col("weight") > 0)
-        shared, stock = _shared_lane(ranked.where(shares_lane), supply, n_rows, seed)
-        ranked = ranked.where(~shares_lane).unionByName(shared.withColumn("lane", F.lit(len(lanes))))
-        lanes.append((weight, stock))
-
-    parts = whole_parts([weight for weight, _ in lanes])
-    missing = pfair_slots(parts, [(lane, -(-stock // block_size)) for lane, (_, stock) in enumerate(lanes)])
-    if max(missing, default=0) * block_size >= 1 << 63:
-        raise ValueError("the weights are too far apart for positions of 64 bits")
-    # The margin keeps sources that run out together from being told apart by the last digit of a division.
-    in_full = F.col("supply") <= least_supply * (1 + 1e-15)
-    blocks = ranked.select("doc_id", "source", "weight", "lane", "rank", in_full.alias("in_full"))
-    return _with_slots(blocks, parts, block_size).select(
+    unit = f"run.seat * width + rank % {block_size} - offset"
+    in_run = (
+        f"own.part = run.part AND own.seat = run.seat AND rank DIV {block_size} = block "
+        f"AND rank < quota AND {unit} BETWEEN 0 AND length - 1"
+    )
+    return ranked.join(seated, "member").alias("own").join(runs.alias("run"), F.expr(in_run), "left").selectExpr(
         "doc_id",
         "source",
-        F.zeroifnull(F.try_divide("weight", F.lit(math.fsum(weight for weight, _ in lanes)))).alias("weight"),
+        f"own.part / {max(total, 1)} AS weight",
         "block",
         "release",
         "deadline",
-        "slot",
-        F.expr(f"slot * {block_size} + rank % {block_size} AS position"),
-        F.expr(f"coalesce(slot < {min(missing, default=0)} OR in_full, false) AS selected"),
+        f"start + {unit} AS position",
+        "start IS NOT NULL AS selected",
     )
 
 
@@ -108,17 +93,25 @@ def mix_sources(documents: DataFrame, weights: Weights, **schedule: int | Column
     return packed.join(places, "doc_id").orderBy("position").select("document.*")
 
 
-def damped_weights(documents: DataFrame, exponent: float = 0.5, size: Column | None = None) -> DataFrame:
-    """A ``weight`` for every ``source`` that keeps large ones from drowning the rest, while using small ones in full.
+def capped_weights(
+    documents: DataFrame, max_share: float = 1 / 3, max_cut: float = 0.25, size: Column | None = None
+) -> DataFrame:
+    """Weights for a corpus without stated targets: each ``source`` weighs its documents, or the sum of their ``size``.
 
-    A source of up to the mean size weighs its number of documents, or the sum of their ``size``. A larger one weighs
-    the mean, times its multiple of the mean to the power ``exponent``. Null counts as one more source.
+    Only a source above ``max_share`` of the corpus weighs less: what would give it that share beside all the rest, but
+    never less by more than ``max_cut``. So the mixture keeps all other sources whole, and it makes no difference into
+    how many sources the rest is divided. Null counts as one more source.
     """
+    if not (0 < max_share < 1 and 0 <= max_cut < 1):
+        raise ValueError("the share and the cut lie between 0 and 1")
     stocks = stage(_measured(documents, size).groupBy("source").agg(F.sum("size").alias("stock")), "stocks")
-    total, n_sources = stocks.agg(F.sum("stock"), F.count("*")).first()
-    mean = total / n_sources if n_sources else 1.0
-    damped = F.bround(mean * (F.col("stock") / mean) ** exponent)
-    return stocks.select("source", F.least("stock", damped).cast("long").alias("weight"))
+    rest = F.lit(stocks.agg(F.sum("stock")).first()[0] or 0) - F.col("stock")
+    cap = F.greatest(F.bround(rest * (max_share / (1 - max_share))), F.ceil(F.col("stock") * (1 - max_cut)))
+    return stocks.select("source", F.least("stock", cap).cast("long").alias("weight"))
+
+
+def _wide(integer: str) -> str:
+    return f"CAST({integer} AS decimal(19))"
 
 
 def _measured(documents: DataFrame, size: Column | None) -> DataFrame:
@@ -131,7 +124,7 @@ def _measured(documents: DataFrame, size: Column | None) -> DataFrame:
 def _members(rows: DataFrame, weights: Weights) -> tuple[DataFrame, DataFrame]:
     """``rows`` with the ``member`` of the mixture that they are weighted as, never null, and a table of the members.
 
-    Each has its ``weight``, ``n_rows``, ``stock`` and, if it has weight, its stock per unit of that as ``supply``.
+    Each has its weight as a whole ``part``, its ``n_rows`` and its ``stock``.
     """
     member = F.coalesce(F.concat(F.lit("+"), "name"), F.lit("-")).alias("member")
     if isinstance(weights, DataFrame):
@@ -146,108 +139,8 @@ def _members(rows: DataFrame, weights: Weights) -> tuple[DataFrame, DataFrame]:
     if not named.groupBy("name").agg((sound & (F.count("*") == 1)).alias("sound")).where("NOT sound").isEmpty():
         raise ValueError("give finite weights of 0 or more, and no more than one for a source")
 
-    rows = stage(rows.select("*", member).drop("name"), "lanes")
+    rows = stage(rows.select("*", member).drop("name"), "sourced-rows")
     stocks = rows.groupBy("member").agg(F.sum("size").alias("stock"), F.count("*").alias("n_rows"))
-    members = stocks.join(named.select(member, "weight"), "member", "left").fillna({"weight": 0})
-    return rows, stage(members.withColumn("supply", F.try_divide("stock", "weight")), "members")
-
-
-def _shared_lane(rows: DataFrame, supply: float, n_rows: int, seed: int) -> tuple[DataFrame, int]:
-    """Turn each row's ``rank`` in its member into one in a common lane. Also give its stock until a member runs out."""
-    # Members are staggered within their documents' windows, or thousands of one document would all fall due last.
-    phase = (F.pmod(F.xxhash64("member", F.lit(seed)), F.lit(1 << 20)) + 0.5) / (1 << 20)
-    timed = rows.withColumn("due", (F.col("rank") + phase * F.col("size")) / F.col("weight")).drop("rank")
-    stock = timed.where(F.col("due") <= supply).agg(F.sum("size")).first()[0]
-    bucket = F.floor(F.log1p(F.col("due") / supply) * math.isqrt(n_rows))
-    ranked = with_totals_before(timed, {"rank": F.col("size")}, bucket, ["due", "member", "doc_id"])
-    return ranked.drop("due"), stock
-
-
-def _with_slots(rows: DataFrame, parts: Sequence[int], block_size: int) -> DataFrame:
-    """Add ``PLACES`` to rows that have a ``lane`` and a ``rank`` in it. They are null where the lane is."""
-    period, schema = sum(parts), ", ".join(map(" ".join, rows.dtypes))
-
-    def place(batches):
-        for batch in batches:
-            blocks = list(zip(batch["lane"].to_pylist(), (batch["rank"].to_numpy() // block_size).tolist()))
-            places = {
-                "block": [block for _, block in blocks],
-                "release": [block * period // parts[lane] for lane, block in blocks],
-                "deadline": [_deadline(block, parts[lane], period) for lane, block in blocks],
-                "slot": pfair_slots(parts, blocks),
-            }
-            for name, cells in places.items():
-                batch = batch.append_column(name, pa.array(cells, pa.int64()))
-            yield batch
-
-    rows, spacing = stage(rows, "blocks"), pa.array([period / part for part in parts], pa.float64())
-    lanes = pa.table({"lane": pa.array(range(len(parts)), pa.int64()), "spacing": spacing})
-    timed = rows.join(F.broadcast(rows.sparkSession.createDataFrame(lanes)), "lane")
-    timed = timed.withColumn("due", F.expr(f"(rank DIV {block_size} + 1) * spacing"))
-    stretches = timed.repartitionByRange("due").sortWithinPartitions("due").select(*rows.columns)
-    placed = stretches.mapInArrow(place, f"{schema}, {PLACES}")
-    return placed.unionByName(rows.where("lane IS NULL"), allowMissingColumns=True)
-
-
-def whole_parts(weights: Sequence[float]) -> list[int]:
-    """Positive weights as the smallest whole numbers in the same ratio."""
-    exact = [Fraction(str(weight)) for weight in weights]
-    scale = math.lcm(*(weight.denominator for weight in exact))
-    parts = [int(weight * scale) for weight in exact]
-    divisor = math.gcd(*parts)
-    return [part // divisor for part in parts]
-
-
-def pfair_period(parts: Sequence[int]) -> list[list[int]]:
-    """The slots that each lane gets before the schedule repeats, which it does after as many as there are parts."""
-    slots = [[] for _ in parts]
-    for slot, (lane, _) in zip(range(sum(parts)), _turns(parts, 0)):
-        slots[lane].append(slot)
-    return slots
-
-
-def pfair_slots(parts: Sequence[int], blocks: Sequence[tuple[int, int]]) -> list[int]:
-    """The slot of each pair of lane and block. Only the stretches of a period that hold them are worked out."""
-    period, memory = sum(parts), _memory(parts)
-    slots = dict.fromkeys((lane, block % parts[lane]) for lane, block in blocks)
-    reached, turns = 0, _turns(parts, 0)
-    for deadline in sorted(_deadline(block, parts[lane], period) for lane, block in slots):
-        if deadline - reached > 2 * memory:
-            reached, turns = deadline - memory, _turns(parts, deadline - memory)
-        for slot, turn in zip(range(reached, deadline), turns):
-            if turn in slots:
-                slots[turn] = slot
-        reached = deadline
-    return [block // parts[lane] * period + slots[lane, block % parts[lane]] for lane, block in blocks]
-
-
-def _deadline(block: int, part: int, period: int) -> int:
-    return -(-(block + 1) * period // part)
-
-
-def _memory(parts: Sequence[int]) -> int:
-    """The most slots by which a block can precede its deadline.
-
-    That is the window of the second lightest lane, since the others leave the lightest no free slot before it is due.
-    """
-    return sum(parts) // max(heapq.nsmallest(2, parts), default=1) + 2
-
-
-def _turns(parts: Sequence[int], start: int) -> Iterator[tuple[int, int]]:
-    """The lane and block of every slot from ``start`` on. Equal deadlines go to the earlier lane."""
-    period, first = sum(parts), max(start - _memory(parts), 0)
-    served = [first * part // period for part in parts]
-    # Only the number of lanes that are ahead at ``first`` matters: the blocks in doubt are all due by ``start``.
-    begun = [(_deadline(served[lane], part, period), lane) for lane, part in enumerate(parts) if first * part % period]
-    for _, lane in sorted(begun)[: first - sum(served)]:
-        served[lane] += 1
-    unreleased, released = sorted((served[lane] * period // part, lane) for lane, part in enumerate(parts)), []
-    for slot in count(first):
-        while unreleased and unreleased[0][0] <= slot:
-            _, lane = heapq.heappop(unreleased)
-            heapq.heappush(released, (_deadline(served[lane], parts[lane], period), lane))
-        _, lane = heapq.heappop(released)
-        if slot >= start:
-            yield lane, served[lane]
-        served[lane] += 1
-        heapq.heappush(unreleased, (served[lane] * period // parts[lane], lane))
+    members = stage(stocks.join(named.select(member, "weight"), "member", "left").fillna({"weight": 0}), "members")
+    magnitude = 10.0 ** math.ceil(math.log10(members.agg(F.sum("weight")).first()[0] or 1))
+    return rows, members.withColumn("part", F.rint(F.col("weight") / magnitude * 10.0**TOTAL_DIGITS).cast("long"))

@@ -5,14 +5,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellcycle.files import Files
 from wellcycle.llm.boilerplate import drop_site_boilerplate
 from wellcycle.llm.decontamination import contamination_report
 from wellcycle.llm.exact_dedup import exact_groups
 from wellcycle.llm.importance import importance_draw
-from wellcycle.llm.jaccard import jaccard_groups
+from wellcycle.llm.jaccard import jaccard_components
 from wellcycle.llm.language import fit_language_model, identify_language
 from wellcycle.llm.licenses import scan_licenses
-from wellcycle.llm.mixing import damped_weights, pfair_schedule
+from wellcycle.llm.mixing import capped_weights, pfair_schedule
 from wellcycle.llm.sharding import read_shards, rendezvous_shard, write_shards
 from wellcycle.llm.token_files import read_token_files, write_token_files
 from wellcycle.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -53,6 +54,12 @@ def token_checksums(spark: SparkSession, token_folder: str) -> DataFrame:
     )
 
 
+def target_weights(spark: SparkSession, folder: str, documents: DataFrame) -> DataFrame:
+    """The table ``source_weights`` (``source``, ``weight``) if the folder has one, and else ``capped_weights``."""
+    stated = Files(spark, folder).exists(f"{folder}/source_weights.parquet")
+    return read_corpus_table(spark, folder, "source_weights") if stated else capped_weights(documents)
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
@@ -81,13 +88,13 @@ def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents whose sets of four-word shingles have a Jaccard similarity of 0.85 or more."""
-    return jaccard_groups(read_corpus_table(spark, folder, "documents"), shingle_words=4, threshold=0.85)
+    return jaccard_components(read_corpus_table(spark, folder, "documents"), shingle_words=4, threshold=0.85)
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block every page by ``URL_RULES``, or else by how the pages of its host fared in the content audit."""
-    pages = read_corpus_table(spark, folder, "pages")
-    return judge_urls(pages, audit_pages(pages), URL_RULES)
+    """Allow or block every page by ``URL_RULES``, or else by how a classifier of bad documents finds its host."""
+    pages, documents, labels = (read_corpus_table(spark, folder, name) for name in ("pages", "documents", "labels"))
+    return judge_urls(pages, audit_pages(pages, documents, labels, max_examples=10_000, n_trees=10), URL_RULES)
 
 
 def token_file_index(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -119,9 +126,9 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's place in a stream in which sources above the mean size are damped by the square root."""
+    """Every document's place in a stream that mixes the sources at their ``target_weights``."""
     documents = read_corpus_table(spark, folder, "documents")
-    return pfair_schedule(documents, damped_weights(documents))
+    return pfair_schedule(documents, target_weights(spark, folder, documents))
 
 
 def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
