@@ -12,8 +12,8 @@ from wellcycle.llm.decontamination import drop_contaminated
 from wellcycle.llm.frames import stage
 from wellcycle.llm.jaccard import drop_near_copies
 from wellcycle.llm.language import drop_unidentified, fit_language_model
-from wellcycle.llm.mixing import damped_weights, mix_sources
-from wellcycle.llm.queries import END_ID, read_corpus_table, token_checksums, tokenizer_path
+from wellcycle.llm.mixing import mix_sources
+from wellcycle.llm.queries import END_ID, read_corpus_table, target_weights, token_checksums, tokenizer_path
 from wellcycle.llm.token_files import write_token_files
 from wellcycle.scratch import new_folder, scratch_scope
 from wellcycle.session import start_session
@@ -22,7 +22,7 @@ from wellcycle.session import start_session
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the rows that name theirs, and keep the texts that are likelier in one than not.
 
-    Null texts and texts without a letter go. A null ``lang`` does not matter, unless all are null: then nothing stays.
+    Null texts and texts without a letter go. A null ``lang`` does not matter; if all are null, only those texts go.
     """
     return drop_unidentified(docs, fit_language_model(docs), min_score=0.5)
 
@@ -41,11 +41,12 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources with the large ones damped, in that row order, and drop what exceeds their weights.
+    """Interleave the sources at their target weights, in that row order, and drop what exceeds those.
 
+    The weights are the table ``source_weights``. Without one, only a source above a third of the corpus is cut.
     Rows with a null source are mixed in as one more source. Rows without an id go.
     """
-    return mix_sources(docs, damped_weights(docs))
+    return mix_sources(docs, target_weights(spark, sf_dir, docs))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, token_folder: str | None = None) -> DataFrame:
