@@ -28,6 +28,8 @@ SHARD_EXAMPLES = 1000
 CALIBRATE_ONE_IN = 5
 # Small enough for a chunk's n-grams to be sorted within the processor's cache.
 CHUNK_BYTES = 1 << 17
+# A chunk of several texts fits into one window; only a single long text takes more.
+WINDOW_CHARACTERS = 1 << 18
 
 
 class Ftrl(NamedTuple):
@@ -123,8 +125,7 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     Each row is judged on its whole text alone, also if it is repeated or its id is null. A text that is null or has no
     letter, and any text if the model knows no language, is ``und`` with score 0. Ties go to the first language by name.
-    A text may have any length that a task can hold some fifty times. Further columns are not read, and an empty table
-    gives no rows.
+    Texts may have any length. Further columns are not read, and an empty table gives no rows.
     """
     predicted = documents.select("doc_id", model.predictor(documents.sparkSession).alias("prediction"))
     return predicted.select("doc_id", "prediction.*")
@@ -164,10 +165,28 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
 
 
 def _count_ngrams(texts: pa.Array) -> tuple[_Vectors, np.ndarray]:
-    """How often each text has each feature, and whether it has a letter."""
+    """How often each text has each feature, and whether it has a letter.
+
+    The characters are read a window at a time, so no array grows with the length of a text.
+    """
     strings = strings_of(texts)
-    points = np.frombuffer(f" {' '.join(strings)}  ".encode("utf-32-le"), np.uint32)
-    bounds = bounds_of([len(text) + 1 for text in strings])
+    joined, bounds = " ".join(["", *strings, " "]), bounds_of([len(text) + 1 for text in strings])
+    windows = (
+        _count_window(joined[start : start + WINDOW_CHARACTERS + 2], np.clip(bounds - start, 0, WINDOW_CHARACTERS))
+        for start in range(0, bounds[-1], WINDOW_CHARACTERS)
+    )
+    keys, counts, has_letter = next(windows)
+    for more_keys, more_counts, more_letters in windows:
+        keys, places = np.unique(np.concatenate([keys, more_keys]), return_inverse=True)
+        counts = np.bincount(places, np.concatenate([counts, more_counts])).astype(np.int64)
+        has_letter |= more_letters
+    rows, features = (keys >> FEATURE_BITS).astype(np.int64), (keys & N_FEATURES - 1).astype(np.int64)
+    return _Vectors(len(strings), rows, features, counts), has_letter
+
+
+def _count_window(window: str, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The n-grams that begin within the texts' ``bounds``, as keys of text and feature; their counts; the letters."""
+    points, lengths = np.frombuffer(window.encode("utf-32-le"), np.uint32), np.diff(bounds)
     folded, is_letter = np.zeros(points.max() + 1, np.uint32), np.zeros(points.max() + 1, bool)
     for point in np.flatnonzero(np.bincount(points)).tolist():
         if (kind := unicodedata.category(chr(point))[0]) in "LM":
@@ -177,12 +196,12 @@ def _count_ngrams(texts: pa.Array) -> tuple[_Vectors, np.ndarray]:
     singles = first * mix
     pairs = ((singles ^ singles >> 15) + second + np.uint32(0x200000)) * mix
     triples = ((pairs ^ pairs >> 15) + third) * mix
-    text_bits = np.repeat(np.arange(len(strings), dtype=np.uint32) << FEATURE_BITS, np.diff(bounds))
+    text_bits = np.repeat(np.arange(len(lengths), dtype=np.uint32) << FEATURE_BITS, lengths)
     within_word = ((singles, first > 0), (pairs, (first | second) > 0), (triples, second > 0))
     keys = np.concatenate([(text_bits | hashes >> 32 - FEATURE_BITS)[kept] for hashes, kept in within_word])
-    keys, counts = tally(keys)
-    rows, features = (keys >> FEATURE_BITS).astype(np.int64), (keys & N_FEATURES - 1).astype(np.int64)
-    return _Vectors(len(strings), rows, features, counts), np.logical_or.reduceat(is_letter.take(points), bounds[:-1])
+    has_letter = lengths > 0
+    has_letter[lengths > 0] = np.logical_or.reduceat(is_letter.take(points[:-2]), bounds[:-1][lengths > 0])
+    return *tally(keys), has_letter
 
 
 def _tf_idf(counts: _Vectors, idf: np.ndarray) -> _Vectors:
