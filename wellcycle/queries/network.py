@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellcycle.models.replicas import Replicas
 from wellcycle.models.training import Schedule
 from wellcycle.operators import drift, recurrent, reliance
 from wellcycle.operators.search import fleet_trace
@@ -20,7 +21,7 @@ from wellcycle.sources.tables import read_table
 
 SHORT_RUN = Schedule(epochs=3)
 # Random weights need many updates and larger steps than trained ones.
-FRESH_RUN = Schedule(epochs=8, learning_rate=0.003, batch_wells=4)
+FRESH_RUN = Schedule(epochs=8, learning_rate=0.003, batch_wells=4, replicas=Replicas(averagings=4))
 
 
 def model_save_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +113,10 @@ def train_value_network(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_fresh_network(spark: SparkSession, folder: str, schedule: Schedule = FRESH_RUN) -> DataFrame:
-    """Train random weights on the newest snapshot, by default for eight epochs in batches of four wells."""
+    """Train random weights on the newest snapshot, by default for eight epochs in batches of four wells.
+
+    Replicas share the batches, so that an epoch is at most four Spark jobs however large the fleet.
+    """
     training = Training(spark, new_folder(spark, "training"))
     training.run(current_sequences(records(spark, folder)), schedule=schedule, log_start=True)
     return _epoch_errors(training)

@@ -13,6 +13,7 @@ import wellcycle
 cloudpickle.register_pickle_by_value(wellcycle)
 
 MAX_DIRECT_PARTS = 32
+MAX_DIRECT_VALUES = 1 << 24
 VECTOR_SLICES = 64
 
 
@@ -54,7 +55,7 @@ def sum_vectors(
 
     schema = "slice bigint, part binary"
     slices = rows.mapInArrow(add_partition, schema)
-    if n_partitions is None or n_partitions > MAX_DIRECT_PARTS:
+    if n_partitions is None or n_partitions > MAX_DIRECT_PARTS or n_partitions * size > MAX_DIRECT_VALUES:
         slices = slices.groupBy("slice").applyInArrow(add_slice, schema)
     result = np.zeros(size)
     targets = np.array_split(result, VECTOR_SLICES)
