@@ -153,6 +153,14 @@ def test_windows_are_exact_far_into_the_stream(spark):
         assert row.release == math.floor(row.block * size / shares_of(weights)[row.source]) <= row.position
 
 
+def test_a_long_schedule_of_few_sources_is_not_broadcast(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "32k"})
+    documents = spark.range(60_000).selectExpr("id AS doc_id", "IF(id % 7 < 3, 'a', 'b') AS source")
+    pfair_schedule(documents, {"a": 3, "b": 4}, block_size=1).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "LeftOuter" in line]
+    assert len(joins) == 1 and "Broadcast" not in joins[0]
+
+
 def test_negative_weights_are_refused(spark):
     with pytest.raises(ValueError, match="weights"):
         pfair_schedule(frame(spark, []), {"web": -1})

@@ -61,6 +61,8 @@ def pfair_schedule(
     lanes = seated.where("part > 0").groupBy("part", "quota").agg(F.count("*").alias("n_seats"))
     runs = Stream(total, length, block_size, stretch_blocks).runs(lanes)
     runs = runs.selectExpr("*", "explode(sequence(offset DIV width, (offset + length - 1) DIV width)) AS seat")
+    # Unless they are stored, Spark takes the runs for as few as the lanes they come from, and broadcasts them.
+    runs = stage(runs, "runs")
 
     # The largest source gets about as many buckets as each has rows, which keeps both steps of the ranking small.
     bucket = F.shiftright("lot", 63 - most_rows.bit_length() // 2)
