@@ -30,9 +30,9 @@ def test_blocks_give_the_results_of_whole_groups(spark, configure, rows, block_r
     rows = [{"k": key, "t": time, "i": i, "v": value} for i, (key, time, value) in enumerate(rows)]
     table = spark.createDataFrame(pa.Table.from_pylist(rows), "k string, t bigint, i bigint, v bigint")
     ordering = Ordering.plan(table, "k", ["t", "i"])
-    result = ordering.look_ahead(ordering.count(ordering.number(table, "position"), "n"), ["i"], ["a", "b", "c"])
+    result = ordering.locate(ordering.number(table, "number"), "position", "n", ["i"], ["a", "b", "c"])
     result = ordering.least_before(result, F.col("v"), "least")
-    result = result.select("i", "position", "n", "a.i", "b.i", "c.i", "least")
+    result = result.select("i", "number", "position", "n", "a.i", "b.i", "c.i", "least")
 
     expected = set()
     for _, members in groupby(sorted(rows, key=lambda row: (row["k"], row["t"], row["i"])), lambda row: row["k"]):
@@ -40,7 +40,7 @@ def test_blocks_give_the_results_of_whole_groups(spark, configure, rows, block_r
         ids = [row["i"] for row in group] + [None] * 3
         for at in range(len(group)):
             least = min((row["v"] for row in group[:at] if row["v"] is not None), default=None)
-            expected.add((ids[at], at, len(group), *ids[at + 1 : at + 4], least))
+            expected.add((ids[at], at, at, len(group), *ids[at + 1 : at + 4], least))
     assert set(map(tuple, result.collect())) == expected
 
 
@@ -95,6 +95,13 @@ def test_cutting_wells_into_blocks_does_not_shuffle_their_features_again(spark,
     assert len(re.findall(r"\bExchange ", way_of_the_features)) == 1
 
 
+def test_one_table_of_block_summaries_mends_steps_lengths_and_labels(spark, odd_folder, as_if_huge):
+    plan = executed_plan(pack_sequences(common.history(spark, odd_folder)))
+    assert len(re.findall(r"\bBroadcastHashJoin ", plan)) == 1
+    # The cycles themselves, and for the long wells the lengths and the first rows of their blocks.
+    assert len(re.findall(r"\bFileScan ", plan)) == 3
+
+
 def test_recent_outcomes_read_and_shuffle_little(spark, odd_folder, configure):
     configure({"spark.sql.maxMetadataStringLength": 10_000})
     before_the_shuffle = executed_plan(policy.recent_outcomes(spark, odd_folder)).partition("Exchange ")[2]

@@ -83,11 +83,10 @@ def build_examples(
         min_steps: if given, keep only wells with that many examples, and add their number as ``num_steps``.
     """
     rows, columns = _prepare(cycles.drop(BLOCK), inputs, [*keep, *tally])
-    ordering = Ordering.plan(cycles, "uwi", CYCLE_ORDER)
-    rows = ordering.number(ordering.look_ahead(rows, [*READ_AHEAD, *tally], FOLLOWERS), "step")
+    rows = Ordering.plan(cycles, "uwi", CYCLE_ORDER).locate(rows, "step", "n_usable", [*READ_AHEAD, *tally], FOLLOWERS)
     columns += [*keep, *(f"{name} + second.{name} + third.{name} AS {name}" for name in tally)]
     if min_steps is not None:
-        rows = ordering.count(rows, "n_usable").filter(f"n_usable - {LOOK_AHEAD} >= {min_steps}")
+        rows = rows.filter(f"n_usable - {LOOK_AHEAD} >= {min_steps}")
         columns.append(f"n_usable - {LOOK_AHEAD} AS num_steps")
     return rows.filter("third IS NOT NULL").selectExpr("uwi", "step", *columns)
 

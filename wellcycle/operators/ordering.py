@@ -20,6 +20,8 @@ SAMPLES_PER_BLOCK = 16
 MAX_SAMPLES = 2 * SAMPLES_PER_BLOCK * MAX_BLOCKS
 MAX_CANDIDATES = 200_000
 EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+BEFORE = (Window.unboundedPreceding, -1)
+WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def block_rows(rows: DataFrame) -> int:
@@ -71,44 +73,50 @@ class Ordering:
         numbered = rows.withColumn(name, F.row_number().over(self._within).cast("bigint") - 1)
         if not self.long_keys:
             return numbered
-        earlier = F.sum("summary").over(self._across.rowsBetween(Window.unboundedPreceding, -1))
-        seams = self._seams(rows, F.count("*"), earlier)
+        seams = self._seams(rows, F.count("*"), F.sum("summary").over(self._across.rowsBetween(*BEFORE)))
         return self._mend(numbered, seams, {name: F.col(name) + F.coalesce("carried", F.lit(0))})
 
-    def count(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the number of rows in each row's group."""
-        rows = self._with_block(rows)
-        whole = (Window.unboundedPreceding, Window.unboundedFollowing)
-        counted = rows.withColumn(name, F.count("*").over(self._within.rowsBetween(*whole)))
-        if not self.long_keys:
-            return counted
-        seams = self._seams(rows, F.count("*"), F.sum("summary").over(self._across.rowsBetween(*whole)))
-        return self._mend(counted, seams, {name: F.coalesce("carried", name)})
-
     def least_before(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add the least ``value`` among the earlier rows of the group."""
         rows = self._with_block(rows)
-        before = (Window.unboundedPreceding, -1)
-        running = rows.withColumn(name, F.min(value).over(self._within.rowsBetween(*before)))
+        running = rows.withColumn(name, F.min(value).over(self._within.rowsBetween(*BEFORE)))
         if not self.long_keys:
             return running
-        seams = self._seams(rows, F.min(value), F.min("summary").over(self._across.rowsBetween(*before)))
+        seams = self._seams(rows, F.min(value), F.min("summary").over(self._across.rowsBetween(*BEFORE)))
         return self._mend(running, seams, {name: F.least("carried", name)})
 
-    def look_ahead(self, rows: DataFrame, columns: Sequence[str], names: Sequence[str]) -> DataFrame:
-        """Add ``columns`` of the next row as the struct ``names[0]``, of the one after as ``names[1]``, and so on."""
-        rows = self._with_block(rows)
-        value, depth = F.struct(*columns), len(names)
-        led = rows.withColumns({name: F.lead(value, i + 1).over(self._within) for i, name in enumerate(names)})
+    def locate(
+        self, rows: DataFrame, position: str, size: str, ahead: Sequence[str] = (), followers: Sequence[str] = ()
+    ) -> DataFrame:
+        """Add each row's ``position`` in its group, from 0, the ``size`` of that group, and the rows that follow it.
+
+        The columns ``ahead`` of the next row become the struct ``followers[0]``, those of the one after it
+        ``followers[1]``, and so on. One table of block summaries mends all of these.
+        """
+        rows, value, depth = self._with_block(rows), F.struct(*ahead), len(followers)
+        rank = F.row_number().over(self._within)
+        places = {position: rank.cast("bigint") - 1, size: F.count("*").over(self._within.rowsBetween(*WHOLE))}
+        leads = {name: F.lead(value, i + 1).over(self._within) for i, name in enumerate(followers)}
+        located = rows.withColumns(places | leads)
         if not self.long_keys:
-            return led
-        heads = rows.withColumn("rank", F.row_number().over(self._within)).filter(F.col("rank") <= depth)
-        head = F.sort_array(F.collect_list(F.struct("rank", value.alias("value"))))["value"]
-        seams = self._seams(heads, head, F.flatten(F.collect_list("summary").over(self._across.rowsBetween(1, depth))))
-        # A row that finds only some followers in its own block takes the rest from the start of the next blocks.
-        found = sum(F.col(name).isNotNull().cast("int") for name in names)
-        mended = {name: F.coalesce(name, F.get("carried", i - found)) for i, name in enumerate(names)}
-        return self._mend(led, seams, mended)
+            return located
+
+        summaries = self._summaries(rows, F.count("*").alias("length"))
+        carried = [
+            F.sum("length").over(self._across.rowsBetween(*BEFORE)).alias("earlier"),
+            F.sum("length").over(self._across.rowsBetween(*WHOLE)).alias("total"),
+        ]
+        mended = {position: F.col(position) + F.zeroifnull("carried.earlier"), size: F.coalesce("carried.total", size)}
+        if followers:
+            heads = rows.withColumn("rank", rank).filter(F.col("rank") <= depth)
+            head = F.sort_array(F.collect_list(F.struct("rank", value.alias("value"))))["value"]
+            # For an inner join Spark would search every row's block a second time, to see that it is not null.
+            summaries = summaries.join(self._summaries(heads, head.alias("head")), [self.key, BLOCK], "full")
+            carried.append(F.flatten(F.collect_list("head").over(self._across.rowsBetween(1, depth))).alias("next"))
+            # A row that finds only some followers in its own block takes the rest from the start of the next blocks.
+            found = sum(F.col(name).isNotNull().cast("int") for name in followers)
+            mended |= {name: F.coalesce(name, F.get("carried.next", i - found)) for i, name in enumerate(followers)}
+        return self._mend(located, summaries.select(self.key, BLOCK, F.struct(*carried).alias("carried")), mended)
 
     @property
     def _within(self) -> WindowSpec:
@@ -123,11 +131,12 @@ class Ordering:
             return rows
         return rows.withColumn(BLOCK, self.block if self.long_keys else F.lit(0))
 
+    def _summaries(self, rows: DataFrame, summary: Column) -> DataFrame:
+        return rows.filter(F.col(self.key).isin(*self.long_keys)).groupBy(self.key, BLOCK).agg(summary)
+
     def _seams(self, rows: DataFrame, summary: Column, carried: Column) -> DataFrame:
         """Per block of a long group, what it must know of the others: ``carried`` over their ``summary`` values."""
-        long_rows = rows.filter(F.col(self.key).isin(*self.long_keys))
-        summaries = long_rows.groupBy(self.key, BLOCK).agg(summary.alias("summary"))
-        return summaries.select(self.key, BLOCK, carried.alias("carried"))
+        return self._summaries(rows, summary.alias("summary")).select(self.key, BLOCK, carried.alias("carried"))
 
     def _mend(self, rows: DataFrame, seams: DataFrame, columns: dict[str, Column]) -> DataFrame:
         joined = rows.join(F.broadcast(seams), [self.key, BLOCK], "left")
@@ -152,8 +161,7 @@ def _bisect(cuts: Column, n_cuts: int, columns: Sequence[str]) -> Column:
 def number_all(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``position``, from 0 over the whole table, and ``n_rows``, its size. ``rows`` is read more than once."""
     rows = rows.withColumn("table", F.lit(0))
-    ordering = Ordering.plan(rows, "table", order)
-    return ordering.count(ordering.number(rows, "position"), "n_rows").drop("table", BLOCK)
+    return Ordering.plan(rows, "table", order).locate(rows, "position", "n_rows").drop("table", BLOCK)
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int = 1) -> DataFrame:
