@@ -21,7 +21,7 @@ from wellcycle.sources.history import History
 from wellcycle.sources.store import Store
 from wellcycle.sources.tables import read_table, stream_table
 from wellcycle.streaming import views
-from wellcycle.streaming.cycles import follow_cycles, follow_files
+from wellcycle.streaming.cycles import absorb_batch, follow_cycles, follow_files
 from wellcycle.streaming.losses import LossMonitor
 from wellcycle.streaming.source import follow_source, gained_cycles
 
@@ -74,6 +74,42 @@ def test_an_earlier_unusable_arrival_withdraws_examples_and_advice(spark, odd_fo
         assert [view.read().count() for view in followers] == sizes
 
 
+def test_views_catch_up_with_merges_and_with_streams_that_ran_without_them(spark, tmp_path):
+    def cycles(**indexes):
+        rows = [fleet.cycle(uwi, index, max_dp=float(index)) for uwi, own in indexes.items() for index in own]
+        return fleet.frame(spark, "cycle_deltas", [row | {"landed_at": fleet.START} for row in rows])
+
+    history, network = History(spark, str(tmp_path / "history")), fleet.random_network()
+    examples = views.Examples(spark, str(tmp_path / "examples"))
+    scores = views.NetworkScores(spark, str(tmp_path / "scores"), network)
+    history.load(cycles(a=[0, 1, *range(3, 9)], untouched=range(5)))
+    absorb_batch(cycles(a=[9]), history, [examples, scores], "followed-0")
+    history.merge(cycles(a=[2], merged=range(4)), "backfill")
+    absorb_batch(cycles(unseen=range(4)), history, [], "other-0")
+    absorb_batch(cycles(a=[10]), history, [examples, scores], "followed-1")
+
+    assert_same_rows(examples.read().drop("n_streamed"), build_examples(history.read()))
+    expected = score_history(history.read(), network)
+    assert_same_rows(scores.read().select(*expected.columns), expected)
+    for view in (examples, scores):
+        view.refresh(history)
+        newest = view.table.log.require()
+        assert newest.number == 1
+        assert {row.uwi for row in view.table.rows_of([newest]).collect()} == {"a", "merged", "unseen"}
+
+
+def test_a_first_refresh_that_stops_after_its_write_misses_no_later_merge(spark, tmp_path, monkeypatch):
+    history, view = History(spark, str(tmp_path / "history")), views.Examples(spark, str(tmp_path / "examples"))
+    history.load(fleet.frame(spark, "cycle_history", [fleet.cycle("w", index) for index in (0, 2, 3, 4)]))
+    update = view.update
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(view, "update", lambda *arguments: update(*arguments) or 1 / 0)
+        view.refresh(history)
+    history.merge(fleet.frame(spark, "cycle_history", [fleet.cycle("w", 1)]), "backfill")
+    view.refresh(history)
+    assert sorted(view.read().select("step", "cycle_index").collect()) == [(0, 0), (1, 1), (2, 2)]
+
+
 def test_daily_production_corrects_past_days(spark, odd_tables, odd_folder, tmp_path):
     history, days = History(spark, str(tmp_path / "history")), views.DailyProduction(spark, str(tmp_path / "days"))
     for start in (2, 0, 1, 0):
@@ -170,7 +206,7 @@ def test_network_scores_go_on_from_the_nearest_kept_state(spark, configure, tmp_
     held = {index: fleet.cycle("w", index, max_dp=float(index % 7)) for index in range(40) if index != 21}
     history = History(spark, str(tmp_path / "history"), fleet.frame(spark, "cycle_history", list(held.values())))
     view = views.NetworkScores(spark, str(tmp_path / "scores"), network)
-    view.start_from(history)
+    view.refresh(history)
     batches = [
         ([fleet.cycle("w", 40), fleet.cycle("w", 41)], range(37, 39)),
         ([fleet.cycle("w", 21)], range(16, 40)),

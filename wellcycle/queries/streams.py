@@ -45,7 +45,7 @@ def stream_network_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score the history, keep the predictions current as cycles arrive, and return those that are new or corrected."""
     view = views.NetworkScores(spark, new_folder(spark, "network-scores"), network(spark, folder))
     held = History(spark, new_folder(spark, "history"), history(spark, folder))
-    view.start_from(held)
+    view.refresh(held)
     follow_cycles(stream_table(spark, folder, "cycle_deltas"), held, [view]).awaitTermination()
     return view.since_streamed().select("uwi", "step", "start_time", *LABELS, "pred_rate", "pred_speed")
 

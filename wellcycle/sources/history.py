@@ -1,6 +1,7 @@
 """The cycle history as a table that merges and streams add to."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,13 @@ def content_version(cycles: DataFrame) -> str:
     return checksum(cycles, ["uwi", *CYCLE_ORDER, *map(filled, FEATURES)])
 
 
+class Position(NamedTuple):
+    """A moment in the life of a history: the loads and merges, and the batches of streams, that it has taken in."""
+
+    merges: int
+    batches: int
+
+
 class History:
     """All cycles held, each with its ``origin``: 'history' (the initial load), 'delta' (a merge) or 'stream'.
 
@@ -74,6 +82,14 @@ class History:
         stamps = [commit.facts["stamp"] for table in (self.stored, self.streamed) if (commit := table.log.latest())]
         return "+".join(["history", *stamps, *([] if self.base is None else [content_version(self.base)])])
 
+    def position(self) -> Position:
+        """How far the history has come."""
+        return Position(self.stored.log.next_number(), self.streamed.log.next_number())
+
+    def changed_since(self, position: Position) -> DataFrame:
+        """The rows that any job has added or replaced since then. A cycle that changed twice may be there twice."""
+        return self.stored.added_since(position.merges).union(self.streamed.added_since(position.batches))
+
     def last_loads(self) -> DataFrame:
         """Per well, the start of its newest cycle as ``last_loaded``: where the next extract has to pick up."""
         return self.read().groupBy("uwi").agg(F.max("start_time").alias("last_loaded"))

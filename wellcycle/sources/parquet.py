@@ -7,6 +7,7 @@ which were abandoned on the way, so a reader opens that one marker however many
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,13 @@ class AppendTable:
         """The rows that some commits added."""
         return self._added(self._reader().parquet(*(commit.folder for commit in commits)))
 
+    def added_since(self, number: int) -> DataFrame:
+        """The rows that the commits from this number on added. Earlier markers and files are not opened."""
+        if not number:
+            return self.read()
+        commits = list(takewhile(lambda commit: commit.number >= number, self.log.commits()))
+        return self.rows_of(commits) if commits else no_rows(self.spark, self.schema)
+
     def read(self, within: PartitionFilter | None = None) -> DataFrame:
         """All rows, or those ``within`` some partitions."""
         if not (newest := self.log.latest()):

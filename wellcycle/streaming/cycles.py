@@ -9,7 +9,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wellcycle.scratch import scratch_scope
 from wellcycle.sources.history import ARRIVAL_ORDER, History
 from wellcycle.sources.landed import good_lines, rejects
 from wellcycle.sources.store import Store
@@ -32,12 +31,10 @@ def start_stream(
 def absorb_batch(
     cycles: DataFrame, history: History, views: Sequence[View], label: str, preference: Sequence[str] = ARRIVAL_ORDER
 ) -> None:
-    """Take one batch into the history, and update those ``views`` that have not seen it."""
-    changed = history.absorb(cycles, label, preference)
+    """Take one batch into the history, and have the ``views`` catch up with it and with whatever they have missed."""
+    history.absorb(cycles, label, preference)
     for view in views:
-        if not view.table.log.latest(label):
-            with scratch_scope(history.spark):
-                view.update(history, changed, label)
+        view.refresh(history, label)
 
 
 def follow_cycles(

@@ -16,7 +16,8 @@ from wellcycle.operators.search import recommend
 from wellcycle.plans.ingest import ExampleTable, changed_from, since_points
 from wellcycle.schema import EXAMPLE_SCHEMA, LABELS, REPORT_VALUES, doubles
 from wellcycle.scratch import materialize, scratch_scope
-from wellcycle.sources.history import History
+from wellcycle.sources.commits import CommitLog
+from wellcycle.sources.history import History, Position
 from wellcycle.sources.parquet import UpsertTable
 from wellcycle.sources.partitions import PartitionFilter, Partitioning, around, of_wells
 
@@ -33,6 +34,19 @@ class View(ABC):
     def update(self, history: History, changed: DataFrame, label: str) -> None:
         """Write, as one commit named ``label``, what the rows ``changed`` of the history bring about."""
 
+    def refresh(self, history: History, label: str = "refresh") -> None:
+        """Catch up with all that the history has gained since the last refresh, whichever job brought it.
+
+        That includes merges and backfills between the runs of a stream, and streams that ran without this view. A first
+        refresh takes all streamed cycles as new. A stopped one is simply done again, and without news it does nothing.
+        """
+        progress, reached = CommitLog(history.spark, f"{self.table.log.root}/_progress"), history.position()
+        last = progress.latest() or progress.publish("start", history.root, position=reached._replace(batches=0))
+        if (seen := Position(*last.facts["position"])) != reached or not self.table.log.latest():
+            with scratch_scope(history.spark):
+                self.update(history, history.changed_since(seen), label)
+            progress.publish(label, history.root, position=reached)
+
     def read(self) -> DataFrame:
         """The current rows."""
         return self.table.read()
@@ -93,16 +107,10 @@ class NetworkScores(View):
         self.network, folder = network, f"{root}/{network.digest()[:16]}"
         self.table = ExampleTable(spark, folder, f"{place}, n_streamed int, {SCORES}, state array<double>")
 
-    def start_from(self, history: History, label: str = "whole-history") -> None:
-        """Score the whole history, unless the table has been started."""
-        if not self.table.log.latest():
-            cycles = _cycles(history)
-            with scratch_scope(history.spark):
-                self.table.add(score_onwards(cycles, self.network, tally=TALLY), label, sized_by=cycles)
-
     def update(self, history: History, changed: DataFrame, label: str) -> None:
         if not self.table.log.latest():
-            self.start_from(history, label)
+            cycles = _cycles(history)
+            self.table.add(score_onwards(cycles, self.network, tally=TALLY), label, sized_by=cycles)
             return
         points = resume_points(self.table.read(of_wells(changed)), changed_from(history, changed))
         scored = score_onwards(_cycles(history, since_points(points)), self.network, points, TALLY)
@@ -130,7 +138,7 @@ class Recommendations(View):
 
 
 class DailyProduction(View):
-    """Each well's cycles, gas and plunger arrivals per day, for the days that a stream has added cycles to."""
+    """Each well's cycles, gas and plunger arrivals per day, for the days with cycles streamed or newly merged."""
 
     def __init__(self, spark: SparkSession, root: str):
         schema = "uwi string, cycle_day date, n_cycles bigint, gas_total double, n_arrivals bigint, avg_speed double"
