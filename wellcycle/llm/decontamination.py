@@ -1,11 +1,14 @@
 """Find benchmark items inside training documents by size-partitioned MinHash containment search.
 
 A short item inside a long document has a tiny Jaccard similarity with it, so one signature length cannot serve all
-documents. As in LSH Ensemble (Zhu et al., VLDB 2016), documents are partitioned by size, here in powers of two. A
-partition's upper bound turns the containment threshold into a Jaccard threshold, and that fixes how many MinHash slots
-its signatures need. Signatures come from one-permutation hashing: the hash range is cut into slots, and each slot keeps
-its minimum. Items are signed once per partition, pairs with enough equal slots are candidates, and each candidate is
-verified on the shingles themselves. Only DataFrame functions are used.
+pairs. As in LSH Ensemble (Zhu et al., VLDB 2016), documents are partitioned by size, here in powers of two, and so are
+the items. The bounds of two partitions turn the containment threshold into a Jaccard threshold, and that fixes how many
+MinHash slots their pairs are compared on. Pairs with enough equal slots are candidates, and each candidate is verified
+on the shingles themselves. Only DataFrame functions are used.
+
+Signatures come from one-permutation hashing: the leading bits of a hash name its slot, and each slot keeps its minimum.
+A shorter signature is therefore part of every longer one, and a text is signed once for all partitions. Each minimum
+carries its ``gap``, the bits in which it differs from the next smaller hash, which tells the signatures it belongs to.
 
 Wording that many items share, such as a question's template, would pair every document that quotes it with each of
 them. Items are therefore probed by their rarer shingles alone, and signatures are sized for the overlap that is left.
@@ -25,6 +28,11 @@ from wellcycle.scratch import scratch_scope
 WORD = r"[\p{L}\p{M}\p{N}]+"
 # A shingle is common wording if more items than this have it.
 RARE_HOLDERS = 4
+# However long an item is, a document that contains it agrees with it in a small multiple of so many slots.
+AGREEING_SLOTS = 128
+HASH_BITS = 64
+# An array holds fewer shingles than 2 to this power.
+SIZE_PARTITIONS = 31
 
 
 def contained_items(
@@ -44,16 +52,11 @@ def contained_items(
     texts = document_texts(documents)
     with scratch_scope(documents.sparkSession):
         items = stage(_item_shingles(benchmark, shingle_words, threshold), "item-shingles")
-        probes = stage(_probes(items), "item-probes")
-        widths, fewest = probes.agg(F.collect_set("width"), F.min("needed_probes")).first()
-        widths, load = sorted(widths) or [shingle_words], slot_load(fewest or 1, miss_rate)
-        # A document and an item that it contains have at most size / threshold shingles between them.
-        slots_per_shingle = 1 / (threshold * load)
-        signatures = _document_signatures(texts, widths, slots_per_shingle)
-        slots = stage(sieve(signatures, probes, "minimum"), "document-slots")
-        partitions = slots.agg(F.collect_set("size_partition")).first()[0]
-        index = stage(_item_signatures(probes, partitions, slots_per_shingle, load, miss_rate), "item-slots")
-        agreeing = slots.join(index, ["size_partition", "minimum"]).groupBy("doc_id", "item", "equal_slots").count()
+        index = stage(_item_signatures(_probes(items), threshold, miss_rate), "item-slots")
+        widths, finest = index.agg(F.collect_set("width"), F.max("extra_bits")).first()
+        widths = sorted(widths) or [shingle_words]
+        slots = stage(sieve(_document_signatures(texts, widths, finest or 0), index, "minimum"), "document-slots")
+        agreeing = _equal_slots(slots, index).groupBy("doc_id", "item", "equal_slots").count()
         candidates = stage(agreeing.where("count >= equal_slots").select("doc_id", "item"), "candidates")
         return stage(_verified(candidates, texts, items, widths), "contained-items", outlive_scope=True)
 
@@ -84,6 +87,16 @@ def slot_load(n_shared: int, miss_rate: float) -> float:
     return low
 
 
+def _slot_plan(n_shared: int, threshold: float, miss_rate: float) -> tuple[int, float]:
+    """For items that must share ``n_shared`` shingles: the bits that name a slot beyond a document's size partition,
+    and the chance that a shared shingle wins its slot.
+    """
+    load = min(slot_load(n_shared, miss_rate), n_shared / AGREEING_SLOTS)
+    # A document and an item that it contains have at most size / threshold shingles between them.
+    extra_bits = math.ceil(-math.log2(max(threshold * load, 2.0**-HASH_BITS)))
+    return extra_bits, _chance_to_win(2.0**-extra_bits / threshold)
+
+
 def _chance_to_win(load: float) -> float:
     """The chance that a shingle is the minimum of its slot."""
     return -math.expm1(-load) / load
@@ -104,24 +117,26 @@ def _phrase(*words: Column) -> Column:
     return F.concat_ws(" ", *words)
 
 
-def _slot_width(slots_per_shingle: float) -> Column:
-    """How much of the 64-bit hash range one slot takes in the row's size partition."""
-    width = 2.0**64 / slots_per_shingle / F.pow(F.lit(2), "size_partition")
-    return F.greatest(F.least(width, F.lit(2.0**62)), F.lit(1)).cast("long")
+def _gap(previous: Column) -> Column:
+    """The bits in which ``minimum`` differs from the next smaller hash of its text: all, if there is none."""
+    return F.coalesce(F.col("minimum").bitwiseXOR(previous), F.lit(-1))
 
 
-def _document_signatures(texts: DataFrame, widths: list[int], slots_per_shingle: float) -> DataFrame:
-    """``doc_id``, ``size_partition`` and the ``minimum`` of each slot that the document fills."""
+def _leads_slot(gap: str, extra_bits: Column | int) -> Column:
+    """Whether a hash is the minimum of its slot, when ``size_partition`` plus ``extra_bits`` bits name the slots."""
+    unused_bits = F.greatest(HASH_BITS - F.col("size_partition") - extra_bits, F.lit(0))
+    return F.call_function("shiftrightunsigned", F.col(gap), unused_bits) != 0
+
+
+def _document_signatures(texts: DataFrame, widths: list[int], extra_bits: int) -> DataFrame:
+    """``doc_id``, ``size_partition``, and the ``minimum`` and ``gap`` of each slot that the document fills."""
     hashes = F.sort_array(F.concat(*(_shingles(width, F.xxhash64) for width in widths)))
     sized = texts.select("doc_id", _words()).select("doc_id", hashes.alias("hashes"))
     sized = sized.withColumn("size_partition", F.ceil(F.log2(F.greatest(F.size("hashes"), F.lit(1)))).cast("int"))
-
-    def slot(value: Column) -> Column:
-        return F.call_function("div", value, F.col("slot_width"))
-
-    minima = F.filter("hashes", lambda value, at: ~slot(value).eqNullSafe(slot(F.get("hashes", at - 1))))
-    slotted = sized.withColumn("slot_width", _slot_width(slots_per_shingle))
-    return slotted.select("doc_id", "size_partition", F.explode(minima).alias("minimum"))
+    neighbours = F.arrays_zip("hashes", F.concat(F.array(F.lit(None).cast("long")), "hashes"))
+    slots = sized.select("doc_id", "size_partition", F.inline(neighbours).alias("minimum", "previous"))
+    slots = slots.where("minimum IS NOT NULL").withColumn("gap", _gap(F.col("previous"))).drop("previous")
+    return slots.where(_leads_slot("gap", extra_bits))
 
 
 def _item_shingles(benchmark: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
@@ -130,17 +145,19 @@ def _item_shingles(benchmark: DataFrame, shingle_words: int, threshold: float) -
     items = items.select("item_id", F.monotonically_increasing_id().alias("item"), _words())
     items = items.withColumn("width", F.least(F.size("words"), F.lit(shingle_words))).where("width > 0")
     starts = F.sequence(F.lit(1), F.size("words") - F.col("width") + 1)
-    items = items.withColumn("runs", F.array_distinct(F.transform(starts, lambda at: F.slice("words", at, "width"))))
+    # Spark finds repeats among strings by hashing, but among arrays by comparing all pairs.
+    phrases = F.transform(starts, lambda at: _phrase(F.slice("words", at, "width")))
+    items = items.withColumn("runs", F.array_distinct(phrases))
     sized = items.select("item", "item_id", "width", "runs", F.size("runs").cast("long").alias("n_item_shingles"))
     needed = F.greatest(F.ceil(F.col("n_item_shingles") * threshold - 1e-9), F.lit(1))
-    return sized.withColumn("run", F.explode_outer("runs")).select(
+    return sized.withColumn("shingle", F.explode_outer("runs")).select(
         "item",
         "item_id",
         "width",
         "n_item_shingles",
         needed.alias("needed"),
-        _phrase(F.col("run")).alias("shingle"),
-        F.xxhash64("run").alias("minimum"),
+        "shingle",
+        F.xxhash64(F.split("shingle", " ")).alias("minimum"),
     )
 
 
@@ -158,20 +175,31 @@ def _probes(items: DataFrame) -> DataFrame:
     return left.select("item", "width", "needed", "needed_probes", "minimum")
 
 
-def _item_signatures(
-    probes: DataFrame, partitions: list[int], slots_per_shingle: float, load: float, miss_rate: float
-) -> DataFrame:
-    """Each item's slot minima in every partition that could contain it, and how many ``equal_slots`` make a candidate.
+def _item_signatures(probes: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
+    """The probes with their ``item_gap``, their partition's ``extra_bits`` and the ``equal_slots`` of a candidate.
 
-    Hoeffding's bound gives the number of equal slots that a true pair all but surely has, which grows with the item.
+    That is the number of equal slots which a true pair all but surely has, by the tighter of Hoeffding's bound and
+    Chernoff's. The first is tighter for short items, whose shingles nearly all win their slots.
     """
-    spread = F.sqrt(F.col("needed_probes") * (-math.log(miss_rate) / 2))
-    sure = F.greatest(F.floor(F.col("needed_probes") * _chance_to_win(load) - spread), F.lit(1))
-    partition = F.explode(F.lit(partitions).cast("array<int>"))
-    sized = probes.select("*", sure.alias("equal_slots"), partition.alias("size_partition"))
-    slot = F.call_function("div", F.col("minimum"), _slot_width(slots_per_shingle)).alias("slot")
-    slots = sized.where("pow(2, size_partition) >= needed").groupBy("item", "equal_slots", "size_partition", slot)
-    return slots.agg(F.min("minimum").alias("minimum")).drop("slot")
+    plans = [_slot_plan(1 << partition, threshold, miss_rate) for partition in range(SIZE_PARTITIONS)]
+    extra_bits, chance = (F.get(F.lit(list(values)), F.length(F.bin("needed_probes")) - 1) for values in zip(*plans))
+    expected = F.col("needed_probes") * chance
+    spread = F.sqrt(F.least(F.col("needed_probes") / 2, 2 * expected) * -math.log(miss_rate))
+    return probes.select(
+        "item",
+        "width",
+        "needed",
+        "minimum",
+        _gap(F.lag("minimum").over(Window.partitionBy("item").orderBy("minimum"))).alias("item_gap"),
+        extra_bits.alias("extra_bits"),
+        F.greatest(F.floor(expected - spread), F.lit(1)).alias("equal_slots"),
+    )
+
+
+def _equal_slots(slots: DataFrame, index: DataFrame) -> DataFrame:
+    """One row per slot in which an item agrees with a document that is large enough to contain it."""
+    in_both = _leads_slot("gap", F.col("extra_bits")) & _leads_slot("item_gap", F.col("extra_bits"))
+    return slots.join(index, "minimum").where(F.expr("pow(2, size_partition) >= needed") & in_both)
 
 
 def _verified(candidates: DataFrame, texts: DataFrame, items: DataFrame, widths: list[int]) -> DataFrame:
