@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wellcycle.operators.examples import build_examples
 from wellcycle.operators.ordering import BLOCK, BLOCK_ROWS_SETTING, Ordering, first_rows
 from wellcycle.operators.sequences import pack_sequences
-from wellcycle.queries import common, examples, policy
+from wellcycle.queries import common, examples, ingest, policy
 
 
 def executed_plan(result):
@@ -108,3 +108,8 @@ def test_recent_outcomes_read_and_shuffle_little(spark, odd_folder, configure):
     assert re.search(r"WindowGroupLimit .* 24, Partial", before_the_shuffle)
     assert "GreaterThan(plunger_speed,1.0)" in before_the_shuffle
     assert before_the_shuffle.partition("ReadSchema")[2].count(":double") == 7
+
+
+def test_the_readings_of_an_overlap_are_never_broadcast(spark, odd_folder):
+    plan = executed_plan(ingest.overlap_conflicts(spark, odd_folder))
+    assert "Join" in plan and "Broadcast" not in plan

@@ -39,7 +39,8 @@ def overlap_conflicts(deltas: DataFrame, history: DataFrame) -> DataFrame:
     stored = history.join(overlap, key, "left_semi").selectExpr(*key, "row_id", values)
     variants = materialize(stored.groupBy(*key, "readings").agg(F.min("row_id").alias("row_id")), "stored-variants")
     oldest = materialize(first_per_cycle(variants, ["row_id"]).selectExpr(*key, "readings AS stored"), "oldest-copies")
-    compared = pulled.join(variants, [*key, "readings"], "left_anti").join(oldest, key)
+    # Spark sizes an array as one element, so it would take millions of these rows for few enough to broadcast.
+    compared = pulled.join(variants.hint("merge"), [*key, "readings"], "left_anti").join(oldest.hint("merge"), key)
     pairs = compared.selectExpr("delta_row_id", *key, "posexplode(arrays_zip(stored, readings)) AS (position, pair)")
     return pairs.filter("NOT pair.stored <=> pair.readings").selectExpr(
         "delta_row_id",
