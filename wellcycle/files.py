@@ -21,6 +21,11 @@ class Files:
         """A path as Spark reports it: absolute, and with its scheme."""
         return self.system.makeQualified(self.path(path)).toString().rstrip("/")
 
+    def mounted(self, path: str) -> str | None:
+        """The path as the operating system knows it, or None if it lies on another file system."""
+        scheme, _, rest = self.qualified(path).partition(":")
+        return rest if scheme == "file" else None
+
     def exists(self, path: str) -> bool:
         """Whether there is such a file or folder."""
         return self.system.exists(self.path(path))

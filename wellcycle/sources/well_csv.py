@@ -5,14 +5,15 @@ import re
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wellcycle.files import WITHOUT_CHECKSUMS
+from wellcycle.files import WITHOUT_CHECKSUMS, Files
 from wellcycle.functions.dates import TIME_FORMAT
 from wellcycle.functions.numeric import nan_to_null
-from wellcycle.schema import CSV_HEADER, CSV_SCHEMA, CYCLE_COLUMNS, CYCLE_SCHEMA, FEATURES
+from wellcycle.schema import CSV_HEADER, CSV_SCHEMA, CYCLE_COLUMNS, CYCLE_SCHEMA, FEATURES, IDENTITY
 from wellcycle.scratch import materialize
+from wellcycle.sources import mounted_csv
 from wellcycle.sources.commits import Commit
 from wellcycle.sources.listing import FILE_SCHEMA, partition_files
 from wellcycle.sources.parquet import AppendTable, no_rows
@@ -48,6 +49,12 @@ def write_well_csv(cycles: DataFrame, folder: str, order: Sequence[str]) -> None
     """
     placed = cycles.selectExpr("*", FOLDER_NAME)
     ordered = placed.repartitionByRange("well", *order).sortWithinPartitions("well", *order)
+    if mounted := Files(cycles.sparkSession, folder).mounted(folder):
+        identity = F.to_csv(F.struct(*IDENTITY), DIALECT | {"header": False, "emptyValue": ""})
+        readings = ", ".join(f"coalesce(string({nan_to_null(name)}), '')" for name in FEATURES)
+        line = F.concat_ws(",", identity, F.expr(f"replace(concat_ws(',', {readings}), 'Infinity', 'inf')"))
+        mounted_csv.write_lines(ordered.select("well", line.alias("line")), mounted, LINES_PER_FILE)
+        return
     as_text = {name: f"replace(string({nan_to_null(name)}), 'Infinity', 'inf')" for name in FEATURES}
     fields = (f"{as_text.get(name, name)} AS {title}" for name, title in zip(CYCLE_COLUMNS, CSV_HEADER))
     writer = ordered.selectExpr(*fields, "well").write.partitionBy("well")
@@ -66,14 +73,39 @@ def _as_cycles(lines: DataFrame, *extras: str) -> DataFrame:
 
 def read_well_csv(spark: SparkSession, *folders: str) -> DataFrame:
     """Read what ``write_well_csv`` wrote, or a ``well_folder`` of it. A damaged line fails the job."""
-    return _as_cycles(_reader(spark).csv(list(folders))) if folders else no_rows(spark, CYCLE_SCHEMA)
+    if not folders:
+        return no_rows(spark, CYCLE_SCHEMA)
+    if all(mounted := [Files(spark, folder).mounted(folder) for folder in folders]):
+        files, n_tasks = mounted_csv.list_files(spark, mounted)
+        return mounted_csv.read_files(files.repartition(n_tasks, "path")).fillna("", ["uwi"])
+    return _as_cycles(_reader(spark).csv(list(folders)))
+
+
+def _file_order(name: str) -> list[Column]:
+    """The numbers of the task that wrote a file, and of the file within that task."""
+    patterns = ("^part-([0-9]+)", "c([0-9]+)[.]csv$")
+    return [F.expr(f"int(regexp_extract({name}, '{pattern}', 1))") for pattern in patterns]
+
+
+def _read_mounted_in_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines are numbered as they are read, and never shuffled. Only files that another one follows are read twice."""
+    files, n_tasks = mounted_csv.list_files(spark, [folder])
+    well, name = F.expr("regexp_replace(path, '/[^/]*$', '')"), "substring_index(path, '/', -1)"
+    in_well = Window.partitionBy(well).orderBy(*_file_order(name))
+    followed = files.withColumn("next", F.lead("path").over(in_well)).filter("next IS NOT NULL")
+    counted = mounted_csv.read_numbered(followed.selectExpr("path", "0L AS lines_before").repartition(n_tasks, "path"))
+    before = F.zeroifnull(F.sum("count").over(in_well.rowsBetween(Window.unboundedPreceding, -1)))
+    placed = files.join(counted.groupBy("path").count(), "path", "left").select("path", before.alias("lines_before"))
+    lines = mounted_csv.read_numbered(placed.repartition(n_tasks, "path"))
+    return lines.selectExpr("position", *CYCLE_COLUMNS).fillna("", ["uwi"])
 
 
 def read_well_csv_in_order(spark: SparkSession, folder: str) -> DataFrame:
     """``read_well_csv`` with each line's ``position`` among its well's lines as they were written, from 0."""
+    if mounted := Files(spark, folder).mounted(folder):
+        return _read_mounted_in_order(spark, mounted)
     lines = _as_cycles(_reader(spark).csv(folder), "_metadata.file_name AS file")
-    task, piece = (f"int(regexp_extract(file, '{pattern}', 1))" for pattern in ("^part-([0-9]+)", "c([0-9]+)[.]csv$"))
-    earlier_files = Window.partitionBy("uwi").orderBy(F.expr(task), F.expr(piece))
+    earlier_files = Window.partitionBy("uwi").orderBy(*_file_order("file"))
     offset = F.sum("count").over(earlier_files) - F.col("count")
     files = lines.groupBy("uwi", "file").count().select("uwi", "file", offset.alias("lines_before"))
     line = F.row_number().over(Window.partitionBy("uwi", "file").orderBy("read_order")) - 1

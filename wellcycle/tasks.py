@@ -31,6 +31,12 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of a task as tuples."""
+    for batch in batches:
+        yield from zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))
+
+
 def sum_vectors(
     rows: DataFrame,
     vectors: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]],
