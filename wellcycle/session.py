@@ -7,10 +7,12 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-TUNING = {
+WIDE_ROW_TUNING = {
     # Fused code for 81 columns outgrows the 8000 bytes that the JVM compiles; operator-wise code is four times faster.
     "spark.sql.codegen.maxFields": "64",
     "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+TUNING = WIDE_ROW_TUNING | {
     # A batch of this many cycles stays in the processor's cache while its columns are turned into rows.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Split the join partition of a dominant well even where that costs the next step a shuffle.
@@ -28,7 +30,16 @@ SMALL_DATA_TUNING = {
 
 def tune(spark: SparkSession, small_data: bool = False) -> SparkSession:
     """Apply ``TUNING`` to a running session. Settings that its owner has made are left alone."""
-    for key, value in (TUNING | SMALL_DATA_TUNING if small_data else TUNING).items():
+    return _set_defaults(spark, TUNING | SMALL_DATA_TUNING if small_data else TUNING)
+
+
+def for_wide_rows(spark: SparkSession) -> SparkSession:
+    """Apply only ``WIDE_ROW_TUNING``, which changes how code is generated and neither a result nor a shuffle."""
+    return _set_defaults(spark, WIDE_ROW_TUNING)
+
+
+def _set_defaults(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -3,17 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wellcycle.schema import TABLE_SCHEMAS
+from wellcycle.session import for_wide_rows
+
+WIDE_TABLES = ("cycle_facts", "cycle_history", "cycle_deltas")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table against its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    """Read a table against its declared schema. A table of cycles readies the session ``for_wide_rows``."""
+    return _ready_for(spark, name).read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read the files of a table as they appear."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    reader = _ready_for(spark, name).readStream.schema(TABLE_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream wants a folder or a pattern, and this pattern matches the table whether it is a file or a folder.
     return reader.parquet(f"{folder}/{name}[.]parquet")
+
+
+def _ready_for(spark: SparkSession, name: str) -> SparkSession:
+    return for_wide_rows(spark) if name in WIDE_TABLES else spark
