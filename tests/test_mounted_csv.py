@@ -10,8 +10,9 @@ from wellcycle.files import Files
 from wellcycle.schema import CYCLE_ORDER
 from wellcycle.sources import well_csv
 
-# These names and values are made up for the test.
-NAMES = (*fleet.NAMES, "two\nlines", "Infinity", "NULL", " ")
+# These ids, names and values are made up for the test.
+IDS = (*fleet.IDS, " leading")
+NAMES = (*fleet.NAMES, "two\nlines", "carriage\rreturn", "both\r\nends", "Infinity", "NULL", " ")
 VALUES = (*fleet.ODD_VALUES, 0.1 + 0.2, 1.7976931348623157e308, 5e-324)
 
 
@@ -29,7 +30,7 @@ def texts_in(folder):
 def test_tasks_write_and_read_what_spark_itself_does(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(well_csv, "LINES_PER_FILE", 7)
     odd = [{"well_name": NAMES[i % len(NAMES)], "min_dp": v, "percent_cl_end_flow": v} for i, v in enumerate(VALUES)]
-    cycles = cycles_of(spark, [fleet.cycle(uwi, i) | own for uwi in fleet.IDS for i, own in enumerate(odd)])
+    cycles = cycles_of(spark, [fleet.cycle(uwi, i) | own for uwi in IDS for i, own in enumerate(odd)])
 
     def round_trip(folder):
         well_csv.write_well_csv(cycles, folder, CYCLE_ORDER)
