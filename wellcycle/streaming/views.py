@@ -1,6 +1,7 @@
 """Tables that follow a changing history. Each recomputes only the rows that the changed cycles can have touched."""
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,8 +65,7 @@ class Examples(View):
 
     def update(self, history: History, changed: DataFrame, label: str) -> None:
         if not self.table.log.latest():
-            cycles = _cycles(history)
-            self.table.add(build_examples(cycles, tally=TALLY), label, sized_by=cycles)
+            self.table.add_built(partial(build_examples, tally=TALLY), _cycles(history), label)
             return
         points = changed_from(history, changed)
         examples = rebuild_examples(_cycles(history, since_points(points)), points, tally=TALLY)
