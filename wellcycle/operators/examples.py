@@ -55,12 +55,15 @@ def _look_ahead_columns() -> list[str]:
     ]
 
 
-def _prepare(cycles: DataFrame, inputs: Sequence[str] | None, others: Sequence[str]) -> tuple[DataFrame, list[str]]:
+def _prepare(
+    cycles: DataFrame, inputs: Sequence[str] | None, others: Sequence[str], element: str = "double"
+) -> tuple[DataFrame, list[str]]:
     """The usable cycles cut down to what must be shuffled, and the columns that make examples of them afterwards."""
     needed = {"uwi", *CYCLE_ORDER, *READ_AHEAD, *(inputs or ()), *others}
     shuffled = [name for name in cycles.columns if name in needed]
     if inputs is None:
-        shuffled.append(f"{array_of(map(as_input, FEATURES))} AS features")
+        features = array_of(f"{element}({as_input(name)})" for name in FEATURES)
+        shuffled.append(f"{features} AS features")
     own = ["features"] if inputs is None else [f"{as_input(name)} AS {name}" for name in FEATURES if name in inputs]
     return usable_cycles(cycles).selectExpr(*shuffled), ["cycle_index", "start_time", *own, *_look_ahead_columns()]
 
@@ -73,6 +76,7 @@ def build_examples(
     tally: Sequence[str] = (),
     min_steps: int | None = None,
     destination: Destination | None = None,
+    element: str = "double",
 ) -> DataFrame:
     """One row per ``uwi`` and ``step``, with the cycle's index and time, its features, both settings and both labels.
 
@@ -83,8 +87,9 @@ def build_examples(
         tally: columns to add up over the example's three cycles.
         min_steps: if given, keep only wells with that many examples, and add their number as ``num_steps``.
         destination: if given, the tasks in which the examples are built, in place of one for each well and block.
+        element: the type of the numbers in ``features``, which they are given before they are shuffled.
     """
-    rows, columns = _prepare(cycles.drop(BLOCK), inputs, [*keep, *tally])
+    rows, columns = _prepare(cycles.drop(BLOCK), inputs, [*keep, *tally], element)
     ordering = Ordering.plan(cycles, "uwi", CYCLE_ORDER)
     rows = ordering.locate(rows, "step", "n_usable", [*READ_AHEAD, *tally], FOLLOWERS, destination)
     columns += [*keep, *(f"{name} + second.{name} + third.{name} AS {name}" for name in tally)]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from wellcycle.functions.numeric import all_finite, array_of, is_finite
-from wellcycle.operators.examples import INPUT_VECTOR, build_examples, require_finite
+from wellcycle.operators.examples import build_examples, require_finite
 from wellcycle.operators.ordering import BLOCK, block_rows
 from wellcycle.operators.splits import SHUFFLE_SEED, Split, hold_out, train_size
 from wellcycle.schema import FEATURES, INPUTS, LABELS, SETTINGS
@@ -28,6 +28,8 @@ SEGMENT_FILE_OPTIONS = {
     "parquet.block.size": 16 * 1024 * 1024,
     "parquet.page.size.row.check.min": 4,
     "parquet.page.size.row.check.max": 64,
+    # All inputs share one column, whose dictionary would cost a lookup for each value and save no space.
+    "parquet.enable.dictionary": False,
 }
 
 # Wells per batch in exported training data and in a batched search.
@@ -102,9 +104,10 @@ def pack_sequences(
     is a seeded hash of the well, which shuffles the records. Each column in ``per_step`` becomes one more array; these
     may be the columns that order the cycles, and the sums that ``build_examples`` makes of ``tally``.
     """
-    examples = require_finite(build_examples(cycles, keep=[BLOCK, "row_id"], tally=tally, min_steps=min_steps))
-    arrays = (f"CAST({INPUT_VECTOR} AS array<{element}>) AS x", f"CAST({array_of(LABELS)} AS array<{element}>) AS y")
-    steps = examples.selectExpr("uwi", BLOCK, "num_steps", "step", *arrays, *per_step)
+    examples = build_examples(cycles, keep=[BLOCK, "row_id"], tally=tally, min_steps=min_steps, element=element)
+    settings, labels = (array_of(f"{element}({name})" for name in names) for names in (SETTINGS, LABELS))
+    arrays = (f"concat(features, {settings}) AS x", f"{labels} AS y")
+    steps = require_finite(examples).selectExpr("uwi", BLOCK, "num_steps", "step", *arrays, *per_step)
     packed = ["x", "y", *per_step]
     runs = steps.groupBy("uwi", BLOCK, "num_steps", F.expr(f"step DIV {_segment_steps(cycles)}")).agg(
         F.sort_array(F.collect_list(F.struct("step", *packed))).alias("steps")
