@@ -1,8 +1,10 @@
 """What a snapshot spends on each of its numbers."""
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests import fleet
+from tests.plans import plan_of
 from wellcycle.operators.ordering import Ordering
 from wellcycle.plans import prepare
 from wellcycle.schema import INPUTS
@@ -21,3 +23,11 @@ def test_inputs_are_shuffled_as_floats_and_written_without_a_dictionary(spark, t
     assert [dict(rows.dtypes)["features"] for rows in ordered] == ["array<float>"]
     (group,) = (pq.read_metadata(file).row_group(0) for file in tmp_path.rglob("segments/*.parquet"))
     assert not any(group.column(i).has_dictionary_page for i in range(group.num_columns))
+
+
+def test_the_checksum_of_the_inputs_is_not_interpreted(spark, tmp_path):
+    snapshot = snapshot_of(spark, tmp_path)
+    described, x = prepare.describe_snapshot(snapshot), snapshot.sequences.segments.first().x
+    assert "lambdafunction" not in plan_of(described)
+    wanted = sum(step * at * abs(value) for step, inputs in enumerate(x, 1) for at, value in enumerate(inputs, 1))
+    assert described.first().x_check == pytest.approx(wanted, rel=1e-12)
