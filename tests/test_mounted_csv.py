@@ -2,13 +2,14 @@
 
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from tests import fleet
 from tests.compare import assert_same_rows
 from wellcycle.files import Files
 from wellcycle.schema import CYCLE_ORDER
-from wellcycle.sources import well_csv
+from wellcycle.sources import mounted_csv, well_csv
 
 # These ids, names and values are made up for the test.
 IDS = (*fleet.IDS, " leading")
@@ -69,3 +70,14 @@ def test_an_unfinished_file_is_passed_over_and_a_damaged_one_fails(spark, tmp_pa
     file.write_text(file.read_text().replace("700.0", "fast"))
     with pytest.raises(Exception, match="fast"):
         well_csv.read_well_csv(spark, f"{tmp_path}/lines").collect()
+
+
+def test_small_files_are_numbered_many_at_a_time(spark, tmp_path, monkeypatch):
+    rows = [fleet.cycle(f"well{at}", i, well_name=name) for at, name in enumerate(NAMES) for i in range(at + 1)]
+    well_csv.write_well_csv(cycles_of(spark, rows), f"{tmp_path}/lines", CYCLE_ORDER)
+    paths = [str(file) for file in tmp_path.rglob("*.csv")]
+    listed = pa.table({"path": paths, "lines_before": [100] * len(paths)})
+    files = spark.createDataFrame(listed)
+    monkeypatch.setattr(type(files), "mapInArrow", lambda _, read, schema: list(read(iter(listed.to_batches()))))
+    (lines,) = mounted_csv.read_numbered(files)
+    assert len(lines) == len(rows) and lines["position"].to_pylist().count(100) == len(paths)

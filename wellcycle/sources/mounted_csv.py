@@ -63,25 +63,34 @@ def read_files(files: DataFrame) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(CYCLE_SCHEMA))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for text in _joined(_body(path) for (path,) in rows_of(batches)):
-            yield from _parse(text, schema)
+        for _, bodies in _bundles(rows_of(batches)):
+            yield from _parse(b"".join(bodies), schema).to_batches()
 
     return files.select("path").mapInArrow(read, CYCLE_SCHEMA)
 
 
 def read_numbered(files: DataFrame) -> DataFrame:
-    """``read_files`` with each line's ``path``, and its ``position`` counted on from its file's ``lines_before``."""
+    """``read_files`` with each line's ``position``, counted on from its file's ``lines_before``."""
     schema = to_arrow_schema(StructType.fromDDL(CYCLE_SCHEMA))
 
-    def numbered(path: str, position: int) -> Iterator[pa.RecordBatch]:
-        for lines in _parse(_body(path), schema):
-            positions, position = pa.array(position + np.arange(len(lines))), position + len(lines)
-            yield lines.append_column("path", pa.repeat(path, len(lines))).append_column("position", positions)
-
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return chain.from_iterable(numbered(*file) for file in rows_of(batches))
+        for bundle, bodies in _bundles(rows_of(batches)):
+            runs = [before + np.arange(_count(body, schema)) for (_, before), body in zip(bundle, bodies)]
+            yield from _parse(b"".join(bodies), schema).append_column("position", [np.concatenate(runs)]).to_batches()
+
+    return files.select("path", "lines_before").mapInArrow(read, f"{CYCLE_SCHEMA}, position bigint")
+
+
+def count_lines(files: DataFrame) -> DataFrame:
+    """The ``count`` of the cycles in the file at each ``path``."""
+    schema = to_arrow_schema(StructType.fromDDL(CYCLE_SCHEMA))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = [_count(_body(path), schema) for path in batch["path"].to_pylist()]
+            yield batch.append_column("count", pa.array(counts, pa.int64()))
 
-    return files.select("path", "lines_before").mapInArrow(read, f"{CYCLE_SCHEMA}, path string, position bigint")
+    return files.select("path").mapInArrow(count, "path string, count bigint")
 
 
 def _inside(path: str) -> Iterable[str]:
@@ -97,20 +106,28 @@ def _body(path: str) -> bytes:
     return body if body.endswith(b"\n") else body + b"\n"
 
 
-def _joined(bodies: Iterable[bytes]) -> Iterator[bytearray]:
-    text = bytearray()
-    for body in bodies:
-        text += body
-        if len(text) >= BYTES_PER_PARSE:
-            yield text
-            text = bytearray()
-    yield text
+def _bundles(files: Iterable[tuple]) -> Iterator[tuple[list[tuple], list[bytes]]]:
+    """Rows that begin with a path, and the bodies of those files, about ``BYTES_PER_PARSE`` at a time."""
+    bundle, bodies, n_bytes = [], [], 0
+    for file in files:
+        bundle.append(file)
+        bodies.append(_body(file[0]))
+        if (n_bytes := n_bytes + len(bodies[-1])) >= BYTES_PER_PARSE:
+            yield bundle, bodies
+            bundle, bodies, n_bytes = [], [], 0
+    if bundle:
+        yield bundle, bodies
+
+
+def _count(body: bytes, schema: pa.Schema) -> int:
+    """The cycles in a body. Without quotes, which may hide line ends, those are its lines that are not blank."""
+    return len(_parse(body, schema, ["uwi"])) if b'"' in body else sum(map(bool, body.splitlines()))
 
 
-def _parse(body: bytes, schema: pa.Schema) -> list[pa.RecordBatch]:
+def _parse(body: bytes, schema: pa.Schema, only: Sequence[str] = ()) -> pa.Table:
     return csv.read_csv(
         pa.BufferReader(HEADER_LINE + body),
         csv.ReadOptions(use_threads=False, block_size=BYTES_PER_PARSE, skip_rows=1, column_names=schema.names),
         csv.ParseOptions(newlines_in_values=True),
-        csv.ConvertOptions(column_types=schema, null_values=[""], strings_can_be_null=True),
-    ).to_batches()
+        csv.ConvertOptions(column_types=schema, null_values=[""], strings_can_be_null=True, include_columns=only),
+    )

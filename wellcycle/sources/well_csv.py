@@ -93,9 +93,9 @@ def _read_mounted_in_order(spark: SparkSession, folder: str) -> DataFrame:
     well, name = F.expr("regexp_replace(path, '/[^/]*$', '')"), "substring_index(path, '/', -1)"
     in_well = Window.partitionBy(well).orderBy(*_file_order(name))
     followed = files.withColumn("next", F.lead("path").over(in_well)).filter("next IS NOT NULL")
-    counted = mounted_csv.read_numbered(followed.selectExpr("path", "0L AS lines_before").repartition(n_tasks, "path"))
+    counted = mounted_csv.count_lines(followed.repartition(n_tasks, "path"))
     before = F.zeroifnull(F.sum("count").over(in_well.rowsBetween(Window.unboundedPreceding, -1)))
-    placed = files.join(counted.groupBy("path").count(), "path", "left").select("path", before.alias("lines_before"))
+    placed = files.join(counted, "path", "left").select("path", before.alias("lines_before"))
     lines = mounted_csv.read_numbered(placed.repartition(n_tasks, "path"))
     return lines.selectExpr("position", *CYCLE_COLUMNS).fillna("", ["uwi"])
 
