@@ -170,3 +170,16 @@ def test_the_report_of_another_job_is_not_taken_for_a_finished_stage(spark, odd_
     fit.fit_and_recommend(cycles, RUN_DATE, shared)
     runs = (recommend.prepare_and_recommend(cycles, fleet.random_network(), RUN_DATE, to, 30) for to in (shared, fresh))
     assert_same_rows(*runs)
+
+
+def test_a_larger_fleet_does_not_scan_its_facts_more_often(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(extract, "MAX_PORTION_WELLS", 1)
+    wells = [{"wellbore_id": at * 3 % 10, "uwi": uwi} for at, uwi in enumerate("abcdefghi")]
+    facts = [fact(wellbore, 1, 1) for wellbore in range(11)]
+    facts += [fact(3, 2, 1) | odd for odd in ({"is_partial_cycle": 1}, {"date_calc": None})]
+    facts += [fact(3, 2, 1) | {"date_calc": fleet.START.replace(year=year, day=1)} for year in (2009, 2030)]
+    source = SourceTables.from_parquet(spark, fleet.write_tables(tmp_path, {"wells": wells, "cycle_facts": facts}))
+    landing = Store(spark, str(tmp_path / "store")).landing
+    landed = extract.extract_increment(source, None, RUN_DATE, landing.root)
+    assert sorted(row.uwi for row in landed.collect()) == list("abcdefghi")
+    assert landing.log.next_number() == 4
