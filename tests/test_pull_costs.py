@@ -1,9 +1,17 @@
 """How often a pull handles its readings on their way into the history."""
 
+import numpy as np
+import pyarrow as pa
+
 from tests import fleet
+from tests.plans import shuffles_of
 from wellcycle.plans import extract
 from wellcycle.schema import CYCLE_KEY, CYCLE_ORDER
+from wellcycle.sources import history, mounted_csv
+from wellcycle.sources.database import SourceTables
+from wellcycle.sources.parquet import UpsertTable
 from wellcycle.sources.store import Store
+from wellcycle.streaming.source import follow_source, gained_cycles
 
 
 def cycles_of(spark, rows):
@@ -26,3 +34,25 @@ def test_a_merge_stages_only_the_keys_of_what_has_landed(spark, tmp_path, monkey
     wanted = [(uwi, fleet.cycle(uwi, i)["start_time"], 1.0) for uwi, i in (("", 0), ("", 1), ("a", 1))]
     assert sorted(map(tuple, added)) == wanted
     assert staged == [list(CYCLE_KEY)]
+
+
+def test_a_followed_source_stages_and_shuffles_its_readings_once(spark, odd_folder, as_if_huge, tmp_path, monkeypatch):
+    store, staged, shuffles, add = Store(spark, str(tmp_path)), staged_by(history, monkeypatch), [], UpsertTable.add
+
+    def counting(table, rows, *given, **more):
+        shuffles.append(shuffles_of(rows, "min_dp"))
+        return add(table, rows, *given, **more)
+
+    monkeypatch.setattr(UpsertTable, "add", counting)
+    store.history.load(cycles_of(spark, [fleet.cycle("a", 0)]))
+    follow_source(SourceTables.following(spark, odd_folder), store).awaitTermination()
+    assert not staged and shuffles == [1]
+    assert gained_cycles(store).count() == store.landing.landed_as("source", CYCLE_KEY).distinct().count() > 0
+
+
+def test_columns_of_numbers_are_spelled_as_spark_spells_each(spark):
+    edges = [0.0, -0.0, 1.0, -12.0, 0.001, 0.00099, 9999999.0, 9999999.5, 1e7, -1.25e-9, 1e22, 5e-324]
+    values = np.concatenate([edges, np.random.default_rng(0).normal(size=2000) * 10.0 ** np.arange(-8, 12).repeat(100)])
+    wanted = spark.createDataFrame(pa.table({"value": values})).selectExpr("string(value)").toArrow()["value"]
+    assert mounted_csv._as_text(values).to_pylist() == wanted.to_pylist()
+    assert mounted_csv._as_text(np.array([np.nan, np.inf, -np.inf])).to_pylist() == [None, "inf", "-inf"]

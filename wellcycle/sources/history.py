@@ -117,12 +117,21 @@ class History:
         commits = list(self.stored.log.commits(label))
         return self.stored.rows_of(commits) if commits else None
 
-    def absorb(self, batch: DataFrame, label: str, preference: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
-        """Take in one batch of a stream, and return the rows that it added or replaced, also when it is replayed."""
+    def absorb(
+        self, batch: DataFrame, label: str, preference: Sequence[str] = ARRIVAL_ORDER, staged: bool = False
+    ) -> DataFrame:
+        """Take in one batch of a stream, and return the rows that it added or replaced, also when it is replayed.
+
+        A batch that is already ``staged`` is not staged again, and one shuffle both drops its overlap and its copies.
+        """
         if not (commit := self.streamed.log.latest(label)):
             with scratch_scope(self.spark):
-                offered = materialize(_first_copies(batch, "stream", preference), "offered-cycles")
-                rows = not_stored(offered, stored_copies(self._settled(around(offered)), offered))
+                firsts = _first_copies(batch, "stream", preference)
+                if staged:
+                    offered = _as_history(batch, "stream")
+                else:
+                    offered = firsts = materialize(firsts, "offered-cycles")
+                rows = not_stored(firsts, stored_copies(self._settled(around(offered)), offered))
                 if self.streamed.log.latest():
                     commit = self.streamed.upsert(self._preferred(rows, offered, preference), label)
                 else:

@@ -13,29 +13,34 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import csv
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wellcycle.schema import CSV_HEADER, CYCLE_COLUMNS, CYCLE_SCHEMA
+from wellcycle.schema import CSV_HEADER, CYCLE_COLUMNS, CYCLE_SCHEMA, FEATURES
 from wellcycle.tasks import rows_of
 
 HEADER_LINE = f"{','.join(CSV_HEADER)}\n".encode()
 BYTES_PER_TASK = 64 * 1024 * 1024
 BYTES_PER_PARSE = 4 * 1024 * 1024
+# Spark spells a number without an exponent if its size is in this range.
+PLAIN_RANGE = (1e-3, 1e7)
 
 
 def write_lines(lines: DataFrame, folder: str, lines_per_file: int) -> None:
-    """Write each ``line`` into the folder of its ``well``, by which every partition of ``lines`` must be sorted.
+    """Write each row's ``identity``, which is CSV text, and its features as a line in the folder of its ``well``.
+
+    Every partition of ``lines`` must be sorted by ``well``.
 
     A file appears whole, under a name that depends only on its partition, so a task may be run again.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, pending = TaskContext.get().partitionId(), f".{uuid.uuid4().hex}.pending"
-        for well, rows in groupby(rows_of(batches), itemgetter(0)):
+        for well, rows in groupby(rows_of(map(_as_lines, batches)), itemgetter(0)):
             own, texts = Path(folder, f"well={well}"), map(itemgetter(1), rows)
             own.mkdir(exist_ok=True)
             for piece, first in enumerate(texts):
@@ -45,7 +50,7 @@ def write_lines(lines: DataFrame, folder: str, lines_per_file: int) -> None:
         return iter(())
 
     Path(folder).mkdir(parents=True)
-    written = lines.selectExpr("well", r"binary(concat(line, '\n')) AS line").mapInArrow(write, "well string")
+    written = lines.select("well", "identity", *FEATURES).mapInArrow(write, "well string")
     written.write.format("noop").mode("append").save()
 
 
@@ -94,6 +99,27 @@ def count_lines(files: DataFrame) -> DataFrame:
     return files.select("path").mapInArrow(count, "path string, count bigint")
 
 
+def _as_lines(batch: pa.RecordBatch) -> pa.RecordBatch:
+    readings = (_as_text(batch[name].to_numpy(zero_copy_only=False)) for name in FEATURES)
+    fields = pc.binary_join_element_wise(batch["identity"].cast(pa.string()), *readings, ",", null_handling="replace")
+    lines = pc.binary_join_element_wise(fields, "\n", "").cast(pa.binary())
+    return pa.record_batch({"well": batch["well"], "line": lines})
+
+
+def _as_text(values: np.ndarray) -> pa.Array:
+    """Numbers as Spark spells them, but each distinct one only once. NaN becomes null, and an infinity ``inf``."""
+    distinct = pa.array(values.view(np.int64)).dictionary_encode()
+    values = distinct.dictionary.to_numpy().view(np.float64)
+    size, text = np.abs(values), pa.array(values, mask=np.isnan(values)).cast(pa.string())
+    plain = (size == 0) | ((size >= PLAIN_RANGE[0]) & (size < PLAIN_RANGE[1]))
+    if (whole := plain & (values == np.floor(values))).any():
+        text = pc.binary_join_element_wise(text, pc.if_else(whole, ".0", ""), "")
+    if (extreme := np.isfinite(values) & ~plain).any():
+        spelled = (np.format_float_scientific(value, min_digits=1, exp_digits=1) for value in values[extreme])
+        text = pc.replace_with_mask(text, extreme, pa.array([number.upper().replace("+", "") for number in spelled]))
+    return text.take(distinct.indices)
+
+
 def _inside(path: str) -> Iterable[str]:
     """What a folder holds that is not hidden. A file stands for itself."""
     if Path(path).is_file():

@@ -51,9 +51,7 @@ def write_well_csv(cycles: DataFrame, folder: str, order: Sequence[str]) -> None
     ordered = placed.repartitionByRange("well", *order).sortWithinPartitions("well", *order)
     if mounted := Files(cycles.sparkSession, folder).mounted(folder):
         identity = F.to_csv(F.struct(*IDENTITY), DIALECT | {"header": False, "emptyValue": ""})
-        readings = ", ".join(f"coalesce(string({nan_to_null(name)}), '')" for name in FEATURES)
-        line = F.concat_ws(",", identity, F.expr(f"replace(concat_ws(',', {readings}), 'Infinity', 'inf')"))
-        mounted_csv.write_lines(ordered.select("well", line.alias("line")), mounted, LINES_PER_FILE)
+        mounted_csv.write_lines(ordered.withColumn("identity", identity), mounted, LINES_PER_FILE)
         return
     as_text = {name: f"replace(string({nan_to_null(name)}), 'Infinity', 'inf')" for name in FEATURES}
     fields = (f"{as_text.get(name, name)} AS {title}" for name, title in zip(CYCLE_COLUMNS, CSV_HEADER))

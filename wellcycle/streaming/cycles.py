@@ -29,10 +29,15 @@ def start_stream(
 
 
 def absorb_batch(
-    cycles: DataFrame, history: History, views: Sequence[View], label: str, preference: Sequence[str] = ARRIVAL_ORDER
+    cycles: DataFrame,
+    history: History,
+    views: Sequence[View],
+    label: str,
+    preference: Sequence[str] = ARRIVAL_ORDER,
+    staged: bool = False,
 ) -> None:
     """Take one batch into the history, and have the ``views`` catch up with it and with whatever they have missed."""
-    history.absorb(cycles, label, preference)
+    history.absorb(cycles, label, preference, staged)
     for view in views:
         view.refresh(history, label)
 

@@ -61,7 +61,7 @@ def follow_source(
         with scratch_scope(store.spark):
             extras = ("date_calc AS landed_at", "monotonically_increasing_id() AS copy")
             cycles = materialize(_as_landed(project_cycles(batch.join(wellbores, "wellbore_id"), *extras)), "matches")
-            absorb_batch(cycles, store.history, views, f"{name}-{number}", EARLIEST_CALCULATION)
+            absorb_batch(cycles, store.history, views, f"{name}-{number}", EARLIEST_CALCULATION, staged=True)
             store.landing.land(cycles, name, LINE_ORDER, continues=True, stream_batch=number)
 
     wanted = facts.filter(f"date_calc >= {midnight(repr(str(FIRST_DATE)))}")
@@ -70,7 +70,8 @@ def follow_source(
 
 def gained_cycles(store: Store, well_ids: Collection[str] | None = None) -> DataFrame:
     """The streamed cycles that ``follow_source`` has landed, with their ``first_calc`` and their rows ``n_landed``."""
-    copies = store.landing.landed_as(stream_name(well_ids)).groupBy(*CYCLE_KEY).agg(F.count("*").alias("n_landed"))
+    landed = store.landing.landed_as(stream_name(well_ids), CYCLE_KEY)
+    copies = landed.groupBy(*CYCLE_KEY).agg(F.count("*").alias("n_landed"))
     return store.history.streamed.read().withColumnRenamed("landed_at", "first_calc").join(copies, list(CYCLE_KEY))
 
 
