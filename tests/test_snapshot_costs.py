@@ -7,7 +7,9 @@ from tests import fleet
 from tests.plans import plan_of
 from wellcycle.operators.ordering import Ordering
 from wellcycle.plans import prepare
-from wellcycle.schema import INPUTS
+from wellcycle.schema import FEATURES, INPUTS
+from wellcycle.sources import history
+from wellcycle.sources.tables import read_table
 
 
 def snapshot_of(spark, folder):
@@ -31,3 +33,31 @@ def test_the_checksum_of_the_inputs_is_not_interpreted(spark, tmp_path):
     assert "lambdafunction" not in plan_of(described)
     wanted = sum(step * at * abs(value) for step, inputs in enumerate(x, 1) for at, value in enumerate(inputs, 1))
     assert described.first().x_check == pytest.approx(wanted, rel=1e-12)
+
+
+@pytest.mark.parametrize(("broadcast_wells", "shuffled"), [(1, ["long"]), (0, ["long", "short"])])
+def test_wells_too_short_to_publish_are_not_shuffled(spark, tmp_path, monkeypatch, broadcast_wells, shuffled):
+    ordered, locate = [], Ordering.locate
+
+    def watched(ordering, rows, *given):
+        ordered.extend(uwi for (uwi,) in rows.select("uwi").distinct().collect())
+        return locate(ordering, rows, *given)
+
+    monkeypatch.setattr(Ordering, "locate", watched)
+    monkeypatch.setattr(prepare, "MAX_BROADCAST_WELLS", broadcast_wells, raising=False)
+    rows = fleet.numbered([fleet.cycle(uwi, i) for uwi, n in (("long", 7), ("short", 6)) for i in range(n)])
+    snapshot = prepare.prepare_snapshot(fleet.frame(spark, "cycle_history", rows), fleet.START.date(), str(tmp_path), 5)
+    assert sorted(ordered) == shuffled
+    assert [(segment.uwi, len(segment.x)) for segment in snapshot.sequences.segments.collect()] == [("long", 5)]
+    assert dict(snapshot.wells.collect()) == {"long": 5, "short": 4}
+
+
+def test_the_version_of_cycles_is_compiled_and_covers_every_feature(spark, odd_folder, monkeypatch):
+    rows = fleet.numbered([fleet.cycle("a", 0), fleet.cycle("a", 1)])
+    variants = [rows, rows[::-1], *([rows[0] | {name: 0.125}, rows[1]] for name in (FEATURES[0], FEATURES[-1]))]
+    first, turned, *changed = (history.content_version(fleet.frame(spark, "cycle_history", own)) for own in variants)
+    assert first == turned and len({first, *changed}) == 3
+
+    monkeypatch.setattr(history, "checksum", lambda hashed, values: plan_of(hashed.selectExpr(*values)))
+    plan = history.content_version(read_table(spark, odd_folder, "cycle_history"))
+    assert "* Project" in plan and "- Project" not in plan and all(f"coalesce({name}#" in plan for name in FEATURES)
