@@ -183,3 +183,15 @@ def test_a_larger_fleet_does_not_scan_its_facts_more_often(spark, tmp_path, monk
     landed = extract.extract_increment(source, None, RUN_DATE, landing.root)
     assert sorted(row.uwi for row in landed.collect()) == list("abcdefghi")
     assert landing.log.next_number() == 4
+
+
+def test_a_larger_backfill_names_its_wells_in_no_more_scans(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(extract, "MAX_PORTION_WELLS", 1)
+    asked, pull = [], extract.pull_cycles
+    monkeypatch.setattr(extract, "pull_cycles", lambda *given: asked.append(given[2]) or pull(*given))
+    wells = [{"wellbore_id": at, "uwi": uwi} for at, uwi in enumerate("abcdefg")]
+    tables = fleet.write_tables(tmp_path, {"wells": wells, "cycle_facts": [fact(at, 1, 1) for at in range(7)]})
+    source, store = SourceTables.from_parquet(spark, tables), Store(spark, str(tmp_path / "store"))
+    added = sync.backfill_wells(source, source.wells.filter("uwi != 'c'"), RUN_DATE, store)
+    assert sorted((row.uwi, row.n_pulled) for row in added.collect()) == [(uwi, 1) for uwi in "abdefg"]
+    assert asked == [True] * 4

@@ -1,6 +1,5 @@
 """Keeping a store's history current from the source, with no memory but the store's own output."""
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -66,8 +65,7 @@ def backfill_wells(
     """
     bounds = pull_bounds(source.wells.join(wells.select("uwi"), "uwi", "left_semi"), None, run_date)
     bounds, label = bounds.withColumn("start_date", F.lit(start_date)), f"backfill-{run_date}"
-    by_name = replace(source, scanned=False)
-    land_pull(by_name, bounds, store.landing, label, portions, basis=checksum(bounds, ["uwi", "start_date"]))
+    land_pull(source, bounds, store.landing, label, portions, checksum(bounds, ["uwi", "start_date"]), by_name=True)
     added = merge_pull(store, label, f"{label}-{store.landing.log.require(label).number}")
-    copies = store.landing.landed_as(label).groupBy(*CYCLE_KEY).agg(F.count("*").alias("n_pulled"))
+    copies = store.landing.landed_as(label, CYCLE_KEY).groupBy(*CYCLE_KEY).agg(F.count("*").alias("n_pulled"))
     return added.join(copies, list(CYCLE_KEY))
